@@ -1,11 +1,16 @@
 """Comparing results, and reading the sample tables outside Spark."""
 
+import inspect
 import math
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,12 +63,18 @@ def job_fails(message: str):
     return pytest.raises(Exception, match=message)
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """Run the query and return the plan that adaptive execution settled on."""
-    rows.collect()
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. After `collect` it is the one that adaptive execution settled on."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join of all with all, no row-at-a-time Python, and no window over a whole table."""
+    plan = physical_plan(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*(Sort |QueryStage).*\n)*.*Exchange SinglePartition", plan)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
@@ -74,3 +85,29 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def source_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def utc_moment(text: object) -> datetime | None:
+    """ISO 8601 text as a naive UTC time, by Python's own parser."""
+    shape = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
+    if not isinstance(text, str) or not re.fullmatch(shape, text, re.ASCII):
+        return None
+    try:
+        parsed = datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    return parsed.astimezone(UTC).replace(tzinfo=None) if parsed.tzinfo else parsed
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The modules' functions of a session and a data folder, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -87,13 +87,13 @@ def _filler_words(messages: DataFrame) -> list[str]:
 
 
 def _cluster(sentences: DataFrame, topics: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """Give each sentence a `topic`, and name the topics. Equal sentences are fitted only once."""
+    """Give each sentence a `topic`, and name each topic by the commonest words of its centre."""
     stages = [
         CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE, binary=True),
         Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=10, weightCol="count", predictionCol="topic"),
+        KMeans(k=topics, seed=seed, maxIter=10, predictionCol="topic"),
     ]
-    model = Pipeline(stages=stages).fit(materialize(sentences.groupBy("terms").count()))
+    model = Pipeline(stages=stages).fit(sentences)
     vocabulary = model.stages[0].vocabulary
     names = [
         " ".join(vocabulary[i] for i in np.argsort(-centre)[:_TERMS_PER_TOPIC] if centre[i] > 0)
