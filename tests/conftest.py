@@ -73,7 +73,9 @@ def tangled_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
-    return tangled.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(tangled.LAYOUTS, []))
+    return tangled.write_tables(
+        tmp_path_factory.mktemp("empty"), dict.fromkeys(tangled.LAYOUTS, [])
+    )
 
 
 @pytest.fixture(scope="session", params=["sample", "tangled"])

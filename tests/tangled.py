@@ -19,7 +19,8 @@ NAN = float("nan")
 LAYOUTS = {
     **schemas.BY_SOURCE,
     "kiosk_orders": (
-        "order_id string, customer_id bigint, ordered_at string, store_id bigint, order_total double"
+        "order_id string, customer_id bigint, ordered_at string, store_id bigint,"
+        " order_total double"
     ),
     "kiosk_items": "order_item_id string, order_id string, sku string, name string",
     "kiosk_products": "sku string, name string, price double",
@@ -60,7 +61,11 @@ DUMPS = [
     ['{"id": "a", "order_id": 1, "created_at": "2024-03-10T02:30:00+01:00"}', "", "\u3000"] * 2,
     ['{"id": null, "ticket_id": "b", "orderID": 2}', '{"ticket_id": "c", "order_id": null}'],
     ['{"ticket_id": 17, "orderID": 1, "status": null, "ticket_status": "open", "channel": "app"}'],
-    ['{"id": "d", "order_id": 1.0}', '{"id": "e", "order_id": "1"}', '{"id": "f", "order_id": 1e0}'],
+    [
+        '{"id": "d", "order_id": 1.0}',
+        '{"id": "e", "order_id": "1"}',
+        '{"id": "f", "order_id": 1e0}',
+    ],
     ['{"id": "g", "order_id": 9223372036854775808, "orderID": 3}', '{"id": "h", "order_id": true}'],
     ['  {"\\u0069d": "i\\n", "order_id": 2, "tags": ["x", null], "meta": {"sla_hours": 4}}\t'],
     ['{"ID": "j", "Order_id": 1, "": 0, "feed_id": "k", "a.b`": [1, {"c": 2}], "score": 1}'],
@@ -73,7 +78,10 @@ DUMPS = [
 ]
 
 TILL_FILES = [
-    ("orders", 'id,user_id,order_date,status\r\n1,NA,2024-03-10 02:30:00,"a,\r\n""b"""\r\n\r\n007\r\n'),
+    (
+        "orders",
+        'id,user_id,order_date,status\r\n1,NA,2024-03-10 02:30:00,"a,\r\n""b"""\r\n\r\n007\r\n',
+    ),
     ("orders", '\n"order_id",id,customer_id,user_id\n,1,,2\n3,4,5,6\n3,4,5,6'),
     ("orders", "ID,prepaid,note\n1,True,\n2,FALSE,null\n3,,"),
     ("orders", "id,status\n1,ok\n2,ok,\n"),
@@ -85,9 +93,15 @@ TILL_FILES = [
     ("items", "order_id,sku,product\n1,x,1\n2,x,2\n3,x\n4,x,99\n"),
     ("items", "order_id,sku,quantity,price\n1,1,3,abc\n"),
     ("items", "order_id,sku,price,amount\n1,1,3,4\n"),
-    ("items", 'order_id,sku,amount\n1,1,"4,50"\n1,1,$7.25\n1,1,$7.25\n1,1,inf\n1,1,1d\n1,1,"1\n"\n'),
+    (
+        "items",
+        'order_id,sku,amount\n1,1,"4,50"\n1,1,$7.25\n1,1,$7.25\n1,1,inf\n1,1,1d\n1,1,"1\n"\n',
+    ),
     ("items", "order_id,sku,quantity\n1,1,two\n1,1\n1,1,N/A\n1,1,9223372036854775808\n1,1,1e19\n"),
-    ("items", "order_id,sku,quantity\n1,9,9223372036854775807\n1,9,-9223372036854775808.9\n1,9,1e-999"),
+    (
+        "items",
+        "order_id,sku,quantity\n1,9,9223372036854775807\n1,9,-9223372036854775808.9\n1,9,1e-999",
+    ),
     ("items", "order_id,sku\n1,1.0\n"),
     ("items", "order_id,sku\n1,9223372036854775808\n"),
     ("items", "id,sku\n1,1\n"),
@@ -155,9 +169,12 @@ def draw_tables(seed: int) -> dict[str, list[tuple]]:
         "kiosk_items": rows(20, kiosk_ids, kiosk_ids, skus, FREE_TEXTS),
         "kiosk_products": rows(6, skus, FREE_TEXTS, prices),
         "ticket_feed": [
-            (number**3 - 50, dump, text, pick(LOAD_TIMES)) for number, (dump, text) in enumerate(lines)
+            (number**3 - 50, dump, text, pick(LOAD_TIMES))
+            for number, (dump, text) in enumerate(lines)
         ][::-1],
-        "csv_exports": [(number, *file, pick(LOAD_TIMES)) for number, file in enumerate(TILL_FILES)],
+        "csv_exports": [
+            (number, *file, pick(LOAD_TIMES)) for number, file in enumerate(TILL_FILES)
+        ],
     }
 
 
@@ -173,4 +190,6 @@ def write_tables(folder: Path, contents: dict[str, list[tuple]]) -> str:
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(LAYOUTS[table]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )

@@ -14,7 +14,7 @@ def contents_of(frame, baskets):
     return frame("id bigint, product bigint", [*rows, *rows[:9], (None, 1), (None, 2), (-1, None)])
 
 
-@pytest.mark.parametrize("tile_size", [3, 128])
+@pytest.mark.parametrize("tile_size", [1, 3, 128])
 def test_pairs_agree_with_counting_them_all(frame, tile_size):
     draw = random.Random(4)
     baskets = [sorted(draw.sample(range(60), draw.choice([1, 2, 2, 3, 5, 25]))) for _ in range(40)]
@@ -23,7 +23,11 @@ def test_pairs_agree_with_counting_them_all(frame, tile_size):
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     assert_rows(
         repeated_pairs(contents_of(frame, baskets), tile_size),
-        [(a, b, count, singles[a], singles[b]) for (a, b), count in pairs.items() if count >= 2],
+        [
+            (a, b, count, singles[a], singles[b], count * len(baskets) / (singles[a] * singles[b]))
+            for (a, b), count in pairs.items()
+            if count >= 2
+        ],
     )
 
 
@@ -32,7 +36,9 @@ def test_a_basket_of_every_product_is_counted_without_its_five_billion_pairs(spa
     everything = products.select(F.lit(-1).cast("bigint"), "id")
     in_twos = products.select(F.floor(F.col("id") / 2), "id")
     pairs = repeated_pairs(everything.union(in_twos))
-    assert_rows(pairs.groupBy(F.col("item_b") - F.col("item_a"), "pair_count").count(), [(1, 2, 50_000)])
+    assert_rows(
+        pairs.groupBy(F.col("item_b") - F.col("item_a"), "pair_count").count(), [(1, 2, 50_000)]
+    )
 
 
 @pytest.mark.parametrize(("min_baskets", "percent"), [(4, 1), (2, 7), (500, 0)])
@@ -40,9 +46,7 @@ def test_frequent_sets_agree_with_counting_them_all(frame, min_baskets, percent)
     draw = random.Random(5)
     baskets = [sorted(draw.sample(range(9), draw.randint(1, 6))) for _ in range(90)]
     baskets += [[rare] for rare in range(100, 110)]
-    counts = Counter(
-        subset for basket in baskets for size in range(1, 7) for subset in combinations(basket, size)
-    )
+    counts = Counter(s for basket in baskets for n in range(2, 7) for s in combinations(basket, n))
     assert_rows(
         frequent_sets(contents_of(frame, baskets), min_baskets, percent / 100),
         [(items, n, n / 100) for items, n in counts.items() if n >= max(min_baskets, percent)],

@@ -29,7 +29,8 @@ def test_names_that_differ_only_by_case_are_refused(frame):
 
 def test_a_displaced_column_gets_the_first_free_suffix(frame):
     table = frame("key int, key_1 int, id int")
-    assert columns.normalize_aliases(table, {"key": ["id", "key"]}).columns == ["key_2", "key_1", "key"]
+    renamed = columns.normalize_aliases(table, {"key": ["id", "key"]})
+    assert renamed.columns == ["key_2", "key_1", "key"]
 
 
 def test_resolve_key_names_its_candidates_when_it_fails(frame):
@@ -55,7 +56,9 @@ def test_pick_column_goes_by_schema_and_not_by_row(frame):
     ],
 )
 def test_time_columns_of_any_type_become_utc(frame, data_type, value, expected):
-    assert_rows(columns.parse_time_if_present(frame(f"at {data_type}", [value]), "at"), [(expected,)])
+    assert_rows(
+        columns.parse_time_if_present(frame(f"at {data_type}", [value]), "at"), [(expected,)]
+    )
 
 
 def test_nan_is_missing_for_keys_and_fills(frame):
@@ -65,7 +68,8 @@ def test_nan_is_missing_for_keys_and_fills(frame):
 
 
 def test_preview_puts_nulls_last(frame):
-    assert [row.n for row in rows.preview(frame("n int", [None, 3, 1, 2]), "n", 2).collect()] == [1, 2]
+    first = rows.preview(frame("n int", [None, 3, 1, 2]), "n", 2)
+    assert [row.n for row in first.collect()] == [1, 2]
 
 
 def test_require_non_empty(frame):

@@ -4,21 +4,13 @@ from importlib.resources import files
 
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_scalable_plan, queries_of
+from tests.helpers import assert_matches_sql, assert_scalable_plan
 from tillhouse.crosscheck import crosscheck_sql
-from tillhouse.plans import queries as plans
-from tillhouse.plans import steps
-from tillhouse.reports import queries as reports
-from tillhouse.streaming import queries as streaming
+from tillhouse.named_queries import QUERIES
 
-QUERIES = {
-    "plans": queries_of(plans, steps),
-    "reports": queries_of(reports),
-    "streaming": queries_of(streaming),
-}
 STATEMENTS = sorted(
     (package, file.name.removesuffix(".sql"))
-    for package in QUERIES
+    for package in ("plans", "reports", "streaming")
     for file in (files(f"tillhouse.{package}") / "sql").iterdir()
     if file.name != "definitions.sql"
 )
@@ -26,6 +18,6 @@ STATEMENTS = sorted(
 
 @pytest.mark.parametrize(("package", "name"), STATEMENTS)
 def test_query_equals_its_sql(spark, data_dir, package, name):
-    result = QUERIES[package][name](spark, data_dir)
+    result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, crosscheck_sql(package, name))
     assert_scalable_plan(result)

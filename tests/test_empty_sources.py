@@ -2,13 +2,7 @@
 
 import pytest
 
-from tests.helpers import queries_of
-from tillhouse.models import queries as models
-from tillhouse.plans import queries as plans
-from tillhouse.reports import queries as reports
-from tillhouse.streaming import queries as streaming
-
-QUERIES = queries_of(plans, reports, streaming, models)
+from tillhouse.named_queries import QUERIES
 
 # The queries that describe tables or sum them up, and so have rows even without input.
 ROWS_WITHOUT_INPUT = {
@@ -22,6 +16,11 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "require_non_empty"])
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_only_the_check_for_an_empty_feed_fails(spark, empty_dir):
+    with pytest.raises(ValueError, match="ticket_feed is empty"):
+        QUERIES["require_non_empty"](spark, empty_dir)

@@ -36,7 +36,9 @@ def test_active_customers_of_a_very_busy_store(spark):
     visits = spark.range(600_000).selectExpr(
         "1 AS store_id", "id DIV 2 AS customer_id", "make_date(2024, 1, 1 + id % 3) AS order_date"
     )
-    estimated = [row[2] for row in estimates.active_customers(visits).orderBy("order_day").collect()]
+    estimated = [
+        row[2] for row in estimates.active_customers(visits).orderBy("order_day").collect()
+    ]
     assert estimated == pytest.approx([200_000, 300_000, 300_000], rel=0.03)
 
 

@@ -69,7 +69,9 @@ def test_short_records_are_padded_and_empty_lines_skipped(spark, folder_of, mult
 @pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize("record", ["1,2,3", "1,2,", "1,2,,,5"])
 def test_an_over_long_record_fails_whatever_is_selected(spark, folder_of, record, multi_line):
-    read = read_csv(spark, folder_of(f"a,b\n1,2\n{record}\n"), "a int, b int", multi_line=multi_line)
+    read = read_csv(
+        spark, folder_of(f"a,b\n1,2\n{record}\n"), "a int, b int", multi_line=multi_line
+    )
     for action in (read.collect, read.select("a").collect, read.count):
         with job_fails(f"longer than its header in .*part-0.txt: {record}"):
             action()

@@ -28,7 +28,9 @@ def test_upserts_do_not_depend_on_batch_order_or_repeats(warehouse, batches, tan
     for index in (2, 0, 1, 0):
         current = incremental.upsert_orders(warehouse, exports[index])
     columns = ("order_id", "customer_id", "order_date", "status", "store_id", "loaded_at")
-    assert_matches_sql(current.select(*columns), tangled_dir, crosscheck_sql("plans", "orders_upsert"))
+    assert_matches_sql(
+        current.select(*columns), tangled_dir, crosscheck_sql("plans", "orders_upsert")
+    )
 
 
 def test_increments_equal_a_rebuild_despite_repeats_and_a_crash(
@@ -36,10 +38,16 @@ def test_increments_equal_a_rebuild_despite_repeats_and_a_crash(
 ):
     products = frame(schemas.PRODUCTS, tangled.TABLES["raw_products"])
     arrivals = [
-        (silver.dim_orders(orders), silver.fact_order_items(items, products), silver.tickets(tickets))
+        (
+            silver.dim_orders(orders),
+            silver.fact_order_items(items, products),
+            silver.tickets(tickets),
+        )
         for orders, items, tickets in zip(*map(batches, ("raw_orders", "raw_items", "raw_tickets")))
     ]
-    for table, rows in zip((tables.DIM_ORDERS, tables.FACT_ORDER_ITEMS, tables.TICKETS), arrivals[0]):
+    for table, rows in zip(
+        (tables.DIM_ORDERS, tables.FACT_ORDER_ITEMS, tables.TICKETS), arrivals[0]
+    ):
         warehouse.replace(table, rows)
     refresh.gold_refresh(spark, warehouse.root)
 

@@ -17,11 +17,14 @@ SMALL_CLUSTER = {
 
 def test_lookup_join_matches_nulls_fans_out_and_suffixes(frame):
     items = frame("name string, sku string", [("a", "A"), ("b", None), ("c", "Z")])
-    menu = frame("sku string, name string, price int", [("A", "x", 1), ("A", "y", 2), (None, "z", 3)])
+    menu = frame(
+        "sku string, name string, price int", [("A", "x", 1), ("A", "y", 2), (None, "z", 3)]
+    )
     joined = joins.lookup_join(items, menu, "sku")
     assert joined.columns == ["name_x", "sku", "name_y", "price"]
     assert_rows(
-        joined, [("a", "A", "x", 1), ("a", "A", "y", 2), ("b", None, "z", 3), ("c", "Z", None, None)]
+        joined,
+        [("a", "A", "x", 1), ("a", "A", "y", 2), ("b", None, "z", 3), ("c", "Z", None, None)],
     )
 
 
@@ -51,7 +54,9 @@ def test_a_key_with_a_third_of_the_parents_is_split_across_tasks(spark, hot_key)
 
 
 def test_attach_scalar(frame):
-    assert_rows(joins.attach_scalar(frame("n int", [1, 3]), F.avg("n"), "mean"), [(1, 2.0), (3, 2.0)])
+    assert_rows(
+        joins.attach_scalar(frame("n int", [1, 3]), F.avg("n"), "mean"), [(1, 2.0), (3, 2.0)]
+    )
     assert_rows(joins.attach_scalar(frame("n int"), F.avg("n"), "mean"), [])
 
 
@@ -70,4 +75,6 @@ def test_greatest_row_is_whole_and_independent_of_row_order(frame):
     rows = [("old", 1, 1), (None, 1, 2), ("b", 2, None), ("a", 2, None)]
     for ordered in (rows, rows[::-1]):
         table = frame("note string, key int, at int", ordered)
-        assert_rows(aggregates.greatest_row_by(table, ["key"], ["at"]), [(None, 1, 2), ("b", 2, None)])
+        assert_rows(
+            aggregates.greatest_row_by(table, ["key"], ["at"]), [(None, 1, 2), ("b", 2, None)]
+        )

@@ -54,7 +54,8 @@ def test_churn_risk_ranks_customers(spark, history):
 def test_churn_risk_scores_every_earlier_customer_without_peeking(spark, tangled_dir):
     scored = queries.customer_churn_model(spark, tangled_dir)
     expected = """
-        SELECT customer_id, NOT bool_or(order_date::DATE BETWEEN '2025-01-01' AND '2025-03-31') churned
+        SELECT customer_id,
+               NOT bool_or(order_date::DATE BETWEEN '2025-01-01' AND '2025-03-31') AS churned
         FROM order_rows WHERE customer_id IS NOT NULL
         GROUP BY customer_id HAVING min(order_date) < '2025-01-01'
     """
@@ -92,7 +93,8 @@ def test_recommendations_beat_the_bestsellers(spark, samples):
     data_dir = str(samples / "sf0.1")
     sql = """
         SELECT DISTINCT customer_id, product_id, order_date < '2025-01-01' AS is_early
-        FROM raw_items JOIN order_rows USING (order_id) SEMI JOIN raw_products p ON p.id = product_id
+        FROM raw_items JOIN order_rows USING (order_id)
+        SEMI JOIN raw_products p ON p.id = product_id
         WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
     """
     with sample_database(data_dir) as database:
@@ -108,7 +110,8 @@ def test_recommendations_beat_the_bestsellers(spark, samples):
     ranked = result.toPandas().sort_values("position").groupby("customer_id")
     suggested = ranked.product_id.agg(set).to_dict()
     assert ranked.score.is_monotonic_decreasing.all()
-    assert {c: len(products - early[c]) for c, products in suggested.items()} == dict.fromkeys(early, 5)
+    new_to_them = {customer: len(suggested[customer] - early[customer]) for customer in suggested}
+    assert new_to_them == dict.fromkeys(early, 5)
 
     def hits(lists):
         return sum(not later.get(c, set()).isdisjoint(products) for c, products in lists.items())
@@ -122,8 +125,11 @@ def test_recommendations_offer_all_that_remains_when_little_does(frame, block_si
     catalogue = frame("product_id bigint", [None, 1, *range(1, 8)])
     bought = {10: range(1, 8), 11: [1, 1, 2, 3, 4], 12: [6, 7]}
     rows = [(customer, product) for customer in bought for product in bought[customer]]
-    purchases = frame("customer_id bigint, product_id bigint", rows)
-    suggested = recommendations.recommend(purchases, catalogue, block_size=block_size)
+    items = frame("order_id int, product_id bigint", [*rows, (11, None), (13, 99), (14, 5)])
+    early, late = datetime(2024, 1, 1), datetime(2025, 1, 1)
+    placed = [*((n, n, early) for n in (10, 11, 11, 12, 13)), (14, 11, late), (14, None, early)]
+    orders = frame("order_id int, customer_id bigint, order_date timestamp_ntz", placed)
+    suggested = recommendations.recommend(orders, items, catalogue, CUTOFF, block_size=block_size)
     assert_rows(
         suggested.select("customer_id", "product_id"),
         [(customer, p) for customer in bought for p in range(1, 8) if p not in bought[customer]],
@@ -150,7 +156,9 @@ def test_the_forecast_repeats_a_steady_week_and_covers_quiet_stores(frame):
     rows += [(2, datetime(2000, 1, 1)), (3, start), (None, days[0]), (4, None)]
     orders = frame("store_id int, order_date timestamp_ntz", rows)
     forecast = demand.forecast_demand(orders, start.date(), days=7).collect()
-    assert sorted(row[:2] for row in forecast) == [(s, day.date()) for s in (1, 2) for day in days[-7:]]
+    assert sorted(row[:2] for row in forecast) == [
+        (s, day.date()) for s in (1, 2) for day in days[-7:]
+    ]
     for row in forecast:
         assert row.forecast_orders == pytest.approx(row.actual_orders, abs=0.2)
 
@@ -166,9 +174,15 @@ def test_routing_agrees_with_the_agents(spark, history):
 )
 def test_routing_answers_for_every_new_ticket(frame, labels, allowed):
     old, new = datetime(2024, 1, 1), datetime(2025, 1, 1)
-    rows = [("a", "slow courier", labels[0], old), ("a", None, None, new), ("b", "card", labels[1], old)]
+    rows = [
+        ("a", "slow courier", labels[0], old),
+        ("a", None, None, new),
+        ("b", "card", labels[1], old),
+    ]
     rows += [("c", None, None, new), ("d", "so SLOW", "unseen", new), (None, "card", None, new)]
-    tickets = frame("ticket_id string, message string, category string, loaded_at timestamp_ntz", rows)
+    tickets = frame(
+        "ticket_id string, message string, category string, loaded_at timestamp_ntz", rows
+    )
     routed = ticket_routing.route_tickets(tickets, date(2025, 1, 1)).orderBy("ticket_id").collect()
     assert [row.ticket_id for row in routed] == ["c", "d"]
     assert routed[0].predicted_category in allowed

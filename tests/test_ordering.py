@@ -6,17 +6,20 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, settings
-from tillhouse.operators.ordering import SlicedWindow
+from tillhouse.operators.ordering import MAX_UNSLICED_ROWS, SlicedWindow
 from tillhouse.operators.quantiles import exact_percentiles, with_quantile_scores
 
 
-def test_sliced_window_equals_a_plain_one(frame):
+@pytest.mark.parametrize("max_unsliced_rows", [20, 1000])
+def test_sliced_window_equals_a_plain_one(frame, max_unsliced_rows):
     draw = random.Random(1)
     positions = {draw.choice([-(2**63), 0, 2**60]) + draw.randrange(500) for _ in range(400)}
-    rows = [(draw.choice(["hot", "hot", None, str(at)]), at, draw.randint(-5, 5)) for at in positions]
+    rows = [
+        (draw.choice(["hot", "hot", None, str(at)]), at, draw.randint(-5, 5)) for at in positions
+    ]
     table = frame("key string, at bigint, value int", rows)
 
-    sliced = SlicedWindow(table, ["key"], F.col("at"))
+    sliced = SlicedWindow(table, ["key"], F.col("at"), max_unsliced_rows)
     whole, value = Window.partitionBy("key").orderBy("at"), F.col("value")
     for actual, expected in [
         (sliced.row_number(table, "x"), F.row_number()),
@@ -40,6 +43,7 @@ def test_exact_percentiles_agree_with_numpy(frame):
     draw = random.Random(2)
     groups = {
         None: [draw.choice([0.0, 0.0, draw.uniform(-9, 99)]) for _ in range(500)],
+        "sliced": [draw.expovariate(0.1) for _ in range(2 * MAX_UNSLICED_ROWS)],
         "one": [4.0],
         "two": [1.0, 2.0],
     }

@@ -10,7 +10,8 @@ from tillhouse.plans import gold, silver
 def test_absent_optional_columns_are_skipped_and_unknown_ones_pass(frame):
     assert silver.dim_customers(frame("id int, `opt.in` int")).columns == ["customer_id", "opt.in"]
     assert silver.dim_customers(frame("id int, customer_id int")).columns == ["id", "customer_id"]
-    assert silver.dim_orders(frame("id int, order_id int, x int")).columns == ["id", "order_id", "x"]
+    orders = silver.dim_orders(frame("id int, order_id int, x int"))
+    assert orders.columns == ["id", "order_id", "x"]
     assert silver.tickets(frame("ticket_id int, orderID int")).columns == ["ticket_id", "order_id"]
 
 
@@ -29,7 +30,14 @@ def test_tickets_name_every_missing_key(frame):
 def test_every_pair_of_product_keys_gives_the_same_fact(frame, item_key, product_key):
     items = frame(f"id int, order_id int, {item_key} string, quantity double", [(1, 7, "A", 2.9)])
     fact = silver.fact_order_items(items, frame(f"{product_key} string, price int", [("A", 3)]))
-    assert fact.columns == ["order_item_id", "order_id", "product_id", "quantity", "price", "line_total"]
+    assert fact.columns == [
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "quantity",
+        "price",
+        "line_total",
+    ]
     assert_rows(fact, [(1, 7, "A", 2, 3.0, 6.0)])
 
 
@@ -76,10 +84,16 @@ def test_the_fact_names_a_missing_key(frame, items, products, message):
 
 @pytest.mark.parametrize(
     ("quantity", "amount", "message"),
-    [(None, "1", "quantity must be"), (NAN, "1", "quantity must be"), (1.0, "abc", "amount must be")],
+    [
+        (None, "1", "quantity must be"),
+        (NAN, "1", "quantity must be"),
+        (1.0, "abc", "amount must be"),
+    ],
 )
 def test_the_fact_refuses_unusable_numbers(frame, quantity, amount, message):
-    items = frame("order_id int, sku int, quantity double, amount string", [(1, 1, quantity, amount)])
+    items = frame(
+        "order_id int, sku int, quantity double, amount string", [(1, 1, quantity, amount)]
+    )
     with job_fails(message):
         silver.fact_order_items(items, frame("sku int", [1])).collect()
 
@@ -87,9 +101,19 @@ def test_the_fact_refuses_unusable_numbers(frame, quantity, amount, message):
 @pytest.mark.parametrize(
     ("mart", "orders", "children", "message"),
     [
-        (gold.avg_order_value, "ID int", "order_id int, line_total int", "dim_orders lacks order_id"),
+        (
+            gold.avg_order_value,
+            "ID int",
+            "order_id int, line_total int",
+            "dim_orders lacks order_id",
+        ),
         (gold.avg_order_value, "id int", "x int", "fact_order_items lacks order_id, line_total"),
-        (gold.tickets_per_order, "ID int", "order_id int, ticket_id int", "dim_orders lacks order_id"),
+        (
+            gold.tickets_per_order,
+            "ID int",
+            "order_id int, ticket_id int",
+            "dim_orders lacks order_id",
+        ),
         (gold.tickets_per_order, "id int", "order_id int", "tickets lacks ticket_id"),
     ],
 )

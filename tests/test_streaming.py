@@ -24,11 +24,15 @@ def deliver(spark, warehouse, tmp_path):
                 rows = tangled.TABLES[source].copy()
                 random.Random(source).shuffle(rows)
                 for number in numbers:
-                    tangled.write_rows(tmp_path / source / f"{number}.parquet", source, rows[number::3])
+                    tangled.write_rows(
+                        tmp_path / source / f"{number}.parquet", source, rows[number::3]
+                    )
 
         def resume() -> None:
             streams = [
-                arrivals(spark, str(tmp_path / source), tangled.LAYOUTS[source], max_bytes_per_batch=1)
+                arrivals(
+                    spark, str(tmp_path / source), tangled.LAYOUTS[source], max_bytes_per_batch=1
+                )
                 for source in sources
             ]
             catch_up(job(warehouse, *streams))

@@ -46,7 +46,9 @@ def conformed_tickets(dumps):
 
 def test_malformed_lines(spark, data_dir, dumps):
     found = queries.malformed_json_lines(spark, data_dir)
-    assert_rows(found, [line[:4] for lines in dumps.values() for line in lines if line.record is None])
+    assert_rows(
+        found, [line[:4] for lines in dumps.values() for line in lines if line.record is None]
+    )
     assert_scalable_plan(found)
 
 
@@ -82,11 +84,15 @@ def test_key_drift(spark, data_dir, dumps):
 def test_landing_takes_each_dump_whole_or_not_at_all(spark, data_dir, dumps):
     def landed(record):
         cast = {"string": as_text, "bigint": as_integer}
-        scalars = [cast[t](record.get(key)) for key, t in ticket_dumps.KNOWN_KEYS.items() if t in cast]
+        scalars = [
+            cast[t](record.get(key)) for key, t in ticket_dumps.KNOWN_KEYS.items() if t in cast
+        ]
         meta = record.get("meta")
         return *scalars, record.get("tags"), meta and (meta.get("priority"), meta.get("sla_hours"))
 
-    expected = [(line.feed_id, *landed(line.record)) for lines in parseable(dumps) for line in lines]
+    expected = [
+        (line.feed_id, *landed(line.record)) for lines in parseable(dumps) for line in lines
+    ]
     assert_rows(queries.bronze_tickets(spark, data_dir), expected)
 
 
@@ -105,7 +111,9 @@ def test_the_support_mart_from_dumps(spark, data_dir, dumps):
     )
 
 
-def test_unknown_keys_are_kept_and_other_tables_untouched(spark, warehouse, frame, tangled_dir, caplog):
+def test_unknown_keys_are_kept_and_other_tables_untouched(
+    spark, warehouse, frame, tangled_dir, caplog
+):
     data = Dataset(spark, tangled_dir)
     warehouse.replace(tables.AVG_ORDER_VALUE, frame("a int", [1]))
     ticket_dumps.refresh_support_mart(warehouse, data["ticket_feed"], data["raw_orders"])
@@ -114,7 +122,9 @@ def test_unknown_keys_are_kept_and_other_tables_untouched(spark, warehouse, fram
 
     landed = warehouse.read(tables.RAW_TICKETS).where("score IS NOT NULL")
     assert_rows(
-        landed.select("ID_1", "Order_id_1", "_1", "feed_id_1", F.to_json("`a.b```"), "score", "vip"),
+        landed.select(
+            "ID_1", "Order_id_1", "_1", "feed_id_1", F.to_json("`a.b```"), "score", "vip"
+        ),
         [("j", 1, 0, "k", '[1,{"c":2}]', 1.0, None), (None, None, None, None, '"m"', 1.5, False)],
     )
 

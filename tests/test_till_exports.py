@@ -34,10 +34,14 @@ class TillFile(NamedTuple):
 @pytest.fixture(scope="module")
 def files(data_dir):
     def read(row):
-        parsed = [record for record in csv.reader(io.StringIO(row["csv_text"], newline="")) if record]
+        parsed = [
+            record for record in csv.reader(io.StringIO(row["csv_text"], newline="")) if record
+        ]
         header, *records = parsed or [[]]
         padded = [record + [""] * (len(header) - len(record)) for record in records]
-        cells = [[None if cell in MISSING_MARKERS else cell for cell in record] for record in padded]
+        cells = [
+            [None if cell in MISSING_MARKERS else cell for cell in record] for record in padded
+        ]
         return TillFile(row["file_id"], row["source_name"], header, cells)
 
     return [read(row) for row in source_rows(data_dir, "csv_exports")]
@@ -67,7 +71,9 @@ def bad_cells(record: dict) -> list[tuple]:
 
 def test_scan(spark, data_dir, files):
     scanned = queries.csv_scan(spark, data_dir)
-    assert_rows(scanned, [(f.file_id, f.header, record) for f in accepted(files) for record in f.records])
+    assert_rows(
+        scanned, [(f.file_id, f.header, record) for f in accepted(files) for record in f.records]
+    )
     assert "Exchange" not in physical_plan(scanned)
 
 
@@ -127,7 +133,9 @@ def test_cast_failures(spark, data_dir, files):
         for record in file.named_records()
         for bad in bad_cells(record)
     )
-    assert_rows(queries.csv_cast_failures(spark, data_dir), [(*key, n) for key, n in failures.items()])
+    assert_rows(
+        queries.csv_cast_failures(spark, data_dir), [(*key, n) for key, n in failures.items()]
+    )
 
 
 def test_fact_order_items(spark, data_dir, files):
@@ -152,11 +160,15 @@ def test_fact_order_items(spark, data_dir, files):
                 elif "price" in record:
                     price = 0.0
                 total = None if price is None else price * quantity
-                expected.append((file.file_id, record["order_id"], product_id, price, quantity, total))
+                expected.append(
+                    (file.file_id, record["order_id"], product_id, price, quantity, total)
+                )
     assert_rows(queries.csv_fact_order_items(spark, data_dir), expected)
 
 
-def test_every_rejected_item_file_is_reported_with_its_reason(spark, warehouse, tangled_dir, caplog):
+def test_every_rejected_item_file_is_reported_with_its_reason(
+    spark, warehouse, tangled_dir, caplog
+):
     data = Dataset(spark, tangled_dir)
     till_exports.fact_order_items(warehouse, data["csv_exports"], data["raw_products"])
     verdicts = warehouse.read(till_exports.ITEM_FILE_VERDICTS).orderBy("file_id").collect()

@@ -100,7 +100,9 @@ def test_a_batch_is_taken_in_once(warehouse, frame):
 def test_merge_inserts_updates_and_matches_null_keys(warehouse, frame):
     batches = [[(1, 1), (None, 1)], [], [(None, 2), (2, 5), (2, 5)], [(7, 1)]]
     for batch in (0, 1, 2, 2, 3):
-        warehouse.merge(COUNTS, frame("key int, n int", batches[batch]), ["key"], add_up, batch=batch)
+        warehouse.merge(
+            COUNTS, frame("key int, n int", batches[batch]), ["key"], add_up, batch=batch
+        )
     assert_rows(warehouse.read(COUNTS), [(1, 1), (None, 3), (2, 10), (7, 1)])
 
 
@@ -115,6 +117,22 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, fram
     assert_rows(spark.table("silver.counts"), expected)
 
 
+def test_compacting_keeps_rows_and_batches_and_frees_folders(warehouse, frame):
+    for batch in range(3):
+        warehouse.append(COUNTS, frame("a int", [batch]), batch=batch)
+    appended = sorted(f"{warehouse.folder(COUNTS)}/{p}" for p in warehouse.version(COUNTS).paths)
+    assert_rows(warehouse.compact(COUNTS), [(0,), (1,), (2,)])
+    assert warehouse.has_batch(COUNTS, 2)
+    assert warehouse.unused_folders(COUNTS, keep=2) == []
+    assert warehouse.unused_folders(COUNTS, keep=1) == appended
+
+
+def test_a_temporary_warehouse_leaves_the_catalog_alone(spark, warehouse, frame):
+    warehouse.replace(COUNTS, frame("a int", [1]))
+    Warehouse.temporary(spark).replace(COUNTS, frame("a int", [2]))
+    assert_rows(spark.table("silver.counts"), [(1,)])
+
+
 def test_a_second_writer_is_noticed(warehouse, frame):
     def add_up_while_another_job_writes(rows):
         warehouse.replace(COUNTS, frame("key int, n bigint", [(5, 5)]))

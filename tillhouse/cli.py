@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
+from tillhouse.named_queries import QUERIES
 from tillhouse.operators.rows import preview
 from tillhouse.plans import refresh
 from tillhouse.session import build_session
@@ -63,44 +64,91 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show a table's first rows, by its first column."""
     rows = Warehouse(spark, arguments.warehouse).read(Table(arguments.layer, arguments.table))
-    _show(preview(rows, rows.columns[0], arguments.rows), arguments)
+    _deliver(preview(rows, rows.columns[0], arguments.rows), arguments)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run Spark SQL on the stored tables."""
     Warehouse(spark, arguments.warehouse).publish_all()
-    result = spark.sql(arguments.statement)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        _show(result, arguments)
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite a table that batches have left in many small files."""
+    Warehouse(spark, arguments.warehouse).compact(Table(arguments.layer, arguments.table))
+
+
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the folders that may be removed while no job is writing."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for table in warehouse.tables():
+        for folder in warehouse.unused_folders(table):
+            print(folder)
 
 
-def _show(rows: DataFrame, arguments: argparse.Namespace) -> None:
-    rows.show(arguments.rows, truncate=60)
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a ready-made model, report, stream or prediction on Parquet source tables."""
+    _deliver(QUERIES[arguments.name](spark, arguments.data_dir), arguments)
+
+
+def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        rows.write.parquet(arguments.output)
+    else:
+        rows.show(arguments.rows, truncate=60)
 
 
 def _source_location(text: str) -> tuple[str, str]:
     name, _, location = text.partition("=")
     if name not in schemas.BY_SOURCE or not location:
-        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION for one of {[*schemas.BY_SOURCE]}")
+        sources = ", ".join(schemas.BY_SOURCE)
+        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION for one of {sources}")
     return name, location
 
 
 def _parser() -> argparse.ArgumentParser:
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("warehouse", help="the warehouse's root folder")
+    table = argparse.ArgumentParser(add_help=False, parents=[warehouse])
+    table.add_argument("layer", choices=LAYERS)
+    table.add_argument("table")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    result.add_argument("--output", help="write the result to this new Parquet folder instead")
+
     parser = argparse.ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_command(name: str, run) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.add_argument("warehouse", help="the warehouse's root folder")
+    def add_command(name: str, run, *parents) -> argparse.ArgumentParser:
+        about = run.__doc__
+        command = commands.add_parser(name, help=about, description=about, parents=parents)
         command.set_defaults(run=run)
         return command
 
-    full = add_command("full-refresh", _full_refresh)
-    full.add_argument("sources", help="the folder of raw_<entity>.csv and raw_tickets.jsonl")
-    full.add_argument("--parquet", action="store_true", help="read raw_<entity>.parquet instead")
-    full.add_argument(
+    _add_source_options(add_command("full-refresh", _full_refresh, warehouse))
+    add_command("gold-refresh", _gold_refresh, warehouse)
+    add_command("tables", _tables, warehouse)
+    add_command("preview", _preview, table, result)
+    add_command("sql", _sql, warehouse, result).add_argument("statement")
+    add_command("compact", _compact, table)
+    add_command("unused", _unused, warehouse)
+    named = add_command("query", _query).add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, function in QUERIES.items():
+        query = named.add_parser(name, help=function.__doc__, parents=[result])
+        query.add_argument("data_dir", help="the folder of <table>.parquet")
+    return parser
+
+
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("sources", help="the folder of raw_<entity>.csv and raw_tickets.jsonl")
+    switches = {
+        "--parquet": "read raw_<entity>.parquet instead",
+        "--declared-types": "use the standard layouts instead of inferring types",
+        "--resume": "keep the tables whose input is unchanged",
+    }
+    for switch, about in switches.items():
+        command.add_argument(switch, action="store_true", help=about)
+    command.add_argument(
         "--source",
         type=_source_location,
         action="append",
@@ -108,10 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=LOCATION",
         help="read one source from another path or URL",
     )
-    full.add_argument(
-        "--declared-types", action="store_true", help="use the standard layouts instead of inferring"
-    )
-    full.add_argument(
+    command.add_argument(
         "--single-line",
         choices=schemas.BY_SOURCE,
         action="append",
@@ -119,19 +164,3 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME",
         help="this CSV source has no quoted line breaks, so its files may be split",
     )
-    full.add_argument("--resume", action="store_true", help="keep tables whose input is unchanged")
-
-    add_command("gold-refresh", _gold_refresh)
-    add_command("tables", _tables)
-
-    first_rows = add_command("preview", _preview)
-    first_rows.add_argument("layer", choices=LAYERS)
-    first_rows.add_argument("table")
-
-    sql = add_command("sql", _sql)
-    sql.add_argument("statement")
-    sql.add_argument("--output", help="write the whole result to this new Parquet folder")
-
-    for command in (first_rows, sql):
-        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    return parser

@@ -12,14 +12,14 @@ def json_fields(line: Column) -> Column:
     is the line's own hash: the hash is found there only if the line is exactly one value.
     """
     seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unseal(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
         return F.when(intact, F.try_variant_get(pair, "$[0]", "map<string, variant>"))
 
     # The one-element array binds the parsed value to a name, so the line is parsed only once.
-    return F.transform(F.array(sealed), unseal)[0]
+    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
 def json_type(value: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 # Spark's cast also accepts texts such as "2024" and "2024-1-2 3", so the shape is checked first.
 _ISO_8601 = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d"
-    r"(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?+(?:Z|[+-][0-9]{2}:[0-9]{2})?+)?+\z"
 )
 
 
@@ -19,9 +19,12 @@ def coerce_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     An offset is converted to UTC and a bare date means midnight. Junk and impossible dates give
     null. `formats` are Spark datetime patterns without a zone, such as "dd/MM/yyyy".
     """
-    suffix = F.substring(text, -6, 6)
-    offset = F.when(suffix.rlike(r"\A[+-]..:"), suffix).otherwise("+00:00")
-    parsed = text.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
+    # The cast reads the clock time and drops the offset, which therefore is subtracted here.
+    clock_time = text.try_cast("timestamp_ntz")
+    has_time = F.octet_length(text) > len("YYYY-MM-DD")
+    has_offset = has_time & F.substring(text, -6, 1).isin("+", "-")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    parsed = F.when(has_offset, clock_time - offset).otherwise(clock_time)
     by_format = [
         F.when(
             F.try_to_timestamp(text, F.lit(pattern)).isNotNull(),

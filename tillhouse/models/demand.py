@@ -30,7 +30,8 @@ def forecast_demand(orders: DataFrame, start: date, days: int = 28) -> DataFrame
         .groupBy("store_id", F.col("order_day").alias("forecast_day"))
         .agg(F.count("*").alias("actual_orders"))
     )
-    history = daily.withColumn("age", F.datediff(F.lit(start), "forecast_day") - 1).where("age >= 0")
+    age = F.datediff(F.lit(start), "forecast_day") - 1
+    history = daily.withColumn("age", age).where("age >= 0")
     recent = history.where(F.col("age") < 7 * _SEASON_WEEKS).groupBy("age").sum("actual_orders")
     shape = _chain_shape(dict(recent.collect()), days)
 

@@ -1,8 +1,8 @@
 """Probabilities of a yes-or-no outcome."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import materialize_measured
@@ -30,14 +30,8 @@ def predict_probability(examples: DataFrame, outcome: str, name: str, prior: flo
         regParam=prior / trained, standardization=False, maxIter=25, tol=1e-4
     )
     training = examples.where(is_training).withColumn("label", F.col(outcome).cast("double"))
-    scored = _without_summary(regression.fit(training), unseen.sparkSession).transform(unseen)
-    return scored.withColumn(name, vector_to_array(F.col("probability"))[1])
-
-
-def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
-    """Drop the training summary, so that the model can be sent to the executors.
-
-    The summary refers to the session, which Spark 4.1 cannot serialise once it has observed a write.
-    """
-    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
+    model = regression.fit(training)
+    # The training summary refers to the session, which Spark 4.1 cannot send to the executors
+    # once it has observed a write. So the model travels without it.
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model.transform(unseen).withColumn(name, vector_to_array(F.col("probability"))[1])

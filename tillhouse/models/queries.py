@@ -44,8 +44,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each customer that they have not ordered yet."""
     data = Dataset(spark, data_dir)
     catalogue = silver.catalogue(data["raw_products"])
-    bought = recommendations.purchases_before(data.orders, data.items, catalogue, TRAINING_CUTOFF)
-    return recommendations.recommend(bought, catalogue)
+    return recommendations.recommend(data.orders, data.items, catalogue, TRAINING_CUTOFF)
 
 
 def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each product's purchases are predicted from the purchases of the other products by ridge
 regression, which has a closed form in the co-purchase counts (Steck, "Embarrassingly Shallow
-Autoencoders for Sparse Data", 2019). Executors count and score with matrix products, so neither
-pairs of products nor all pairs of customer and product ever become rows.
+Autoencoders for Sparse Data", 2019). Purchases travel as bit sets of fixed width, and executors
+count and score with matrix products, so no pairs of products or customers ever become rows.
 
 The model has one weight per pair of products. To bound it, the catalogue is hashed into blocks of
 about `BLOCK_SIZE` products, each with a model of its own. A restaurant's menu is a single block.
@@ -15,10 +15,12 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import moment
 from tillhouse.operators.joins import key_join
@@ -31,34 +33,31 @@ BLOCK_SIZE = 1024
 # The ridge penalty is this many times the square root of the number of customers.
 _RIDGE_FACTOR = 10.0
 
-
-def purchases_before(
-    orders: DataFrame, items: DataFrame, catalogue: DataFrame, cutoff: date
-) -> DataFrame:
-    """The pairs of `customer_id` and listed `product_id` from orders dated before `cutoff`."""
-    earlier = drop_null_keys(orders, ["customer_id"]).where(F.col("order_date") < moment(cutoff))
-    buyers = earlier.select("order_id", "customer_id").distinct()
-    listed = key_join(items, catalogue.select("product_id"), "product_id", "left_semi")
-    contents = listed.select("order_id", "product_id").distinct()
-    return key_join(contents, buyers, "order_id", "inner").select("customer_id", "product_id")
+_WORD_BITS = 64
 
 
 def recommend(
-    purchases: DataFrame, catalogue: DataFrame, top: int = 5, block_size: int = BLOCK_SIZE
+    orders: DataFrame,
+    items: DataFrame,
+    catalogue: DataFrame,
+    cutoff: date,
+    top: int = 5,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Each purchaser's `top` products among all listed ones that they have not bought."""
-    purchases = materialize(purchases)
-    products = drop_null_keys(catalogue, ["product_id"]).select("product_id").distinct()
+    """For everyone who bought a listed product before `cutoff`, the `top` ones they did not."""
+    earlier = drop_null_keys(orders, ["customer_id"]).where(F.col("order_date") < moment(cutoff))
+    products = drop_null_keys(catalogue, ["product_id"]).select("product_id")
+    purchases = key_join(items, products, "product_id", "left_semi")
+    layout = StructType([orders.schema["customer_id"], products.schema[0]]).add("score", "double")
     blocks = max(1, math.ceil(products.count() / block_size))
 
     shortlists = []
     for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("product_id"), F.lit(blocks)) == block
-        ids = np.array(sorted(row.product_id for row in products.where(in_block).collect()))
-        bought = F.collect_set(F.when(in_block, F.col("product_id"))).alias("bought")
-        histories = purchases.groupBy("customer_id").agg(bought)
-        weights = _ridge_weights(_co_purchases(histories, ids))
-        shortlists.append(_shortlist(histories, ids, weights, top))
+        in_block = products.where(F.pmod(F.xxhash64("product_id"), F.lit(blocks)) == block)
+        ids = in_block.distinct().toArrow().sort_by("product_id")["product_id"]
+        histories = materialize(_histories(earlier, purchases, ids))
+        weights = _ridge_weights(_co_purchases(histories, len(ids)))
+        shortlists.append(histories.mapInPandas(_scorer(ids.to_numpy(), weights, top), layout))
 
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     position = F.row_number().over(ranking).alias("position")
@@ -66,36 +65,53 @@ def recommend(
     return ranked.where(F.col("position") <= top)
 
 
-def _encoder(ids: np.ndarray) -> Callable[[pd.Series], np.ndarray]:
-    """Turns purchase lists into rows of 0 and 1, with a last column of ones for the intercept."""
+def _histories(orders: DataFrame, purchases: DataFrame, ids: pa.ChunkedArray) -> DataFrame:
+    """Each purchaser with `bought`: one bit per product of the block, in 64-bit words."""
+    word, bit = np.divmod(np.arange(len(ids)), _WORD_BITS)
+    places = pa.table({"product_id": ids, "word": word, "mask": np.left_shift(1, bit)})
+    words = [f"word_{index}" for index in range(len(ids) // _WORD_BITS + 1)]
+    masks = [
+        F.bit_or(F.when(F.col("word") == index, F.col("mask")).otherwise(0)).alias(name)
+        for index, name in enumerate(words)
+    ]
+    placed = key_join(purchases, orders.sparkSession.createDataFrame(places), "product_id")
+    baskets = placed.groupBy("order_id").agg(*masks)
+    return (
+        key_join(orders.select("order_id", "customer_id"), baskets, "order_id", "inner")
+        .groupBy("customer_id")
+        .agg(F.array(*map(F.bit_or, words)).alias("bought"))
+    )
+
 
-    def encode(bought: pd.Series) -> np.ndarray:
-        matrix = np.zeros((len(bought), len(ids) + 1), dtype=np.float32)
-        rows = np.repeat(np.arange(len(bought)), bought.map(len))
-        matrix[rows, np.searchsorted(ids, np.concatenate(bought.to_numpy()))] = 1
-        matrix[:, -1] = 1
+def _unpacker(product_count: int) -> Callable[[pd.Series], np.ndarray]:
+    """Turns bit sets into rows of 0 and 1, with a last column of ones for the intercept."""
+
+    def unpack(bought: pd.Series) -> np.ndarray:
+        octets = np.stack(bought.to_numpy()).astype("<i8").view(np.uint8)
+        matrix = np.ones((len(bought), product_count + 1), dtype=np.float32)
+        matrix[:, :-1] = np.unpackbits(octets, axis=1, count=product_count, bitorder="little")
         return matrix
 
-    return encode
+    return unpack
 
 
-def _co_purchases(histories: DataFrame, ids: np.ndarray) -> np.ndarray:
+def _co_purchases(histories: DataFrame, product_count: int) -> np.ndarray:
     """The buyers of each pair of products: one matrix per task, summed row by row by Spark."""
-    encode, size = _encoder(ids), len(ids) + 1
+    unpack, size = _unpacker(product_count), product_count + 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((size, size))
         for batch in batches:
-            matrix = encode(batch["bought"])
+            matrix = unpack(batch["bought"])
             counts += matrix.T @ matrix
         yield pd.DataFrame({"row": np.arange(size), "counts": list(counts)})
 
     partial = histories.mapInPandas(count, "row int, counts array<double>")
     summed = partial.groupBy("row").agg(Summarizer.sum(array_to_vector(F.col("counts"))))
-    counts = np.zeros((size, size))
+    totals = np.zeros((size, size))
     for row, vector in summed.collect():
-        counts[row] = vector.toArray()
-    return counts
+        totals[row] = vector.toArray()
+    return totals
 
 
 def _ridge_weights(counts: np.ndarray) -> np.ndarray:
@@ -108,13 +124,15 @@ def _ridge_weights(counts: np.ndarray) -> np.ndarray:
     return weights[:, :-1]
 
 
-def _shortlist(histories: DataFrame, ids: np.ndarray, weights: np.ndarray, top: int) -> DataFrame:
-    """Each customer's `top` unbought products of one block."""
-    encode = _encoder(ids)
+def _scorer(
+    ids: np.ndarray, weights: np.ndarray, top: int
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The task that finds each customer's `top` unbought products of one block."""
+    unpack = _unpacker(len(ids))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            matrix = encode(batch["bought"])
+            matrix = unpack(batch["bought"])
             scores = np.where(matrix[:, :-1] == 0, matrix @ weights, -np.inf)
             best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
             shortlist = pd.DataFrame(
@@ -126,7 +144,4 @@ def _shortlist(histories: DataFrame, ids: np.ndarray, weights: np.ndarray, top:
             )
             yield shortlist[np.isfinite(shortlist["score"])]
 
-    layout = histories.select(
-        "customer_id", F.get("bought", 0).alias("product_id"), F.lit(0.0).alias("score")
-    )
-    return histories.mapInPandas(score, layout.schema)
+    return score

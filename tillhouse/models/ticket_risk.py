@@ -10,7 +10,8 @@ from tillhouse.functions.times import moment
 from tillhouse.models.logistic import predict_probability
 from tillhouse.operators.joins import attach_aggregate
 from tillhouse.operators.rows import drop_null_keys
-from tillhouse.reports.entities import one_row_per_order, ticketed_orders
+from tillhouse.plans import gold
+from tillhouse.reports.entities import one_row_per_order
 
 # Products are hashed into this many buckets, which bounds an order's set however large it is.
 _PRODUCT_BUCKETS = 2**12
@@ -32,7 +33,7 @@ def ticket_risk(orders: DataFrame, items: DataFrame, tickets: DataFrame, cutoff:
         F.collect_set(F.pmod(F.xxhash64("product_id"), F.lit(_PRODUCT_BUCKETS))).alias("products"),
     )
     described = attach_aggregate(placed, contents, "order_id", {"size": 0, "products": F.array()})
-    labelled = attach_aggregate(described, ticketed_orders(tickets), "order_id", {"had_ticket": False})
+    labelled = gold.tickets_per_order(described, tickets)
     traits = F.array(
         _trait("store", F.col("store_id")),
         _trait("service", F.col("service_type")),
@@ -41,7 +42,7 @@ def ticket_risk(orders: DataFrame, items: DataFrame, tickets: DataFrame, cutoff:
     )
     examples = labelled.select(
         "order_id",
-        "had_ticket",
+        (F.col("ticket_count") > 0).alias("had_ticket"),
         (F.col("ordered_at") < moment(cutoff)).alias("is_training"),
         F.concat(traits, F.transform("products", lambda p: _trait("product", p))).alias("traits"),
     )

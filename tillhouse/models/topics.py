@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import words
 from tillhouse.functions.times import month_start
-from tillhouse.operators.joins import attach_scalar, key_join
+from tillhouse.operators.joins import key_join
 from tillhouse.reports.entities import one_row_per_ticket
 from tillhouse.storage.scratch import materialize, materialize_measured
 
@@ -41,20 +41,23 @@ def monthly_topics(tickets: DataFrame, topics: int = 24, seed: int = 1) -> DataF
         assigned, top_terms = _cluster(sentences, topics, seed)
     else:
         assigned, top_terms = sentences.withColumn("topic", F.lit(0)), [""]
-    return assigned.groupBy(
+    by_category = assigned.groupBy("topic", "month", "category").agg(
+        F.count_distinct("ticket_id").alias("tickets")
+    )
+    leading = F.max(F.when(F.isnotnull("category"), F.struct("tickets", "category")))["category"]
+    return by_category.groupBy(
         "topic",
         F.get(F.lit(top_terms), "topic").alias("top_terms"),
         F.col("month").alias("ticket_month"),
-    ).agg(
-        F.count_distinct("ticket_id").alias("ticket_count"),
-        F.mode("category", deterministic=True).alias("leading_category"),
-    )
+    ).agg(F.sum("tickets").alias("ticket_count"), leading.alias("leading_category"))
 
 
 def _sentences(messages: DataFrame) -> DataFrame:
     """One row per sentence that has telling words, with those words as its sorted `terms`."""
     ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *_filler_words(messages)]
-    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=ignored, locale="en")
+    remover = StopWordsRemover(
+        inputCol="words", outputCol="terms", stopWords=ignored, caseSensitive=True
+    )
     sentences = messages.withColumn("sentence", F.explode(F.split("message", r"[.!?\n]+")))
     return (
         remover.transform(sentences.withColumn("words", words(F.col("sentence"))))
@@ -69,27 +72,31 @@ def _filler_words(messages: DataFrame) -> list[str]:
     There are at most 50 times as many as an average message has words.
     """
     labelled = messages.where("category IS NOT NULL")
-    sizes = labelled.groupBy("category").agg(F.count("*").alias("size"))
-    uses = labelled.select(
-        "category", F.explode(F.array_distinct(words(F.col("message")))).alias("word")
+    sizes, figures = materialize_measured(
+        labelled.groupBy("category").agg(F.count("*").alias("size")), total=F.sum("size")
     )
-    per_category = uses.groupBy("word", "category").count()
-    per_word = per_category.groupBy("word").agg(F.sum("count").alias("uses"))
-    mixes = key_join(per_category, attach_scalar(sizes, F.sum("size"), "total"), "category")
+    if figures["row_count"] < 2:
+        return []
+    word = F.explode(F.array_distinct(words(F.col("message")))).alias("word")
+    uses = labelled.select("category", word).groupBy("word", "category").count()
+    overlap = F.least(F.col("count") / F.col("all_uses"), F.col("size") / figures["total"])
     filler = (
-        key_join(mixes, per_word, "word")
-        .where(F.col("uses") >= _FILLER_MIN_SHARE * F.col("total"))
+        key_join(uses, sizes, "category")
+        .withColumn("all_uses", F.sum("count").over(Window.partitionBy("word")))
+        .where(F.col("all_uses") >= _FILLER_MIN_SHARE * figures["total"])
         .groupBy("word")
-        .agg(F.sum(F.expr("least(count / uses, size / total)")).alias("overlap"))
+        .agg(F.sum(overlap).alias("overlap"))
         .where(F.col("overlap") >= _FILLER_MIN_OVERLAP)
     )
-    return [row.word for row in filler.collect()] if len(sizes.take(2)) > 1 else []
+    return [row.word for row in filler.collect()]
 
 
 def _cluster(sentences: DataFrame, topics: int, seed: int) -> tuple[DataFrame, list[str]]:
     """Give each sentence a `topic`, and name each topic by the commonest words of its centre."""
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE, binary=True),
+        CountVectorizer(
+            inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE, binary=True
+        ),
         Normalizer(inputCol="counts", outputCol="features"),
         KMeans(k=topics, seed=seed, maxIter=10, predictionCol="topic"),
     ]

@@ -12,7 +12,8 @@ from tillhouse.operators.rows import drop_null_keys
 
 def sum_by(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Sum `value` per non-null key, skipping null and NaN; 0 if nothing remains."""
-    return drop_null_keys(rows, [key]).groupBy(column(key)).agg(money_sum(column(value)).alias(name))
+    total = money_sum(column(value))
+    return drop_null_keys(rows, [key]).groupBy(column(key)).agg(total.alias(name))
 
 
 def count_by(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:

@@ -7,108 +7,130 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import key_join, null_safe_join
-from tillhouse.operators.rows import drop_null_keys
+from tillhouse.operators.rows import drop_null_keys, stack
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize, materialize_measured
 
 
-def repeated_pairs(contents: DataFrame, tile_size: int = 128) -> DataFrame:
+def repeated_pairs(contents: DataFrame, tile_size: int = 64) -> DataFrame:
     """Count exactly the pairs of items that share two baskets or more.
 
-    Returns `item_a` < `item_b`, their `pair_count`, and each one's baskets, `count_a`, `count_b`.
+    Returns `item_a` < `item_b`, their `pair_count`, each one's baskets as `count_a` and `count_b`,
+    and `lift`, which is how much more often they meet than by chance.
 
-    A huge basket must not cost its size squared. Two items that share two baskets share one that
-    is the largest basket of neither (prefix filtering, as in set-similarity joins). So every
-    item is taken out of its largest basket, which empties the largest of all and thins the
-    next. What remains is counted in bounded tiles, and one lookup per surviving pair adds the
-    basket that was skipped.
+    A basket of more than `tile_size` rows is large, and must not cost its size squared. Two items
+    that share two baskets share one that is the largest basket of neither (prefix filtering, as
+    in set-similarity joins). So every item is left out of its largest large basket, which empties
+    the largest of all and thins the others. What remains is counted in bounded tiles, and one
+    lookup per surviving pair adds the basket that was skipped.
     """
-    members = _distinct_members(contents)
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    members = materialize(key_join(members, sizes, "basket", "inner"))
-    items = materialize(
-        members.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
-        )
-    )
-    thinned = key_join(members, items, "item", "inner").where("basket != largest.basket")
-    pairs = _count_in_tiles(thinned, tile_size)
-    for side in "ab":
-        named = items.toDF(f"item_{side}", f"count_{side}", f"largest_{side}")
-        pairs = key_join(pairs, named, f"item_{side}", "inner")
+    members = _members(contents)
+    row_counts = members.groupBy("basket").agg(F.count("*").alias("rows"))
+    # Each large basket keeps a row of its own; all others are counted under null.
+    if_large = F.when(F.col("rows") > tile_size, F.col("basket")).alias("basket")
+    large, figures = materialize_measured(row_counts.groupBy(if_large).count(), all=F.sum("count"))
+
+    in_large = key_join(members, large, "basket", "left_semi").distinct()
+    sizes = in_large.groupBy("basket").agg(F.count("*").alias("size"))
+    in_large = materialize(key_join(in_large, sizes, "basket"))
+    skipped = in_large.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("skipped"))
+    thinned = key_join(in_large, skipped, "item").where("basket != skipped.basket").drop("skipped")
+    ordinary = key_join(members, large, "basket", "left_anti")
+    counts = materialize(_count_pairs(stack(_whole_tiles(ordinary), _tiles(thinned, tile_size))))
+
+    pairs = _add_skipped_baskets(counts, skipped, in_large).where("pair_count >= 2")
+    by_chance = F.col("count_a") / F.lit(figures["all"]) * F.col("count_b")
+    return pairs.withColumn("lift", F.col("pair_count") / by_chance)
 
-    # Of the two skipped baskets, only the smaller can hold both items.
-    a_is_smaller = F.col("largest_a") < F.col("largest_b")
-    probes = pairs.withColumns(
-        {
-            "basket": F.least("largest_a", "largest_b")["basket"],
-            "item": F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a")),
-        }
-    )
-    skipped = key_join(members, items.select("largest.basket").distinct(), "basket", "left_semi")
-    return (
-        null_safe_join(probes, skipped, ["basket", "item"])
-        .withColumn("pair_count", F.col("pair_count") + F.isnotnull("size").cast("bigint"))
-        .where("pair_count >= 2")
-        .select("item_a", "item_b", "pair_count", "count_a", "count_b")
-    )
 
+def _whole_tiles(members: DataFrame) -> DataFrame:
+    """One row per ordinary basket, holding its `items`."""
+    return members.groupBy("basket").agg(F.collect_set("item").alias("items")).drop("basket")
 
-def _count_in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """Hash each basket into chunks of about `tile_size` items; a task meets two chunks at once."""
-    chunk_count = F.ceil(F.col("size") / tile_size)
-    tiles = (
-        members.withColumn("chunk", F.pmod(F.xxhash64("item"), chunk_count))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), chunk_count - 1)))
+
+def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Hash each basket into chunks of about `tile_size` items.
+
+    A row holds one chunk's `items` alone, or with the `other_items` of a later chunk.
+    """
+    chunks = F.ceil(F.col("size") / tile_size)
+    others = F.expr("IF(low < high, collect_list(item) FILTER (WHERE chunk = high), NULL)")
+    return (
+        members.withColumn("chunk", F.pmod(F.xxhash64("item"), chunks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
         .groupBy("basket", "low", "high")
         .agg(
-            F.expr("collect_list(item) FILTER (WHERE chunk = low)").alias("low_items"),
-            F.expr("collect_list(item) FILTER (WHERE chunk = high)").alias("high_items"),
+            F.expr("collect_list(item) FILTER (WHERE chunk = low)").alias("items"),
+            others.alias("other_items"),
         )
+        .select("items", "other_items")
     )
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    """The tiles that hold `item_a` <= `item_b`. An item paired with itself counts its baskets."""
     return (
-        tiles.select("low", "high", "high_items", F.explode("low_items").alias("x"))
-        .select("low", "high", "x", F.explode("high_items").alias("y"))
-        .where("low != high OR x < y")
+        tiles.withColumn("x", F.explode("items"))
+        .withColumn("y", F.explode(F.coalesce("other_items", "items")))
+        .where("other_items IS NOT NULL OR x <= y")
         .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
         .agg(F.count("*").alias("pair_count"))
     )
 
 
+def _add_skipped_baskets(counts: DataFrame, skipped: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Complete the counts of items and of pairs with the baskets that they were left out of."""
+    singles = counts.where("item_a = item_b").select(F.col("item_a").alias("item"), "pair_count")
+    items = key_join(singles, skipped, "item").select(
+        "item", F.col("pair_count") + F.isnotnull("skipped").cast("int"), "skipped"
+    )
+    pairs = counts.where("item_a < item_b")
+    for side in "ab":
+        named = items.toDF(f"item_{side}", f"count_{side}", f"skipped_{side}")
+        pairs = key_join(pairs, named, f"item_{side}", "inner")
+
+    # Of the two items' skipped baskets, only the smaller can hold both.
+    a_is_smaller = F.col("skipped_a") < F.col("skipped_b")
+    probes = pairs.withColumns(
+        {
+            "basket": F.least("skipped_a", "skipped_b")["basket"],
+            "item": F.when(a_is_smaller, F.col("item_b")).when(~a_is_smaller, F.col("item_a")),
+        }
+    )
+    pair_count = (F.col("pair_count") + F.isnotnull("size").cast("int")).alias("pair_count")
+    found = null_safe_join(probes, in_large, ["basket", "item"])
+    return found.select("item_a", "item_b", pair_count, "count_a", "count_b")
+
+
 def frequent_sets(contents: DataFrame, min_baskets: int, min_share: float) -> DataFrame:
-    """Every set of items in at least `min_baskets` baskets and `min_share` of all baskets.
+    """Every set of two or more items that is in `min_baskets` and in `min_share` of all baskets.
 
-    Returns the sorted `items`, their `basket_count` and `support`. Rare items are removed before
-    a basket is gathered into one row, which bounds the row by the number of frequent items.
+    Returns the sorted `items`, their `basket_count` and `support`. Items with too few rows are
+    removed before a basket is gathered, so no basket holds more than the mean rows per basket
+    divided by `min_share`.
     """
-    members = materialize(_distinct_members(contents))
-    basket_total = count_baskets(members).first()[0]
-    threshold = max(min_baskets, math.ceil(round(basket_total * min_share, 6)))
-    frequent = members.groupBy("item").count().where(F.col("count") >= threshold)
+    members = _members(contents)
+    all_baskets = members.select("basket").distinct().count()
+    threshold = max(min_baskets, math.ceil(round(all_baskets * min_share, 6)))
+    common = materialize(members.groupBy("item").count().where(F.col("count") >= threshold))
     baskets, figures = materialize_measured(
-        key_join(members, frequent, "item", "left_semi")
+        key_join(members, common, "item", "left_semi")
         .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_set("item").alias("items"))
+        .where(F.size("items") >= 2)
+        .select("items")
     )
     # The miner rounds share times baskets up; half a basket less keeps that exact in floats.
     share = (threshold - 0.5) / max(figures["row_count"], threshold)
-    partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mined = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
-    return mined.select(
+    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(contents.sparkSession))
+    found = miner.fit(baskets).freqItemsets.where(F.size("items") >= 2)
+    return found.select(
         F.array_sort("items").alias("items"),
         F.col("freq").alias("basket_count"),
-        F.try_divide("freq", F.lit(basket_total)).alias("support"),
+        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
     )
 
 
-def count_baskets(contents: DataFrame) -> DataFrame:
-    """One row: the number of baskets that hold an item."""
-    return _members(contents).agg(F.count_distinct("basket").alias("baskets"))
-
-
 def _members(contents: DataFrame) -> DataFrame:
     return drop_null_keys(contents.toDF("basket", "item"), ["basket", "item"])
-
-
-def _distinct_members(contents: DataFrame) -> DataFrame:
-    return _members(contents).distinct()

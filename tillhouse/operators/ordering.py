@@ -1,53 +1,59 @@
 """Window functions for groups that may be too large for one task.
 
-A plain window sends each group whole to one task. Here the ordering column is first cut into
-slices of about equal size. The window then runs inside each slice, and what crosses a slice's
-edge comes from a second window over one summary row per group and slice.
+A plain window sends each group whole to one task. Here groups are counted first, and the large
+ones are cut into slices along the ordering column. The window runs inside each slice, and what
+crosses a slice's edge comes from a second window over one summary row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
+from tillhouse.session import shuffle_partitions
+from tillhouse.storage.scratch import materialize, materialize_measured
+
+MAX_UNSLICED_ROWS = 10_000
 
 _SLICES_PER_PARTITION = 4
-_POSITION, _SLICE, _EDGE = "_position", "_slice", "_edge"
+_MAX_SLICES = 16_384
+_IS_LARGE, _POSITION, _SLICE, _EDGE = "_is_large", "_position", "_slice", "_edge"
 
 
 class SlicedWindow:
     """Rows partitioned by `groups` and ordered by the numeric `order`, unique within a group.
 
-    The cuts are approximate quantiles of `order` in `like`, which may be any cheap table with
-    the same spread of values. They only balance the work and never change a result.
+    Group sizes and cuts are measured on `like`, which may be any cheap table with about the same
+    groups and values. They only balance the work and never change a result.
     """
 
-    def __init__(self, like: DataFrame, groups: Sequence[str], order: Column):
+    def __init__(
+        self,
+        like: DataFrame,
+        groups: Sequence[str],
+        order: Column,
+        max_unsliced_rows: int = MAX_UNSLICED_ROWS,
+    ):
         self._groups, self._order = list(groups), order
-        partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = partitions * _SLICES_PER_PARTITION
-        cuts = like.select(order.cast("double").alias(_POSITION)).approxQuantile(
-            _POSITION, [i / count for i in range(1, count)], 0.25 / count
-        )
-        self._slicer = Bucketizer(
-            splits=[float("-inf"), *sorted(set(cuts or [0.0])), float("inf")],
-            inputCol=_POSITION,
-            outputCol=_SLICE,
+        is_large = (F.count("*") > max_unsliced_rows).alias(_IS_LARGE)
+        self._large, figures = materialize_measured(
+            like.groupBy(*groups).agg(is_large).where(_IS_LARGE)
         )
+        self._slicer = self._fit_slicer(like) if figures["row_count"] else None
 
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of `value` over the group's rows up to and including each row."""
-        sliced = self._sliced(rows)
-        totals = sliced.groupBy(*self._groups, _SLICE).agg(F.sum(value).alias(_EDGE))
-        earlier = F.sum(_EDGE).over(self._across_slices()) - F.col(_EDGE)
-        so_far = self._inside_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            self._with_edges(sliced, totals.withColumn(_EDGE, earlier))
-            .withColumn(name, F.col(_EDGE) + F.sum(value).over(so_far))
-            .drop(_SLICE, _EDGE)
-        )
+
+        def inside(window: WindowSpec, carried: Column) -> Column:
+            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return F.coalesce(carried, F.lit(0)) + F.sum(value).over(so_far)
+
+        def across(window: WindowSpec, total: Column) -> Column:
+            return F.sum(total).over(window) - total
+
+        return self._apply(rows, name, F.sum(value), across, inside)
 
     def row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
@@ -55,31 +61,62 @@ class SlicedWindow:
 
     def lag(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the previous row's `value`, which must not be null; null on a group's first row."""
-        return self._neighbour(rows, value, name, F.lag, F.max_by)
+        return self._neighbour(rows, value, name, F.lag, F.max_by(value, self._order))
 
     def lead(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the next row's `value`, which must not be null; null on a group's last row."""
-        return self._neighbour(rows, value, name, F.lead, F.min_by)
-
-    def _neighbour(self, rows: DataFrame, value: Column, name: str, shift, outermost) -> DataFrame:
-        sliced = self._sliced(rows)
-        ends = sliced.groupBy(*self._groups, _SLICE).agg(outermost(value, self._order).alias(_EDGE))
-        edges = ends.withColumn(_EDGE, shift(_EDGE).over(self._across_slices()))
-        return (
-            self._with_edges(sliced, edges)
-            .withColumn(name, F.coalesce(shift(value).over(self._inside_slice()), _EDGE))
-            .drop(_SLICE, _EDGE)
+        return self._neighbour(rows, value, name, F.lead, F.min_by(value, self._order))
+
+    def _neighbour(
+        self,
+        rows: DataFrame,
+        value: Column,
+        name: str,
+        shift: Callable[[Column], Column],
+        outermost: Column,
+    ) -> DataFrame:
+        return self._apply(
+            rows,
+            name,
+            summary=outermost,
+            across=lambda window, end: shift(end).over(window),
+            inside=lambda window, carried: F.coalesce(shift(value).over(window), carried),
         )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        positioned = rows.withColumn(_POSITION, self._order.cast("double"))
-        return self._slicer.transform(positioned).drop(_POSITION)
-
-    def _with_edges(self, sliced: DataFrame, edges: DataFrame) -> DataFrame:
-        return null_safe_join(sliced, edges, [*self._groups, _SLICE])
+    def _apply(
+        self,
+        rows: DataFrame,
+        name: str,
+        summary: Column,
+        across: Callable[[WindowSpec, Column], Column],
+        inside: Callable[[WindowSpec, Column], Column],
+    ) -> DataFrame:
+        """Reduce each slice to its `summary`, carry that `across` slices, and finish `inside`."""
+        if self._slicer is None:
+            whole_group = Window.partitionBy(*self._groups).orderBy(self._order)
+            return rows.withColumn(name, inside(whole_group, F.lit(None)))
+
+        keys = [*self._groups, _SLICE]
+        summaries = self._sliced(self._of_large(rows)).groupBy(*keys).agg(summary.alias(_EDGE))
+        carried = across(Window.partitionBy(*self._groups).orderBy(_SLICE), F.col(_EDGE))
+        edges = materialize(summaries.withColumn(_EDGE, carried))
+        result = inside(Window.partitionBy(*keys).orderBy(self._order), F.col(_EDGE))
+        with_edges = null_safe_join(self._sliced(rows), edges, keys)
+        return with_edges.withColumn(name, result).drop(_SLICE, _EDGE)
+
+    def _fit_slicer(self, like: DataFrame) -> Bucketizer:
+        count = min(shuffle_partitions(like.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
+        positions = self._of_large(like).select(self._order.cast("double").alias(_POSITION))
+        fractions = [index / count for index in range(1, count)]
+        cuts = positions.approxQuantile(_POSITION, fractions, relativeError=0.25 / count)
+        splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
+        return Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_SLICE)
+
+    def _of_large(self, rows: DataFrame) -> DataFrame:
+        return null_safe_join(rows, self._large, self._groups, "left_semi")
 
-    def _inside_slice(self):
-        return Window.partitionBy(*self._groups, _SLICE).orderBy(self._order)
-
-    def _across_slices(self):
-        return Window.partitionBy(*self._groups).orderBy(_SLICE)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice. All rows of an ordinary group share one."""
+        position = F.when(F.col(_IS_LARGE), self._order.cast("double")).otherwise(0.0)
+        flagged = null_safe_join(rows, self._large, self._groups).withColumn(_POSITION, position)
+        return self._slicer.transform(flagged).drop(_IS_LARGE, _POSITION)

@@ -49,7 +49,9 @@ def tickets_per_order(orders: DataFrame, tickets: DataFrame) -> DataFrame:
 
 def with_total_and_tickets(orders: DataFrame, lines: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every order row with the measures of both marts, for one aggregation and one join."""
-    children = stack(lines.select("order_id", "line_total"), tickets.select("order_id", "ticket_id"))
+    children = stack(
+        lines.select("order_id", "line_total"), tickets.select("order_id", "ticket_id")
+    )
     measures = children.groupBy("order_id").agg(
         money_sum(F.col("line_total")).alias("order_total"),
         F.count("ticket_id").alias("ticket_count"),

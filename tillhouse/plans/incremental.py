@@ -69,7 +69,9 @@ def _restate(warehouse: Warehouse, mart: refresh.Model, touched: DataFrame, batc
     warehouse.replace(mart.table, merged, measures=mart.headline(), batch=batch)
 
 
-def changes_since(cutoff: date, orders: DataFrame, lines: DataFrame, tickets: DataFrame) -> DataFrame:
+def changes_since(
+    cutoff: date, orders: DataFrame, lines: DataFrame, tickets: DataFrame
+) -> DataFrame:
     """The orders that rows loaded from `cutoff` on have 'added' to the marts or 'restated'.
 
     Both states come from one aggregation. Totals are compared in cents.

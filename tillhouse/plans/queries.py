@@ -32,14 +32,14 @@ MEAN_TICKETS = "SELECT avg(ticket_count) AS avg_tickets_per_order FROM gold_gold
 
 DISTRICT_SCORECARD = """
 WITH stores AS (
-    SELECT id AS store_id, min(district) AS district FROM bronze.bronze_raw_stores GROUP BY id
+    SELECT id AS store_id, min(district) AS district FROM bronze_bronze_raw_stores GROUP BY id
 ), figures AS (
     SELECT store_id, count(*) AS orders, sum(order_total) AS revenue, 0 AS tickets, 0 AS undated
-    FROM gold.gold_avg_order_value GROUP BY store_id
+    FROM gold_gold_avg_order_value GROUP BY store_id
     UNION ALL
-    SELECT store_id, 0, 0, sum(ticket_count), 0 FROM gold.gold_tickets_per_order GROUP BY store_id
+    SELECT store_id, 0, 0, sum(ticket_count), 0 FROM gold_gold_tickets_per_order GROUP BY store_id
     UNION ALL
-    SELECT store_id, 0, 0, 0, count_if(order_date IS NULL) FROM silver.dim_orders GROUP BY store_id
+    SELECT store_id, 0, 0, 0, count_if(order_date IS NULL) FROM silver_dim_orders GROUP BY store_id
 )
 SELECT district,
        count(DISTINCT store_id) AS store_count,
@@ -130,7 +130,7 @@ def kiosk_gold_avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver tables, run the hourly job on them, and stack both marts."""
     warehouse = _warehouse_holding(spark, _mart_inputs(Dataset(spark, data_dir)))
-    return stacked_marts(refresh.gold_refresh(spark, warehouse.root))
+    return stacked_marts(refresh.gold_refresh(spark, warehouse.root, in_catalog=False))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

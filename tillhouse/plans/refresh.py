@@ -72,9 +72,9 @@ def full_refresh(
     return rebuild(Warehouse(spark, root), sources, resume=resume)
 
 
-def gold_refresh(spark: SparkSession, root: str) -> Warehouse:
+def gold_refresh(spark: SparkSession, root: str, *, in_catalog: bool = True) -> Warehouse:
     """Rebuild only the two marts, from the stored silver tables. Meant to run every hour."""
-    warehouse = Warehouse(spark, root)
+    warehouse = Warehouse(spark, root, in_catalog=in_catalog)
     build_models(warehouse, GOLD)
     return warehouse
 

@@ -1,4 +1,5 @@
 -- The terms that all cross-checks share: valid times, conformed rows and per-order measures.
+-- NaN is recognised by its text, since DuckDB drops isnan when Parquet statistics show none.
 WITH time_texts AS (
     SELECT order_date AS time_text FROM raw_orders
     UNION SELECT created_at FROM raw_tickets
@@ -23,13 +24,13 @@ WITH time_texts AS (
     FROM raw_tickets LEFT JOIN moments ON time_text = created_at
 ), lines AS (
     SELECT i.id AS order_item_id, order_id, product_id, trunc(i.quantity)::BIGINT AS quantity,
-           if(isnan(i.amount), NULL, i.amount) AS amount, loaded_at,
-           name, if(isnan(p.price), NULL, p.price) AS price, category,
-           if(isnan(i.amount), NULL, i.amount) * trunc(i.quantity)::BIGINT AS line_total
+           if(i.amount::TEXT = 'nan', NULL, i.amount) AS amount, loaded_at,
+           name, if(p.price::TEXT = 'nan', NULL, p.price) AS price, category,
+           if(i.amount::TEXT = 'nan', NULL, i.amount) * trunc(i.quantity)::BIGINT AS line_total
     FROM raw_items i LEFT JOIN raw_products p ON product_id IS NOT DISTINCT FROM p.id
 ), kiosk_lines AS (
     SELECT order_item_id, order_id, i.sku AS product_id, i.name AS name_x, p.name AS name_y,
-           if(isnan(p.price), NULL, p.price) AS price
+           if(p.price::TEXT = 'nan', NULL, p.price) AS price
     FROM kiosk_items i LEFT JOIN kiosk_products p ON i.sku IS NOT DISTINCT FROM p.sku
 ), order_totals AS (
     SELECT order_id, if(abs(sum(line_total)) > 1e-9, sum(line_total), 0) AS order_total

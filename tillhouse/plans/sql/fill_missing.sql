@@ -1 +1 @@
-SELECT * REPLACE (coalesce(if(isnan(amount), NULL, amount), 0) AS amount) FROM raw_items
+SELECT * REPLACE (coalesce(if(amount::TEXT = 'nan', NULL, amount), 0) AS amount) FROM raw_items

@@ -1 +1 @@
-SELECT id, if(isnan(amount), NULL, amount) AS unit_price FROM raw_items
+SELECT id, if(amount::TEXT = 'nan', NULL, amount) AS unit_price FROM raw_items

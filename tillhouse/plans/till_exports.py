@@ -25,8 +25,7 @@ from tillhouse.functions.numbers import (
     try_to_long,
 )
 from tillhouse.functions.text import names_where
-from tillhouse.functions.times import coerce_timestamp
-from tillhouse.operators.columns import with_costly_column
+from tillhouse.operators.columns import parse_time_if_present, with_costly_column
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import silver
 from tillhouse.plans.rejections import log_rejections
@@ -117,10 +116,9 @@ def dim_orders(exports: DataFrame) -> DataFrame:
         F.when(_in_header(key), _cell(alias)).alias(alias)
         for key, alias in silver.ORDER_ALIASES.values()
     ]
-    named = records.select(
-        "file_id", *keys, *not_renamed, *(_cell(name).alias(name) for name in ("order_date", "status"))
-    )
-    return named.withColumn("order_date", coerce_timestamp(F.col("order_date")))
+    others = [_cell(name).alias(name) for name in ("order_date", "status")]
+    named = records.select("file_id", *keys, *not_renamed, *others)
+    return parse_time_if_present(named, "order_date")
 
 
 def cast_failures(exports: DataFrame) -> DataFrame:
@@ -142,7 +140,9 @@ def cast_failures(exports: DataFrame) -> DataFrame:
     )
 
 
-def fact_order_items(warehouse: Warehouse, exports: DataFrame, raw_products: DataFrame) -> DataFrame:
+def fact_order_items(
+    warehouse: Warehouse, exports: DataFrame, raw_products: DataFrame
+) -> DataFrame:
     """Priced lines from item files, by the rules of the silver fact applied to each file.
 
     A file that would fail that model is rejected whole and reported. A file's own `price` clashes

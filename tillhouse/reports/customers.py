@@ -76,14 +76,14 @@ def history(raw_customers: DataFrame) -> DataFrame:
 
     Of exports in the same instant the greatest counts. Values are compared and kept as sent.
     """
-    exports = drop_null_keys(rename_if_absent(raw_customers, {"id": "customer_id"}), ["customer_id"])
-    exports = exports.withColumnRenamed("loaded_at", "valid_from")
+    named = rename_if_absent(raw_customers, {"id": "customer_id", "loaded_at": "valid_from"})
+    exports = drop_null_keys(named, ["customer_id"])
     timeline = SlicedWindow(exports, ["customer_id"], epoch_seconds(F.col("valid_from")))
     states = exports.groupBy("customer_id", "valid_from").agg(
         F.max(F.struct(*TRACKED_COLUMNS)).alias("state")
     )
     compared = timeline.lag(states, F.col("state"), "previous")
-    versions = materialize(compared.where("state IS DISTINCT FROM previous").drop("previous"))
+    versions = compared.where("state IS DISTINCT FROM previous")
     return timeline.lead(versions, F.col("valid_from"), "valid_to").select(
         "customer_id", "valid_from", "valid_to", "state.*"
     )
@@ -100,9 +100,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     usable = F.array(
         F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone)
     )
-    contacts = drop_null_keys(
-        customers.select("customer_id", F.explode(usable).alias("contact")), ["customer_id", "contact"]
-    )
+    contacts = customers.select("customer_id", F.explode(usable).alias("contact")).dropna()
     shared = (
         contacts.groupBy("contact")
         .agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("greatest"))

@@ -44,9 +44,3 @@ def ticket_lifetimes(tickets: DataFrame, *measures: Column) -> DataFrame:
         *measures,
     )
     return lifetimes.where("created_at <= coalesce(closed_at, created_at)")
-
-
-def ticketed_orders(tickets: DataFrame) -> DataFrame:
-    """Each `order_id` that a ticket names, with `had_ticket` true."""
-    named = drop_null_keys(tickets, ["ticket_id", "order_id"]).select("order_id").distinct()
-    return named.withColumn("had_ticket", F.lit(True))

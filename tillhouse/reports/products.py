@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import in_cents, money_sum, nan_to_null, to_long_strict
 from tillhouse.functions.times import week_start
-from tillhouse.operators.baskets import count_baskets, frequent_sets, repeated_pairs
+from tillhouse.operators.baskets import frequent_sets, repeated_pairs
 from tillhouse.operators.joins import key_join
 from tillhouse.operators.rows import drop_null_keys
 from tillhouse.reports.entities import one_row_per_order
@@ -48,7 +48,7 @@ def supply_usage(orders: DataFrame, items: DataFrame, supplies: DataFrame) -> Da
     Items are summed per store, week and product before they fan out to the product's supplies.
     """
     placed = drop_null_keys(one_row_per_order(orders, "store_id"), ["store_id", "ordered_at"])
-    weeks = placed.select("order_id", "store_id", week_start(F.col("ordered_at")).alias("week_start"))
+    weeks = placed.withColumn("week_start", week_start(F.col("ordered_at")))
     units = F.sum(to_long_strict(F.col("quantity"), "quantity")).alias("units")
     ordered = items.groupBy("order_id", "product_id").agg(units)
     weekly = (
@@ -67,18 +67,15 @@ def supply_usage(orders: DataFrame, items: DataFrame, supplies: DataFrame) -> Da
 
 def product_pairs(items: DataFrame) -> DataFrame:
     """Products that share two orders or more, and how much more often than by chance (`lift`)."""
-    contents = items.select("order_id", "product_id")
-    expected = F.col("count_a") / count_baskets(contents).scalar() * F.col("count_b")
-    pairs = repeated_pairs(contents).withColumn("lift", F.col("pair_count") / expected)
+    pairs = repeated_pairs(items.select("order_id", "product_id"))
     return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 
 
 def frequent_baskets(items: DataFrame, min_orders: int = 10, min_share: float = 0.001) -> DataFrame:
     """Combinations of two or more products that are ordered often enough for a set menu."""
     found = frequent_sets(items.select("order_id", "product_id"), min_orders, min_share)
-    return found.select(
-        F.col("items").alias("products"), F.size("items").alias("set_size"), "basket_count", "support"
-    ).where("set_size >= 2")
+    products, set_size = F.col("items").alias("products"), F.size("items").alias("set_size")
+    return found.select(products, set_size, "basket_count", "support")
 
 
 def _sales() -> list[Column]:

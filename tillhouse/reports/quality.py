@@ -100,7 +100,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def revenue_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Why the fact and the mart differ: lines of unknown orders are lost, of repeated ones doubled."""
+    """Why fact and mart differ: lines of unknown orders are lost, and of repeated ones doubled."""
     rows = stack(
         lines.select("order_id", "line_total", F.lit(True).alias("is_line")),
         orders.select("order_id", F.lit(False).alias("is_line")),

@@ -7,7 +7,12 @@ from tillhouse.reports import customers, estimates, products, quality, sales, su
 from tillhouse.sources import schemas
 
 # The columns by which the large tables are joined and grouped.
-JOIN_KEYS = {"raw_items": ("product_id", "order_id"), "raw_orders": ("user_id", "store_id")}
+JOIN_KEYS = (
+    ("raw_items", "product_id"),
+    ("raw_items", "order_id"),
+    ("raw_orders", "user_id"),
+    ("raw_orders", "store_id"),
+)
 
 
 def order_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +174,8 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, orders, customers and stores that dominate the large tables."""
     data = Dataset(spark, data_dir)
-    return estimates.hot_keys(
-        {f"{table}.{key}": data[table].select(key) for table in JOIN_KEYS for key in JOIN_KEYS[table]}
-    )
+    columns = {f"{table}.{key}": data[table].select(key) for table, key in JOIN_KEYS}
+    return estimates.hot_keys(columns)
 
 
 def sampled_aov(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,10 +42,11 @@ def order_value_rollup(orders: DataFrame, stores: DataFrame) -> DataFrame:
     )
     grain = F.lit(["month", "store", "district", "all"])[F.bit_count(F.grouping_id())]
     levels = ("district", "store_id", "order_month")
+    sums = [F.sum(name).alias(name) for name in ("order_count", "revenue")]
     return (
         key_join(monthly, one_row_per_store(stores), "store_id")
         .rollup(*levels)
-        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in ("order_count", "revenue")))
+        .agg(grain.alias("grain"), *sums)
         .select("grain", *levels, "order_count", "revenue")
         .withColumn("avg_order_value", F.try_divide("revenue", "order_count"))
     )

@@ -1,9 +1,11 @@
 WITH visits AS (
     SELECT customer_id, order_date,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+           AS cohort_month
     FROM order_rows WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ), cohorts AS (
-    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM visits GROUP BY cohort_month
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size
+    FROM visits GROUP BY cohort_month
 )
 SELECT cohort_month, date_diff('month', cohort_month, order_date::DATE)::INT AS months_since,
        count(DISTINCT customer_id) AS active_customers, cohort_size,

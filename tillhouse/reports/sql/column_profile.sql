@@ -10,8 +10,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), judged AS (
     SELECT *, cell IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan',
-                       '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
-              AS is_marker
+                       '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN',
+                       '-1.#QNAN') AS is_marker
     FROM cells
 )
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,

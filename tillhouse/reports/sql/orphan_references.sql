@@ -5,7 +5,8 @@ WITH orphans (child_column, missing_id) AS (
     UNION ALL
     SELECT 'raw_items.order_id', order_id FROM raw_items ANTI JOIN raw_orders p ON p.id = order_id
     UNION ALL
-    SELECT 'raw_tickets.order_id', order_id FROM raw_tickets ANTI JOIN raw_orders p ON p.id = order_id
+    SELECT 'raw_tickets.order_id', order_id
+    FROM raw_tickets ANTI JOIN raw_orders p ON p.id = order_id
     UNION ALL
     SELECT 'raw_items.product_id', product_id
     FROM raw_items ANTI JOIN raw_products p ON p.id = product_id

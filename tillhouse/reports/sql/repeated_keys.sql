@@ -1,5 +1,6 @@
 WITH counted (table_name, id_text, row_count, distinct_rows) AS (
-    SELECT 'raw_customers', id::VARCHAR, count(*), count(DISTINCT t) FROM raw_customers t GROUP BY id
+    SELECT 'raw_customers', id::VARCHAR, count(*), count(DISTINCT t)
+    FROM raw_customers t GROUP BY id
     UNION ALL
     SELECT 'raw_orders', id::VARCHAR, count(*), count(DISTINCT t) FROM raw_orders t GROUP BY id
     UNION ALL

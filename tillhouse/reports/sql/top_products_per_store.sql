@@ -6,7 +6,8 @@ WITH sales AS (
     GROUP BY ALL
 )
 SELECT store_id,
-       (row_number() OVER (PARTITION BY store_id ORDER BY revenue DESC, product_id))::INT AS position,
+       (row_number() OVER (PARTITION BY store_id ORDER BY revenue DESC, product_id))::INT
+       AS position,
        product_id, units, revenue
 FROM sales
 QUALIFY position <= 10

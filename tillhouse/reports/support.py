@@ -17,8 +17,9 @@ _SECONDS_PER_HOUR = 3600
 
 def ticket_rate_by_product(orders: DataFrame, items: DataFrame, tickets: DataFrame) -> DataFrame:
     """Of the known orders that hold each product, how many led to a ticket."""
+    known = orders.select("order_id", F.lit(1).alias("known"))
     outcomes = (
-        stack(orders.select("order_id", F.lit(1).alias("known")), tickets.select("order_id", "ticket_id"))
+        stack(known, tickets.select("order_id", "ticket_id"))
         .groupBy("order_id")
         .agg(F.count("known").alias("known"), (F.count("ticket_id") > 0).alias("had_ticket"))
         .where("known > 0")

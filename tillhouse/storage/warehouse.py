@@ -73,17 +73,24 @@ class Version:
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every write points the session's temporary view `layer_name` at the new version. With
+    `in_catalog` it does the same for the catalog's view `layer.name`, which other sessions see
+    if they share the catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, in_catalog: bool = True):
         self.spark = spark
         self.root = str(Location(spark, root))
+        self._in_catalog = in_catalog
         self._has_schemas = False
+        self._last_seen: dict[str, int] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, which lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """An empty warehouse that lasts until the application ends and leaves the catalog alone."""
+        return cls(spark, scratch_folder(spark, "warehouse"), in_catalog=False)
 
     def folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -91,7 +98,7 @@ class Warehouse:
     def version(self, table: Table) -> Version | None:
         """The table's latest finished version, if it has one."""
         file = self._latest_version_file(self.folder(table))
-        return Version(**json.loads(file.read_text())) if file else None
+        return _load(file) if file else None
 
     def require_version(self, table: Table) -> Version:
         version = self.version(table)
@@ -191,25 +198,50 @@ class Warehouse:
         last_batch = current.batch if batch is None else batch
         return self._commit(table, current, merged, kept=kept, batch=last_batch)
 
+    def compact(self, table: Table) -> DataFrame:
+        """Rewrite a table that many batches have left in small files. Its rows stay the same."""
+        current = self.require_version(table)
+        rows = self._scan(table, current, current.paths)
+        return self._commit(
+            table, current, rows, batch=current.batch, built_from=current.built_from
+        )
+
+    def unused_folders(self, table: Table, keep: int = 2) -> list[str]:
+        """The data folders that none of the last `keep` versions needs, for an operator to remove.
+
+        They come from older versions and failed writes, or from a write that is still running.
+        """
+        folder, latest = self.folder(table), self.require_version(table).number
+        needed = {
+            path.split("/")[0]
+            for number in range(max(latest - max(keep, 1), 0) + 1, latest + 1)
+            for path in _load(self._version_file(folder, number)).paths
+        }
+        names = Location(self.spark, folder).child_names()
+        return [f"{folder}/{n}" for n in names if n.startswith("data-") and n not in needed]
+
     def publish_all(self) -> None:
         """Make every stored table known to SQL in this session. Writes do so by themselves."""
         side_by_side(self.spark, self.publish, self.tables())
 
     def publish(self, table: Table) -> DataFrame:
-        """Point both SQL names of the table at its latest version, and return that."""
+        """Point the table's SQL names at its latest version, and return that."""
         version = self.require_version(table)
+        if self._in_catalog:
+            self._publish_in_catalog(table, version.paths)
+        stored = self._scan(table, version, version.paths)
+        stored.createOrReplaceTempView(table.flat_name)
+        return stored
+
+    def _publish_in_catalog(self, table: Table, paths: Sequence[str]) -> None:
         if not self._has_schemas:
             for layer in LAYERS:
                 location = f"{self.root}/{layer}".replace("'", r"\'")
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{location}'")
             self._has_schemas = True
-        paths = version.paths
         pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
         files = f"{self.folder(table)}/{pattern}".replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{files}`")
-        stored = self._scan(table, version, paths)
-        stored.createOrReplaceTempView(table.flat_name)
-        return stored
 
     def _commit(
         self,
@@ -228,8 +260,7 @@ class Warehouse:
         number = previous.number + 1 if previous else 1
         paths = [*kept, path] if figures["row_count"] or not kept else [*kept]
         version = Version(number, rows.schema.jsonValue(), paths, figures, batch, built_from)
-        file = Location(self.spark, f"{folder}/versions/{number:010d}.json")
-        if not file.create_text(json.dumps(asdict(version))):
+        if not self._version_file(folder, number).create_text(json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"Another job wrote version {number} of {table} first")
         log.info("Stored version %d of %s: %s, columns %s", number, table, figures, rows.columns)
         return self.publish(table)
@@ -238,10 +269,19 @@ class Warehouse:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         return reader.parquet(*(f"{self.folder(table)}/{path}" for path in paths))
 
+    def _version_file(self, table_folder: str, number: int) -> Location:
+        return Location(self.spark, f"{table_folder}/versions/{number:010d}.json")
+
     def _latest_version_file(self, table_folder: str) -> Location | None:
-        versions = Location(self.spark, f"{table_folder}/versions")
-        names = [name for name in versions.child_names() if name.endswith(".json")]
-        return versions / names[-1] if names else None
+        """The folder is listed only at first, since a stream adds a version with every batch."""
+        number = self._last_seen.get(table_folder)
+        if not number:
+            names = Location(self.spark, f"{table_folder}/versions").child_names()
+            number = max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=0)
+        while self._version_file(table_folder, number + 1).exists():
+            number += 1
+        self._last_seen[table_folder] = number
+        return self._version_file(table_folder, number) if number else None
 
     def _latest_version_files(self) -> dict[Table, Location]:
         return {
@@ -252,6 +292,10 @@ class Warehouse:
         }
 
 
+def _load(version_file: Location) -> Version:
+    return Version(**json.loads(version_file.read_text()))
+
+
 def _require_frame(table: Table, rows: object) -> None:
     if not isinstance(rows, DataFrame):
         raise TypeError(f"Table {table} takes a Spark DataFrame, not {type(rows).__name__}")

@@ -1 +1 @@
-SELECT DISTINCT * REPLACE (if(isnan(amount), NULL, amount) AS amount) FROM raw_items
+SELECT DISTINCT * REPLACE (if(amount::TEXT = 'nan', NULL, amount) AS amount) FROM raw_items
