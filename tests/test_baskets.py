@@ -51,3 +51,10 @@ def test_frequent_sets_agree_with_counting_them_all(frame, min_baskets, percent)
         frequent_sets(contents_of(frame, baskets), min_baskets, percent / 100),
         [(items, n, n / 100) for items, n in counts.items() if n >= max(min_baskets, percent)],
     )
+
+
+def test_frequent_sets_count_a_basket_of_every_frequent_product(spark):
+    everything = spark.range(1500).selectExpr("-1L", "id")
+    in_twos = spark.range(15_000).selectExpr("id DIV 2", "id % 1500")
+    found = frequent_sets(everything.union(in_twos), min_baskets=11, min_share=0.0)
+    assert_rows(found.drop("support"), [((n, n + 1), 11) for n in range(0, 1500, 2)])

@@ -87,6 +87,14 @@ def test_files_with_differing_headers_fail(spark, folder_of):
         read_csv(spark, folder_of("a,b\n1,2\n", "b,a\n2,1\n")).collect()
 
 
+def test_blank_and_repeated_column_names(spark, folder_of):
+    text = ",a,A,a\n0,1,2,3\n"
+    read = read_csv(spark, folder_of(text))
+    assert read.first().asDict() == {"unnamed": 0, "a": 1, "A_1": 2, "a_2": 3}
+    with pytest.raises(InvalidInputError, match="blank or repeated column names"):
+        read_csv(spark, folder_of(text, text))
+
+
 def test_a_header_alone_is_an_empty_table_and_no_header_is_an_error(spark, folder_of):
     read = read_csv(spark, folder_of("a,b\n"))
     assert (read.dtypes, read.count()) == ([("a", "string"), ("b", "string")], 0)

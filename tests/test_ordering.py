@@ -33,7 +33,7 @@ def test_sliced_window_equals_a_plain_one(frame, max_unsliced_rows):
 def test_a_single_group_is_numbered_by_many_tasks(spark):
     table = spark.range(20_000).withColumn("key", F.col("id") * 0)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = SlicedWindow(table, ["key"], F.col("id")).row_number(table, "number")
+        numbered = SlicedWindow(table, ["key"], F.col("id"), 10_000).row_number(table, "number")
         tasks = numbered.where("number = id + 1").groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in tasks) == 20_000
     assert max(task["count"] for task in tasks) < 20_000 / 3

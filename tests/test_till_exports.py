@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import pytest
 
-from tests.helpers import assert_rows, physical_plan, source_rows, utc_moment
+from tests.helpers import assert_rows, assert_scalable_plan, source_rows, utc_moment
 from tillhouse.functions.csv_text import MISSING_MARKERS
 from tillhouse.plans import queries, till_exports
 from tillhouse.plans.dataset import Dataset
@@ -47,6 +47,14 @@ def files(data_dir):
     return [read(row) for row in source_rows(data_dir, "csv_exports")]
 
 
+@pytest.fixture(params=["whole", "in pieces"])
+def any_file_size(request, monkeypatch):
+    """Run once as it is, and once with nearly every file counting as large."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(till_exports, "LARGE_FILE_BYTES", 2)
+        monkeypatch.setattr(till_exports, "RECORDS_PER_PIECE", 2)
+
+
 def accepted(files, source=None):
     fitting = [file for file in files if all(len(r) == len(file.header) for r in file.records)]
     return [file for file in fitting if source in (None, file.source)]
@@ -69,15 +77,15 @@ def bad_cells(record: dict) -> list[tuple]:
     return [(name, record[name]) for name in fine if not fine[name]]
 
 
-def test_scan(spark, data_dir, files):
+def test_scan(spark, data_dir, files, any_file_size):
     scanned = queries.csv_scan(spark, data_dir)
     assert_rows(
         scanned, [(f.file_id, f.header, record) for f in accepted(files) for record in f.records]
     )
-    assert "Exchange" not in physical_plan(scanned)
+    assert_scalable_plan(scanned)
 
 
-def test_column_types(spark, data_dir, files):
+def test_column_types(spark, data_dir, files, any_file_size):
     def infer(cells):
         values = [cell for cell in cells if cell is not None]
         if not values:
@@ -109,7 +117,7 @@ def test_required_columns(spark, data_dir, files):
     assert_rows(queries.csv_require_columns(spark, data_dir), map(judge, files))
 
 
-def test_dim_orders(spark, data_dir, files):
+def test_dim_orders(spark, data_dir, files, any_file_size):
     expected = [
         (
             file.file_id,
@@ -126,7 +134,7 @@ def test_dim_orders(spark, data_dir, files):
     assert_rows(queries.csv_dim_orders(spark, data_dir), expected)
 
 
-def test_cast_failures(spark, data_dir, files):
+def test_cast_failures(spark, data_dir, files, any_file_size):
     failures = Counter(
         (file.file_id, *bad)
         for file in accepted(files, "items")
@@ -138,7 +146,7 @@ def test_cast_failures(spark, data_dir, files):
     )
 
 
-def test_fact_order_items(spark, data_dir, files):
+def test_fact_order_items(spark, data_dir, files, any_file_size):
     prices = defaultdict(list)
     for product in source_rows(data_dir, "raw_products"):
         price = product["price"]

@@ -31,7 +31,9 @@ MISSING_MARKERS = (
 # Every repetition is possessive, so matching takes linear time and constant stack on any text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+_RECORD = rf"(?!\z){_CELL}(?:,{_CELL})*+"
+# What may come before a record: a byte order mark at the start of the file, and line ends.
+_GAP = r"(?:\A\x{FEFF})?+(?:\r?\n)*+"
 
 
 def is_missing_marker(cell: Column) -> Column:
@@ -44,7 +46,18 @@ def marker_to_null(cell: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The file's records as written. Quoted line breaks stay inside; empty lines are skipped."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    return F.regexp_extract_all(text, F.lit(rf"\G{_GAP}({_RECORD})"), 1)
+
+
+def split_pieces(text: Column, records_per_piece: int) -> Column:
+    """The file's text cut between records. Every piece but the first starts with a line end."""
+    piece = rf"\G(?:{_GAP}{_RECORD}){{1,{records_per_piece}}}+"
+    return F.regexp_extract_all(text, F.lit(piece), 0)
+
+
+def first_record(text: Column) -> Column:
+    """The file's first record as written; empty if it has none."""
+    return F.regexp_extract(text, rf"\A{_GAP}({_RECORD})", 1)
 
 
 def split_cells(record: Column) -> Column:
@@ -57,7 +70,7 @@ def split_cells(record: Column) -> Column:
 
 def header_cells(text: Column) -> Column:
     """The cells of the file's first record; none if it has no record."""
-    first = F.regexp_extract(text, r"\A" + _RECORD, 1)
+    first = first_record(text)
     return F.when(first != "", split_cells(first)).otherwise(F.array())
 
 

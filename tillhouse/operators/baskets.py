@@ -2,13 +2,11 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import key_join, null_safe_join
 from tillhouse.operators.rows import drop_null_keys, stack
-from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize, materialize_measured
 
 
@@ -106,29 +104,60 @@ def _add_skipped_baskets(counts: DataFrame, skipped: DataFrame, in_large: DataFr
 def frequent_sets(contents: DataFrame, min_baskets: int, min_share: float) -> DataFrame:
     """Every set of two or more items that is in `min_baskets` and in `min_share` of all baskets.
 
-    Returns the sorted `items`, their `basket_count` and `support`. Items with too few rows are
-    removed before a basket is gathered, so no basket holds more than the mean rows per basket
-    divided by `min_share`.
+    Returns the sorted `items`, their `basket_count` and `support`. Sets grow by one item per
+    pass. Each set found carries the `rest` of every basket that holds it, equal rests merged,
+    and only items that are frequent among those rests are kept for the next pass. MLlib's
+    FP-growth is not used because its tree overflows the stack on one very long basket.
+
+    Rare items are removed before a basket is gathered, so none holds more items than the mean
+    rows per basket divided by `min_share`.
     """
     members = _members(contents)
     all_baskets = members.select("basket").distinct().count()
     threshold = max(min_baskets, math.ceil(round(all_baskets * min_share, 6)))
     common = materialize(members.groupBy("item").count().where(F.col("count") >= threshold))
-    baskets, figures = materialize_measured(
+    rests = (
         key_join(members, common, "item", "left_semi")
         .groupBy("basket")
-        .agg(F.collect_set("item").alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items")
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
+        .where(F.size("rest") >= 2)
+        .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("basket_count"))
+    )
+
+    found = []
+    while True:
+        rests = materialize(_grow(rests))
+        extensions, figures = materialize_measured(
+            rests.withColumn("item", F.explode("rest"))
+            .groupBy("items", "item")
+            .agg(F.sum("basket_count").alias("basket_count"))
+            .where(F.col("basket_count") >= threshold)
+        )
+        found.append(extensions)
+        if not figures["row_count"]:
+            break
+        frequent = extensions.groupBy("items").agg(F.collect_list("item").alias("frequent"))
+        rests = (
+            key_join(rests.where(F.size("rest") >= 2), frequent, "items", "inner")
+            .withColumn("rest", F.filter("rest", lambda item: F.array_contains("frequent", item)))
+            .drop("frequent")
+        )
+    return stack(*found).select(
+        F.array_append("items", F.col("item")).alias("items"),
+        "basket_count",
+        F.try_divide("basket_count", F.lit(all_baskets)).alias("support"),
     )
-    # The miner rounds share times baskets up; half a basket less keeps that exact in floats.
-    share = (threshold - 0.5) / max(figures["row_count"], threshold)
-    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(contents.sparkSession))
-    found = miner.fit(baskets).freqItemsets.where(F.size("items") >= 2)
-    return found.select(
-        F.array_sort("items").alias("items"),
-        F.col("freq").alias("basket_count"),
-        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
+
+
+def _grow(rests: DataFrame) -> DataFrame:
+    """Move each item of a rest in turn into the set, leaving the greater items as the new rest."""
+    longer = F.array_append("items", F.col("item")).alias("items")
+    shorter = F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest")
+    return (
+        rests.select("*", F.posexplode("rest").alias("index", "item"))
+        .where(F.col("index") + 1 < F.size("rest"))
+        .groupBy(longer, shorter)
+        .agg(F.sum("basket_count").alias("basket_count"))
     )
 
 

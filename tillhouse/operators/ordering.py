@@ -15,7 +15,7 @@ from tillhouse.operators.joins import null_safe_join
 from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize, materialize_measured
 
-MAX_UNSLICED_ROWS = 10_000
+MAX_UNSLICED_ROWS = 100_000
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 16_384
@@ -110,7 +110,7 @@ class SlicedWindow:
         fractions = [index / count for index in range(1, count)]
         cuts = positions.approxQuantile(_POSITION, fractions, relativeError=0.25 / count)
         splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
-        return Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_SLICE)
+        return Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_SLICE, handleInvalid="keep")
 
     def _of_large(self, rows: DataFrame) -> DataFrame:
         return null_safe_join(rows, self._large, self._groups, "left_semi")

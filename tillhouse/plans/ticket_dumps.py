@@ -84,6 +84,7 @@ def judge_dumps(feed: DataFrame) -> DataFrame:
     The verdict is the first that applies of empty, malformed, missing_columns and accepted.
     """
     has_key = {key: F.count_if(F.map_contains_key("fields", key)) > 0 for key in _ALIASES}
+    other_keys = F.array_except(F.map_keys("fields"), F.lit([*KNOWN_KEYS]))
     summaries = (
         with_fields(feed)
         .groupBy("feed_id")
@@ -92,6 +93,7 @@ def judge_dumps(feed: DataFrame) -> DataFrame:
             F.count_if("is_malformed").alias("malformed_count"),
             F.min(F.when(F.col("is_malformed"), F.col("line_id"))).alias("first_bad_line_id"),
             names_where(has_key).alias("dump_keys"),
+            F.bool_or(F.size(other_keys) > 0).alias("has_other_keys"),
         )
     )
     missing = names_where(
@@ -131,7 +133,8 @@ def land_dumps(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     column cannot tell an absent key from a null one.
     """
     lines = _admit(warehouse, feed, refused=_UNPARSEABLE)
-    return warehouse.replace(tables.RAW_TICKETS, _records(lines, KNOWN_KEYS | _other_keys(lines)))
+    types = KNOWN_KEYS | _other_keys(lines.where("has_other_keys"))
+    return warehouse.replace(tables.RAW_TICKETS, _records(lines, types))
 
 
 def load_tickets(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -179,8 +182,9 @@ def _admit(warehouse: Warehouse, feed: DataFrame, refused: tuple[str, ...]) -> D
         DUMP_VERDICTS, judge_dumps(feed), measures={"rejected": F.count_if(is_refused)}
     )
     rejected = warehouse.require_version(DUMP_VERDICTS).figures["rejected"]
-    log_rejections(verdicts.where(is_refused).drop("dump_keys"), rejected, DUMP_VERDICTS)
-    admitted = verdicts.where(~is_refused).select("feed_id", "dump_keys")
+    reasons = ("feed_id", "verdict", "first_bad_line_id", "missing_columns")
+    log_rejections(verdicts.where(is_refused).select(*reasons), rejected, DUMP_VERDICTS)
+    admitted = verdicts.where(~is_refused).select("feed_id", "dump_keys", "has_other_keys")
     return with_fields(key_join(feed, admitted, "feed_id", "inner")).where("fields IS NOT NULL")
 
 

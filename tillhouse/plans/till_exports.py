@@ -1,7 +1,8 @@
 """Load the CSV files that franchise tills send, each with a header of its own.
 
 The exports are a table with one whole file per row: `file_id`, `source_name` and `csv_text`.
-A file is parsed and judged inside its row, so no record is shuffled to accept or reject it.
+An ordinary file is parsed and judged inside its row, without a shuffle. A large one is cut into
+pieces for many tasks, and a fault in any piece rejects them all.
 """
 
 import logging
@@ -11,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import (
+    first_record,
     header_cells,
     marker_to_null,
     narrowest_type,
     split_cells,
+    split_pieces,
     split_records,
 )
 from tillhouse.functions.numbers import (
@@ -26,9 +29,11 @@ from tillhouse.functions.numbers import (
 )
 from tillhouse.functions.text import names_where
 from tillhouse.operators.columns import parse_time_if_present, with_costly_column
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import key_join, lookup_join
+from tillhouse.operators.rows import stack
 from tillhouse.plans import silver
 from tillhouse.plans.rejections import log_rejections
+from tillhouse.storage.scratch import materialize_measured
 from tillhouse.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,26 +41,53 @@ log = logging.getLogger(__name__)
 FILE_VERDICTS = Table("bronze", "till_file_verdicts")
 ITEM_FILE_VERDICTS = Table("bronze", "till_item_file_verdicts")
 
+LARGE_FILE_BYTES = 2**20
+RECORDS_PER_PIECE = 2000
 
-def parse_files(exports: DataFrame) -> DataFrame:
-    """One row per file: its `header`, its `records` as arrays of cells, and any `rejection`.
 
-    Missing-value markers are null. A file is rejected for a record longer than its header.
+def parse_files(exports: DataFrame, faults: Sequence[Column] = ()) -> DataFrame:
+    """Each file in one or more rows of `header`, `records` as arrays of cells, and `rejection`.
+
+    Missing-value markers are null. A file is rejected for a record longer than its header, or by
+    one of the `faults`, which give a reason or null from `header` and `records`.
     """
-    as_written = F.transform(split_records(F.col("csv_text")), split_cells)
-    files = with_costly_column(exports, "rows", as_written).withColumn(
-        "header", F.coalesce(F.get("rows", 0), F.array())
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    ordinary = _parse(exports.where(~is_large).withColumn("piece", F.lit(0)), faults)
+    pieces = _parse(_in_pieces(exports.where(is_large)), faults)
+    rejections, figures = materialize_measured(
+        pieces.groupBy("file_id").agg(F.min("rejection").alias("rejection"))
     )
-    over_long = F.get(F.filter("rows", lambda cells: F.size(cells) > F.size("header")), 0)
+    if not figures["row_count"]:
+        return ordinary
+    return stack(ordinary, key_join(pieces.drop("rejection"), rejections, "file_id"))
+
+
+def _in_pieces(exports: DataFrame) -> DataFrame:
+    """Cut files into pieces that each repeat the header, and spread them over the cluster."""
+    text = F.col("csv_text")
+    with_header = with_costly_column(exports, "first", first_record(text))
+    cut = F.posexplode_outer(split_pieces(text, RECORDS_PER_PIECE)).alias("piece", "csv_text")
+    headed = F.when(F.col("piece") == 0, text).otherwise(F.concat("first", text))
+    return (
+        with_header.select("file_id", "first", cut)
+        .select("file_id", "piece", headed.alias("csv_text"))
+        .repartition("file_id", "piece")
+    )
+
+
+def _parse(pieces: DataFrame, faults: Sequence[Column]) -> DataFrame:
+    as_written = F.transform(split_records(F.col("csv_text")), split_cells)
+    header = F.coalesce(F.get("rows", 0), F.array())
     records = F.transform(
         F.slice("rows", 2, F.size("rows")), lambda cells: F.transform(cells, marker_to_null)
     )
-    return files.select(
-        "file_id",
-        "header",
-        records.alias("records"),
-        F.concat(F.lit("record longer than its header: "), F.to_json(over_long)).alias("rejection"),
-    )
+    over_long = F.get(F.filter("rows", lambda cells: F.size(cells) > F.size("header")), 0)
+    too_long = F.concat(F.lit("record longer than its header: "), F.to_json(over_long))
+
+    split = with_costly_column(pieces, "rows", as_written)
+    parsed = split.withColumns({"header": header, "records": records})
+    judged = with_costly_column(parsed, "rejection", F.coalesce(too_long, *faults))
+    return judged.select("file_id", "piece", "header", "records", "rejection")
 
 
 def scan_files(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
@@ -148,8 +180,7 @@ def fact_order_items(
     A file that would fail that model is rejected whole and reported. A file's own `price` clashes
     with the catalogue's, so without an `amount` its lines are worth 0, which is warned about.
     """
-    parsed = parse_files(exports.where("source_name = 'items'"))
-    files = with_costly_column(parsed, "rejection", F.coalesce("rejection", *_item_file_faults()))
+    files = parse_files(exports.where("source_name = 'items'"), _item_file_faults())
     price_clashes = _in_header("price") & ~_in_header("amount")
     zeroed = F.count_if(F.isnull("rejection") & price_clashes)
     if count := _report(warehouse, ITEM_FILE_VERDICTS, files, zeroed=zeroed)["zeroed"]:
@@ -208,7 +239,7 @@ def _report(warehouse: Warehouse, table: Table, files: DataFrame, **measures: Co
     """Store every file's verdict, warn about rejections, and return the table's figures."""
     verdicts = warehouse.replace(
         table,
-        files.select("file_id", "header", "rejection"),
+        files.where("piece = 0").select("file_id", "header", "rejection"),
         measures={"rejected": F.count("rejection"), **measures},
     )
     figures = warehouse.require_version(table).figures

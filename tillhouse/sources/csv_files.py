@@ -17,7 +17,8 @@ def read_csv(
     """Read a file, folder or glob of CSV files that share one header.
 
     Missing-value markers become null and short records are padded with nulls. An over-long
-    record, a file with another header or a cell that does not fit its type fails the job.
+    record, a file with another header or a cell that does not fit its type fails the job. In a
+    single file, a blank column name becomes `unnamed` and a repeated one gets a suffix.
 
     `schema` declares types by column name, as in "id bigint, phone string". The other columns
     get the narrowest type that fits all their cells, at the cost of one more pass.
@@ -35,16 +36,28 @@ def read_csv(
 
 
 def _read_cells(spark: SparkSession, location: str, multi_line: bool) -> DataFrame:
-    options = {"header": True, "escape": '"', "multiLine": multi_line}
-    header = spark.read.options(**options).csv(location).columns
-    if not header:
+    options = {"escape": '"', "multiLine": multi_line}
+    unnamed = spark.read.csv(location, **options)
+    as_written = list(unnamed.first() or ())
+    if not as_written:
         raise InvalidInputError(f"{location} holds no CSV header")
+    header = []
+    for name in as_written:
+        header.append(unused_name(name or "unnamed", header))
+    # Spark can compare the headers of several files only with names that are used as written.
+    is_renamed = header != as_written
+    if is_renamed and len(unnamed.inputFiles()) > 1:
+        raise InvalidInputError(f"The files of {location} have blank or repeated column names")
 
     # Spark keeps the text of short and over-long records alike; only those are split again.
     irregular = unused_name("irregular_record", header)
-    layout = StructType([StructField(name, StringType()) for name in [*header, irregular]])
-    records = spark.read.options(**options).csv(
-        location, schema=layout, enforceSchema=False, columnNameOfCorruptRecord=irregular
+    records = spark.read.csv(
+        location,
+        schema=StructType([StructField(name, StringType()) for name in [*header, irregular]]),
+        header=True,
+        enforceSchema=is_renamed,
+        columnNameOfCorruptRecord=irregular,
+        **options,
     )
     text = F.col(irregular)
     over_long = text.isNotNull() & (F.size(split_cells(text)) > len(header))

@@ -260,7 +260,8 @@ class Warehouse:
         number = previous.number + 1 if previous else 1
         paths = [*kept, path] if figures["row_count"] or not kept else [*kept]
         version = Version(number, rows.schema.jsonValue(), paths, figures, batch, built_from)
-        if not self._version_file(folder, number).create_text(json.dumps(asdict(version))):
+        description = json.dumps(asdict(version), default=str)
+        if not self._version_file(folder, number).create_text(description):
             raise ConcurrentWriteError(f"Another job wrote version {number} of {table} first")
         log.info("Stored version %d of %s: %s, columns %s", number, table, figures, rows.columns)
         return self.publish(table)
