@@ -4,9 +4,10 @@ from importlib.resources import files
 
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_scalable_plan
+from tests.helpers import assert_matches_sql, assert_scalable_plan, settings
 from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.named_queries import QUERIES
+from tillhouse.operators import skew
 
 STATEMENTS = sorted(
     (package, file.name.removesuffix(".sql"))
@@ -21,3 +22,25 @@ def test_query_equals_its_sql(spark, data_dir, package, name):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, crosscheck_sql(package, name))
     assert_scalable_plan(result)
+
+
+@pytest.mark.parametrize(
+    ("package", "name"),
+    [
+        ("plans", "gold_avg_order_value"),
+        ("plans", "gold_incremental_refresh"),
+        ("reports", "customer_history"),
+        ("reports", "customer_identity_groups"),
+        ("reports", "customer_rfm_scores"),
+        ("reports", "order_overview"),
+        ("reports", "ticket_threads"),
+        ("reports", "time_to_first_ticket"),
+    ],
+)
+def test_query_is_unchanged_when_its_keys_are_salted_and_sliced(
+    spark, tangled_dir, monkeypatch, package, name
+):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = QUERIES[name](spark, tangled_dir)
+        assert_matches_sql(result, tangled_dir, crosscheck_sql(package, name))

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests import tangled
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_rows
 from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.plans import incremental, refresh, silver, tables
 from tillhouse.sources import schemas
@@ -65,3 +65,20 @@ def test_increments_equal_a_rebuild_despite_repeats_and_a_crash(
     for table in (tables.AVG_ORDER_VALUE, tables.TICKETS_PER_ORDER, tables.FACT_ORDER_ITEMS):
         assert_matches_sql(warehouse.read(table), tangled_dir, crosscheck_sql("plans", table.name))
         assert warehouse.version(table).number == 3
+
+
+def test_marts_stay_right_when_rebuilds_and_increments_alternate(spark, warehouse, frame):
+    def arrive(batch: int, order_ids: list[int], line_total: float):
+        orders = frame("order_id int", order_ids)
+        lines = frame("order_id int, line_total double", [(1, line_total)])
+        tickets = frame("order_id int, ticket_id string", [(2, "t")])
+        incremental.apply_increment(warehouse, batch, orders, lines, tickets)
+
+    arrive(1, [1], 0.1)
+    arrive(2, [], 0.2)
+    refresh.gold_refresh(spark, warehouse.root)
+    arrive(2, [], 0.2)
+    warehouse.compact(tables.TICKETS)
+    arrive(3, [2], -0.3)
+    assert sorted(warehouse.read(tables.AVG_ORDER_VALUE).collect()) == [(1, 0, 0), (2, 0, 0)]
+    assert_rows(warehouse.read(tables.TICKETS_PER_ORDER), [(1, 0), (2, 3)])

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, physical_plan, settings
 from tests.tangled import NAN
-from tillhouse.operators import aggregates, joins
+from tillhouse.operators import aggregates, joins, skew
 
 # Thresholds at which a few thousand rows count as too large to broadcast or to leave in one task.
 SMALL_CLUSTER = {
@@ -53,6 +53,28 @@ def test_a_key_with_a_third_of_the_parents_is_split_across_tasks(spark, hot_key)
         assert "skew=true" in physical_plan(attached)
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_changes_no_result(spark, how, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
+    left = spark.range(600_000, numPartitions=32).select(key)
+    right = left.where("key IS NULL OR key < 1000").distinct().withColumn("n", F.lit(1))
+    hot = skew.find_hot_keys(left, "key")
+    assert hot == [hot_key]
+
+    def tasks(joined):
+        by_task = joined.groupBy(F.spark_partition_id())
+        return by_task.agg(F.count("*"), F.sum(F.hash("*"))).collect()
+
+    with settings(spark, {**SMALL_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+        plain, salted = (
+            tasks(joins.null_safe_join(left, right, ["key"], how, h)) for h in ([], hot)
+        )
+    for measure in (1, 2):
+        assert sum(task[measure] for task in salted) == sum(task[measure] for task in plain)
+    assert max(rows for _, rows, _ in salted) < 50_000
+
+
 def test_attach_scalar(frame):
     assert_rows(
         joins.attach_scalar(frame("n int", [1, 3]), F.avg("n"), "mean"), [(1, 2.0), (3, 2.0)]
@@ -61,9 +83,9 @@ def test_attach_scalar(frame):
 
 
 @pytest.mark.parametrize(("other", "kept"), [([2, 4], [2, 3, 4]), ([5, None], [5, None]), ([], [])])
-def test_within_range_of(frame, other, kept):
+def test_in_range_of(frame, other, kept):
     table = frame("n int", [None, 1, 2, 3, 4, 5])
-    assert_rows(joins.within_range_of(table, frame("n int", other), "n"), [(n,) for n in kept])
+    assert_rows(table.where(joins.in_range_of(frame("n int", other), "n")), [(n,) for n in kept])
 
 
 def test_count_by_counts_repeats_but_not_missing_values(frame):

@@ -6,12 +6,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, settings
-from tillhouse.operators.ordering import MAX_UNSLICED_ROWS, SlicedWindow
+from tillhouse.operators import skew
+from tillhouse.operators.ordering import SlicedWindow
 from tillhouse.operators.quantiles import exact_percentiles, with_quantile_scores
 
 
-@pytest.mark.parametrize("max_unsliced_rows", [20, 1000])
-def test_sliced_window_equals_a_plain_one(frame, max_unsliced_rows):
+@pytest.mark.parametrize("hot_key_rows", [20, 1000])
+def test_sliced_window_equals_a_plain_one(frame, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
     draw = random.Random(1)
     positions = {draw.choice([-(2**63), 0, 2**60]) + draw.randrange(500) for _ in range(400)}
     rows = [
@@ -19,7 +21,7 @@ def test_sliced_window_equals_a_plain_one(frame, max_unsliced_rows):
     ]
     table = frame("key string, at bigint, value int", rows)
 
-    sliced = SlicedWindow(table, ["key"], F.col("at"), max_unsliced_rows)
+    sliced = SlicedWindow(table, "key", F.col("at"))
     whole, value = Window.partitionBy("key").orderBy("at"), F.col("value")
     for actual, expected in [
         (sliced.row_number(table, "x"), F.row_number()),
@@ -31,19 +33,19 @@ def test_sliced_window_equals_a_plain_one(frame, max_unsliced_rows):
 
 
 def test_a_single_group_is_numbered_by_many_tasks(spark):
-    table = spark.range(20_000).withColumn("key", F.col("id") * 0)
+    table = spark.range(200_000).withColumn("key", F.col("id") * 0)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = SlicedWindow(table, ["key"], F.col("id"), 10_000).row_number(table, "number")
+        numbered = SlicedWindow(table, "key", F.col("id")).row_number(table, "number")
         tasks = numbered.where("number = id + 1").groupBy(F.spark_partition_id()).count().collect()
-    assert sum(task["count"] for task in tasks) == 20_000
-    assert max(task["count"] for task in tasks) < 20_000 / 3
+    assert sum(task["count"] for task in tasks) == 200_000
+    assert max(task["count"] for task in tasks) < 200_000 / 3
 
 
 def test_exact_percentiles_agree_with_numpy(frame):
     draw = random.Random(2)
     groups = {
         None: [draw.choice([0.0, 0.0, draw.uniform(-9, 99)]) for _ in range(500)],
-        "sliced": [draw.expovariate(0.1) for _ in range(2 * MAX_UNSLICED_ROWS)],
+        "sliced": [draw.expovariate(0.1) for _ in range(2 * skew.HOT_KEY_ROWS)],
         "one": [4.0],
         "two": [1.0, 2.0],
     }

@@ -56,7 +56,7 @@ def test_failed_writes_leave_the_table_as_it_was(spark, warehouse, frame):
             write(failing_at_the_end(spark))
         assert_rows(warehouse.read(COUNTS), [(1, 1)])
         assert_rows(spark.table("silver.counts"), [(1, 1)])
-    assert not warehouse.has_batch(COUNTS, 1)
+    assert warehouse.version(COUNTS).batch is None
 
 
 def test_only_finished_tables_are_listed(spark, warehouse, frame):
@@ -97,6 +97,16 @@ def test_a_batch_is_taken_in_once(warehouse, frame):
     assert len(warehouse.version(COUNTS).paths) == 2
 
 
+def test_earlier_versions_and_what_was_appended_since(warehouse, frame):
+    for batch in range(3):
+        warehouse.append(COUNTS, frame("a int", [batch]), batch=batch)
+    warehouse.replace(COUNTS, frame("a int", [9]))
+    assert_rows(warehouse.read(COUNTS, 2), [(0,), (1,)])
+    assert_rows(warehouse.appended_between(COUNTS, 1, 3), [(1,), (2,)])
+    assert_rows(warehouse.appended_between(COUNTS, 3, 3), [])
+    assert warehouse.appended_between(COUNTS, 3, 4) is None
+
+
 def test_merge_inserts_updates_and_matches_null_keys(warehouse, frame):
     batches = [[(1, 1), (None, 1)], [], [(None, 2), (2, 5), (2, 5)], [(7, 1)]]
     for batch in (0, 1, 2, 2, 3):
@@ -122,7 +132,7 @@ def test_compacting_keeps_rows_and_batches_and_frees_folders(warehouse, frame):
         warehouse.append(COUNTS, frame("a int", [batch]), batch=batch)
     appended = sorted(f"{warehouse.folder(COUNTS)}/{p}" for p in warehouse.version(COUNTS).paths)
     assert_rows(warehouse.compact(COUNTS), [(0,), (1,), (2,)])
-    assert warehouse.has_batch(COUNTS, 2)
+    assert warehouse.version(COUNTS).batch == 2
     assert warehouse.unused_folders(COUNTS, keep=2) == []
     assert warehouse.unused_folders(COUNTS, keep=1) == appended
 

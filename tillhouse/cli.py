@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import TillhouseError
 from tillhouse.named_queries import QUERIES
 from tillhouse.operators.rows import preview
-from tillhouse.plans import refresh
+from tillhouse.plans import incremental, refresh
 from tillhouse.session import build_session
 from tillhouse.sources import schemas
 from tillhouse.sources.locations import export_sources, parquet_sources
@@ -52,7 +52,10 @@ def _full_refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _gold_refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rebuild the two marts from the stored silver tables."""
-    refresh.gold_refresh(spark, arguments.warehouse)
+    if arguments.incremental:
+        incremental.update_marts(Warehouse(spark, arguments.warehouse))
+    else:
+        refresh.gold_refresh(spark, arguments.warehouse)
 
 
 def _tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -126,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     _add_source_options(add_command("full-refresh", _full_refresh, warehouse))
-    add_command("gold-refresh", _gold_refresh, warehouse)
+    add_command("gold-refresh", _gold_refresh, warehouse).add_argument(
+        "--incremental", action="store_true", help="merge in only what was appended to silver"
+    )
     add_command("tables", _tables, warehouse)
     add_command("preview", _preview, table, result)
     add_command("sql", _sql, warehouse, result).add_argument("statement")

@@ -59,8 +59,12 @@ def line_total(unit_price: Column, quantity: Column) -> Column:
 
 def money_sum(value: Column) -> Column:
     """Aggregate: the sum without null and NaN, and exactly 0 if it is empty or cancels out."""
-    total = F.sum(nan_to_null(value))
-    return F.when(F.abs(total) > ZERO_TOLERANCE, total).otherwise(0.0)
+    return snap_to_zero(F.sum(nan_to_null(value)))
+
+
+def snap_to_zero(total: Column) -> Column:
+    """0 for a total that is null or only a rounding residue."""
+    return F.when(F.abs(total) > ZERO_TOLERANCE, total).otherwise(0)
 
 
 def in_cents(amount: Column) -> Column:

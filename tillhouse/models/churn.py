@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.logistic import predict_probability
 from tillhouse.operators.joins import key_join
 from tillhouse.operators.rows import drop_null_keys
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.reports.entities import dated
 
 HORIZON_DAYS = 90
@@ -22,10 +23,7 @@ def churn_risk(orders: DataFrame, tickets: DataFrame, cutoff: date) -> DataFrame
     The model learns from how customers looked one horizon earlier and what they did up to
     `cutoff`, so it uses nothing from that day on. `churned` is the outcome, for checking.
     """
-    viewpoints = F.explode(F.lit([cutoff - timedelta(HORIZON_DAYS), cutoff])).alias("as_of")
-    history = drop_null_keys(dated(orders), ["customer_id"]).select(
-        "customer_id", "order_id", "order_day", viewpoints
-    )
+    history = drop_null_keys(dated(orders), ["customer_id"])
     complaints = (
         drop_null_keys(tickets, ["ticket_id"])
         .groupBy("order_id")
@@ -34,7 +32,8 @@ def churn_risk(orders: DataFrame, tickets: DataFrame, cutoff: date) -> DataFrame
     age = F.datediff("as_of", "order_day")
     is_past = age > 0
     customers = (
-        key_join(history, complaints, "order_id")
+        key_join(history, complaints, "order_id", hot=find_hot_keys(orders, "order_id"))
+        .withColumn("as_of", F.explode(F.lit([cutoff - timedelta(HORIZON_DAYS), cutoff])))
         .groupBy("customer_id", "as_of")
         .agg(
             F.count_if(is_past).alias("orders"),

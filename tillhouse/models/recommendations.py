@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import moment
 from tillhouse.operators.joins import key_join
 from tillhouse.operators.rows import drop_null_keys, stack
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.storage.scratch import materialize
 
 # A block's model is about 8 MB.
@@ -76,8 +77,9 @@ def _histories(orders: DataFrame, purchases: DataFrame, ids: pa.ChunkedArray) ->
     ]
     placed = key_join(purchases, orders.sparkSession.createDataFrame(places), "product_id")
     baskets = placed.groupBy("order_id").agg(*masks)
+    buyers = orders.select("order_id", "customer_id")
     return (
-        key_join(orders.select("order_id", "customer_id"), baskets, "order_id", "inner")
+        key_join(buyers, baskets, "order_id", "inner", find_hot_keys(buyers, "order_id"))
         .groupBy("customer_id")
         .agg(F.array(*map(F.bit_or, words)).alias("bought"))
     )

@@ -33,7 +33,8 @@ def ticket_risk(orders: DataFrame, items: DataFrame, tickets: DataFrame, cutoff:
         F.collect_set(F.pmod(F.xxhash64("product_id"), F.lit(_PRODUCT_BUCKETS))).alias("products"),
     )
     described = attach_aggregate(placed, contents, "order_id", {"size": 0, "products": F.array()})
-    labelled = gold.tickets_per_order(described, tickets)
+    counts = gold.ticket_counts(tickets)
+    labelled = attach_aggregate(described, counts, "order_id", {"ticket_count": 0})
     traits = F.array(
         _trait("store", F.col("store_id")),
         _trait("service", F.col("service_type")),

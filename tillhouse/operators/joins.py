@@ -1,10 +1,12 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the left side's rows.
 
-None of them forces a broadcast. Spark broadcasts a side only if it measures below the session's
-threshold, and otherwise shuffles both sides and splits oversized partitions at run time.
+None of them forces a broadcast: Spark broadcasts a side only if it measures below the session's
+threshold. Otherwise a hot key is spread in two ways. Adaptive execution splits partitions that
+are large in bytes. It overlooks copies of a row, which compress to almost nothing, so where the
+left side may have any repeats, `skew.find_hot_keys` counts them and the join salts those keys.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,27 +15,38 @@ from pyspark.sql.types import StringType
 from tillhouse.errors import InvalidInputError
 from tillhouse.operators.columns import column, rename, require_distinct_names, unused_name
 from tillhouse.operators.rows import drop_null_keys, fill_missing
+from tillhouse.operators.skew import is_among
+from tillhouse.session import shuffle_partitions
+
+_SALT = "_salt"
 
 
 def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", hot: Collection = ()
 ) -> DataFrame:
     """Join where null equals null, giving the left columns and then the right non-key ones.
 
-    This is also the form in which a hot key can always be split. Adaptive execution splits only
-    a join that reads straight from two shuffles, and a plain join to an aggregate by the same
-    key reads from the aggregate instead. Null-safe keys get a shuffle of their own.
+    `hot` are values of the first key to salt, for inner and left joins of any kind.
+
+    This is also the form that adaptive execution can split. It splits only a join that reads
+    straight from two shuffles, and a plain join to an aggregate by the same key reads from the
+    aggregate instead. Null-safe keys get a shuffle of their own.
     """
     for key in keys:
         _require_comparable(left, right, key)
+    if hot:
+        left, right = _salted(left, right, keys[0], hot)
+        return null_safe_join(left, right, [*keys, _SALT], how).drop(_SALT)
     twins = {key: unused_name(f"right_{key}", [*left.columns, *right.columns]) for key in keys}
     same_key = [column(key).eqNullSafe(column(twin)) for key, twin in twins.items()]
     return left.join(rename(right, twins), same_key, how).drop(*twins.values())
 
 
-def key_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join where a null key matches nothing, in the splittable form of `null_safe_join`."""
-    return null_safe_join(left, drop_null_keys(right, [key]), [key], how)
+def key_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "left", hot: Collection = ()
+) -> DataFrame:
+    """Like `null_safe_join`, except that a null key matches nothing."""
+    return null_safe_join(left, drop_null_keys(right, [key]), [key], how, hot)
 
 
 def lookup_join(
@@ -53,7 +66,11 @@ def lookup_join(
 
 
 def attach_aggregate(
-    parents: DataFrame, aggregate: DataFrame, key: str, fill: Mapping[str, object]
+    parents: DataFrame,
+    aggregate: DataFrame,
+    key: str,
+    fill: Mapping[str, object],
+    hot: Collection = (),
 ) -> DataFrame:
     """Give every parent row the measures of its key, or `fill` where it has none.
 
@@ -61,7 +78,7 @@ def attach_aggregate(
     kept as `source_<name>`.
     """
     measures = [name for name in aggregate.columns if name != key]
-    return fill_missing(key_join(_make_room(parents, measures), aggregate, key), fill)
+    return fill_missing(key_join(_make_room(parents, measures), aggregate, key, hot=hot), fill)
 
 
 def attach_scalar(rows: DataFrame, aggregate: Column, name: str) -> DataFrame:
@@ -72,11 +89,11 @@ def attach_scalar(rows: DataFrame, aggregate: Column, name: str) -> DataFrame:
     return _make_room(rows, [name]).withColumn(name, rows.agg(aggregate).scalar())
 
 
-def within_range_of(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
-    """Narrow `rows` to the range that the column spans in `other`, before joining the two.
+def in_range_of(other: DataFrame, name: str) -> Column:
+    """Whether the column lies in the range that it spans in `other`; null does if `other` has it.
 
-    The bounds become literals, so Parquet skips the row groups outside them. Nulls are kept if
-    `other` has any.
+    Filter by this before joining a large table to `other`. The bounds become literals, so Parquet
+    skips the row groups outside them.
     """
     value = column(name)
     low, high, has_null = other.agg(
@@ -84,7 +101,22 @@ def within_range_of(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
     ).first()
     data_type = other.schema[name].dataType
     inside = value.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
-    return rows.where(inside | value.isNull() if has_null else inside)
+    return inside | value.isNull() if has_null else inside
+
+
+def _salted(
+    left: DataFrame, right: DataFrame, key: str, hot: Collection
+) -> tuple[DataFrame, DataFrame]:
+    """Give a hot key's left rows one of many salts, and copy its right rows once for each.
+
+    The salt is the row's partition rather than a random number, so a task that is run again
+    after the loss of an executor sends every row to the same place.
+    """
+    salts = shuffle_partitions(left.sparkSession)
+    is_hot = is_among(key, hot)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return left.withColumn(_SALT, own_salt), right.withColumn(_SALT, F.explode(every_salt))
 
 
 def _make_room(rows: DataFrame, names: Sequence[str]) -> DataFrame:

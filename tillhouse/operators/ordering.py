@@ -1,47 +1,37 @@
 """Window functions for groups that may be too large for one task.
 
-A plain window sends each group whole to one task. Here groups are counted first, and the large
-ones are cut into slices along the ordering column. The window runs inside each slice, and what
-crosses a slice's edge comes from a second window over one summary row per slice.
+A plain window sends each group whole to one task. Here the hot groups are cut into slices along
+the ordering column. The window runs inside each slice, and what crosses a slice's edge comes from
+a second window over one summary row per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators.skew import find_hot_keys, is_among
 from tillhouse.session import shuffle_partitions
-from tillhouse.storage.scratch import materialize, materialize_measured
-
-MAX_UNSLICED_ROWS = 100_000
+from tillhouse.storage.scratch import materialize
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 16_384
-_IS_LARGE, _POSITION, _SLICE, _EDGE = "_is_large", "_position", "_slice", "_edge"
+_POSITION, _SLICE, _EDGE = "_position", "_slice", "_edge"
 
 
 class SlicedWindow:
-    """Rows partitioned by `groups` and ordered by the numeric `order`, unique within a group.
+    """Rows partitioned by `group` and ordered by the numeric `order`, unique within a group.
 
-    Group sizes and cuts are measured on `like`, which may be any cheap table with about the same
-    groups and values. They only balance the work and never change a result.
+    Hot groups and their cuts are found in `like`, which may be any cheap table with about the
+    same groups and values. They only balance the work and never change a result.
     """
 
-    def __init__(
-        self,
-        like: DataFrame,
-        groups: Sequence[str],
-        order: Column,
-        max_unsliced_rows: int = MAX_UNSLICED_ROWS,
-    ):
-        self._groups, self._order = list(groups), order
-        is_large = (F.count("*") > max_unsliced_rows).alias(_IS_LARGE)
-        self._large, figures = materialize_measured(
-            like.groupBy(*groups).agg(is_large).where(_IS_LARGE)
-        )
-        self._slicer = self._fit_slicer(like) if figures["row_count"] else None
+    def __init__(self, like: DataFrame, group: str, order: Column):
+        hot = find_hot_keys(like, group)
+        self._group, self._order, self._is_hot = group, order, is_among(group, hot)
+        self._slicer = self._fit_slicer(like) if hot else None
 
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of `value` over the group's rows up to and including each row."""
@@ -93,12 +83,12 @@ class SlicedWindow:
     ) -> DataFrame:
         """Reduce each slice to its `summary`, carry that `across` slices, and finish `inside`."""
         if self._slicer is None:
-            whole_group = Window.partitionBy(*self._groups).orderBy(self._order)
+            whole_group = Window.partitionBy(self._group).orderBy(self._order)
             return rows.withColumn(name, inside(whole_group, F.lit(None)))
 
-        keys = [*self._groups, _SLICE]
-        summaries = self._sliced(self._of_large(rows)).groupBy(*keys).agg(summary.alias(_EDGE))
-        carried = across(Window.partitionBy(*self._groups).orderBy(_SLICE), F.col(_EDGE))
+        keys = [self._group, _SLICE]
+        summaries = self._sliced(rows.where(self._is_hot)).groupBy(*keys).agg(summary.alias(_EDGE))
+        carried = across(Window.partitionBy(self._group).orderBy(_SLICE), F.col(_EDGE))
         edges = materialize(summaries.withColumn(_EDGE, carried))
         result = inside(Window.partitionBy(*keys).orderBy(self._order), F.col(_EDGE))
         with_edges = null_safe_join(self._sliced(rows), edges, keys)
@@ -106,17 +96,13 @@ class SlicedWindow:
 
     def _fit_slicer(self, like: DataFrame) -> Bucketizer:
         count = min(shuffle_partitions(like.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
-        positions = self._of_large(like).select(self._order.cast("double").alias(_POSITION))
+        positions = like.where(self._is_hot).select(self._order.cast("double").alias(_POSITION))
         fractions = [index / count for index in range(1, count)]
         cuts = positions.approxQuantile(_POSITION, fractions, relativeError=0.25 / count)
         splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
         return Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_SLICE, handleInvalid="keep")
 
-    def _of_large(self, rows: DataFrame) -> DataFrame:
-        return null_safe_join(rows, self._large, self._groups, "left_semi")
-
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice. All rows of an ordinary group share one."""
-        position = F.when(F.col(_IS_LARGE), self._order.cast("double")).otherwise(0.0)
-        flagged = null_safe_join(rows, self._large, self._groups).withColumn(_POSITION, position)
-        return self._slicer.transform(flagged).drop(_IS_LARGE, _POSITION)
+        position = F.when(self._is_hot, self._order.cast("double")).otherwise(0.0)
+        return self._slicer.transform(rows.withColumn(_POSITION, position)).drop(_POSITION)

@@ -66,6 +66,6 @@ def _cumulative_counts(values: DataFrame, group: str) -> DataFrame:
     """Per group and distinct `value`: the rows `at_most` that value, and all `value_count`."""
     present = values.where(F.isnotnull("value"))
     counts = materialize(present.groupBy(group, "value").agg(F.sum("weight").alias("count")))
-    window = SlicedWindow(counts, [group], F.col("value"))
+    window = SlicedWindow(counts, group, F.col("value"))
     totals = counts.groupBy(group).agg(F.sum("count").alias("value_count"))
     return null_safe_join(window.running_sum(counts, F.col("count"), "at_most"), totals, [group])

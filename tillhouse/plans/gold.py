@@ -1,7 +1,7 @@
 """The two per-order marts and their headline figures.
 
 Children are summed per order before they meet the orders, so the join has one row per order on
-that side however many items or tickets an order has.
+that side however many items or tickets an order has. Much-repeated order ids are salted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from tillhouse.operators.aggregates import count_by, sum_by
 from tillhouse.operators.columns import require_columns
 from tillhouse.operators.joins import attach_aggregate, attach_scalar
 from tillhouse.operators.rows import stack
+from tillhouse.operators.skew import find_hot_keys
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -26,10 +27,16 @@ def ticket_counts(tickets: DataFrame) -> DataFrame:
     return count_by(tickets, "order_id", "ticket_id", "ticket_count")
 
 
+def with_measures(orders: DataFrame, measures: DataFrame) -> DataFrame:
+    """Every order row with the measures of its `order_id`, or zeros where it has none."""
+    require_columns(orders, ["order_id"], "dim_orders")
+    zeros = {name: 0 for name in measures.columns if name != "order_id"}
+    return attach_aggregate(orders, measures, "order_id", zeros, find_hot_keys(orders, "order_id"))
+
+
 def with_order_total(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every order row with its `order_total`, which is 0 without lines."""
-    require_columns(orders, ["order_id"], "dim_orders")
-    return attach_aggregate(orders, order_totals(lines), "order_id", {"order_total": 0.0})
+    return with_measures(orders, order_totals(lines))
 
 
 def avg_order_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -43,8 +50,7 @@ def with_overall_average(orders: DataFrame) -> DataFrame:
 
 def tickets_per_order(orders: DataFrame, tickets: DataFrame) -> DataFrame:
     """The support mart: every order row with its `ticket_count`, which is 0 without tickets."""
-    require_columns(orders, ["order_id"], "dim_orders")
-    return attach_aggregate(orders, ticket_counts(tickets), "order_id", {"ticket_count": 0})
+    return with_measures(orders, ticket_counts(tickets))
 
 
 def with_total_and_tickets(orders: DataFrame, lines: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def with_total_and_tickets(orders: DataFrame, lines: DataFrame, tickets: DataFra
         money_sum(F.col("line_total")).alias("order_total"),
         F.count("ticket_id").alias("ticket_count"),
     )
-    return attach_aggregate(orders, measures, "order_id", {"order_total": 0.0, "ticket_count": 0})
+    return with_measures(orders, measures)
 
 
 def order_value_headline() -> dict[str, Column]:

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import in_cents, money_sum
+from tillhouse.functions.numbers import in_cents, money_sum, snap_to_zero
 from tillhouse.functions.times import moment
 from tillhouse.operators.aggregates import greatest_row_by
-from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators.joins import in_range_of, key_join
 from tillhouse.operators.rows import drop_null_keys, stack
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import gold, refresh, silver, tables
 from tillhouse.session import side_by_side
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Table, Warehouse
 
 CURRENT_ORDERS = Table("silver", "current_orders")
@@ -20,6 +20,9 @@ CURRENT_ORDERS = Table("silver", "current_orders")
 # Which export of an order is the current one: the latest, and among those the greatest.
 _EXPORT_RANKING = ("loaded_at", "status", "customer_id", "store_id", "order_date_text")
 
+# How each mart sums its orders' children.
+_MEASURES = {refresh.ORDER_VALUE_MART: gold.order_totals, refresh.SUPPORT_MART: gold.ticket_counts}
+
 
 def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame) -> DataFrame:
     """Merge re-exported orders into `silver.current_orders`, which has one row per order.
@@ -39,34 +42,65 @@ def upsert_orders(warehouse: Warehouse, raw_orders: DataFrame) -> DataFrame:
 def apply_increment(
     warehouse: Warehouse, batch: int, orders: DataFrame, lines: DataFrame, tickets: DataFrame
 ) -> None:
-    """Add newly arrived silver rows to the silver tables, and merge their effect into both marts.
+    """Append a numbered batch of conformed rows to the silver tables, and update both marts.
 
-    Only the orders that the increment mentions are summed again, with all their lines and
-    tickets, so it does not matter which of them arrived first. Every table remembers the last
-    `batch` it took in: repeating a finished or interrupted increment doubles nothing.
+    Repeating a finished or interrupted increment doubles nothing.
     """
     arrivals = {tables.DIM_ORDERS: orders, tables.FACT_ORDER_ITEMS: lines, tables.TICKETS: tickets}
     side_by_side(warehouse.spark, lambda t: warehouse.append(t, arrivals[t], batch=batch), arrivals)
+    update_marts(warehouse)
 
-    pending = [mart for mart in refresh.GOLD if not warehouse.has_batch(mart.table, batch)]
-    if not pending:
-        return
-    mentioned = stack(*(rows.select("order_id") for rows in arrivals.values()))
-    touched = materialize(mentioned.distinct())
-    side_by_side(warehouse.spark, lambda mart: _restate(warehouse, mart, touched, batch), pending)
 
+def update_marts(warehouse: Warehouse) -> None:
+    """Merge into both marts what has been appended to the silver tables since they were built.
+
+    A mart is rebuilt instead if it is missing or one of its inputs has been replaced.
+    """
+    side_by_side(warehouse.spark, lambda mart: _update_mart(warehouse, mart), refresh.GOLD)
 
-def _restate(warehouse: Warehouse, mart: refresh.Model, touched: DataFrame, batch: int) -> None:
-    """Swap the mart's rows of the touched orders for new ones; the others are only copied."""
 
-    def rows_of(table: Table, how: str) -> DataFrame:
-        return null_safe_join(warehouse.read(table), touched, ["order_id"], how)
+def _update_mart(warehouse: Warehouse, mart: refresh.Model) -> None:
+    stored, now = warehouse.version(mart.table), mart.input_versions(warehouse)
+    then = stored and stored.built_from
+    if then == now:
+        return
+    new_orders, new_children = (
+        warehouse.appended_between(table, then[str(table)], now[str(table)]) if then else None
+        for table in mart.inputs
+    )
+    if new_orders is None or new_children is None:
+        refresh.build_models(warehouse, [mart])
+        return
 
-    restated = mart.build(*(rows_of(table, "left_semi") for table in mart.inputs))
-    merged = rows_of(mart.table, "left_anti").unionByName(restated)
+    measure, children = _MEASURES[mart], mart.inputs[1]
+    history = warehouse.read(children, now[str(children)])
+    merged = stack(
+        _add_changes(warehouse.read(mart.table, stored.number), measure(new_children)),
+        gold.with_measures(new_orders, measure(_children_of(new_orders, history))),
+    )
     if mart is refresh.ORDER_VALUE_MART:
         merged = gold.with_overall_average(merged.drop("overall_avg_order_value"))
-    warehouse.replace(mart.table, merged, measures=mart.headline(), batch=batch)
+    warehouse.replace(mart.table, merged, measures=mart.headline(), built_from=now)
+
+
+def _children_of(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """All items or tickets of the orders, including those that arrived before them.
+
+    Where ids rise with time, the range of new ones lets the scan skip most of history.
+    """
+    ids = drop_null_keys(orders, ["order_id"]).select("order_id")
+    recent = history.where(in_range_of(ids, "order_id"))
+    hot = find_hot_keys(recent, "order_id")
+    return key_join(recent, ids.distinct(), "order_id", "left_semi", hot)
+
+
+def _add_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add each order's change to its measure. Rows outside the changed ids are merely copied."""
+    _, name = changes.columns
+    may_change = in_range_of(changes, "order_id")
+    joined = gold.with_measures(mart.where(may_change), changes.toDF("order_id", "_change"))
+    changed = joined.withColumn(name, snap_to_zero(F.col(name) + F.col("_change"))).drop("_change")
+    return stack(changed, mart.where(~may_change.eqNullSafe(True)))
 
 
 def changes_since(

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
-from tillhouse.operators.joins import attach_aggregate
 from tillhouse.operators.rows import stack
 from tillhouse.plans import gold, incremental, refresh, silver, tables, ticket_dumps, till_exports
 from tillhouse.plans.dataset import Dataset
@@ -143,11 +142,9 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     values = warehouse.read(tables.AVG_ORDER_VALUE)
     ticketed = warehouse.read(tables.TICKETS_PER_ORDER).where("ticket_count > 0")
-    return attach_aggregate(
+    return gold.with_measures(
         values.select(*ORDER_COLUMNS, "order_total", "overall_avg_order_value"),
         ticketed.select("order_id", "ticket_count").distinct(),
-        "order_id",
-        {"ticket_count": 0},
     )
 
 

@@ -29,8 +29,12 @@ class Model:
     inputs: tuple[Table, ...]
     headline: Callable[[], Mapping[str, Column]] = dict
 
+    def input_versions(self, warehouse: Warehouse) -> dict[str, int]:
+        """The latest version of each stored input, by table name."""
+        return {str(table): warehouse.require_version(table).number for table in self.inputs}
+
     def store(
-        self, warehouse: Warehouse, *inputs: DataFrame, built_from: str | None = None
+        self, warehouse: Warehouse, *inputs: DataFrame, built_from: dict | None = None
     ) -> DataFrame:
         """Replace the table with what `inputs` give, and return it from storage."""
         return warehouse.replace(
@@ -108,15 +112,15 @@ def build_models(warehouse: Warehouse, models: Iterable[Model], *, resume: bool
     """Rebuild models that do not depend on each other from their stored inputs."""
 
     def build(model: Model) -> None:
-        # Versions are noted first: a write in between then causes a rebuild, never a wrong skip.
-        versions = ", ".join(f"{t} {warehouse.require_version(t).number}" for t in model.inputs)
+        versions = model.input_versions(warehouse)
         if not (resume and _is_built_from(warehouse, model.table, versions)):
-            model.store(warehouse, *map(warehouse.read, model.inputs), built_from=versions)
+            inputs = (warehouse.read(table, versions[str(table)]) for table in model.inputs)
+            model.store(warehouse, *inputs, built_from=versions)
 
     side_by_side(warehouse.spark, build, models)
 
 
-def _is_built_from(warehouse: Warehouse, table: Table, inputs: str | None) -> bool:
+def _is_built_from(warehouse: Warehouse, table: Table, inputs: dict | None) -> bool:
     version = warehouse.version(table)
     is_current = version is not None and inputs is not None and version.built_from == inputs
     if is_current:

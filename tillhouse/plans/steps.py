@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import numbers, text, times
-from tillhouse.operators import aggregates, columns, joins, rows
+from tillhouse.operators import aggregates, columns, joins, rows, skew
 from tillhouse.plans import gold, silver
 from tillhouse.plans.dataset import Dataset
 
@@ -80,7 +80,8 @@ def attach_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     priced = aggregates.count_by(data.items, "order_id", "amount", "priced_items")
     orders = data.orders.select("order_id", "customer_id")
-    return joins.attach_aggregate(orders, priced, "order_id", {"priced_items": 0})
+    hot = skew.find_hot_keys(orders, "order_id")
+    return joins.attach_aggregate(orders, priced, "order_id", {"priced_items": 0}, hot)
 
 
 def attach_scalar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def malformed_lines(feed: DataFrame) -> DataFrame:
     lines = with_fields(drop_blank_lines(feed, "line_text")).select(
         "line_id", "feed_id", F.when(F.col("is_malformed"), F.col("line_text")).alias("line_text")
     )
-    numbered = SlicedWindow(feed, ["feed_id"], F.col("line_id")).row_number(lines, "line_no")
+    numbered = SlicedWindow(feed, "feed_id", F.col("line_id")).row_number(lines, "line_no")
     return numbered.where("line_text IS NOT NULL").select(
         "line_id", "feed_id", "line_no", "line_text"
     )

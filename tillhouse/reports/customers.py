@@ -11,6 +11,7 @@ from tillhouse.operators.joins import attach_aggregate, key_join
 from tillhouse.operators.ordering import SlicedWindow
 from tillhouse.operators.quantiles import with_quantile_scores
 from tillhouse.operators.rows import drop_null_keys
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.reports.entities import dated
 from tillhouse.storage.scratch import materialize
 
@@ -78,7 +79,7 @@ def history(raw_customers: DataFrame) -> DataFrame:
     """
     named = rename_if_absent(raw_customers, {"id": "customer_id", "loaded_at": "valid_from"})
     exports = drop_null_keys(named, ["customer_id"])
-    timeline = SlicedWindow(exports, ["customer_id"], epoch_seconds(F.col("valid_from")))
+    timeline = SlicedWindow(exports, "customer_id", epoch_seconds(F.col("valid_from")))
     states = exports.groupBy("customer_id", "valid_from").agg(
         F.max(F.struct(*TRACKED_COLUMNS)).alias("state")
     )
@@ -106,7 +107,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("greatest"))
         .where("least < greatest")
     )
-    links = key_join(contacts, shared, "contact", "inner").select("customer_id", "least")
+    hot = find_hot_keys(contacts, "contact")
+    links = key_join(contacts, shared, "contact", "inner", hot).select("customer_id", "least")
     linked = materialize(connected_components(links).withColumnRenamed("node", "customer_id"))
     groups = linked.groupBy("component").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")

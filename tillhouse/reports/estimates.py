@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_start
-from tillhouse.operators.joins import key_join
+from tillhouse.operators.joins import attach_aggregate, key_join
 from tillhouse.operators.rows import drop_null_keys, stack
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import gold
 from tillhouse.reports.entities import dated
 
@@ -83,7 +84,8 @@ def sampled_aov(
     uniform = F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(2**32)) / 2**32
     draws = F.floor(F.col("count") * fraction + uniform).alias("draws")
     sample = orders.groupBy("order_id").count().select("order_id", draws).where("draws > 0")
-    valued = gold.with_order_total(sample, key_join(lines, sample, "order_id", "left_semi"))
+    its_lines = key_join(lines, sample, "order_id", "left_semi", find_hot_keys(lines, "order_id"))
+    valued = attach_aggregate(sample, gold.order_totals(its_lines), "order_id", {"order_total": 0})
 
     total, size = F.col("order_total"), F.coalesce(F.sum("draws"), F.lit(0))
     mean = F.try_divide(F.sum(F.col("draws") * total), size)

@@ -18,7 +18,8 @@ JOIN_KEYS = (
 def order_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its total, ticket count, store and customer contact."""
     data = Dataset(spark, data_dir)
-    return sales.order_overview(data.measured_orders, data["raw_stores"], data.customers)
+    stores = data["raw_stores"]
+    return sales.order_overview(data.orders, data.lines, data.tickets, stores, data.customers)
 
 
 def store_daily_order_value(spark: SparkSession, data_dir: str) -> DataFrame:

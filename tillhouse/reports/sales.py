@@ -8,20 +8,24 @@ from tillhouse.operators.aggregates import greatest_row_by
 from tillhouse.operators.joins import key_join
 from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.operators.rows import drop_null_keys
+from tillhouse.operators.skew import find_hot_keys
+from tillhouse.plans import gold
 from tillhouse.reports.entities import dated, one_row_per_store
 
 ROLLING_DAYS = 28
 
 
-def order_overview(orders: DataFrame, stores: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each order row with its total, ticket count, store, and its customer's latest email."""
+def order_overview(
+    orders: DataFrame, lines: DataFrame, tickets: DataFrame, stores: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Each plain order row with its total, ticket count, store, and its customer's latest email."""
     contacts = customers.select("customer_id", "loaded_at", "email")
     emails = greatest_row_by(contacts, ["customer_id"], ["loaded_at", "email"]).drop("loaded_at")
-    measures = orders.select(
-        "order_id", "customer_id", "order_date", "order_total", "ticket_count", "store_id"
-    )
-    located = key_join(measures, one_row_per_store(stores), "store_id").drop("store_id")
-    return key_join(located, emails, "customer_id")
+    keys = orders.select("order_id", "customer_id", "order_date", "store_id")
+    overview = gold.with_total_and_tickets(keys, lines, tickets)
+    for key, details in (("store_id", one_row_per_store(stores)), ("customer_id", emails)):
+        overview = key_join(overview, details, key, hot=find_hot_keys(orders, key))
+    return overview.drop("store_id")
 
 
 def store_daily_order_value(orders: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tillhouse.operators.graphs import find_roots
 from tillhouse.operators.joins import attach_scalar, key_join
 from tillhouse.operators.quantiles import with_quantile_scores
 from tillhouse.operators.rows import drop_null_keys, stack
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.reports.entities import one_row_per_order, one_row_per_ticket, ticket_lifetimes
 from tillhouse.storage.scratch import materialize
 
@@ -57,9 +58,10 @@ def time_to_first_ticket(orders: DataFrame, tickets: DataFrame) -> DataFrame:
     raised = drop_null_keys(tickets, ["ticket_id", "order_id"]).select(
         "order_id", "ticket_created_at", "ticket_id"
     )
+    hot = find_hot_keys(tickets, "order_id")
     wait = F.floor(seconds_between(F.col("ordered_at"), F.col("ticket_created_at")))
     return (
-        key_join(raised, one_row_per_order(orders), "order_id", "inner")
+        key_join(raised, one_row_per_order(orders), "order_id", "inner", hot)
         .where("ticket_created_at >= ordered_at")
         .groupBy("order_id", "ordered_at")
         .agg(F.min(F.struct("ticket_created_at", "ticket_id")).alias("first"))
@@ -136,4 +138,4 @@ def threads(tickets: DataFrame) -> DataFrame:
     links = one_row_per_ticket(tickets, F.min("parent_id").alias("parent_id"))
     rooted = find_roots(links).toDF("ticket_id", "root_id", "depth")
     sizes = rooted.groupBy("root_id").agg(F.count("*").alias("thread_size"))
-    return key_join(rooted, sizes, "root_id")
+    return key_join(rooted, sizes, "root_id", hot=find_hot_keys(rooted, "root_id"))

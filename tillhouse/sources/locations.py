@@ -1,7 +1,7 @@
 """Where a source lies and how it is read."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +37,8 @@ class Source:
                 return spark.read.parquet(files)
         raise InvalidInputError(f"Unknown source format {self.format!r}")
 
-    def fingerprint(self, spark: SparkSession) -> str | None:
-        """A text that changes when a file is added, removed or rewritten; None for the web.
+    def fingerprint(self, spark: SparkSession) -> dict | None:
+        """A record that changes when a file is added, removed or rewritten; None for the web.
 
         Only the listing is read, not the files.
         """
@@ -46,7 +46,7 @@ class Source:
             return None
         files = spark.read.format("binaryFile").load(self.location)
         digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return f"{self!r} {digest}"
+        return {**asdict(self), "digest": digest}
 
 
 def export_sources(folder: str, declared: Mapping[str, str] | None = None) -> dict[str, Source]:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import ConcurrentWriteError, InvalidInputError, MissingTableError
 from tillhouse.operators.columns import column
-from tillhouse.operators.joins import null_safe_join, within_range_of
+from tillhouse.operators.joins import in_range_of, null_safe_join
 from tillhouse.session import side_by_side
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import materialize, scratch_folder, write_measured
@@ -61,7 +61,7 @@ class Version:
 
     `paths` are relative to the table's folder. `figures` describe the rows that this version
     wrote, which after a replacement are all rows. `batch` is the last numbered batch that the
-    table has taken in, and `built_from` identifies the input of a replacement.
+    table has taken in, and `built_from` identifies each input of a replacement.
     """
 
     number: int
@@ -69,7 +69,7 @@ class Version:
     paths: list[str]
     figures: dict[str, Any] = field(default_factory=dict)
     batch: int | None = None
-    built_from: str | None = None
+    built_from: dict | None = None
 
 
 class Warehouse:
@@ -100,17 +100,27 @@ class Warehouse:
         file = self._latest_version_file(self.folder(table))
         return _load(file) if file else None
 
-    def require_version(self, table: Table) -> Version:
+    def require_version(self, table: Table, number: int | None = None) -> Version:
+        """The table's latest version, or the one of that `number`."""
         version = self.version(table)
         if version is None:
             raise MissingTableError(f"Table {table} has not been built in {self.root}")
+        if number not in (None, version.number):
+            return _load(self._version_file(self.folder(table), number))
         return version
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        version = self.require_version(table)
+    def read(self, table: Table, number: int | None = None) -> DataFrame:
+        """The table now, or as of a version. Later writes do not change the returned frame."""
+        version = self.require_version(table, number)
         return self._scan(table, version, version.paths)
 
+    def appended_between(self, table: Table, earlier: int, later: int) -> DataFrame | None:
+        """The rows added from one version to another; None if rows were also rewritten."""
+        old, new = (self.require_version(table, number) for number in (earlier, later))
+        if not set(old.paths) <= set(new.paths):
+            return None
+        return self._scan(table, new, sorted(set(new.paths) - set(old.paths)))
+
     def tables(self) -> list[Table]:
         """Every table that has a finished version."""
         return list(self._latest_version_files())
@@ -132,18 +142,13 @@ class Warehouse:
             F.col("schema.fields.name").alias("column_names"),
         )
 
-    def has_batch(self, table: Table, batch: int) -> bool:
-        """Whether the table has already taken in this batch. Batch numbers only go up."""
-        return _includes(self.version(table), batch)
-
     def replace(
         self,
         table: Table,
         rows: DataFrame,
         *,
         measures: Mapping[str, Column] | None = None,
-        batch: int | None = None,
-        built_from: str | None = None,
+        built_from: dict | None = None,
     ) -> DataFrame:
         """Replace the table's rows and schema, and return the stored table.
 
@@ -151,12 +156,11 @@ class Warehouse:
         version.
         """
         _require_frame(table, rows)
-        return self._commit(
-            table, self.version(table), rows, measures=measures, batch=batch, built_from=built_from
-        )
+        current = self.version(table)
+        return self._commit(table, current, rows, measures=measures, built_from=built_from)
 
     def append(self, table: Table, rows: DataFrame, *, batch: int) -> DataFrame:
-        """Add a numbered batch of rows, unless the table has it, and return the stored table."""
+        """Add rows and return the stored table. A `batch` not above the last one is ignored."""
         _require_frame(table, rows)
         current = self.version(table)
         if current is None:
@@ -195,16 +199,13 @@ class Warehouse:
         kept = sorted({_relative(file) for file in stored.inputFiles()} - touched)
         overlap = self._scan(table, current, sorted(touched)).unionByName(changes)
         merged = combine(overlap.repartitionByRange(*keys))
-        last_batch = current.batch if batch is None else batch
-        return self._commit(table, current, merged, kept=kept, batch=last_batch)
+        return self._commit(table, current, merged, kept=kept, batch=batch)
 
     def compact(self, table: Table) -> DataFrame:
         """Rewrite a table that many batches have left in small files. Its rows stay the same."""
         current = self.require_version(table)
         rows = self._scan(table, current, current.paths)
-        return self._commit(
-            table, current, rows, batch=current.batch, built_from=current.built_from
-        )
+        return self._commit(table, current, rows, built_from=current.built_from)
 
     def unused_folders(self, table: Table, keep: int = 2) -> list[str]:
         """The data folders that none of the last `keep` versions needs, for an operator to remove.
@@ -215,7 +216,7 @@ class Warehouse:
         needed = {
             path.split("/")[0]
             for number in range(max(latest - max(keep, 1), 0) + 1, latest + 1)
-            for path in _load(self._version_file(folder, number)).paths
+            for path in self.require_version(table, number).paths
         }
         names = Location(self.spark, folder).child_names()
         return [f"{folder}/{n}" for n in names if n.startswith("data-") and n not in needed]
@@ -252,12 +253,14 @@ class Warehouse:
         kept: Sequence[str] = (),
         measures: Mapping[str, Column] | None = None,
         batch: int | None = None,
-        built_from: str | None = None,
+        built_from: dict | None = None,
     ) -> DataFrame:
         """Write `rows`, then make them and the `kept` paths the version after `previous`."""
         folder, path = self.folder(table), f"data-{uuid.uuid4().hex[:12]}"
         figures = write_measured(rows, f"{folder}/{path}", **(measures or {}))
         number = previous.number + 1 if previous else 1
+        if batch is None and previous:
+            batch = previous.batch
         paths = [*kept, path] if figures["row_count"] or not kept else [*kept]
         version = Version(number, rows.schema.jsonValue(), paths, figures, batch, built_from)
         description = json.dumps(asdict(version), default=str)
@@ -322,6 +325,6 @@ def _relative(file: str) -> str:
 
 def _files_holding(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> set[str]:
     """The stored files that hold a changed key. Only file names are collected, never rows."""
-    candidates = within_range_of(stored, changes, keys[0]).select(*keys, "_metadata.file_path")
+    candidates = stored.where(in_range_of(changes, keys[0])).select(*keys, "_metadata.file_path")
     hits = null_safe_join(candidates, changes.select(*keys), keys, "left_semi")
     return {_relative(row.file_path) for row in hits.select("file_path").distinct().collect()}

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.numbers import money_sum, nan_to_null
 from tillhouse.functions.times import hour_start
-from tillhouse.operators.joins import null_safe_join, within_range_of
+from tillhouse.operators.joins import in_range_of, null_safe_join
 from tillhouse.operators.rows import drop_null_keys
 from tillhouse.plans import silver
 from tillhouse.storage.warehouse import Table, Warehouse
@@ -67,7 +67,7 @@ def distinct_items(warehouse: Warehouse, raw_items: DataFrame) -> DataStreamWrit
     def append_unseen(rows: DataFrame, batch: int) -> None:
         unseen = rows.distinct()
         if warehouse.version(DISTINCT_ITEMS):
-            seen = within_range_of(warehouse.read(DISTINCT_ITEMS), rows, "loaded_at")
+            seen = warehouse.read(DISTINCT_ITEMS).where(in_range_of(rows, "loaded_at"))
             unseen = null_safe_join(unseen, seen, rows.columns, "left_anti")
         warehouse.append(DISTINCT_ITEMS, unseen, batch=batch)
 

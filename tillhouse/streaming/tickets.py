@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.json_text import json_value
 from tillhouse.functions.times import epoch_seconds, seconds_between
 from tillhouse.operators.columns import parse_time_if_present
-from tillhouse.operators.joins import attach_aggregate, within_range_of
+from tillhouse.operators.joins import in_range_of
 from tillhouse.operators.rows import drop_null_keys, stack
-from tillhouse.plans import silver
+from tillhouse.plans import gold, silver
 from tillhouse.plans.ticket_dumps import KNOWN_KEYS, with_fields
 from tillhouse.session import side_by_side
 from tillhouse.storage.warehouse import Table, Warehouse
@@ -63,7 +63,7 @@ def ticket_counts(warehouse: Warehouse, raw_tickets: DataFrame) -> DataStreamWri
 
 def live_tickets_per_order(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """The support mart as of the last batch that `ticket_counts` has stored."""
-    return attach_aggregate(orders, warehouse.read(TICKET_COUNTS), "order_id", {"ticket_count": 0})
+    return gold.with_measures(orders, warehouse.read(TICKET_COUNTS))
 
 
 def ticket_status(warehouse: Warehouse, raw_tickets: DataFrame) -> DataStreamWriter:
@@ -108,7 +108,7 @@ def match_orders(
     def append_matches(rows: DataFrame, batch: int) -> None:
         stored = warehouse.append(MATCH_EVENTS, rows.withColumn("batch", F.lit(batch)), batch=batch)
         near_new = stored.where(F.col("batch") == batch).select(_periods_around(-1, 1))
-        pairs = _pairs_in_time(within_range_of(stored, near_new, "period"), batch)
+        pairs = _pairs_in_time(stored.where(in_range_of(near_new, "period")), batch)
         warehouse.append(MATCHES, pairs, batch=batch)
 
     return maintain(warehouse, MATCHES, events, append_matches)
