@@ -19,6 +19,7 @@ from tillhouse.operators.skew import is_among
 from tillhouse.session import shuffle_partitions
 
 _SALT = "_salt"
+_MAX_SALTS = 1024
 
 
 def null_safe_join(
@@ -112,7 +113,7 @@ def _salted(
     The salt is the row's partition rather than a random number, so a task that is run again
     after the loss of an executor sends every row to the same place.
     """
-    salts = shuffle_partitions(left.sparkSession)
+    salts = min(shuffle_partitions(left.sparkSession), _MAX_SALTS)
     is_hot = is_among(key, hot)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

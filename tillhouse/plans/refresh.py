@@ -102,7 +102,7 @@ def land_sources(
 
     def land(name: str) -> None:
         table, fingerprint = tables.bronze_table(name), sources[name].fingerprint(warehouse.spark)
-        if not (resume and _is_built_from(warehouse, table, fingerprint)):
+        if not (resume and _keep_if_current(warehouse, table, fingerprint)):
             warehouse.replace(table, sources[name].read(warehouse.spark), built_from=fingerprint)
 
     side_by_side(warehouse.spark, land, sources)
@@ -113,16 +113,18 @@ def build_models(warehouse: Warehouse, models: Iterable[Model], *, resume: bool
 
     def build(model: Model) -> None:
         versions = model.input_versions(warehouse)
-        if not (resume and _is_built_from(warehouse, model.table, versions)):
+        if not (resume and _keep_if_current(warehouse, model.table, versions)):
             inputs = (warehouse.read(table, versions[str(table)]) for table in model.inputs)
             model.store(warehouse, *inputs, built_from=versions)
 
     side_by_side(warehouse.spark, build, models)
 
 
-def _is_built_from(warehouse: Warehouse, table: Table, inputs: dict | None) -> bool:
+def _keep_if_current(warehouse: Warehouse, table: Table, inputs: dict | None) -> bool:
+    """If the table was built from these inputs, make it known to SQL as a write would."""
     version = warehouse.version(table)
-    is_current = version is not None and inputs is not None and version.built_from == inputs
-    if is_current:
-        log.info("Keeping version %d of %s, as its input has not changed", version.number, table)
-    return is_current
+    if version is None or inputs is None or version.built_from != inputs:
+        return False
+    log.info("Keeping version %d of %s, as its input has not changed", version.number, table)
+    warehouse.publish(table)
+    return True

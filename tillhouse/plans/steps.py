@@ -26,7 +26,8 @@ def resolve_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets under their canonical column names."""
-    return columns.normalize_aliases(Dataset(spark, data_dir)["raw_tickets"], silver.TICKET_ALIASES)
+    raw_tickets = Dataset(spark, data_dir)["raw_tickets"]
+    return columns.normalize_aliases(raw_tickets, silver.TICKET_ALIASES)
 
 
 def pick_column(spark: SparkSession, data_dir: str) -> DataFrame:

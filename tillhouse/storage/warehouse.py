@@ -10,29 +10,30 @@ Readers follow the highest number. Nothing is ever deleted, so a query that is s
 older version is not disturbed. Each table has one writer at a time.
 """
 
-import json
 import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.errors import ConcurrentWriteError, InvalidInputError, MissingTableError
+from tillhouse.errors import InvalidInputError, MissingTableError
 from tillhouse.operators.columns import column
 from tillhouse.operators.joins import in_range_of, null_safe_join
 from tillhouse.session import side_by_side
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import materialize, scratch_folder, write_measured
+from tillhouse.storage.versions import Version, VersionFiles
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
 
+_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,7 +45,7 @@ class Table:
     def __post_init__(self):
         if self.layer not in LAYERS:
             raise InvalidInputError(f"Unknown layer {self.layer!r}; expected one of {LAYERS}")
-        if not re.fullmatch(r"[a-z][a-z0-9_]*", self.name):
+        if not _TABLE_NAME.fullmatch(self.name):
             raise InvalidInputError(f"Table name {self.name!r} is not in lower snake case")
 
     def __str__(self) -> str:
@@ -55,23 +56,6 @@ class Table:
         return f"{self.layer}_{self.name}"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One finished state of a table.
-
-    `paths` are relative to the table's folder. `figures` describe the rows that this version
-    wrote, which after a replacement are all rows. `batch` is the last numbered batch that the
-    table has taken in, and `built_from` identifies each input of a replacement.
-    """
-
-    number: int
-    schema: dict[str, Any]
-    paths: list[str]
-    figures: dict[str, Any] = field(default_factory=dict)
-    batch: int | None = None
-    built_from: dict | None = None
-
-
 class Warehouse:
     """The tables under one root folder.
 
@@ -85,7 +69,7 @@ class Warehouse:
         self.root = str(Location(spark, root))
         self._in_catalog = in_catalog
         self._has_schemas = False
-        self._last_seen: dict[str, int] = {}
+        self._version_files: dict[Table, VersionFiles] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -97,16 +81,14 @@ class Warehouse:
 
     def version(self, table: Table) -> Version | None:
         """The table's latest finished version, if it has one."""
-        file = self._latest_version_file(self.folder(table))
-        return _load(file) if file else None
+        versions = self._versions(table)
+        return versions.load(number) if (number := versions.latest_number()) else None
 
     def require_version(self, table: Table, number: int | None = None) -> Version:
         """The table's latest version, or the one of that `number`."""
-        version = self.version(table)
+        version = self._versions(table).load(number) if number else self.version(table)
         if version is None:
             raise MissingTableError(f"Table {table} has not been built in {self.root}")
-        if number not in (None, version.number):
-            return _load(self._version_file(self.folder(table), number))
         return version
 
     def read(self, table: Table, number: int | None = None) -> DataFrame:
@@ -123,11 +105,17 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """Every table that has a finished version."""
-        return list(self._latest_version_files())
+        folders = (
+            Table(layer, name)
+            for layer in LAYERS
+            for name in Location(self.spark, f"{self.root}/{layer}").child_names()
+            if _TABLE_NAME.fullmatch(name)
+        )
+        return [table for table in folders if self._versions(table).latest_number()]
 
     def inventory(self) -> DataFrame:
         """One row per stored table: its names, version, columns and the rows last written."""
-        files = [str(file) for file in self._latest_version_files().values()]
+        files = [str(v.file(v.latest_number())) for v in map(self._versions, self.tables())]
         layout = (
             "number int, figures struct<row_count: bigint>,"
             " schema struct<fields: array<struct<name: string>>>"
@@ -165,8 +153,8 @@ class Warehouse:
         current = self.version(table)
         if current is None:
             return self._commit(table, None, rows, batch=batch)
-        if _includes(current, batch):
-            return self.read(table)
+        if current.includes(batch):
+            return self.publish(table)
         rows = _in_layout_of(table, current, rows)
         return self._commit(table, current, rows, kept=current.paths, batch=batch)
 
@@ -190,8 +178,8 @@ class Warehouse:
         current = self.version(table)
         if current is None:
             return self._commit(table, None, combine(rows).repartitionByRange(*keys), batch=batch)
-        if _includes(current, batch):
-            return self.read(table)
+        if current.includes(batch):
+            return self.publish(table)
 
         changes = materialize(_in_layout_of(table, current, combine(rows)))
         stored = self._scan(table, current, current.paths)
@@ -263,9 +251,7 @@ class Warehouse:
             batch = previous.batch
         paths = [*kept, path] if figures["row_count"] or not kept else [*kept]
         version = Version(number, rows.schema.jsonValue(), paths, figures, batch, built_from)
-        description = json.dumps(asdict(version), default=str)
-        if not self._version_file(folder, number).create_text(description):
-            raise ConcurrentWriteError(f"Another job wrote version {number} of {table} first")
+        self._versions(table).add(version)
         log.info("Stored version %d of %s: %s, columns %s", number, table, figures, rows.columns)
         return self.publish(table)
 
@@ -273,31 +259,11 @@ class Warehouse:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         return reader.parquet(*(f"{self.folder(table)}/{path}" for path in paths))
 
-    def _version_file(self, table_folder: str, number: int) -> Location:
-        return Location(self.spark, f"{table_folder}/versions/{number:010d}.json")
-
-    def _latest_version_file(self, table_folder: str) -> Location | None:
-        """The folder is listed only at first, since a stream adds a version with every batch."""
-        number = self._last_seen.get(table_folder)
-        if not number:
-            names = Location(self.spark, f"{table_folder}/versions").child_names()
-            number = max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=0)
-        while self._version_file(table_folder, number + 1).exists():
-            number += 1
-        self._last_seen[table_folder] = number
-        return self._version_file(table_folder, number) if number else None
-
-    def _latest_version_files(self) -> dict[Table, Location]:
-        return {
-            Table(layer, name): file
-            for layer in LAYERS
-            for name in Location(self.spark, f"{self.root}/{layer}").child_names()
-            if (file := self._latest_version_file(f"{self.root}/{layer}/{name}"))
-        }
-
-
-def _load(version_file: Location) -> Version:
-    return Version(**json.loads(version_file.read_text()))
+    def _versions(self, table: Table) -> VersionFiles:
+        if table not in self._version_files:
+            folder = Location(self.spark, f"{self.folder(table)}/versions")
+            self._version_files[table] = VersionFiles(folder)
+        return self._version_files[table]
 
 
 def _require_frame(table: Table, rows: object) -> None:
@@ -305,12 +271,6 @@ def _require_frame(table: Table, rows: object) -> None:
         raise TypeError(f"Table {table} takes a Spark DataFrame, not {type(rows).__name__}")
 
 
-def _includes(version: Version | None, batch: int | None) -> bool:
-    if version is None or version.batch is None or batch is None:
-        return False
-    return batch <= version.batch
-
-
 def _in_layout_of(table: Table, version: Version, rows: DataFrame) -> DataFrame:
     """Order the columns as the table does. Files of another schema would make it unreadable."""
     expected = {f.name: f.dataType.simpleString() for f in StructType.fromJson(version.schema)}
