@@ -1,12 +1,14 @@
 """Graph operators whose number of passes grows with the logarithm of the longest chain.
 
 Every pass is written to shared storage, so plans stay short and a lost executor costs one pass.
+Nodes with very many neighbours are salted in every join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import key_join
+from tillhouse.operators.skew import find_hot_keys, materialize_counted
 from tillhouse.storage.scratch import materialize_measured
 
 
@@ -20,16 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     remaining, figures = materialize_measured(_simple_edges(edges.toDF("a", "b")))
     while figures["row_count"]:
-        renaming = _lowest_neighbours(remaining, seed=len(renamings))
-        renamings.append(renaming)
+        neighbours = _lowest_neighbours(remaining, seed=len(renamings))
+        neighbours, hubs = materialize_counted(neighbours, "node", "degree")
+        renaming = neighbours.drop("degree")
+        renamings.append((renaming, hubs))
         for end in ("a", "b"):
-            renamed = key_join(remaining, renaming.withColumnRenamed("node", end), end, "inner")
+            renamed = key_join(remaining, renaming.toDF(end, "component"), end, "inner", hubs)
             remaining = renamed.drop(end).withColumnRenamed("component", end)
         remaining, figures = materialize_measured(_simple_edges(remaining))
 
-    labels = renamings.pop() if renamings else remaining.toDF("node", "component")
-    for renaming in reversed(renamings):
-        followed = key_join(renaming, labels.toDF("component", "final"), "component")
+    labels = renamings.pop()[0] if renamings else remaining.toDF("node", "component")
+    for renaming, hubs in reversed(renamings):
+        followed = key_join(renaming, labels.toDF("component", "final"), "component", hot=hubs)
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
@@ -40,11 +44,12 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+    """For each node, its degree and the one with the lowest hash among it and its neighbours."""
     ends = F.explode(F.array("a", "b"))
     neighbours = edges.withColumn("node", ends).withColumn("neighbour", ends)
     lowest = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
-    return neighbours.groupBy("node").agg(lowest.alias("component"))
+    degree = F.count_if(F.col("neighbour") != F.col("node"))
+    return neighbours.groupBy("node").agg(lowest.alias("component"), degree.alias("degree"))
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     links = links.toDF("node", "ancestor")
     nodes = links.select(F.col("node").alias("ancestor"), F.lit(True).alias("is_node"))
     has_parent = F.isnotnull("is_node")
-    state = key_join(links, nodes, "ancestor").select(
+    state = key_join(links, nodes, "ancestor", hot=find_hot_keys(links, "ancestor")).select(
         "node",
         F.when(has_parent, F.col("ancestor")).otherwise(F.col("node")).alias("ancestor"),
         has_parent.cast("bigint").alias("depth"),
@@ -70,7 +75,9 @@ def find_roots(links: DataFrame) -> DataFrame:
             break
         previously_open = figures["still_open"]
         onward = state.toDF("ancestor", "next_ancestor", "next_depth", "next_is_open")
-        advanced = key_join(state.where("is_open"), onward, "ancestor", "inner").select(
+        searching = state.where("is_open")
+        hubs = find_hot_keys(searching, "ancestor")
+        advanced = key_join(searching, onward, "ancestor", "inner", hubs).select(
             "node", "next_ancestor", F.col("depth") + F.col("next_depth"), "next_is_open"
         )
         state = state.where("NOT is_open").union(advanced)

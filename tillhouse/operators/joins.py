@@ -18,7 +18,6 @@ from tillhouse.operators.rows import drop_null_keys, fill_missing
 from tillhouse.operators.skew import is_among
 from tillhouse.session import shuffle_partitions
 
-_SALT = "_salt"
 _MAX_SALTS = 1024
 
 
@@ -36,8 +35,9 @@ def null_safe_join(
     for key in keys:
         _require_comparable(left, right, key)
     if hot:
-        left, right = _salted(left, right, keys[0], hot)
-        return null_safe_join(left, right, [*keys, _SALT], how).drop(_SALT)
+        salt = unused_name("salt", [*left.columns, *right.columns])
+        left, right = _salted(left, right, keys[0], hot, salt)
+        return null_safe_join(left, right, [*keys, salt], how).drop(salt)
     twins = {key: unused_name(f"right_{key}", [*left.columns, *right.columns]) for key in keys}
     same_key = [column(key).eqNullSafe(column(twin)) for key, twin in twins.items()]
     return left.join(rename(right, twins), same_key, how).drop(*twins.values())
@@ -106,7 +106,7 @@ def in_range_of(other: DataFrame, name: str) -> Column:
 
 
 def _salted(
-    left: DataFrame, right: DataFrame, key: str, hot: Collection
+    left: DataFrame, right: DataFrame, key: str, hot: Collection, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give a hot key's left rows one of many salts, and copy its right rows once for each.
 
@@ -117,7 +117,7 @@ def _salted(
     is_hot = is_among(key, hot)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return left.withColumn(_SALT, own_salt), right.withColumn(_SALT, F.explode(every_salt))
+    return left.withColumn(salt, own_salt), right.withColumn(salt, F.explode(every_salt))
 
 
 def _make_room(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import column
+from tillhouse.storage.scratch import materialize_measured
 
 HOT_KEY_ROWS = 100_000
 
@@ -24,11 +25,27 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
     """
     needed = min(_SAMPLED_ROWS_PER_HOT_KEY, HOT_KEY_ROWS)
     sample = rows.select(column(key).alias("value")).sample(needed / HOT_KEY_ROWS, seed=0)
-    frequent = sample.groupBy("value").count().where(F.col("count") >= needed)
-    return [row.value for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    return _commonest(sample.groupBy("value").count(), needed)
+
+
+def materialize_counted(counts: DataFrame, key: str, count: str) -> tuple[DataFrame, list]:
+    """Store a table whose `count` says how many rows each key has elsewhere, and list its hot keys.
+
+    The counts are exact, so this needs no sample, and no job of its own unless a key is hot.
+    """
+    stored, figures = materialize_measured(counts, most=F.max(count))
+    if (figures["most"] or 0) < HOT_KEY_ROWS:
+        return stored, []
+    frequent = stored.where(F.col(count) >= HOT_KEY_ROWS).groupBy(column(key).alias("value"))
+    return stored, _commonest(frequent.agg(F.max(count).alias("count")), HOT_KEY_ROWS)
 
 
 def is_among(key: str, values: Collection) -> Column:
     """Whether the key is one of the values, which may include null."""
     listed = column(key).isin([value for value in values if value is not None])
     return listed | column(key).isNull() if None in values else listed
+
+
+def _commonest(counts: DataFrame, needed: int) -> list:
+    frequent = counts.where(F.col("count") >= needed)
+    return [row.value for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
