@@ -22,12 +22,13 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    count_as: str | None = "n_removed_lines",
 ) -> DataFrame:
     """Remove from each `text` the lines that occur on `min_sites` or more values of `site`.
 
-    Every row stays, if need be with an empty text, and gains `n_removed_lines`. Lines end at a line
-    feed and are compared, by a 64-bit hash, without outer spaces, tabs and carriage returns. Blank
-    lines are never removed, and kept lines are unchanged.
+    Every row stays, if need be with an empty text, and the column `count_as` says how many lines it
+    lost. Lines end at a line feed and are compared, by a 64-bit hash, without outer spaces, tabs
+    and carriage returns. Blank lines are never removed, and kept lines are unchanged.
 
     A line counts once for a site, however many rows or repeats have it there. A null site is no
     site, but its documents lose boilerplate too. A null text stays null. Ids play no part.
@@ -44,12 +45,10 @@ def remove_boilerplate(
         return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
 
     cleaned = bind(F.split("text", "\n"), without_them)
-    return marked.withColumns(
-        {
-            "text": F.when(F.isnull(line_nos), F.col("text")).otherwise(cleaned),
-            "n_removed_lines": F.coalesce(F.array_size(line_nos), F.lit(0)).cast("long"),
-        }
-    ).drop(line_nos)
+    results = {"text": F.when(F.isnull(line_nos), F.col("text")).otherwise(cleaned)}
+    if count_as:
+        results[count_as] = F.coalesce(F.array_size(line_nos), F.lit(0)).cast("long")
+    return marked.withColumns(results).drop(line_nos)
 
 
 def line_occurrences(docs: DataFrame, site: str) -> DataFrame:

@@ -1,17 +1,33 @@
 """Ready-made queries: each operator on its whole table, from a folder of Parquet tables."""
 
+import logging
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import boilerplate, bpe, decontamination, repeated_spans
+from tillhouse.llm import (
+    boilerplate,
+    bpe,
+    chats,
+    decontamination,
+    embedding_dedup,
+    languages,
+    pseudonyms,
+    quality,
+    repeated_spans,
+    simhash,
+)
 from tillhouse.llm.postings import PositionalIndex
 from tillhouse.llm.vocabulary import Vocabulary, concat_pieces
 from tillhouse.plans.dataset import Dataset
 
+log = logging.getLogger(__name__)
+
 NEAR_MATCH_SLOP = 2
+GOOD_QUALITY = 0.3
+SECRET_SETTING = "spark.tillhouse.pseudonyms.secret"
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,6 +59,37 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, by a network that has seen no label of the held-out fifth."""
+    data = Dataset(spark, sf_dir)
+    model = quality.fit_quality_model(data["documents"], data["labels"].where(~_held_out()))
+    return quality.score_quality(data["documents"], model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding with its number of near copies under the same label, and their group."""
+    return embedding_dedup.near_vector_groups(Dataset(spark, sf_dir)["embeddings"])
+
+
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The conversations that are no snapshot of a longer one, rendered for training."""
+    return chats.format_chats(Dataset(spark, sf_dir)["conversations"])
+
+
+def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with pseudonyms for its personal data, keyed by `SECRET_SETTING`."""
+    secret = spark.conf.get(SECRET_SETTING, "")
+    if not secret:
+        log.warning("%s is not set, so anybody can undo these pseudonyms", SECRET_SETTING)
+    docs = Dataset(spark, sf_dir)["documents"]
+    return pseudonyms.pseudonymize(docs.select("doc_id", "text"), secret)
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, digests of its token ids and of the bytes that they decode to."""
     vocabulary = default_vocabulary()
@@ -56,7 +103,27 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's languages, by a model that has not seen the held-out fifth."""
+    docs = Dataset(spark, sf_dir)["documents"]
+    model = languages.fit_language_model(docs.where(~_held_out()))
+    return languages.identify_languages(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "mixture"
+    )
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of near copies."""
+    groups = simhash.near_copy_groups(Dataset(spark, sf_dir)["documents"])
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
     """The vocabulary of 50,256 pieces, from `folder` or else the one that TOKENIZER_DIR names."""
     folder = folder or os.environ["TOKENIZER_DIR"]
     return Vocabulary.from_rank_file(Path(folder, "byte_bpe_50k.tiktoken"))
+
+
+def _held_out() -> Column:
+    """A fifth of the ids. A row without an id is neither held out nor learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
