@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+import statistics
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def sample_database(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -99,3 +101,15 @@ def utc_moment(text: object) -> datetime | None:
     except ValueError:
         return None
     return parsed.astimezone(UTC).replace(tzinfo=None) if parsed.tzinfo else parsed
+
+
+def assert_balanced(spark: SparkSession, build: Callable[[], DataFrame]) -> None:
+    """With no broadcast or adaptive help, no task of the last stage has thrice the median rows."""
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "24",
+    }
+    with settings(spark, unaided):
+        sizes = [size for _, size in build().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 24 and max(sizes) < 3 * statistics.median(sizes)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, physical_plan, settings
 from tests.tangled import NAN
 from tillhouse.operators import aggregates, joins, skew
+from tillhouse.plans import gold
 
 # Thresholds at which a few thousand rows count as too large to broadcast or to leave in one task.
 SMALL_CLUSTER = {
@@ -30,7 +31,31 @@ def test_lookup_join_matches_nulls_fans_out_and_suffixes(frame):
 
 def test_text_keys_do_not_join_numeric_keys(frame):
     with pytest.raises(ValueError, match="string on one side and bigint on the other"):
-        joins.lookup_join(frame("sku string"), frame("sku bigint"), "sku")
+        joins.lookup_join(frame("sku string", ["007"]), frame("sku bigint", [7]), "sku")
+
+
+def test_a_key_without_values_takes_the_other_sides_type(frame):
+    blank, menu = frame("sku double", [None]), frame("sku string, n int", [(None, 1), ("A", 2)])
+    assert_rows(joins.lookup_join(blank, menu, "sku"), [(None, 1)])
+    assert_rows(joins.lookup_join(menu, blank, "sku"), [(None, 1), ("A", 2)])
+
+
+def test_totals_are_shuffled_once_when_no_key_is_hot(spark, frame):
+    orders = frame("order_id int", [1, None])
+    lines = frame("order_id int, line_total double", [(1, 2.0), (None, 3.0)])
+    with settings(spark, {**SMALL_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+        valued = gold.with_order_total(orders, lines)
+        assert physical_plan(valued).count("Exchange") == 2
+        assert_rows(valued, [(1, 2.0), (None, 0.0)])
+
+
+def test_lookup_join_salts_a_hot_key_unless_the_table_is_broadcast(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    items, menu = spark.range(600_000, numPartitions=32).select(key), spark.range(99).toDF("key")
+    assert "salt" not in physical_plan(joins.lookup_join(items, menu, "key"))
+    with settings(spark, {**SMALL_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+        tasks = joins.lookup_join(items, menu, "key").groupBy(F.spark_partition_id()).count()
+        assert max(rows for _, rows in tasks.collect()) < 50_000
 
 
 def test_attach_aggregate_keeps_parents_and_drops_orphans(frame):

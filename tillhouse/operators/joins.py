@@ -15,28 +15,35 @@ from pyspark.sql.types import StringType
 from tillhouse.errors import InvalidInputError
 from tillhouse.operators.columns import column, rename, require_distinct_names, unused_name
 from tillhouse.operators.rows import drop_null_keys, fill_missing
-from tillhouse.operators.skew import is_among
+from tillhouse.operators.skew import find_hot_keys, is_among
 from tillhouse.session import shuffle_partitions
 
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
 _MAX_SALTS = 1024
 
 
 def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", hot: Collection = ()
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: Collection = (),
+    spread: str | None = None,
 ) -> DataFrame:
     """Join where null equals null, giving the left columns and then the right non-key ones.
 
-    `hot` are values of the first key to salt, for inner and left joins of any kind.
+    `hot` are values of the first key to salt, for inner and left joins of any kind; see `salted`.
 
     This is also the form that adaptive execution can split. It splits only a join that reads
     straight from two shuffles, and a plain join to an aggregate by the same key reads from the
     aggregate instead. Null-safe keys get a shuffle of their own.
     """
     for key in keys:
-        _require_comparable(left, right, key)
+        left, right = _comparable(left, right, key)
     if hot:
         salt = unused_name("salt", [*left.columns, *right.columns])
-        left, right = _salted(left, right, keys[0], hot, salt)
+        left, right = salted(left, right, keys[0], hot, salt, spread)
         return null_safe_join(left, right, [*keys, salt], how).drop(salt)
     twins = {key: unused_name(f"right_{key}", [*left.columns, *right.columns]) for key in keys}
     same_key = [column(key).eqNullSafe(column(twin)) for key, twin in twins.items()]
@@ -44,10 +51,15 @@ def null_safe_join(
 
 
 def key_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "left", hot: Collection = ()
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: Collection = (),
+    spread: str | None = None,
 ) -> DataFrame:
     """Like `null_safe_join`, except that a null key matches nothing."""
-    return null_safe_join(left, drop_null_keys(right, [key]), [key], how, hot)
+    return null_safe_join(left, drop_null_keys(right, [key]), [key], how, hot, spread)
 
 
 def lookup_join(
@@ -56,12 +68,14 @@ def lookup_join(
     """Attach the right table's columns to every left row.
 
     Null keys match each other, a key repeated on the right multiplies the row, and names that
-    both sides have get the `suffixes`.
+    both sides have get the `suffixes`. If the right table is too large for Spark to broadcast, hot
+    keys are salted.
     """
     shared = set(left.columns) & set(right.columns) - {key}
     left = rename(left, {name: name + suffixes[0] for name in shared})
     right = rename(right, {name: name + suffixes[1] for name in shared})
-    joined = null_safe_join(left, right, [key])
+    hot = () if left.isStreaming or _fits_broadcast(right) else find_hot_keys(left, key)
+    joined = null_safe_join(left, right, [key], hot=hot)
     require_distinct_names(joined.columns)
     return joined
 
@@ -71,15 +85,23 @@ def attach_aggregate(
     aggregate: DataFrame,
     key: str,
     fill: Mapping[str, object],
-    hot: Collection = (),
+    hot: Collection | None = None,
 ) -> DataFrame:
     """Give every parent row the measures of its key, or `fill` where it has none.
 
     Measures of keys without a parent are dropped. A parent column that has a measure's name is
     kept as `source_<name>`.
+
+    `hot` are the parents' hot keys, if they are known. Where there are known to be none, a plain
+    join reads straight from the aggregate instead of shuffling it again.
     """
-    measures = [name for name in aggregate.columns if name != key]
-    return fill_missing(key_join(_make_room(parents, measures), aggregate, key, hot=hot), fill)
+    parents = _make_room(parents, [name for name in aggregate.columns if name != key])
+    if hot is None or hot:
+        return fill_missing(key_join(parents, aggregate, key, hot=hot or ()), fill)
+    parents, aggregate = _comparable(parents, drop_null_keys(aggregate, [key]), key)
+    twin = unused_name(f"right_{key}", [*parents.columns, *aggregate.columns])
+    joined = parents.join(rename(aggregate, {key: twin}), column(key) == column(twin), "left")
+    return fill_missing(joined.drop(twin), fill)
 
 
 def attach_scalar(rows: DataFrame, aggregate: Column, name: str) -> DataFrame:
@@ -105,17 +127,19 @@ def in_range_of(other: DataFrame, name: str) -> Column:
     return inside | value.isNull() if has_null else inside
 
 
-def _salted(
-    left: DataFrame, right: DataFrame, key: str, hot: Collection, salt: str
+def salted(
+    left: DataFrame, right: DataFrame, key: str, hot: Collection, salt: str, spread: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Give a hot key's left rows one of many salts, and copy its right rows once for each.
+    """Give a hot key's left rows one of many values of `salt`, and copy its right rows for each.
 
-    The salt is the row's partition rather than a random number, so a task that is run again
-    after the loss of an executor sends every row to the same place.
+    The salt comes from the left column `spread`, which should differ even between copies, or else
+    from the row's partition. It is never random, so a task that is run again after the loss of an
+    executor sends every row to the same place.
     """
-    salts = min(shuffle_partitions(left.sparkSession), _MAX_SALTS)
+    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession), _MAX_SALTS)
     is_hot = is_among(key, hot)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    origin = F.hash(column(spread)) if spread else F.spark_partition_id()
+    own_salt = F.when(is_hot, F.pmod(origin, F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return left.withColumn(salt, own_salt), right.withColumn(salt, F.explode(every_salt))
 
@@ -126,11 +150,30 @@ def _make_room(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rename(rows, {name: unused_name(f"source_{name}", rows.columns) for name in clashing})
 
 
-def _require_comparable(left: DataFrame, right: DataFrame, key: str) -> None:
-    """Spark would cast text keys to numbers, and so match "007" with 7 or fail halfway."""
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within its threshold. This starts no job."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
+def _comparable(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Refuse to join text to numbers, which Spark would cast, matching "007" with 7 or failing.
+
+    A key without any value, whose type a reader could only guess, takes the other side's type.
+    """
     left_type, right_type = left.schema[key].dataType, right.schema[key].dataType
-    if isinstance(left_type, StringType) != isinstance(right_type, StringType):
-        raise InvalidInputError(
-            f"Cannot join on {key}: it is {left_type.simpleString()} on one side"
-            f" and {right_type.simpleString()} on the other"
-        )
+    if isinstance(left_type, StringType) == isinstance(right_type, StringType):
+        return left, right
+    if _has_no_value(right, key):
+        return left, right.withColumn(key, F.lit(None).cast(left_type))
+    if _has_no_value(left, key):
+        return left.withColumn(key, F.lit(None).cast(right_type)), right
+    raise InvalidInputError(
+        f"Cannot join on {key}: it is {left_type.simpleString()} on one side"
+        f" and {right_type.simpleString()} on the other"
+    )
+
+
+def _has_no_value(rows: DataFrame, key: str) -> bool:
+    return not rows.isStreaming and rows.where(column(key).isNotNull()).isEmpty()

@@ -34,10 +34,15 @@ def materialize_counted(counts: DataFrame, key: str, count: str) -> tuple[DataFr
     The counts are exact, so this needs no sample, and no job of its own unless a key is hot.
     """
     stored, figures = materialize_measured(counts, most=F.max(count))
-    if (figures["most"] or 0) < HOT_KEY_ROWS:
-        return stored, []
-    frequent = stored.where(F.col(count) >= HOT_KEY_ROWS).groupBy(column(key).alias("value"))
-    return stored, _commonest(frequent.agg(F.max(count).alias("count")), HOT_KEY_ROWS)
+    return stored, counted_hot_keys(stored, key, count, figures["most"])
+
+
+def counted_hot_keys(counts: DataFrame, key: str, count: str, most: int | None) -> list:
+    """The hot keys of a stored table of counts whose largest count is `most`."""
+    if (most or 0) < HOT_KEY_ROWS:
+        return []
+    frequent = counts.where(F.col(count) >= HOT_KEY_ROWS).groupBy(column(key).alias("value"))
+    return _commonest(frequent.agg(F.max(count).alias("count")), HOT_KEY_ROWS)
 
 
 def is_among(key: str, values: Collection) -> Column:
