@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests import tangled
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, settings
 from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.plans import incremental, refresh, silver, tables
 from tillhouse.sources import schemas
@@ -33,8 +33,9 @@ def test_upserts_do_not_depend_on_batch_order_or_repeats(warehouse, batches, tan
     )
 
 
-def test_increments_equal_a_rebuild_despite_repeats_and_a_crash(
-    spark, warehouse, frame, batches, tangled_dir, monkeypatch
+@pytest.mark.parametrize("order", [(1, 2, 2, 1), (2, 1, 1)])
+def test_increments_equal_a_rebuild_despite_lateness_repeats_and_a_crash(
+    spark, warehouse, frame, batches, tangled_dir, monkeypatch, order
 ):
     products = frame(schemas.PRODUCTS, tangled.TABLES["raw_products"])
     arrivals = [
@@ -58,8 +59,8 @@ def test_increments_equal_a_rebuild_despite_repeats_and_a_crash(
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(warehouse, "replace", crash_on_one_mart)
-        incremental.apply_increment(warehouse, 1, *arrivals[1])
-    for batch in (1, 2, 2, 1):
+        incremental.apply_increment(warehouse, order[0], *arrivals[order[0]])
+    for batch in order:
         incremental.apply_increment(warehouse, batch, *arrivals[batch])
 
     for table in (tables.AVG_ORDER_VALUE, tables.TICKETS_PER_ORDER, tables.FACT_ORDER_ITEMS):
@@ -82,3 +83,25 @@ def test_marts_stay_right_when_rebuilds_and_increments_alternate(spark, warehous
     arrive(3, [2], -0.3)
     assert sorted(warehouse.read(tables.AVG_ORDER_VALUE).collect()) == [(1, 0, 0), (2, 0, 0)]
     assert_rows(warehouse.read(tables.TICKETS_PER_ORDER), [(1, 0), (2, 3)])
+
+
+def test_a_small_increment_keeps_most_files_of_the_support_mart(spark, warehouse, frame):
+    def arrive(batch: int, orders, ticketed: list[int]) -> set[str]:
+        lines = frame("order_id bigint, line_total double")
+        tickets = frame("order_id bigint, ticket_id string", [(n, "t") for n in ticketed])
+        incremental.apply_increment(warehouse, batch, orders.toDF("order_id"), lines, tickets)
+        return set(warehouse.read(tables.TICKETS_PER_ORDER).inputFiles())
+
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, shuffled):
+        arrive(1, spark.range(4000), [])
+        before = arrive(2, spark.range(4000, 4100), [*range(3900, 4000)])
+    after = arrive(3, spark.range(4100, 4200), [*range(4050, 4150)])
+    assert len(before & after) >= len(before) - 1 >= 7
+    assert_rows(
+        warehouse.read(tables.TICKETS_PER_ORDER),
+        [(n, int(3900 <= n < 4000 or 4050 <= n < 4150)) for n in range(4200)],
+    )

@@ -56,7 +56,7 @@ def test_failed_writes_leave_the_table_as_it_was(spark, warehouse, frame):
             write(failing_at_the_end(spark))
         assert_rows(warehouse.read(COUNTS), [(1, 1)])
         assert_rows(spark.table("silver.counts"), [(1, 1)])
-    assert warehouse.version(COUNTS).batch is None
+    assert warehouse.version(COUNTS).batches == []
 
 
 def test_only_finished_tables_are_listed(spark, warehouse, frame):
@@ -97,6 +97,39 @@ def test_a_batch_is_taken_in_once(warehouse, frame):
     assert len(warehouse.version(COUNTS).paths) == 2
 
 
+def test_a_late_batch_is_taken_in_and_a_repeated_one_is_logged(warehouse, frame, caplog):
+    for batch in (5, 2, 1, 1):
+        warehouse.append(COUNTS, frame("a int", [batch]), batch=batch)
+    assert_rows(warehouse.read(COUNTS), [(1,), (2,), (5,)])
+    assert warehouse.version(COUNTS).batches == [[1, 2], [5, 5]]
+    assert "Skipping batch 1, which silver.counts has already taken in" in caplog.text
+
+
+def test_batch_numbers_start_anew_after_a_replacement(warehouse, frame):
+    warehouse.append(COUNTS, frame("a int", [1]), batch=1)
+    warehouse.replace(COUNTS, frame("a int", [2]))
+    assert_rows(warehouse.append(COUNTS, frame("a int", [3]), batch=1), [(2,), (3,)])
+
+
+def test_retention_frees_old_versions_and_failed_writes_and_nothing_else(spark, frame, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), keep_versions=2)
+    foreign = tmp_path / "silver" / "counts" / "data-of-another-run"
+    foreign.mkdir(parents=True)
+    warehouse.replace(COUNTS, frame("a int", [1]))
+    second = warehouse.replace(COUNTS, frame("a int", [2]))
+    with job_fails("disk full"):
+        warehouse.replace(COUNTS, failing_at_the_end(spark).coalesce(1))
+    assert warehouse.readable_versions(COUNTS) == [2, 1]
+
+    warehouse.replace(COUNTS, frame("a int", [3]))
+    assert warehouse.readable_versions(COUNTS) == [3, 2]
+    assert_rows(second, [(2,)])
+    assert warehouse.unused_folders(COUNTS) == [f"file:{foreign}"]
+    for batch in (4, 5):
+        warehouse.append(COUNTS, frame("a int", [batch]), batch=batch)
+    assert_rows(spark.table("silver.counts"), [(3,), (4,), (5,)])
+
+
 def test_earlier_versions_and_what_was_appended_since(warehouse, frame):
     for batch in range(3):
         warehouse.append(COUNTS, frame("a int", [batch]), batch=batch)
@@ -132,7 +165,7 @@ def test_compacting_keeps_rows_and_batches_and_frees_folders(warehouse, frame):
         warehouse.append(COUNTS, frame("a int", [batch]), batch=batch)
     appended = sorted(f"{warehouse.folder(COUNTS)}/{p}" for p in warehouse.version(COUNTS).paths)
     assert_rows(warehouse.compact(COUNTS), [(0,), (1,), (2,)])
-    assert warehouse.version(COUNTS).batch == 2
+    assert warehouse.version(COUNTS).batches == [[0, 2]]
     assert warehouse.unused_folders(COUNTS, keep=2) == []
     assert warehouse.unused_folders(COUNTS, keep=1) == appended
 

@@ -13,6 +13,7 @@ from tillhouse.operators.rows import drop_null_keys, stack
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import gold, refresh, silver, tables
 from tillhouse.session import side_by_side
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Table, Warehouse
 
 CURRENT_ORDERS = Table("silver", "current_orders")
@@ -44,7 +45,7 @@ def apply_increment(
 ) -> None:
     """Append a numbered batch of conformed rows to the silver tables, and update both marts.
 
-    Repeating a finished or interrupted increment doubles nothing.
+    Increments may come in any order. Repeating a finished or interrupted one doubles nothing.
     """
     arrivals = {tables.DIM_ORDERS: orders, tables.FACT_ORDER_ITEMS: lines, tables.TICKETS: tickets}
     side_by_side(warehouse.spark, lambda t: warehouse.append(t, arrivals[t], batch=batch), arrivals)
@@ -55,6 +56,10 @@ def update_marts(warehouse: Warehouse) -> None:
     """Merge into both marts what has been appended to the silver tables since they were built.
 
     A mart is rebuilt instead if it is missing or one of its inputs has been replaced.
+
+    The order-value mart has the overall average on every row, so all of it is written again. Of the
+    support mart only the files with a changed order are, and these are laid out by ranges of ids,
+    so that increments of recent orders leave older history alone.
     """
     side_by_side(warehouse.spark, lambda mart: _update_mart(warehouse, mart), refresh.GOLD)
 
@@ -74,13 +79,20 @@ def _update_mart(warehouse: Warehouse, mart: refresh.Model) -> None:
 
     measure, children = _MEASURES[mart], mart.inputs[1]
     history = warehouse.read(children, now[str(children)])
-    merged = stack(
-        _add_changes(warehouse.read(mart.table, stored.number), measure(new_children)),
-        gold.with_measures(new_orders, measure(_children_of(new_orders, history))),
-    )
+    changes = measure(new_children)
+    added = gold.with_measures(new_orders, measure(_children_of(new_orders, history)))
     if mart is refresh.ORDER_VALUE_MART:
+        merged = stack(_add_changes(warehouse.read(mart.table, stored.number), changes), added)
         merged = gold.with_overall_average(merged.drop("overall_avg_order_value"))
-    warehouse.replace(mart.table, merged, measures=mart.headline(), built_from=now)
+        warehouse.replace(mart.table, merged, measures=mart.headline(), built_from=now)
+        return
+
+    def rewrite(touched: DataFrame) -> DataFrame:
+        # Stored first, since cutting ranges reads its input twice.
+        rows = materialize(stack(_add_changes(touched, changes), added))
+        return rows.repartitionByRange("order_id", F.col("_metadata.row_index"))
+
+    warehouse.revise(mart.table, stored, changes.select("order_id"), rewrite, built_from=now)
 
 
 def _children_of(orders: DataFrame, history: DataFrame) -> DataFrame:

@@ -66,3 +66,23 @@ class Location:
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder
+
+
+class OwnFolders:
+    """Makes uniquely named subfolders, and can remove those, and only those, again."""
+
+    def __init__(self):
+        self._names: dict[str, set[str]] = {}
+
+    def make(self, parent: Location, prefix: str) -> str:
+        """Reserve a new name under `parent` for this process to write to."""
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        self._names.setdefault(str(parent), set()).add(name)
+        return name
+
+    def remove_except(self, parent: Location, needed: set[str]) -> None:
+        own = self._names.get(str(parent), set())
+        for name in own - needed:
+            folder = parent / name
+            folder._fs.delete(folder._path, True)
+            own.remove(name)

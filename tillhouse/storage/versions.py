@@ -13,20 +13,31 @@ class Version:
     """One finished state of a table.
 
     `paths` are relative to the table's folder. `figures` describe the rows that this version
-    wrote, which after a replacement are all rows. `batch` is the last numbered batch that the
-    table has taken in, and `built_from` identifies each input of a replacement.
+    wrote, which after a replacement are all rows. `batches` are the numbered batches taken in since
+    the last replacement, as ranges with both ends. `built_from` identifies each input.
     """
 
     number: int
     schema: dict[str, Any]
     paths: list[str]
     figures: dict[str, Any]
-    batch: int | None
+    batches: list[list[int]]
     built_from: dict | None
 
     def includes(self, batch: int | None) -> bool:
-        """Whether this batch has been taken in. Batch numbers only go up."""
-        return None not in (batch, self.batch) and batch <= self.batch
+        """Whether this very batch has been taken in."""
+        return batch is not None and any(low <= batch <= high for low, high in self.batches)
+
+
+def with_batch(version: Version | None, batch: int | None) -> list[list[int]]:
+    """The version's `batches` and a new one. Numbers without gaps stay a single range."""
+    ranges = [*(version.batches if version else []), *([] if batch is None else [[batch, batch]])]
+    merged: list[list[int]] = []
+    for low, high in sorted(ranges):
+        if merged and low == merged[-1][1] + 1:
+            low = merged.pop()[0]
+        merged.append([low, high])
+    return merged
 
 
 class VersionFiles:
@@ -51,7 +62,12 @@ class VersionFiles:
         return number
 
     def load(self, number: int) -> Version:
-        return Version(**json.loads(self.file(number).read_text()))
+        fields = json.loads(self.file(number).read_text())
+        if "batch" in fields:
+            # Older files name only the last batch, which stood for all up to it.
+            last = fields.pop("batch")
+            fields["batches"] = [] if last is None else [[0, last]]
+        return Version(**fields)
 
     def add(self, version: Version) -> None:
         file = self.file(version.number)

@@ -6,13 +6,12 @@ folder, and only then does a small numbered JSON file name the paths that make u
     <root>/<layer>/<table>/data-<id>/part-*.parquet
     <root>/<layer>/<table>/versions/0000000007.json
 
-Readers follow the highest number. Nothing is ever deleted, so a query that is still reading an
-older version is not disturbed. Each table has one writer at a time.
+Readers follow the highest number. Unless asked to, the warehouse deletes nothing, so a query that
+is still reading an older version is not disturbed. Each table has one writer at a time.
 """
 
 import logging
 import re
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,9 +23,9 @@ from tillhouse.errors import InvalidInputError, MissingTableError
 from tillhouse.operators.columns import column
 from tillhouse.operators.joins import in_range_of, null_safe_join
 from tillhouse.session import side_by_side
-from tillhouse.storage.files import Location
+from tillhouse.storage.files import Location, OwnFolders
 from tillhouse.storage.scratch import materialize, scratch_folder, write_measured
-from tillhouse.storage.versions import Version, VersionFiles
+from tillhouse.storage.versions import Version, VersionFiles, with_batch
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +33,8 @@ LAYERS = ("bronze", "silver", "gold")
 
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
+_written_by_this_process = OwnFolders()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -62,12 +63,23 @@ class Warehouse:
     Every write points the session's temporary view `layer_name` at the new version. With
     `in_catalog` it does the same for the catalog's view `layer.name`, which other sessions see
     if they share the catalog.
+
+    With `keep_versions`, each finished write frees what only older versions or failed writes
+    hold; see `free_unused`. Keep 2, so that a reader of the previous version can finish.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, in_catalog: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        in_catalog: bool = True,
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
         self.root = str(Location(spark, root))
         self._in_catalog = in_catalog
+        self._keep_versions = keep_versions
         self._has_schemas = False
         self._version_files: dict[Table, VersionFiles] = {}
 
@@ -141,22 +153,22 @@ class Warehouse:
         """Replace the table's rows and schema, and return the stored table.
 
         The row count and any `measures` are taken during the write, logged, and kept with the
-        version.
+        version. The batches of the old rows are forgotten with them, so numbering may start anew.
         """
         _require_frame(table, rows)
         current = self.version(table)
         return self._commit(table, current, rows, measures=measures, built_from=built_from)
 
     def append(self, table: Table, rows: DataFrame, *, batch: int) -> DataFrame:
-        """Add rows and return the stored table. A `batch` not above the last one is ignored."""
+        """Add rows and return the stored table. Batches may come in any order; each counts once."""
         _require_frame(table, rows)
         current = self.version(table)
         if current is None:
-            return self._commit(table, None, rows, batch=batch)
+            return self._commit(table, None, rows, batches=with_batch(None, batch))
         if current.includes(batch):
-            return self.publish(table)
-        rows = _in_layout_of(table, current, rows)
-        return self._commit(table, current, rows, kept=current.paths, batch=batch)
+            return self._skip(table, batch)
+        rows, batches = _in_layout_of(table, current, rows), with_batch(current, batch)
+        return self._commit(table, current, rows, kept=current.paths, batches=batches)
 
     def merge(
         self,
@@ -177,38 +189,85 @@ class Warehouse:
         _require_frame(table, rows)
         current = self.version(table)
         if current is None:
-            return self._commit(table, None, combine(rows).repartitionByRange(*keys), batch=batch)
+            first = combine(rows).repartitionByRange(*keys)
+            return self._commit(table, None, first, batches=with_batch(None, batch))
         if current.includes(batch):
-            return self.publish(table)
+            return self._skip(table, batch)
 
         changes = materialize(_in_layout_of(table, current, combine(rows)))
+
+        def fold_in(overlap: DataFrame) -> DataFrame:
+            return combine(overlap.unionByName(changes).repartitionByRange(*keys))
+
+        return self.revise(table, current, changes.select(*keys), fold_in, batch=batch)
+
+    def revise(
+        self,
+        table: Table,
+        current: Version,
+        keys: DataFrame,
+        rewrite: Callable[[DataFrame], DataFrame],
+        *,
+        batch: int | None = None,
+        built_from: dict | None = None,
+    ) -> DataFrame:
+        """Replace the files that hold one of the `keys` by what `rewrite` makes of their rows."""
         stored = self._scan(table, current, current.paths)
-        touched = _files_holding(stored, changes, keys)
-        kept = sorted({_relative(file) for file in stored.inputFiles()} - touched)
-        overlap = self._scan(table, current, sorted(touched)).unionByName(changes)
-        merged = combine(overlap.repartitionByRange(*keys))
-        return self._commit(table, current, merged, kept=kept, batch=batch)
+        touched = _files_holding(stored, keys, keys.columns)
+        return self._commit(
+            table,
+            current,
+            _in_layout_of(table, current, rewrite(self._scan(table, current, sorted(touched)))),
+            kept=sorted({_relative(file) for file in stored.inputFiles()} - touched),
+            batches=with_batch(current, batch),
+            built_from=built_from,
+        )
+
+    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write all rows anew as `change` returns them. The table keeps its batches and inputs."""
+        current = self.require_version(table)
+        rows = change(self._scan(table, current, current.paths))
+        return self._commit(
+            table, current, rows, batches=current.batches, built_from=current.built_from
+        )
 
     def compact(self, table: Table) -> DataFrame:
         """Rewrite a table that many batches have left in small files. Its rows stay the same."""
-        current = self.require_version(table)
-        rows = self._scan(table, current, current.paths)
-        return self._commit(table, current, rows, built_from=current.built_from)
+        return self.rewrite(table, lambda rows: rows)
+
+    def readable_versions(self, table: Table) -> list[int]:
+        """The numbers of the latest versions whose data are all still there, newest first."""
+        present, numbers = set(Location(self.spark, self.folder(table)).child_names()), []
+        for number in range(self.require_version(table).number, 0, -1):
+            if not self._folders_of(table, number) <= present:
+                break
+            numbers.append(number)
+        return numbers
 
     def unused_folders(self, table: Table, keep: int = 2) -> list[str]:
         """The data folders that none of the last `keep` versions needs, for an operator to remove.
 
         They come from older versions and failed writes, or from a write that is still running.
         """
-        folder, latest = self.folder(table), self.require_version(table).number
-        needed = {
-            path.split("/")[0]
-            for number in range(max(latest - max(keep, 1), 0) + 1, latest + 1)
-            for path in self.require_version(table, number).paths
-        }
+        folder, needed = self.folder(table), self._needed_folders(table, keep)
         names = Location(self.spark, folder).child_names()
         return [f"{folder}/{n}" for n in names if n.startswith("data-") and n not in needed]
 
+    def free_unused(self, table: Table, keep: int = 2) -> None:
+        """Remove those of the `unused_folders` that this process has written.
+
+        It never removes anything else, so what earlier runs left is still for an operator.
+        """
+        folder = Location(self.spark, self.folder(table))
+        _written_by_this_process.remove_except(folder, self._needed_folders(table, keep))
+
+    def create_schemas(self) -> None:
+        """Give the catalog a schema for each layer, if it lacks one. This changes no view."""
+        if not self._has_schemas:
+            for layer in LAYERS:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+            self._has_schemas = True
+
     def publish_all(self) -> None:
         """Make every stored table known to SQL in this session. Writes do so by themselves."""
         side_by_side(self.spark, self.publish, self.tables())
@@ -222,12 +281,19 @@ class Warehouse:
         stored.createOrReplaceTempView(table.flat_name)
         return stored
 
+    def _skip(self, table: Table, batch: int | None) -> DataFrame:
+        log.warning("Skipping batch %d, which %s has already taken in", batch, table)
+        return self.publish(table)
+
+    def _folders_of(self, table: Table, number: int) -> set[str]:
+        return {path.split("/")[0] for path in self.require_version(table, number).paths}
+
+    def _needed_folders(self, table: Table, keep: int) -> set[str]:
+        numbers = range(self.require_version(table).number, 0, -1)[: max(keep, 1)]
+        return set().union(*(self._folders_of(table, number) for number in numbers))
+
     def _publish_in_catalog(self, table: Table, paths: Sequence[str]) -> None:
-        if not self._has_schemas:
-            for layer in LAYERS:
-                location = f"{self.root}/{layer}".replace("'", r"\'")
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{location}'")
-            self._has_schemas = True
+        self.create_schemas()
         pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
         files = f"{self.folder(table)}/{pattern}".replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{files}`")
@@ -240,20 +306,22 @@ class Warehouse:
         *,
         kept: Sequence[str] = (),
         measures: Mapping[str, Column] | None = None,
-        batch: int | None = None,
+        batches: Sequence[list[int]] = (),
         built_from: dict | None = None,
     ) -> DataFrame:
         """Write `rows`, then make them and the `kept` paths the version after `previous`."""
-        folder, path = self.folder(table), f"data-{uuid.uuid4().hex[:12]}"
+        folder = self.folder(table)
+        path = _written_by_this_process.make(Location(self.spark, folder), "data")
         figures = write_measured(rows, f"{folder}/{path}", **(measures or {}))
         number = previous.number + 1 if previous else 1
-        if batch is None and previous:
-            batch = previous.batch
         paths = [*kept, path] if figures["row_count"] or not kept else [*kept]
-        version = Version(number, rows.schema.jsonValue(), paths, figures, batch, built_from)
+        version = Version(number, rows.schema.jsonValue(), paths, figures, [*batches], built_from)
         self._versions(table).add(version)
         log.info("Stored version %d of %s: %s, columns %s", number, table, figures, rows.columns)
-        return self.publish(table)
+        stored = self.publish(table)
+        if self._keep_versions:
+            self.free_unused(table, self._keep_versions)
+        return stored
 
     def _scan(self, table: Table, version: Version, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
