@@ -1,5 +1,6 @@
 import csv
 import gzip
+import io
 from datetime import datetime
 
 import pytest
@@ -26,13 +27,45 @@ def folder_of(tmp_path):
     return write
 
 
-@given(st.lists(st.tuples(*[st.text('a,"\n \\#é\t', max_size=5)] * 3), min_size=100))
-def test_csv_round_trip(spark, tmp_path_factory, records):
+@given(
+    st.lists(st.tuples(*[st.text('a,"\n\r \\#é\t', max_size=5)] * 3), min_size=100), st.randoms()
+)
+def test_csv_round_trip_with_any_line_ends_and_splits(spark, tmp_path_factory, records, draw):
     path = tmp_path_factory.mktemp("csv") / "file.csv"
+    endings = draw.choice([["\n", "\r\n"], ["\n"], ["\r\n"]])
     with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([("a", "b", "c"), *records])
-    read = read_csv(spark, str(path), "a string, b string, c string")
-    assert_rows(read, [[cell or None for cell in record] for record in records])
+        for record in [("a", "b", "c"), *records]:
+            csv.writer(line := io.StringIO()).writerow(record)
+            file.write(line.getvalue().removesuffix("\r\n") + draw.choice(endings))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        read = read_csv(spark, str(path), "a string, b string, c string")
+        assert_rows(read, [[cell or None for cell in record] for record in records])
+
+
+@pytest.mark.parametrize("note", ["plain", "a\r\nb", "a\n\n\r\n \n,b\r" * 9])
+def test_mixed_line_ends_change_and_merge_nothing(spark, folder_of, note):
+    location = folder_of(
+        f'\ufeffid,note,x\r\n1,a\n2,12" b\n\r\n3,"{note}"\r\n',
+        f'\nid,note,x\n4,"{note}",NA\r\n5,c,d',
+    )
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20"}):
+        assert_rows(
+            read_csv(spark, location),
+            [(1, "a", None), (2, '12" b', None), (3, note, None), (4, note, None), (5, "c", "d")],
+        )
+
+
+@pytest.mark.parametrize(
+    ("second_file", "message"),
+    [
+        ('a,b\n1,"x\n2,y\n', "quote is never closed in .*part-1.txt"),
+        ("a,b\n1,2,\n", "longer than its header in .*part-1.txt"),
+        ("b,a\n1,2\n", "CSV header does not conform"),
+    ],
+)
+def test_faults_are_found_among_quoted_line_breaks_too(spark, folder_of, second_file, message):
+    with job_fails(message):
+        read_csv(spark, folder_of('a,b\n1,"x\ny"\n', second_file), "a int, b string").count()
 
 
 def test_types_are_inferred_from_all_cells_unless_declared(spark, folder_of):
@@ -102,10 +135,10 @@ def test_a_header_alone_is_an_empty_table_and_no_header_is_an_error(spark, folde
         read_csv(spark, folder_of(""))
 
 
-def test_a_large_single_line_file_is_read_by_many_tasks(spark, folder_of):
+def test_a_large_single_line_file_is_read_by_many_tasks_by_default(spark, folder_of):
     location = folder_of("n\n" + "".join(f"{n}\n" for n in range(5000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        read = read_csv(spark, location, multi_line=False)
+        read = read_csv(spark, location, "n bigint")
         assert read.rdd.getNumPartitions() > 4
         assert_rows(read, [(n,) for n in range(5000)])
 
@@ -122,6 +155,22 @@ def test_jsonl_has_the_union_of_keys_and_keeps_nesting(spark, folder_of):
     assert_rows(read, [("a", None, ["x"]), ("b", (4,), None)])
 
 
+def test_declared_types_neither_invent_nor_hide_keys(spark, folder_of):
+    location = folder_of('{"id": 7, "orderID": 10, "Status": "a", "status": "b"}')
+    read = read_jsonl(spark, location, "id string, order_id bigint")
+    assert read.first().asDict() == {"id": "7", "Status_1": "a", "orderID": 10, "status": "b"}
+    with job_fails("status must be bigint, but is: b"):
+        read_jsonl(spark, location, "status bigint").collect()
+
+
+def test_keys_of_mixed_or_unknown_type(spark, folder_of):
+    text = '{"a": 1, "b": 1, "c": null, "d": {}, "e": {"x y": []}}\n{"a": 2.5, "b": [true]}'
+    assert_rows(
+        read_jsonl(spark, folder_of(text)),
+        [(1.0, "1", None, "{}", ([],)), (2.5, "[true]", None, None, None)],
+    )
+
+
 @pytest.mark.parametrize("schema", [None, "z int"])
 @pytest.mark.parametrize("line", ["{bad", "{'z':1}", '{"z":1} junk', '{"z":1},{"z":2}', "[1]"])
 def test_one_malformed_line_fails_the_feed(spark, folder_of, line, schema):

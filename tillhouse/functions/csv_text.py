@@ -34,6 +34,9 @@ _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\z){_CELL}(?:,{_CELL})*+"
 # What may come before a record: a byte order mark at the start of the file, and line ends.
 _GAP = r"(?:\A\x{FEFF})?+(?:\r?\n)*+"
+# A line on which every cell that opens with a quote also closes it.
+_CLOSED_CELL = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+_CLOSED_LINE = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 
 
 def is_missing_marker(cell: Column) -> Column:
@@ -44,6 +47,12 @@ def marker_to_null(cell: Column) -> Column:
     return F.when(~is_missing_marker(cell), cell)
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether the line break after this line is part of a quoted cell."""
+    whole = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), ~whole.rlike(_CLOSED_LINE)).otherwise(starts_inside)
+
+
 def split_records(text: Column) -> Column:
     """The file's records as written. Quoted line breaks stay inside; empty lines are skipped."""
     return F.regexp_extract_all(text, F.lit(rf"\G{_GAP}({_RECORD})"), 1)

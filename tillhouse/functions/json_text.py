@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def json_fields(line: Column) -> Column:
@@ -35,7 +36,7 @@ def json_type(value: Column) -> Column:
     )
 
 
-def json_value(value: Column, data_type: str) -> Column:
+def json_value(value: Column, data_type: DataType | str) -> Column:
     """A variant as `data_type`, or null if it does not fit.
 
     Anything fits a string. Only JSON integers fit a bigint: a plain cast would also make 7 of

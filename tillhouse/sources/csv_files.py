@@ -8,7 +8,8 @@ from tillhouse.errors import InvalidInputError
 from tillhouse.functions.csv_text import marker_to_null, narrowest_type, split_cells
 from tillhouse.functions.numbers import cast_error
 from tillhouse.functions.times import coerce_timestamp
-from tillhouse.operators.columns import column, unused_name
+from tillhouse.operators.columns import column, unused_name, with_costly_column
+from tillhouse.sources.csv_records import has_plain_lines, read_records
 
 
 def read_csv(
@@ -23,8 +24,9 @@ def read_csv(
     `schema` declares types by column name, as in "id bigint, phone string". The other columns
     get the narrowest type that fits all their cells, at the cost of one more pass.
 
-    `multi_line` allows line breaks inside quotes, but then a file is read by a single task. Turn
-    it off for large files that have none, and Spark splits them.
+    Records end at LF or CRLF, even within one file, and quoted text stays as written. Large files
+    are split among tasks. Turning `multi_line` off promises that no cell holds a line break, which
+    saves the pass that looks for one.
     """
     cells = _read_cells(spark, location, multi_line)
     declared = StructType.fromDDL(schema) if schema else []
@@ -36,8 +38,7 @@ def read_csv(
 
 
 def _read_cells(spark: SparkSession, location: str, multi_line: bool) -> DataFrame:
-    options = {"escape": '"', "multiLine": multi_line}
-    unnamed = spark.read.csv(location, **options)
+    unnamed = spark.read.csv(location, escape='"', multiLine=True)
     as_written = list(unnamed.first() or ())
     if not as_written:
         raise InvalidInputError(f"{location} holds no CSV header")
@@ -49,6 +50,32 @@ def _read_cells(spark: SparkSession, location: str, multi_line: bool) -> DataFra
     if is_renamed and len(unnamed.inputFiles()) > 1:
         raise InvalidInputError(f"The files of {location} have blank or repeated column names")
 
+    if multi_line and not has_plain_lines(spark, location):
+        cells = _cells_of_records(read_records(spark, location), as_written).toDF(*header)
+    else:
+        cells = _cells_of_lines(spark, location, header, is_renamed)
+    return cells.select(*(marker_to_null(column(name)).alias(name) for name in header))
+
+
+def _cells_of_records(records: DataFrame, header: list[str | None]) -> DataFrame:
+    cells, is_header = F.col("cells"), F.col("record_no") == 0
+
+    def refuse(complaint: str) -> Column:
+        return F.raise_error(F.format_string(f"{complaint} in %s: %s", "file", "record"))
+
+    is_other_header = is_header & (cells != F.lit([name or "" for name in header]))
+    is_data = (
+        F.when(is_other_header, refuse("CSV header does not conform"))
+        .when(F.size(cells) > len(header), refuse("Record longer than its header"))
+        .otherwise(~is_header)
+    )
+    data = with_costly_column(records, "cells", split_cells(F.col("record"))).where(is_data)
+    return data.select(*(F.get(cells, number) for number in range(len(header))))
+
+
+def _cells_of_lines(
+    spark: SparkSession, location: str, header: list[str], is_renamed: bool
+) -> DataFrame:
     # Spark keeps the text of short and over-long records alike; only those are split again.
     irregular = unused_name("irregular_record", header)
     records = spark.read.csv(
@@ -57,7 +84,7 @@ def _read_cells(spark: SparkSession, location: str, multi_line: bool) -> DataFra
         header=True,
         enforceSchema=is_renamed,
         columnNameOfCorruptRecord=irregular,
-        **options,
+        escape='"',
     )
     text = F.col(irregular)
     over_long = text.isNotNull() & (F.size(split_cells(text)) > len(header))
@@ -68,8 +95,7 @@ def _read_cells(spark: SparkSession, location: str, multi_line: bool) -> DataFra
         text,
         F.to_json(F.struct(*map(column, header))),
     )
-    checked = records.where(F.assert_true(~over_long, complaint).isNull())
-    return checked.select(*(marker_to_null(column(name)).alias(name) for name in header))
+    return records.where(F.assert_true(~over_long, complaint).isNull())
 
 
 def _typed(name: str, data_type: str) -> Column:

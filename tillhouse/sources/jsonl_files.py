@@ -1,24 +1,85 @@
 """JSON Lines files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
-from tillhouse.functions.json_text import json_fields
-from tillhouse.operators.rows import drop_blank_lines, require_non_empty
+from tillhouse.errors import InvalidInputError
+from tillhouse.functions.json_text import json_fields, json_value
+from tillhouse.functions.numbers import cast_error
+from tillhouse.functions.times import coerce_timestamp
+from tillhouse.operators.columns import unused_name, with_costly_column
+from tillhouse.operators.rows import drop_blank_lines
 
 
 def read_jsonl(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
     """Read one row per non-blank line, keeping nested values nested and absent keys null.
 
-    A feed without lines is refused at once. A line that is not exactly one strict JSON object
-    fails the job with its file and text, so a load takes all records or none.
+    The columns are exactly the keys that occur, found by a first pass. That pass also refuses a
+    feed without any key, and a line that is not exactly one strict JSON object, naming its file and
+    text. So a load takes all records or none. Of keys that differ only by case, all but one get a
+    suffix.
 
-    Without a `schema`, the columns are all keys that occur, found by one more pass.
+    `schema` declares types by key, and a value that does not fit fails the job. The other keys get
+    the type that fits all their values, or else are text.
     """
-    lines = require_non_empty(drop_blank_lines(spark.read.text(location)), location)
-    layout = schema or spark.read.json(location, mode="DROPMALFORMED").schema
+    declared = {key.name: key.dataType for key in StructType.fromDDL(schema)} if schema else {}
     complaint = F.format_string("Malformed JSON line in %s: %s", "_metadata.file_path", "value")
-    is_strict = json_fields(F.col("value")).isNotNull()
-    checked = lines.where(F.assert_true(is_strict, complaint).isNull())
-    record = F.from_json("value", layout, {"mode": "FAILFAST"})
-    return checked.select(record.alias("record")).select("record.*")
+    strict = F.coalesce(json_fields(F.col("value")), F.raise_error(complaint))
+    records = with_costly_column(drop_blank_lines(spark.read.text(location)), "fields", strict)
+
+    undeclared_value = F.when(~F.col("key").isin([*declared]), F.col("value"))
+    by_key = records.select(F.explode("fields")).groupBy("key")
+    found = dict(sorted(by_key.agg(F.schema_of_variant_agg(undeclared_value)).collect()))
+    if not found:
+        raise InvalidInputError(f"{location} is empty")
+    types = {key: data_type for key, data_type in declared.items() if key in found}
+    types |= {key: _column_type(kind) for key, kind in found.items() if key not in declared}
+
+    names: dict[str, str] = {}
+    for key in sorted(types, key=lambda key: (key not in declared, key != key.lower())):
+        names[key] = unused_name(key, names.values())
+    return records.select(*(_typed(key, types[key]).alias(names[key]) for key in types))
+
+
+def _column_type(variant_schema: str) -> DataType:
+    as_ddl = re.sub("(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", variant_schema)
+    return _storable(DataType.fromDDL(as_ddl))
+
+
+def _storable(data_type: DataType) -> DataType:
+    """Fractions become doubles, and whatever a table cannot hold as it is becomes JSON text."""
+    match data_type:
+        case DecimalType():
+            return DoubleType()
+        case ArrayType(elementType=element):
+            return ArrayType(_storable(element))
+        case StructType(names=names) if names and len(names) == len({*map(str.lower, names)}):
+            return StructType([StructField(f.name, _storable(f.dataType)) for f in data_type])
+        case StructType() | VariantType() | NullType():
+            return StringType()
+    return data_type
+
+
+def _typed(key: str, data_type: DataType) -> Column:
+    raw, type_name = F.col("fields")[key], data_type.simpleString()
+    text = json_value(raw, "string")
+    if type_name == "string":
+        return text
+    if type_name == "timestamp_ntz":
+        value = coerce_timestamp(text)
+    else:
+        value = json_value(raw, "bigint" if type_name == "bigint" else data_type)
+    return F.coalesce(value, F.when(text.isNotNull(), cast_error(text, key, type_name)))
