@@ -4,11 +4,13 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import tangled
-from tests.helpers import assert_matches_sql, assert_rows, source_rows
+from tests.helpers import assert_balanced, assert_matches_sql, assert_rows, source_rows
 from tests.plain_feed import landed_line, parse_feed
 from tillhouse.crosscheck import crosscheck_sql
+from tillhouse.operators import skew
 from tillhouse.plans.dataset import Dataset
 from tillhouse.streaming import orders, queries, tickets
 from tillhouse.streaming.runner import arrivals, catch_up
@@ -101,3 +103,32 @@ def test_landing_agrees_with_python(spark, data_dir):
     lines = parse_feed(source_rows(data_dir, "ticket_feed"))
     expected = [landed_line(line) for line in lines if line.record is not None]
     assert_rows(queries.stream_ticket_landing(spark, data_dir), expected)
+
+
+def test_matches_are_the_same_when_both_sides_are_salted(spark, tangled_dir, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    expected = crosscheck_sql("streaming", "stream_order_ticket_match")
+    assert_matches_sql(queries.stream_order_ticket_match(spark, tangled_dir), tangled_dir, expected)
+
+
+@pytest.mark.parametrize("copied_id", ["ticket", None])
+def test_copies_of_one_ticket_or_order_are_matched_by_many_tasks(spark, monkeypatch, copied_id):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    is_copy = F.col("id") >= 6000
+    events = spark.range(9000, numPartitions=2).select(
+        F.when(is_copy, 0).otherwise(F.floor(F.col("id") / 2)).alias("order_id"),
+        F.when(is_copy, copied_id).when(F.col("id") % 2 == 0, "ticket").alias("ticket_id"),
+        F.col("id").alias("event_no"),
+        F.lit("2024-01-01").cast("timestamp_ntz").alias("at"),
+        *(F.lit(0).alias(name) for name in ("store_id", "period", "batch")),
+    )
+    assert_balanced(spark, lambda: tickets._pairs_in_time(events, 0))
+
+
+@pytest.mark.parametrize("periods", [[], [5, 900, 902], [*range(0, 1000, 5)]])
+def test_a_batch_reads_only_the_history_near_its_periods(spark, frame, periods):
+    history = spark.range(-10, 1010).toDF("period")
+    is_near = tickets.near_in_time(frame("period int", periods))
+    read = {row.period for row in history.where(is_near).collect()}
+    near = {period + step for period in periods for step in (-1, 0, 1)}
+    assert read == near if len(periods) < 64 else read > near

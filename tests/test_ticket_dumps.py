@@ -1,11 +1,18 @@
+import json
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, assert_scalable_plan, source_rows, utc_moment
+from tests.helpers import (
+    assert_balanced,
+    assert_rows,
+    assert_scalable_plan,
+    source_rows,
+    utc_moment,
+)
 from tests.plain_feed import ALIASES, as_integer, as_text, conformed, parse_feed
-from tillhouse.errors import InvalidInputError
+from tillhouse.operators import skew
 from tillhouse.plans import queries, tables, ticket_dumps
 from tillhouse.plans.dataset import Dataset
 
@@ -129,7 +136,18 @@ def test_unknown_keys_are_kept_and_other_tables_untouched(
     )
 
 
-def test_keys_used_as_data_are_refused(spark, warehouse, tangled_dir, monkeypatch):
-    monkeypatch.setattr(ticket_dumps, "MAX_COLUMNS", 3)
-    with pytest.raises(InvalidInputError, match="more than 3 distinct keys"):
-        ticket_dumps.land_dumps(warehouse, Dataset(spark, tangled_dir)["ticket_feed"])
+def test_every_key_lands_however_many_there_are(warehouse, frame):
+    record = {f"key_{n}": n % 2 == 0 for n in range(2001)}
+    feed = frame("line_id bigint, feed_id bigint, line_text string", [(1, 1, json.dumps(record))])
+    assert record.items() <= ticket_dumps.land_dumps(warehouse, feed).first().asDict().items()
+
+
+def test_a_dump_with_a_third_of_the_lines_is_spread_over_the_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    feed = spark.range(9000, numPartitions=2).select(
+        F.col("id").alias("line_id"),
+        F.greatest("id", F.lit(3000)).alias("feed_id"),
+        F.lit('{"id": "t", "order_id": 1}').alias("line_text"),
+    )
+    assert_balanced(spark, lambda: ticket_dumps.load_tickets(warehouse, feed))
+    assert ticket_dumps.load_tickets(warehouse, feed).count() == 9000

@@ -1,24 +1,24 @@
 """Load JSON Lines dumps from an outside help desk, each dump all or nothing.
 
 The feed is a table of lines: `line_id`, which orders them, `feed_id`, which names the dump, and
-`line_text`. A dump may be of any size, so it is judged by aggregates and never gathered.
+`line_text`. A dump may be of any size, so it is judged by aggregates and never gathered, and
+the lines of a very long one are spread by their ids when they meet its verdict.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import InvalidInputError
 from tillhouse.functions.json_text import json_fields, json_type, json_value
 from tillhouse.functions.text import has_text, names_where
 from tillhouse.operators.columns import parse_time_if_present, unused_name, with_costly_column
 from tillhouse.operators.joins import key_join
 from tillhouse.operators.ordering import SlicedWindow
 from tillhouse.operators.rows import drop_blank_lines
+from tillhouse.operators.skew import counted_hot_keys, materialize_counted
 from tillhouse.plans import refresh, tables
 from tillhouse.plans.rejections import log_rejections
 from tillhouse.plans.silver import TICKET_ALIASES, TICKET_KEYS
 from tillhouse.session import side_by_side
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Table, Warehouse
 
 DUMP_VERDICTS = Table("bronze", "ticket_dump_verdicts")
@@ -40,9 +40,6 @@ KNOWN_KEYS = {
     "meta": "struct<priority: string, sla_hours: bigint>",
 }
 
-# A feed with more keys than this uses them as data, and cannot be a table's columns.
-MAX_COLUMNS = 2000
-
 _ALIASES = [alias for aliases in TICKET_ALIASES.values() for alias in aliases]
 _UNPARSEABLE = ("empty", "malformed")
 _UNUSABLE = (*_UNPARSEABLE, "missing_columns")
@@ -112,10 +109,10 @@ def judge_dumps(feed: DataFrame) -> DataFrame:
 
 def explain_verdicts(feed: DataFrame) -> DataFrame:
     """Each dump's verdict, with its `first_bad_line` as a position among its non-blank lines."""
-    verdicts = materialize(judge_dumps(feed))
+    verdicts, hot = materialize_counted(judge_dumps(feed), "feed_id", "line_count")
     malformed = verdicts.where("verdict = 'malformed'").select("feed_id", "first_bad_line_id")
     positions = (
-        key_join(drop_blank_lines(feed, "line_text"), malformed, "feed_id", "inner")
+        key_join(drop_blank_lines(feed, "line_text"), malformed, "feed_id", "inner", hot, "line_id")
         .where("line_id <= first_bad_line_id")
         .groupBy("feed_id")
         .agg(F.count("*").alias("first_bad_line"))
@@ -178,14 +175,15 @@ def refresh_support_mart(warehouse: Warehouse, feed: DataFrame, raw_orders: Data
 def _admit(warehouse: Warehouse, feed: DataFrame, refused: tuple[str, ...]) -> DataFrame:
     """Store and report all verdicts, then return the parsed lines of the dumps not refused."""
     is_refused = F.col("verdict").isin(*refused)
-    verdicts = warehouse.replace(
-        DUMP_VERDICTS, judge_dumps(feed), measures={"rejected": F.count_if(is_refused)}
-    )
-    rejected = warehouse.require_version(DUMP_VERDICTS).figures["rejected"]
+    measures = {"rejected": F.count_if(is_refused), "most_lines": F.max("line_count")}
+    verdicts = warehouse.replace(DUMP_VERDICTS, judge_dumps(feed), measures=measures)
+    figures = warehouse.require_version(DUMP_VERDICTS).figures
     reasons = ("feed_id", "verdict", "first_bad_line_id", "missing_columns")
-    log_rejections(verdicts.where(is_refused).select(*reasons), rejected, DUMP_VERDICTS)
+    log_rejections(verdicts.where(is_refused).select(*reasons), figures["rejected"], DUMP_VERDICTS)
     admitted = verdicts.where(~is_refused).select("feed_id", "dump_keys", "has_other_keys")
-    return with_fields(key_join(feed, admitted, "feed_id", "inner")).where("fields IS NOT NULL")
+    hot = counted_hot_keys(verdicts, "feed_id", "line_count", figures["most_lines"])
+    lines = drop_blank_lines(feed, "line_text")
+    return with_fields(key_join(lines, admitted, "feed_id", "inner", hot, "line_id"))
 
 
 def _other_keys(lines: DataFrame) -> dict[str, str]:
@@ -195,10 +193,8 @@ def _other_keys(lines: DataFrame) -> dict[str, str]:
         .where(~F.col("key").isin(*KNOWN_KEYS))
         .groupBy("key")
         .agg(F.collect_set(F.regexp_extract(F.schema_of_variant("value"), r"\w+", 0)))
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_COLUMNS:
-        raise InvalidInputError(f"The ticket feed has more than {MAX_COLUMNS} distinct keys")
     return {key: _common_type(set(kinds) - {"VOID"}) for key, kinds in sorted(found)}
 
 

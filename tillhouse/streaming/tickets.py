@@ -1,5 +1,8 @@
 """Streams of support tickets."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.json_text import json_value
 from tillhouse.functions.times import epoch_seconds, seconds_between
 from tillhouse.operators.columns import parse_time_if_present
-from tillhouse.operators.joins import in_range_of
+from tillhouse.operators.joins import salted
 from tillhouse.operators.rows import drop_null_keys, stack
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import gold, silver
 from tillhouse.plans.ticket_dumps import KNOWN_KEYS, with_fields
 from tillhouse.session import side_by_side
@@ -24,6 +28,9 @@ MATCHES = Table("gold", "live_order_ticket_matches")
 
 MATCH_WITHIN_SECONDS = 48 * 3600
 
+# A batch looks at history in up to this many stretches of time, which are widened if need be.
+_MAX_STRETCHES = 64
+
 
 def land_feed(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     """Append the feed's records to a table, and its malformed lines to a quarantine.
@@ -106,34 +113,56 @@ def match_orders(
     events = drop_null_keys(stack(orders, tickets), ["order_id", "at"]).withColumn("period", period)
 
     def append_matches(rows: DataFrame, batch: int) -> None:
-        stored = warehouse.append(MATCH_EVENTS, rows.withColumn("batch", F.lit(batch)), batch=batch)
-        near_new = stored.where(F.col("batch") == batch).select(_periods_around(-1, 1))
-        pairs = _pairs_in_time(stored.where(in_range_of(near_new, "period")), batch)
+        numbered = rows.withColumns(
+            {"batch": F.lit(batch), "event_no": F.monotonically_increasing_id()}
+        ).sortWithinPartitions("period")
+        stored = warehouse.append(MATCH_EVENTS, numbered, batch=batch)
+        pairs = _pairs_in_time(stored.where(near_in_time(stored.where(f"batch = {batch}"))), batch)
         warehouse.append(MATCHES, pairs, batch=batch)
 
     return maintain(warehouse, MATCHES, events, append_matches)
 
 
+def near_in_time(events: DataFrame) -> Column:
+    """Whether `period` is next to one of the events', as ranges by which Parquet skips the rest.
+
+    The ranges break at the widest gaps, so a stray date does not bring in the years between. There
+    are no more periods to collect than the calendar has.
+    """
+    periods = sorted(row.period for row in events.select("period").distinct().collect())
+    if not periods:
+        return F.lit(False)
+    gaps = [(after - before, before, after) for before, after in zip(periods, periods[1:])]
+    widest = sorted((gap for gap in gaps if gap[0] > 3), reverse=True)[: _MAX_STRETCHES - 1]
+    ends = sorted([periods[0], periods[-1], *(end for _, *pair in widest for end in pair)])
+    stretches = zip(ends[::2], ends[1::2])
+    return reduce(or_, (F.col("period").between(low - 1, high + 1) for low, high in stretches))
+
+
 def _pairs_in_time(events: DataFrame, batch: int) -> DataFrame:
     """The matching pairs that have a row from this batch.
 
     Time is cut into periods as long as the allowed gap, and an order meets only the tickets of
-    its own period and the next, so a much-repeated id is not compared across all of history.
+    its own period and the next, so a much-repeated id is not compared across all of history. An id
+    that is hot on either side is salted on that side.
     """
+    shared = ("order_id", "batch", "event_no")
     orders = events.where("ticket_id IS NULL").select(
-        "order_id", "store_id", F.col("at").alias("order_date"), "batch", _periods_around(0, 1)
+        *shared,
+        "store_id",
+        F.col("at").alias("order_date"),
+        F.explode(F.array("period", F.col("period") + 1)).alias("period"),
     )
     tickets = events.where("ticket_id IS NOT NULL").select(
-        "order_id", "ticket_id", F.col("at").alias("ticket_created_at"), "batch", "period"
+        *shared, "ticket_id", F.col("at").alias("ticket_created_at"), "period"
     )
-    is_new, keys = F.col("batch") == batch, ["order_id", "period"]
+    hot_orders, hot_tickets = (find_hot_keys(side, "order_id") for side in (orders, tickets))
+    orders, tickets = salted(orders, tickets, "order_id", hot_orders, "order_salt", "event_no")
+    tickets, orders = salted(tickets, orders, "order_id", hot_tickets, "ticket_salt", "event_no")
+    is_new, keys = F.col("batch") == batch, ["order_id", "period", "order_salt", "ticket_salt"]
     pairs = stack(
-        orders.where(is_new).join(tickets, keys).drop("batch"),
-        orders.where(~is_new).join(tickets.where(is_new), keys).drop("batch"),
+        orders.where(is_new).join(tickets, keys).drop("batch", "event_no"),
+        orders.where(~is_new).join(tickets.where(is_new), keys).drop("batch", "event_no"),
     )
     gap = seconds_between(F.col("order_date"), F.col("ticket_created_at"))
-    return pairs.where(gap.between(0, MATCH_WITHIN_SECONDS)).drop("period")
-
-
-def _periods_around(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.col("period") + first, F.col("period") + last)).alias("period")
+    return pairs.where(gap.between(0, MATCH_WITHIN_SECONDS)).drop(*keys[1:])
