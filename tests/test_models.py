@@ -1,5 +1,6 @@
 """The models are judged on outcomes that they were not trained on."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -10,7 +11,15 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql, assert_rows, assert_scalable_plan, sample_database
 from tillhouse.crosscheck import with_definitions
 from tillhouse.functions.times import moment
-from tillhouse.models import churn, demand, queries, recommendations, ticket_risk, ticket_routing
+from tillhouse.models import (
+    churn,
+    demand,
+    queries,
+    recommendations,
+    ticket_risk,
+    ticket_routing,
+    topics,
+)
 from tillhouse.plans.dataset import Dataset
 
 CUTOFF = queries.TRAINING_CUTOFF
@@ -120,8 +129,8 @@ def test_recommendations_beat_the_bestsellers(spark, samples):
     assert_scalable_plan(result)
 
 
-@pytest.mark.parametrize("block_size", [3, 100])
-def test_recommendations_offer_all_that_remains_when_little_does(frame, block_size):
+@pytest.mark.parametrize("tile_size", [3, 100])
+def test_recommendations_offer_all_that_remains_when_little_does(frame, tile_size):
     catalogue = frame("product_id bigint", [None, 1, *range(1, 8)])
     bought = {10: range(1, 8), 11: [1, 1, 2, 3, 4], 12: [6, 7]}
     rows = [(customer, product) for customer in bought for product in bought[customer]]
@@ -129,13 +138,39 @@ def test_recommendations_offer_all_that_remains_when_little_does(frame, block_si
     early, late = datetime(2024, 1, 1), datetime(2025, 1, 1)
     placed = [*((n, n, early) for n in (10, 11, 11, 12, 13)), (14, 11, late), (14, None, early)]
     orders = frame("order_id int, customer_id bigint, order_date timestamp_ntz", placed)
-    suggested = recommendations.recommend(orders, items, catalogue, CUTOFF, block_size=block_size)
+    suggested = recommendations.recommend(orders, items, catalogue, CUTOFF, tile_size=tile_size)
     assert_rows(
         suggested.select("customer_id", "product_id"),
         [(customer, p) for customer in bought for p in range(1, 8) if p not in bought[customer]],
     )
 
 
+def test_a_large_catalogue_has_one_model_of_all_co_purchases(frame):
+    menus = [range(first, 3000, 503) for first in range(4)]
+    lacking = {customer: menus[customer % 4][customer // 4 % 6] for customer in range(240)}
+    lines = [(c, product) for c in lacking for product in menus[c % 4] if product != lacking[c]]
+    suggested = recommendations.recommend(
+        frame(
+            "order_id int, customer_id int, order_date timestamp_ntz",
+            [(customer, customer, datetime(2024, 1, 1)) for customer in lacking],
+        ),
+        frame("order_id int, product_id int", lines),
+        frame("product_id int", range(3000)),
+        CUTOFF,
+        top=1,
+        tile_size=200,
+    )
+    assert_rows(suggested.select("customer_id", "product_id"), lacking.items())
+
+
+def test_the_forecast_learns_from_old_weeks_and_from_a_short_trend():
+    old_fridays = {age: 500 if age > 400 and age % 7 == 0 else 100 for age in range(700)}
+    assert np.argmax(demand._chain_shape(old_fridays, 7)) == 6
+    assert np.ptp(demand._chain_shape(old_fridays, 7)) > 0.3
+    growing = {age: round(1000 * 0.95 ** (age / 7)) for age in range(70)}
+    assert min(demand._chain_shape(growing, 7)) > 1.1
+
+
 def test_the_forecast_beats_each_stores_recent_mean(spark, samples):
     data_dir = str(samples / "sf0.1")
     sql = """
@@ -189,6 +224,46 @@ def test_routing_answers_for_every_new_ticket(frame, labels, allowed):
     assert routed[1].predicted_category == labels[0]
 
 
+def test_routing_learns_any_number_of_categories(frame):
+    keywords = ["".join(chr(ord("a") + int(digit)) for digit in f"{n:03}") for n in range(300)]
+    rows = [
+        (f"{year} {word}", f"my {word} broke", f"team {word}", datetime(year, 1, 1))
+        for word in keywords
+        for year in (2024, 2025)
+    ]
+    tickets = frame(
+        "ticket_id string, message string, category string, loaded_at timestamp_ntz", rows
+    )
+    assert_rows(
+        ticket_routing.route_tickets(tickets, date(2025, 1, 1)),
+        [(f"2025 {word}", f"team {word}", f"team {word}") for word in keywords],
+    )
+
+
+def test_topics_find_planted_themes_among_dishes_in_every_message(frame):
+    # The complaints and dishes are made up for the test.
+    themes = ["The {} was stone cold", "My {} leaked everywhere", "Overcharged for a {} today"]
+    dishes = ["spiced lentil bowl", "frosted walnut tart", "smoky leek soup", "velvet plum cake"]
+    draw, day = random.Random(0), datetime(2024, 5, 6)
+    rows = [
+        (f"ticket {n}", theme.format(draw.choice(dishes)), None, day, day)
+        for n in range(30)
+        for theme in themes
+    ]
+    rows += [(None, themes[0].format(dish), None, None, day) for dish in dishes]
+    tickets = frame(
+        "ticket_id string, message string, category string,"
+        " ticket_created_at timestamp_ntz, loaded_at timestamp_ntz",
+        rows,
+    )
+    assert_rows(
+        topics.monthly_topics(tickets, frame("name string", dishes), topics=3).select(
+            "top_terms", "ticket_count"
+        ),
+        [("cold stone", 34), ("everywhere leaked", 30), ("overcharged today", 30)],
+    )
+
+
 def test_topics_are_finer_than_categories_and_free_of_greetings(spark, samples):
     months = queries.ticket_topics(spark, str(samples / "sf0.01")).toPandas()
     assert not months.duplicated(["topic", "ticket_month"]).any()

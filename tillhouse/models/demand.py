@@ -11,11 +11,13 @@ from tillhouse.operators.rows import drop_null_keys
 from tillhouse.reports.entities import dated
 from tillhouse.storage.scratch import materialize
 
-# In a store's level, each week counts this much of the week after it.
+# Each week counts this much of the week after it: in a store's level, the trend and the pattern.
 _WEEKLY_DECAY = 0.85
-_SEASON_WEEKS = 52
-_TREND_WEEKS = 16
-_MAX_WEEKLY_GROWTH = 0.03
+_TREND_DECAY = 0.9
+_PATTERN_DECAY = 0.98
+
+# The weekly growth to expect before seeing any; a trend with little evidence is shrunk towards 0.
+_USUAL_GROWTH = 0.02
 
 
 def forecast_demand(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -32,8 +34,7 @@ def forecast_demand(orders: DataFrame, start: date, days: int = 28) -> DataFrame
     )
     age = F.datediff(F.lit(start), "forecast_day") - 1
     history = daily.withColumn("age", age).where("age >= 0")
-    recent = history.where(F.col("age") < 7 * _SEASON_WEEKS).groupBy("age").sum("actual_orders")
-    shape = _chain_shape(dict(recent.collect()), days)
+    shape = _chain_shape(dict(history.groupBy("age").sum("actual_orders").collect()), days)
 
     # The divisor sums the weights of all days since the week in which the store first traded.
     weight = F.pow(F.lit(_WEEKLY_DECAY), F.floor(F.col("age") / 7))
@@ -53,7 +54,7 @@ def forecast_demand(orders: DataFrame, start: date, days: int = 28) -> DataFrame
 
 
 def _chain_shape(orders_by_age: dict[int, int], days: int) -> list[float]:
-    """Each forecast day's orders relative to the level, from at most a year of daily totals.
+    """Each forecast day's orders relative to the level, from the chain's total on every day.
 
     Age 0 is the day before the forecast starts.
     """
@@ -61,17 +62,19 @@ def _chain_shape(orders_by_age: dict[int, int], days: int) -> list[float]:
         return [1.0] * days
     ages = range((max(orders_by_age) // 7 + 1) * 7)
     weeks = np.array([orders_by_age.get(age, 0) for age in ages], dtype=float).reshape(-1, 7)
-    by_weekday = weeks.sum(axis=0) + 1
     weekly, week_ages = weeks.sum(axis=1), np.arange(len(weeks))
-    weights = _WEEKLY_DECAY**week_ages
-
-    growth = 0.0
-    if len(weeks) > _TREND_WEEKS:
-        slope = -np.polyfit(week_ages[:_TREND_WEEKS], weekly[:_TREND_WEEKS], 1)[0]
-        relative = slope / np.average(weekly, weights=weights)
-        growth = np.clip(relative, -_MAX_WEEKLY_GROWTH, _MAX_WEEKLY_GROWTH)
+    by_weekday = _PATTERN_DECAY**week_ages @ weeks + 1
 
     ahead = np.arange(days)
-    weeks_after_level = np.average(week_ages, weights=weights) + (ahead + 4) / 7
+    weeks_after_level = np.average(week_ages, weights=_WEEKLY_DECAY**week_ages) + (ahead + 4) / 7
     pattern = by_weekday[(-1 - ahead) % 7] / by_weekday.mean()
-    return (pattern * (1 + growth) ** weeks_after_level).tolist()
+    # The trend levels off, so that it can at most double or cancel the level.
+    return (pattern * (1 + np.tanh(_weekly_growth(weekly) * weeks_after_level))).tolist()
+
+
+def _weekly_growth(weekly: np.ndarray) -> float:
+    """The slope of a ridge regression of log counts, each as certain as it is large and recent."""
+    ages = np.flatnonzero(weekly)
+    weights = weekly[ages] * _TREND_DECAY ** (ages - ages[0])
+    times = np.average(ages, weights=weights) - ages
+    return (weights * times) @ np.log(weekly[ages]) / (weights @ times**2 + _USUAL_GROWTH**-2)

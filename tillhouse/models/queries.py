@@ -59,4 +59,5 @@ def ticket_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring complaint themes in ticket messages, with their volume by month."""
-    return topics.monthly_topics(Dataset(spark, data_dir).tickets)
+    data = Dataset(spark, data_dir)
+    return topics.monthly_topics(data.tickets, data["raw_products"])

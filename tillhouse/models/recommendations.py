@@ -1,40 +1,33 @@
 """Which products to suggest to each customer.
 
-Each product's purchases are predicted from the purchases of the other products by ridge
-regression, which has a closed form in the co-purchase counts (Steck, "Embarrassingly Shallow
-Autoencoders for Sparse Data", 2019). Purchases travel as bit sets of fixed width, and executors
-count and score with matrix products, so no pairs of products or customers ever become rows.
-
-The model has one weight per pair of products. To bound it, the catalogue is hashed into blocks of
-about `BLOCK_SIZE` products, each with a model of its own. A restaurant's menu is a single block.
+One model learns a few tastes for every customer and product from all purchases, by alternating
+least squares for implicit feedback (Hu, Koren and Volinsky, 2008). It stays on the executors, and
+customers are scored against the catalogue in tiles of bounded size.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import moment
 from tillhouse.operators.joins import key_join
+from tillhouse.operators.ordering import number_values
 from tillhouse.operators.rows import drop_null_keys, stack
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.storage.scratch import materialize
 
-# A block's model is about 8 MB.
-BLOCK_SIZE = 1024
-
-# The ridge penalty is this many times the square root of the number of customers.
-_RIDGE_FACTOR = 10.0
+# A tile has about this many customers and as many products, so its scores take 32 MB.
+TILE_SIZE = 2048
 
-_WORD_BITS = 64
+_TASTES = 16
+_SHRINKAGE = 0.3
+_PASSES = 8
 
 
 def recommend(
@@ -43,107 +36,97 @@ def recommend(
     catalogue: DataFrame,
     cutoff: date,
     top: int = 5,
-    block_size: int = BLOCK_SIZE,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """For everyone who bought a listed product before `cutoff`, the `top` ones they did not."""
-    earlier = drop_null_keys(orders, ["customer_id"]).where(F.col("order_date") < moment(cutoff))
-    products = drop_null_keys(catalogue, ["product_id"]).select("product_id")
-    purchases = key_join(items, products, "product_id", "left_semi")
-    layout = StructType([orders.schema["customer_id"], products.schema[0]]).add("score", "double")
-    blocks = max(1, math.ceil(products.count() / block_size))
-
-    shortlists = []
-    for block in range(blocks):
-        in_block = products.where(F.pmod(F.xxhash64("product_id"), F.lit(blocks)) == block)
-        ids = in_block.distinct().toArrow().sort_by("product_id")["product_id"]
-        histories = materialize(_histories(earlier, purchases, ids))
-        weights = _ridge_weights(_co_purchases(histories, len(ids)))
-        shortlists.append(histories.mapInPandas(_scorer(ids.to_numpy(), weights, top), layout))
-
-    ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    position = F.row_number().over(ranking).alias("position")
-    ranked = stack(*shortlists).select("customer_id", position, "product_id", "score")
-    return ranked.where(F.col("position") <= top)
-
-
-def _histories(orders: DataFrame, purchases: DataFrame, ids: pa.ChunkedArray) -> DataFrame:
-    """Each purchaser with `bought`: one bit per product of the block, in 64-bit words."""
-    word, bit = np.divmod(np.arange(len(ids)), _WORD_BITS)
-    places = pa.table({"product_id": ids, "word": word, "mask": np.left_shift(1, bit)})
-    words = [f"word_{index}" for index in range(len(ids) // _WORD_BITS + 1)]
-    masks = [
-        F.bit_or(F.when(F.col("word") == index, F.col("mask")).otherwise(0)).alias(name)
-        for index, name in enumerate(words)
-    ]
-    placed = key_join(purchases, orders.sparkSession.createDataFrame(places), "product_id")
-    baskets = placed.groupBy("order_id").agg(*masks)
-    buyers = orders.select("order_id", "customer_id")
-    return (
-        key_join(buyers, baskets, "order_id", "inner", find_hot_keys(buyers, "order_id"))
-        .groupBy("customer_id")
-        .agg(F.array(*map(F.bit_or, words)).alias("bought"))
+    """For everyone who bought a listed product before `cutoff`, the `top` ones they did not.
+
+    `tile_size` only bounds the memory of a task, and does not change the result.
+    """
+    products, n_products = number_values(catalogue, "product_id", "product")
+    bought = materialize(_purchases(orders, items, products, cutoff))
+    customers, n_customers = number_values(bought, "customer_id", "customer")
+    hot = find_hot_keys(bought, "customer_id")
+    purchases = key_join(bought, customers, "customer_id", "inner", hot).drop("customer_id")
+    customer_tastes, product_tastes = _fit_tastes(purchases, n_customers, n_products)
+
+    def tiles(number: str, count: int) -> Column:
+        """A row's own block of customers or of products, or all blocks if it names none."""
+        blocks = max(1, math.ceil(count / tile_size))
+        own, every = F.array(F.col(number) % blocks), F.sequence(F.lit(0), F.lit(blocks - 1))
+        return F.explode(F.when(F.isnull(number), every).otherwise(own))
+
+    # A product that nobody has bought scores 0.
+    offered = products.join(product_tastes, "product", "left").select(
+        "product", F.coalesce("tastes", F.array_repeat(F.lit(0.0), _TASTES)).alias("tastes")
     )
+    shortlists = (
+        stack(customer_tastes, offered, purchases)
+        .withColumn("row", tiles("customer", n_customers))
+        .withColumn("column", tiles("product", n_products))
+        .groupBy("row", "column")
+        .applyInPandas(_shortlister(top), "customer int, product int, score double")
+    )
+    ranking = Window.partitionBy("customer").orderBy(F.desc("score"), "product")
+    ranked = shortlists.withColumn("position", F.row_number().over(ranking))
+    best = materialize(ranked.where(F.col("position") <= top).join(customers, "customer"))
+    named = key_join(best, products, "product", "inner", find_hot_keys(best, "product"))
+    return named.select("customer_id", "position", "product_id", "score")
 
 
-def _unpacker(product_count: int) -> Callable[[pd.Series], np.ndarray]:
-    """Turns bit sets into rows of 0 and 1, with a last column of ones for the intercept."""
-
-    def unpack(bought: pd.Series) -> np.ndarray:
-        octets = np.stack(bought.to_numpy()).astype("<i8").view(np.uint8)
-        matrix = np.ones((len(bought), product_count + 1), dtype=np.float32)
-        matrix[:, :-1] = np.unpackbits(octets, axis=1, count=product_count, bitorder="little")
-        return matrix
-
-    return unpack
-
-
-def _co_purchases(histories: DataFrame, product_count: int) -> np.ndarray:
-    """The buyers of each pair of products: one matrix per task, summed row by row by Spark."""
-    unpack, size = _unpacker(product_count), product_count + 1
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((size, size))
-        for batch in batches:
-            matrix = unpack(batch["bought"])
-            counts += matrix.T @ matrix
-        yield pd.DataFrame({"row": np.arange(size), "counts": list(counts)})
-
-    partial = histories.mapInPandas(count, "row int, counts array<double>")
-    summed = partial.groupBy("row").agg(Summarizer.sum(array_to_vector(F.col("counts"))))
-    totals = np.zeros((size, size))
-    for row, vector in summed.collect():
-        totals[row] = vector.toArray()
-    return totals
-
-
-def _ridge_weights(counts: np.ndarray) -> np.ndarray:
-    """Column j predicts product j from the other products and the intercept."""
-    customers = max(counts[-1, -1], 1.0)
-    penalised = counts + _RIDGE_FACTOR * math.sqrt(customers) * np.eye(len(counts))
-    # `inv` deadlocks in some OpenBLAS builds once the process has forked, as it has for the JVM.
-    precision = np.linalg.pinv(penalised, hermitian=True)
-    weights = np.eye(len(counts)) - precision / np.diag(precision)
-    return weights[:, :-1]
-
-
-def _scorer(
-    ids: np.ndarray, weights: np.ndarray, top: int
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task that finds each customer's `top` unbought products of one block."""
-    unpack = _unpacker(len(ids))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            matrix = unpack(batch["bought"])
-            scores = np.where(matrix[:, :-1] == 0, matrix @ weights, -np.inf)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-            shortlist = pd.DataFrame(
-                {
-                    "customer_id": np.repeat(batch["customer_id"].to_numpy(), best.shape[1]),
-                    "product_id": ids[best.ravel()],
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-            yield shortlist[np.isfinite(shortlist["score"])]
-
-    return score
+def _purchases(orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
+    """Each `customer_id` with each `product` that they bought before `cutoff`, once."""
+    earlier = drop_null_keys(orders, ["customer_id"]).where(F.col("order_date") < moment(cutoff))
+    lines = items.select("order_id", "product_id")
+    listed = key_join(lines, products, "product_id", "inner", find_hot_keys(lines, "product_id"))
+    buyers = earlier.select("order_id", "customer_id").distinct()
+    bought = key_join(listed, buyers, "order_id", "inner", find_hot_keys(lines, "order_id"))
+    return bought.select("customer_id", "product").distinct()
+
+
+def _fit_tastes(purchases: DataFrame, n_customers: int, n_products: int) -> list[DataFrame]:
+    """The `tastes` of each `customer` and of each `product` that has been bought."""
+    spark = purchases.sparkSession
+    factors = [spark.createDataFrame([], "id int, features array<float>")] * 2
+    if n_customers:
+        # Every block of customers meets every block of products, so their number grows slowly.
+        blocks = math.isqrt(n_customers + n_products) // 16 + 1
+        model = ALS(
+            rank=_TASTES,
+            regParam=_SHRINKAGE,
+            maxIter=_PASSES,
+            implicitPrefs=True,
+            numUserBlocks=blocks,
+            numItemBlocks=min(blocks, n_products),
+            userCol="customer",
+            itemCol="product",
+            seed=1,
+        ).fit(purchases.withColumn("rating", F.lit(1)))
+        factors = [model.userFactors, model.itemFactors]
+    return [side.toDF(name, "tastes") for side, name in zip(factors, ("customer", "product"))]
+
+
+def _shortlister(top: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The task that finds each customer's `top` unbought products of one tile."""
+
+    def shortlist(tile: pd.DataFrame) -> pd.DataFrame:
+        customers = tile[tile["product"].isna()].sort_values("customer")
+        products = tile[tile["customer"].isna()].sort_values("product")
+        bought = tile[tile["tastes"].isna()]
+        if customers.empty:
+            return pd.DataFrame()
+        scores = np.stack(customers["tastes"]) @ np.stack(products["tastes"]).T
+        scores[
+            customers["customer"].searchsorted(bought["customer"]),
+            products["product"].searchsorted(bought["product"]),
+        ] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+        found = pd.DataFrame(
+            {
+                "customer": customers["customer"].to_numpy(np.int32).repeat(best.shape[1]),
+                "product": products["product"].to_numpy(np.int32)[best.ravel()],
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+        )
+        return found[np.isfinite(found["score"])]
+
+    return shortlist

@@ -17,8 +17,7 @@ from tillhouse.reports.entities import one_row_per_order
 _PRODUCT_BUCKETS = 2**12
 _FEATURES = 2**14
 
-# Orders with this many lines or more form one size class.
-_LARGEST_SIZE_CLASS = 8
+_SIZE_CLASSES_PER_DOUBLING = 3
 
 
 def ticket_risk(orders: DataFrame, items: DataFrame, tickets: DataFrame, cutoff: date) -> DataFrame:
@@ -39,7 +38,7 @@ def ticket_risk(orders: DataFrame, items: DataFrame, tickets: DataFrame, cutoff:
         _trait("store", F.col("store_id")),
         _trait("service", F.col("service_type")),
         _trait("hour", F.hour("ordered_at")),
-        _trait("size", F.least("size", F.lit(_LARGEST_SIZE_CLASS))),
+        _trait("size", F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING)),
     )
     examples = labelled.select(
         "order_id",

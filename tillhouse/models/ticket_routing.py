@@ -1,49 +1,72 @@
-"""Which team a new ticket should go to, judged by its message."""
+"""Which team a new ticket should go to, judged by its message.
+
+The model is naive Bayes, held as a table with a row for each word and category seen together. It
+therefore has room for any number of both, and never leaves the executors.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import InvalidInputError
 from tillhouse.functions.text import words
 from tillhouse.functions.times import moment
+from tillhouse.operators.joins import key_join
+from tillhouse.operators.rows import stack
+from tillhouse.operators.skew import find_hot_keys, materialize_counted
 from tillhouse.reports.entities import one_row_per_ticket
-from tillhouse.storage.scratch import materialize
-
-_FEATURES = 2**15
+from tillhouse.storage.scratch import materialize, materialize_measured
 
-# With this many categories the model is 64 MB. More would be free text, not a routing scheme.
-MAX_CATEGORIES = 256
+# A word's chance in a category is its share there and its share overall, mixed at these odds.
+_OWN_SHARE_ODDS = 9.0
 
 
 def route_tickets(tickets: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the agents' labels before `cutoff`, and predict the category of newer tickets.
 
-    Naive Bayes on the words of the message trains in a single pass. `category` is the agent's own
-    label, if any, for checking. Without labelled tickets to learn from, the prediction is null.
+    `category` is the agent's own label, if any, for checking. Without labelled tickets to learn
+    from, the prediction is null.
     """
     summaries = one_row_per_ticket(
         tickets,
-        F.min("message").alias("message"),
+        F.array_distinct(words(F.min("message"))).alias("words"),
         F.min("category").alias("category"),
         (F.min("loaded_at") >= moment(cutoff)).alias("is_new"),
     )
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
     relevant = materialize(summaries.where("is_new OR category IS NOT NULL"))
-    examples = hasher.transform(relevant.withColumn("words", words(F.col("message"))))
-    training, unseen = examples.where("NOT is_new"), examples.where("is_new")
-
-    found = training.select("category").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise InvalidInputError(f"Cannot route tickets to more than {MAX_CATEGORIES} categories")
-    categories = sorted(row.category for row in found)
-    if len(categories) > 1:
-        indexer = StringIndexerModel.from_labels(categories, "category", "label")
-        unseen = NaiveBayes(smoothing=0.05).fit(indexer.transform(training)).transform(unseen)
-        predicted = F.get(F.lit(categories), F.col("prediction").cast("int"))
-    else:
-        predicted = F.lit(categories[0] if categories else None).cast("string")
-    return unseen.select("ticket_id", "category", predicted.alias("predicted_category"))
+    training, unseen = relevant.where("NOT is_new"), relevant.where("is_new")
+    categories = training.groupBy("category").agg(
+        _log_units(F.count("*")).alias("prior"), F.sum(F.size("words")).alias("category_uses")
+    )
+    categories, hot = materialize_counted(categories, "category", "category_uses")
+
+    spoken = unseen.select("ticket_id", F.explode("words").alias("word"))
+    weights = materialize(_word_weights(training, categories, hot))
+    evidence = key_join(spoken, weights, "word", "inner", find_hot_keys(spoken, "word"))
+    # Words only ever speak for a category, so of those without any the commonest is the best.
+    commonest = categories.agg(F.max(F.struct("prior", "category"))).scalar().alias("commonest")
+    fallback = unseen.select("ticket_id", commonest).select("ticket_id", "commonest.*")
+
+    score = (F.col("prior") + F.coalesce(F.sum("weight"), F.lit(0))).alias("score")
+    scores = stack(evidence, fallback).groupBy("ticket_id", "category", "prior").agg(score)
+    best = F.max(F.struct("score", "category"))["category"].alias("predicted_category")
+    predictions = scores.groupBy("ticket_id").agg(best)
+    return unseen.select("ticket_id", "category").join(predictions, "ticket_id")
+
+
+def _word_weights(training: DataFrame, categories: DataFrame, hot_categories: list) -> DataFrame:
+    """By how much each `word` raises the log-likelihood of each `category` that has used it."""
+    uses = training.select("category", F.explode("words").alias("word")).groupBy("category", "word")
+    uses, figures = materialize_measured(uses.count(), all_uses=F.sum("count"))
+    by_word = uses.groupBy("word").agg(F.sum("count").alias("word_uses"))
+    counted = key_join(uses, by_word, "word", "inner", find_hot_keys(uses, "word"))
+    own_share = F.col("count") / F.col("category_uses")
+    overall_share = F.col("word_uses") / figures["all_uses"]
+    weight = _log_units(1 + _OWN_SHARE_ODDS * own_share / overall_share).alias("weight")
+    described = key_join(counted, categories, "category", "inner", hot_categories)
+    return described.select("word", "category", "prior", weight)
+
+
+def _log_units(value: Column) -> Column:
+    """The logarithm in whole millionths, so that sums do not depend on the order of the rows."""
+    return (F.log(value) * 1e6).cast("long")

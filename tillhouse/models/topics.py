@@ -1,68 +1,85 @@
 """What customers complain about, in finer themes than the agents' categories.
 
 A message often mixes several complaints with greetings, so sentences are clustered rather than
-messages, and a ticket counts for every theme that one of its sentences has.
+messages, and a ticket counts for every theme that one of its sentences has. The same complaint is
+made of many dishes, so the words of the menu weigh little.
 """
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import words
 from tillhouse.functions.times import month_start
 from tillhouse.operators.joins import key_join
-from tillhouse.reports.entities import one_row_per_ticket
+from tillhouse.operators.skew import find_hot_keys, materialize_counted
 from tillhouse.storage.scratch import materialize, materialize_measured
 
-_VOCABULARY_SIZE = 2**14
+_FEATURES = 2**14
 _TERMS_PER_TOPIC = 5
+_MAX_PASSES = 100
 
-# A word is filler if this share of labelled tickets has it, and their mix of categories overlaps
+# Any other word weighs as much as this many of the menu's.
+_PLAIN_WORD_WEIGHT = 8
+
+# A word is filler if this share of labelled messages has it, and their mix of categories overlaps
 # the overall mix this much.
 _FILLER_MIN_SHARE = 0.02
 _FILLER_MIN_OVERLAP = 0.8
 
 
-def monthly_topics(tickets: DataFrame, topics: int = 24, seed: int = 1) -> DataFrame:
-    """Per theme and month: its `top_terms`, its tickets, and their commonest agent category."""
-    messages = materialize(
-        one_row_per_ticket(
-            tickets,
-            F.min("message").alias("message"),
-            F.min("category").alias("category"),
-            month_start(F.coalesce(F.min("ticket_created_at"), F.min("loaded_at"))).alias("month"),
-        )
-    )
-    sentences, figures = materialize_measured(_sentences(messages))
-    if figures["row_count"]:
-        assigned, top_terms = _cluster(sentences, topics, seed)
-    else:
-        assigned, top_terms = sentences.withColumn("topic", F.lit(0)), [""]
-    by_category = assigned.groupBy("topic", "month", "category").agg(
-        F.count_distinct("ticket_id").alias("tickets")
+def monthly_topics(
+    tickets: DataFrame, menu: DataFrame, topics: int = 24, seed: int = 1
+) -> DataFrame:
+    """Per theme and month: its `top_terms`, its tickets, and their commonest agent category.
+
+    `menu` has the `name` of each dish. Every distinct message of a ticket counts, and a record
+    without a ticket id is a ticket of its own.
+    """
+    messages = materialize(_messages(tickets))
+    sentences = materialize(_sentences(messages))
+    distinct = sentences.groupBy("sentence").agg(F.count("*").alias("uses"))
+    distinct, hot = materialize_counted(distinct, "sentence", "uses")
+    themes = materialize(_cluster(materialize(_weighted_terms(distinct, menu)), topics, seed))
+
+    assigned = key_join(sentences, themes.select("sentence", "topic"), "sentence", "inner", hot)
+    by_category = assigned.groupBy("topic", "ticket_month", "category").agg(
+        F.count_distinct("ticket").alias("tickets")
     )
     leading = F.max(F.when(F.isnotnull("category"), F.struct("tickets", "category")))["category"]
-    return by_category.groupBy(
-        "topic",
-        F.get(F.lit(top_terms), "topic").alias("top_terms"),
-        F.col("month").alias("ticket_month"),
-    ).agg(F.sum("tickets").alias("ticket_count"), leading.alias("leading_category"))
+    volumes = by_category.groupBy("topic", "ticket_month").agg(
+        F.sum("tickets").alias("ticket_count"), leading.alias("leading_category")
+    )
+    return _names(themes).join(volumes, "topic")
+
+
+def _messages(tickets: DataFrame) -> DataFrame:
+    """Each `ticket` with each of its messages, its least category and its first month."""
+    raised = F.coalesce("ticket_created_at", "loaded_at")
+    stand_in = F.when(F.isnull("ticket_id"), F.struct("message", raised))
+    records = tickets.withColumn("ticket", F.xxhash64("ticket_id", stand_in))
+    first_raised = F.coalesce(F.min("ticket_created_at"), F.min("loaded_at"))
+    summaries = records.groupBy("ticket").agg(
+        F.min("category").alias("category"), month_start(first_raised).alias("ticket_month")
+    )
+    messages = records.select("ticket", "message").distinct()
+    return key_join(messages, summaries, "ticket", "inner", find_hot_keys(records, "ticket"))
 
 
 def _sentences(messages: DataFrame) -> DataFrame:
-    """One row per sentence that has telling words, with those words as its sorted `terms`."""
+    """One row per sentence that has telling words, with just those, sorted, as its `sentence`."""
     ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *_filler_words(messages)]
     remover = StopWordsRemover(
         inputCol="words", outputCol="terms", stopWords=ignored, caseSensitive=True
     )
     sentences = messages.withColumn("sentence", F.explode(F.split("message", r"[.!?\n]+")))
+    telling = F.array_join(F.array_sort(F.array_distinct("terms")), " ").alias("sentence")
     return (
         remover.transform(sentences.withColumn("words", words(F.col("sentence"))))
-        .select("ticket_id", "category", "month", F.array_sort("terms").alias("terms"))
         .where(F.size("terms") > 0)
+        .select("ticket", "category", "ticket_month", telling)
     )
 
 
@@ -91,19 +108,40 @@ def _filler_words(messages: DataFrame) -> list[str]:
     return [row.word for row in filler.collect()]
 
 
-def _cluster(sentences: DataFrame, topics: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """Give each sentence a `topic`, and name each topic by the commonest words of its centre."""
+def _weighted_terms(sentences: DataFrame, menu: DataFrame) -> DataFrame:
+    """Add each sentence's `terms`, in which a word comes as often as it weighs."""
+    dish_words = menu.select(F.explode(words(F.col("name"))).alias("term")).distinct()
+    keyed = sentences.withColumn("key", F.md5("sentence"))
+    terms = keyed.select("key", F.explode(F.split("sentence", " ")).alias("term"))
+    marked = key_join(
+        terms, dish_words.withColumn("weight", F.lit(1)), "term", hot=find_hot_keys(terms, "term")
+    )
+    repeated = F.array_repeat("term", F.coalesce("weight", F.lit(_PLAIN_WORD_WEIGHT)))
+    weighted = marked.groupBy("key").agg(F.flatten(F.collect_list(repeated)).alias("terms"))
+    return keyed.join(weighted, "key").drop("key")
+
+
+def _cluster(sentences: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Give each distinct sentence a `topic`. All words count, hashed into a fixed width."""
+    if sentences.isEmpty():
+        return sentences.withColumn("topic", F.lit(0))
     stages = [
-        CountVectorizer(
-            inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE, binary=True
-        ),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES),
         Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=10, predictionCol="topic"),
+        KMeans(k=topics, seed=seed, maxIter=_MAX_PASSES, weightCol="uses", predictionCol="topic"),
     ]
-    model = Pipeline(stages=stages).fit(sentences)
-    vocabulary = model.stages[0].vocabulary
-    names = [
-        " ".join(vocabulary[i] for i in np.argsort(-centre)[:_TERMS_PER_TOPIC] if centre[i] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    return model.transform(sentences), names
+    return Pipeline(stages=stages).fit(sentences).transform(sentences).drop("counts", "features")
+
+
+def _names(themes: DataFrame) -> DataFrame:
+    """Each topic's `top_terms`: the weightiest words of its sentences, without the incidental."""
+    terms = themes.select("topic", "uses", F.explode("terms").alias("term"))
+    weights = terms.groupBy("topic", "term").agg(F.sum("uses").alias("weight"))
+    ranking = Window.partitionBy("topic").orderBy(F.desc("weight"), "term")
+    ranked = weights.withColumn("rank", F.row_number().over(ranking))
+    leading = ranked.where(F.col("rank") <= _TERMS_PER_TOPIC).withColumn(
+        "top_weight", F.first("weight").over(ranking)
+    )
+    telling = leading.where(F.col("weight") * _PLAIN_WORD_WEIGHT > F.col("top_weight"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return telling.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))

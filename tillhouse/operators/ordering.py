@@ -6,6 +6,7 @@ a second window over one summary row per slice.
 """
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +22,20 @@ _MAX_SLICES = 16_384
 _POSITION, _SLICE, _EDGE = "_position", "_slice", "_edge"
 
 
+def number_values(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, int]:
+    """The key's distinct non-null values, numbered in order from 0, and how many there are.
+
+    Each task numbers a range of the values, and only the size of each range is collected.
+    """
+    values = rows.select(key).dropna().distinct().orderBy(key)
+    stored = materialize(values.withColumn(name, F.monotonically_increasing_id()))
+    # Such an id is the task's number, followed by 33 bits that count its rows.
+    task, place = F.shiftright(name, 33).cast("int"), F.col(name) % 2**33
+    sizes = dict(stored.groupBy(task).count().collect())
+    starts = [*accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=0)]
+    return stored.withColumn(name, (F.lit(starts)[task] + place).cast("int")), starts[-1]
+
+
 class SlicedWindow:
     """Rows partitioned by `group` and ordered by the numeric `order`, unique within a group.
 
