@@ -13,6 +13,7 @@ ROWS_WITHOUT_INPUT = {
     "overall_aov": 1,
     "sampled_aov": 1,
     "table_list": 13,
+    "table_retention": 4,
 }
 
 

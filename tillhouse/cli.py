@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import TillhouseError
 from tillhouse.named_queries import QUERIES
 from tillhouse.operators.rows import preview
-from tillhouse.plans import incremental, refresh
+from tillhouse.plans import erasure, incremental, refresh
 from tillhouse.session import build_session
 from tillhouse.sources import schemas
 from tillhouse.sources.locations import export_sources, parquet_sources
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _full_refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rebuild all bronze, silver and gold tables from the sources."""
+    """Rebuild all bronze, silver and gold tables from the sources, or only those of one mart."""
     if arguments.parquet:
         sources = parquet_sources(arguments.sources)
     else:
@@ -47,7 +47,14 @@ def _full_refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
         )
         for name, source in sources.items()
     }
-    refresh.full_refresh(spark, sources, arguments.warehouse, resume=arguments.resume)
+    formats: dict[str, list[str]] = {}
+    for name, pattern in arguments.date_format:
+        formats.setdefault(name, []).append(pattern)
+    options = {"resume": arguments.resume, "date_formats": formats}
+    if arguments.mart:
+        refresh.mart_refresh(spark, arguments.mart, sources, arguments.warehouse, **options)
+    else:
+        refresh.full_refresh(spark, sources, arguments.warehouse, **options)
 
 
 def _gold_refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -89,6 +96,13 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(folder)
 
 
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Erase customers' personal data, and list the older folders that must then be removed."""
+    customers = spark.read.parquet(arguments.customers).select("customer_id")
+    for folder in erasure.erase_customers(spark, arguments.warehouse, customers).folders_to_remove:
+        print(folder)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made model, report, stream or prediction on Parquet source tables."""
     _deliver(QUERIES[arguments.name](spark, arguments.data_dir), arguments)
@@ -101,12 +115,12 @@ def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
         rows.show(arguments.rows, truncate=60)
 
 
-def _source_location(text: str) -> tuple[str, str]:
-    name, _, location = text.partition("=")
-    if name not in schemas.BY_SOURCE or not location:
+def _source_setting(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if name not in schemas.BY_SOURCE or not value:
         sources = ", ".join(schemas.BY_SOURCE)
-        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION for one of {sources}")
-    return name, location
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE for one of {sources}")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -137,6 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     add_command("sql", _sql, warehouse, result).add_argument("statement")
     add_command("compact", _compact, table)
     add_command("unused", _unused, warehouse)
+    add_command("erase", _erase, warehouse).add_argument(
+        "customers", help="a Parquet table with the column customer_id"
+    )
     named = add_command("query", _query).add_subparsers(dest="name", metavar="NAME", required=True)
     for name, function in QUERIES.items():
         query = named.add_parser(name, help=function.__doc__, parents=[result])
@@ -155,7 +172,7 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
         command.add_argument(switch, action="store_true", help=about)
     command.add_argument(
         "--source",
-        type=_source_location,
+        type=_source_setting,
         action="append",
         default=[],
         metavar="NAME=LOCATION",
@@ -167,5 +184,18 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
         action="append",
         default=[],
         metavar="NAME",
-        help="this CSV source has no quoted line breaks, so its files may be split",
+        help="this CSV source has no quoted line breaks, so none are looked for",
+    )
+    command.add_argument(
+        "--date-format",
+        type=_source_setting,
+        action="append",
+        default=[],
+        metavar="NAME=PATTERN",
+        help="accept a pattern such as MM/dd/yyyy beside ISO 8601 in raw_orders or raw_tickets",
+    )
+    command.add_argument(
+        "--mart",
+        choices=[mart.table.name for mart in refresh.GOLD],
+        help="build only this mart and the tables that it comes from",
     )

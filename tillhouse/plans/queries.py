@@ -9,12 +9,23 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.times import moment
 from tillhouse.operators.rows import stack
-from tillhouse.plans import gold, incremental, refresh, silver, tables, ticket_dumps, till_exports
+from tillhouse.plans import (
+    erasure,
+    gold,
+    incremental,
+    refresh,
+    silver,
+    tables,
+    ticket_dumps,
+    till_exports,
+)
 from tillhouse.plans.dataset import Dataset
 from tillhouse.session import side_by_side
 from tillhouse.sources.locations import parquet_sources
+from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Table, Warehouse
 
 # Rows loaded from this day on are the increment since the last full refresh.
@@ -23,6 +34,9 @@ INCREMENT_START = date(2025, 3, 1)
 # The days of loading on which one batch of orders ends and the next begins.
 ORDER_BATCH_LIMITS = (date(2024, 7, 1), date(2025, 1, 1))
 
+# Customers of whom nothing has been loaded since this day are dormant.
+DORMANT_SINCE = date(2024, 7, 1)
+
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date")
 
 MART_PREVIEW = "SELECT * FROM gold_gold_tickets_per_order ORDER BY order_id NULLS LAST LIMIT 20"
@@ -165,6 +179,53 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select(*ORDER_COLUMNS, "status", "store_id", "loaded_at")
 
 
+def table_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart versions left in storage by three rebuilds, from ever more rows, that keep two."""
+    inputs, root = _mart_inputs(Dataset(spark, data_dir)), scratch_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, root, in_catalog=False, keep_versions=2)
+    for end in (ORDER_BATCH_LIMITS[-1], INCREMENT_START, None):
+        has_arrived = F.col("loaded_at") < moment(end) if end else F.lit(True)
+        side_by_side(spark, lambda t: warehouse.replace(t, inputs[t].where(has_arrived)), inputs)
+        refresh.build_models(warehouse, refresh.GOLD)
+
+    measures = {tables.AVG_ORDER_VALUE: "order_total", tables.TICKETS_PER_ORDER: "ticket_count"}
+    return stack(
+        *(
+            warehouse.read(table, number).agg(
+                F.lit(table.name).alias("table_name"),
+                F.lit(back).alias("versions_back"),
+                F.count("*").alias("row_count"),
+                money_sum(F.col(measure)).cast("double").alias("measure_sum"),
+            )
+            for table, measure in measures.items()
+            for back, number in enumerate(warehouse.readable_versions(table))
+        )
+    )
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored customers, orders and tickets once the dormant customers have been erased."""
+    data = Dataset(spark, data_dir)
+    columns = ("customer_id", "loaded_at")
+    sightings = stack(data.customers.select(*columns), data.orders.select(*columns))
+    last_seen = sightings.groupBy("customer_id").agg(F.max("loaded_at").alias("loaded_at"))
+    dormant = last_seen.where(F.col("loaded_at") < moment(DORMANT_SINCE)).select("customer_id")
+    warehouse = refresh.rebuild(Warehouse.temporary(spark), parquet_sources(data_dir))
+    erasure.erase_customers(spark, warehouse.root, dormant, in_catalog=False)
+
+    shown = {
+        tables.AVG_ORDER_VALUE: ("customer_id", "order_id", "note AS personal_text"),
+        tables.DIM_CUSTOMERS: ("customer_id", "email AS personal_text"),
+        tables.TICKETS: ("order_id", "message AS personal_text"),
+    }
+    return stack(
+        *(
+            warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", *columns)
+            for table, columns in shown.items()
+        )
+    )
+
+
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns written to each bronze and silver table, counted during the writes."""
     warehouse = Warehouse.temporary(spark)

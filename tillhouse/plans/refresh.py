@@ -5,12 +5,14 @@ that stops leaves every table whole, at either its old or its new version.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import InvalidInputError
+from tillhouse.operators.columns import first_present
 from tillhouse.plans import gold, silver, tables
 from tillhouse.session import side_by_side
 from tillhouse.sources import schemas
@@ -19,6 +21,17 @@ from tillhouse.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# By source, the Spark patterns such as "MM/dd/yyyy" in which its dates may come beside ISO 8601.
+DateFormats = Mapping[str, Sequence[str]]
+
+# The names under which each table may hold the dates that its source's model parses.
+_DATE_COLUMNS = {
+    tables.RAW_ORDERS: ("order_date",),
+    tables.DIM_ORDERS: ("order_date",),
+    tables.RAW_TICKETS: silver.TICKET_ALIASES["ticket_created_at"],
+    tables.TICKETS: ("ticket_created_at",),
+}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -34,12 +47,12 @@ class Model:
         return {str(table): warehouse.require_version(table).number for table in self.inputs}
 
     def store(
-        self, warehouse: Warehouse, *inputs: DataFrame, built_from: dict | None = None
+        self, warehouse: Warehouse, *inputs: DataFrame, built_from: dict | None = None, **options
     ) -> DataFrame:
-        """Replace the table with what `inputs` give, and return it from storage."""
-        return warehouse.replace(
-            self.table, self.build(*inputs), measures=self.headline(), built_from=built_from
-        )
+        """Replace the table with what `inputs` and `options` give, and return it from storage."""
+        rows = self.build(*inputs, **options)
+        measures = {**self.headline(), **_date_count(self.table, rows)}
+        return warehouse.replace(self.table, rows, measures=measures, built_from=built_from)
 
 
 CUSTOMERS = Model(tables.DIM_CUSTOMERS, silver.dim_customers, (tables.RAW_CUSTOMERS,))
@@ -64,35 +77,76 @@ SUPPORT_MART = Model(
 SILVER = (CUSTOMERS, ORDERS, ORDER_ITEMS, TICKETS)
 GOLD = (ORDER_VALUE_MART, SUPPORT_MART)
 
+DATED_SOURCES = {"raw_orders": ORDERS, "raw_tickets": TICKETS}
+
 
 def full_refresh(
-    spark: SparkSession, sources: Mapping[str, Source], root: str, *, resume: bool = False
+    spark: SparkSession,
+    sources: Mapping[str, Source],
+    root: str,
+    *,
+    resume: bool = False,
+    date_formats: DateFormats | None = None,
+    **storage,
 ) -> Warehouse:
     """Rebuild all 13 tables under `root` from the seven sources.
 
     With `resume`, a table that was already built from the very same files or versions is kept,
-    so a run that stopped midway goes on where it was.
+    so a run that stopped midway goes on where it was. A date that is neither ISO 8601 nor in one of
+    its source's `date_formats` becomes null, and a warning counts these. In this and the other
+    refreshes, `storage` are the options of `Warehouse`, such as `keep_versions`.
     """
-    return rebuild(Warehouse(spark, root), sources, resume=resume)
-
-
-def gold_refresh(spark: SparkSession, root: str, *, in_catalog: bool = True) -> Warehouse:
+    warehouse = Warehouse(spark, root, **storage)
+    return rebuild(warehouse, sources, resume=resume, date_formats=date_formats)
+
+
+def mart_refresh(
+    spark: SparkSession,
+    mart: str,
+    sources: Mapping[str, Source],
+    root: str,
+    *,
+    resume: bool = False,
+    date_formats: DateFormats | None = None,
+    **storage,
+) -> Warehouse:
+    """Like `full_refresh` for one mart: it reads and writes only what is upstream of it."""
+    model = next((model for model in GOLD if model.table.name == mart), None)
+    if model is None:
+        raise InvalidInputError(f"{mart} is none of {', '.join(m.table.name for m in GOLD)}")
+    upstream = [below for below in SILVER if below.table in model.inputs]
+    landed = {table for below in upstream for table in below.inputs}
+    names = [name for name in schemas.BY_SOURCE if tables.bronze_table(name) in landed]
+    _require_sources(sources, names)
+    own = {name: sources[name] for name in names}
+    warehouse = Warehouse(spark, root, **storage)
+    return _build_layers(warehouse, own, [upstream, [model]], resume, date_formats)
+
+
+def gold_refresh(spark: SparkSession, root: str, **storage) -> Warehouse:
     """Rebuild only the two marts, from the stored silver tables. Meant to run every hour."""
-    warehouse = Warehouse(spark, root, in_catalog=in_catalog)
+    warehouse = Warehouse(spark, root, **storage)
     build_models(warehouse, GOLD)
     return warehouse
 
 
 def rebuild(
-    warehouse: Warehouse, sources: Mapping[str, Source], *, resume: bool = False
+    warehouse: Warehouse,
+    sources: Mapping[str, Source],
+    *,
+    resume: bool = False,
+    date_formats: DateFormats | None = None,
 ) -> Warehouse:
     """`full_refresh` for a warehouse that is already open."""
-    if missing := [name for name in schemas.BY_SOURCE if name not in sources]:
-        raise InvalidInputError(f"No location is given for {', '.join(missing)}")
-    land_sources(warehouse, sources, resume=resume)
-    build_models(warehouse, SILVER, resume=resume)
-    build_models(warehouse, GOLD, resume=resume)
-    return warehouse
+    _require_sources(sources, schemas.BY_SOURCE)
+    return _build_layers(warehouse, sources, [SILVER, GOLD], resume, date_formats)
+
+
+def unreadable_dates(warehouse: Warehouse, source: str) -> int:
+    """How many of a source's dates its last refresh could not read, as the writes counted them."""
+    model = DATED_SOURCES[source]
+    sent, read = (warehouse.require_version(t).figures for t in (*model.inputs, model.table))
+    return sent["dates"] - read["dates"] if "dates" in sent.keys() & read.keys() else 0
 
 
 def land_sources(
@@ -103,23 +157,61 @@ def land_sources(
     def land(name: str) -> None:
         table, fingerprint = tables.bronze_table(name), sources[name].fingerprint(warehouse.spark)
         if not (resume and _keep_if_current(warehouse, table, fingerprint)):
-            warehouse.replace(table, sources[name].read(warehouse.spark), built_from=fingerprint)
+            rows = sources[name].read(warehouse.spark)
+            measures = _date_count(table, rows)
+            warehouse.replace(table, rows, measures=measures, built_from=fingerprint)
 
     side_by_side(warehouse.spark, land, sources)
 
 
-def build_models(warehouse: Warehouse, models: Iterable[Model], *, resume: bool = False) -> None:
+def build_models(
+    warehouse: Warehouse,
+    models: Iterable[Model],
+    *,
+    resume: bool = False,
+    date_formats: DateFormats | None = None,
+) -> None:
     """Rebuild models that do not depend on each other from their stored inputs."""
+    formats = {DATED_SOURCES[name]: [*given] for name, given in (date_formats or {}).items()}
 
     def build(model: Model) -> None:
         versions = model.input_versions(warehouse)
-        if not (resume and _keep_if_current(warehouse, model.table, versions)):
+        options = {"date_formats": formats[model]} if model in formats else {}
+        if not (resume and _keep_if_current(warehouse, model.table, versions | options)):
             inputs = (warehouse.read(table, versions[str(table)]) for table in model.inputs)
-            model.store(warehouse, *inputs, built_from=versions)
+            model.store(warehouse, *inputs, built_from=versions | options, **options)
 
     side_by_side(warehouse.spark, build, models)
 
 
+def _require_sources(sources: Mapping[str, Source], names: Iterable[str]) -> None:
+    if missing := [name for name in names if name not in sources]:
+        raise InvalidInputError(f"No location is given for {', '.join(missing)}")
+
+
+def _build_layers(
+    warehouse: Warehouse,
+    sources: Mapping[str, Source],
+    layers: Iterable[Iterable[Model]],
+    resume: bool,
+    date_formats: DateFormats | None,
+) -> Warehouse:
+    if unknown := sorted({*(date_formats or ())} - {*DATED_SOURCES}):
+        raise InvalidInputError(f"No dates are parsed from {', '.join(unknown)}")
+    land_sources(warehouse, sources, resume=resume)
+    for models in layers:
+        build_models(warehouse, models, resume=resume, date_formats=date_formats)
+    for name in sorted(DATED_SOURCES.keys() & sources.keys()):
+        count = unreadable_dates(warehouse, name)
+        log.log(logging.WARNING if count else logging.INFO, "%s: %d unreadable dates", name, count)
+    return warehouse
+
+
+def _date_count(table: Table, rows: DataFrame) -> dict[str, Column]:
+    name = first_present(rows, _DATE_COLUMNS.get(table, ()))
+    return {"dates": F.count(name)} if name else {}
+
+
 def _keep_if_current(warehouse: Warehouse, table: Table, inputs: dict | None) -> bool:
     """If the table was built from these inputs, make it known to SQL as a write would."""
     version = warehouse.version(table)
