@@ -29,10 +29,10 @@ def within_bits(prints: list[int], radius: int) -> np.ndarray:
 
 def phrase_matches(words: list[str], phrase: list[str], slop: int) -> list[tuple[int, int, int]]:
     """The start, end and distance of each occurrence in which no term is over `slop` words late."""
-    matches = []
+    matches, placed = [], set(enumerate(words))
     for start in range(-slop, len(words)):
         delays = [
-            next((d for d in range(slop + 1) if at + d >= 0 and words[at + d :][:1] == [term]), None)
+            next((delay for delay in range(slop + 1) if (at + delay, term) in placed), None)
             for at, term in enumerate(phrase, start)
         ]
         if None not in delays and 0 in delays:

@@ -56,7 +56,8 @@ def test_the_sample_digests_without_a_shuffle(spark, corpus_dir, tiktoken_ids):
 
 def test_decoding_keeps_bytes_that_are_no_whole_characters(frame, vocabulary):
     ids = frame("ids array<int>", [[vocabulary.ranks[b"\xff"], 10**6, -1], [], None])
-    assert_rows(ids.select(vocabulary.decode(F.col("ids")).alias("b")), [(b"\xff",), (b"",), (None,)])
+    decoded = ids.select(vocabulary.decode(F.col("ids")).alias("bytes"))
+    assert_rows(decoded, [(b"\xff",), (b"",), (None,)])
 
 
 def test_odd_rows(odd_docs, vocabulary, tiktoken_ids):

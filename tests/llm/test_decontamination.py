@@ -32,8 +32,8 @@ def test_search_equals_a_scan(spark, frame, tmp_path, monkeypatch, slop, broadca
     PositionalIndex.build(frame(TEXTS, list(enumerate(map(" ".join, texts)))), f"{tmp_path}/index")
     index = PositionalIndex.open(spark, f"{tmp_path}/index")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = index.search(frame("phrase_id int, terms array<string>", [*enumerate(phrases)]), slop)
-        named = found.join(index.documents, "doc_no")
+        wanted = frame("phrase_id int, terms array<string>", list(enumerate(phrases)))
+        named = index.search(wanted, slop).join(index.documents, "doc_no")
         assert_rows(
             named.select("doc_id", "phrase_id", "start", "end", "distance"),
             [

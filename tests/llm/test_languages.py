@@ -51,7 +51,8 @@ def test_a_tie_goes_to_the_first_language(frame):
 
 def test_even_mixtures_and_texts_without_letters_are_dropped(frame, model, cluttered):
     babel = " ".join(prose(1, n, lang) for lang, n in (("aa", 180), ("bb", 130), ("cc", 100)))
-    docs = frame("text string, score int", [(text, 7) for text in (prose(1, 9), babel, "1 + 1", None)])
+    texts = [prose(1, 9), babel, "1 + 1", None]
+    docs = frame("text string, score int", [(text, 7) for text in texts])
     assert_rows(drop_unidentified(cluttered(docs), model), [(prose(1, 9), 7, *CLASHING)])
 
 
@@ -71,4 +72,5 @@ def test_odd_rows(odd_docs):
 def test_a_model_that_has_learned_nothing(odd_docs):
     blank = fit_language_model(odd_docs.limit(0))
     assert_rows(identify_languages(odd_docs, blank).select("lang_pred").distinct(), [("und",)])
-    assert drop_unidentified(odd_docs, blank).count() == sum(has_letter(r[1]) for r in ODD_DOCUMENTS)
+    lettered = sum(has_letter(text) for _, text, *_ in ODD_DOCUMENTS)
+    assert drop_unidentified(odd_docs, blank).count() == lettered

@@ -41,8 +41,8 @@ def test_each_stage_takes_effect(spark, frame, tables_dir, tiktoken_ids):
 
 
 def test_odd_rows(spark, odd_docs, tables_dir):
-    tokens = through_stages(spark, odd_docs, tables_dir)
-    assert_rows(tokens.select("doc_id", "round_trips"), [(n, True) for n in (1, 1, None, None, 6, 7)])
+    tokens = through_stages(spark, odd_docs, tables_dir).select("doc_id", "round_trips")
+    assert_rows(tokens, [(n, True) for n in (1, 1, None, None, 6, 7)])
 
 
 def test_an_empty_corpus(spark, frame, tables_dir):

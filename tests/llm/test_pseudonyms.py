@@ -75,7 +75,7 @@ def test_the_network_is_a_permutation_with_an_inverse(spark, high, low):
 def test_valid_values_change_within_their_format_and_others_stay(outcomes, new):
     for kind, listed in VALID.items():
         for value in listed:
-            assert (outcomes[value].n_replaced, outcomes[value].replaced_kinds) == (1, [kind]), value
+            assert (outcomes[value].n_replaced, outcomes[value].replaced_kinds) == (1, [kind])
             assert new[value] != value and shape(new[value]) == shape(value)
     for value in INVALID:
         assert (new[value], outcomes[value].n_replaced) == (value, 0)
@@ -97,8 +97,8 @@ def test_only_the_secret_undoes_them(values):
 
 
 def test_neighbouring_values_in_a_very_long_text(frame, new):
-    text = f"{PHONES[0]} {CARDS[0]},192.0.2.17 at 2024-02-29T10:00:00\n"
-    hidden = f"{new[PHONES[0]]} {new[CARDS[0]]},{new['192.0.2.17']} at {new['2024-02-29']}T10:00:00\n"
+    layout, found = "{} {},{} at {}T10:00:00\n", [PHONES[0], CARDS[0], "192.0.2.17", "2024-02-29"]
+    text, hidden = layout.format(*found), layout.format(*map(new.get, found))
     assert_rows(
         pseudonymize(frame(TEXTS, [(1, text * 2000)]), SECRET),
         [(1, hidden * 2000, 8000, ["card", "date", "ip", "phone"])],

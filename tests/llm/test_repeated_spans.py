@@ -65,8 +65,9 @@ def test_the_sample_equals_one_pass_in_order_of_ids(spark, corpus_dir, monkeypat
 
 
 def test_odd_rows(odd_docs):
+    counts = ("n_sentences", "n_removed_sentences", "n_removed_chars")
     assert_rows(
-        remove_repeated_spans(odd_docs).drop("n_sentences", "n_removed_sentences", "n_removed_chars"),
+        remove_repeated_spans(odd_docs).drop(*counts),
         [(n, "" if n == 2 else text, *rest, *CLASHING) for n, text, *rest in ODD_DOCUMENTS],
     )
     assert_rows(remove_repeated_spans(odd_docs.limit(0)), [])

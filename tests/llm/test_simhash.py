@@ -29,7 +29,9 @@ def test_the_sample_equals_brute_force(spark, corpus_dir, monkeypatch):
     assert_scalable_plan(result)
 
 
-@pytest.mark.parametrize(("cell_rows", "tile_rows", "radius"), [(10_000, 1000, 3), (300, 16, 3), (300, 1000, 5)])
+@pytest.mark.parametrize(
+    ("cell_rows", "tile_rows", "radius"), [(10_000, 1000, 3), (300, 16, 3), (300, 1000, 5)]
+)
 def test_no_link_is_lost_between_cells_or_tiles(frame, monkeypatch, cell_rows, tile_rows, radius):
     monkeypatch.setattr(simhash, "CELL_ROWS", cell_rows)
     monkeypatch.setattr(simhash, "TILE_ROWS", tile_rows)

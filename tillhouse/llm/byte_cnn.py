@@ -39,7 +39,7 @@ class ByteConvNet:
 
     @classmethod
     def train(cls, examples: list[np.ndarray], labels: np.ndarray, steps: int) -> "ByteConvNet":
-        """Minimise the log loss by Adam. An example is a text's chunks; a step sees a few of them."""
+        """Minimise the log loss by Adam. An example is a text's chunks; a step sees a few."""
         random = np.random.default_rng(0)
         net = cls.untrained(random)
         weights = vars(net)
@@ -96,4 +96,5 @@ class ByteConvNet:
     def _combine(self, pooled: np.ndarray, chunks: Chunks) -> tuple[np.ndarray, ...]:
         active = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
         features = chunks.sum_by_text(active * chunks.shares[:, None])
-        return active, features, 0.5 + 0.5 * np.tanh((features @ self.output + self.output_bias) / 2)
+        log_odds = features @ self.output + self.output_bias
+        return active, features, 0.5 + 0.5 * np.tanh(log_odds / 2)

@@ -46,14 +46,15 @@ def near_vector_groups(
     millions of rows.
 
     `n_links` counts the other rows linked directly, `component_id` is the lowest id that links lead
-    to, and `kept` marks the rows with that id. A row links with nothing if its label is null, or its
-    vector is null, empty, zero or has a null or non-finite component. Vectors of different lengths
-    never link. Repeated rows link with each other. A null id names a group that has no other.
+    to, and `kept` marks the rows with that id. A row links with nothing if its label is null, or
+    its vector is null, empty, zero or has a null or non-finite component. Vectors of different
+    lengths never link. Repeated rows link with each other. A null id names a group that has no
+    other.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
-    is_usable = F.isnotnull("label") & is_finite & F.exists(vector, lambda component: component != 0)
-    is_usable = F.coalesce(is_usable, F.lit(False))
+    has_length = F.exists(vector, lambda component: component != 0)
+    is_usable = F.coalesce(F.isnotnull("label") & is_finite & has_length, F.lit(False))
     halves = (F.hex(F.xxhash64(F.lit(seed), "label", vector)) for seed in range(2))
     usable = embeddings.where(is_usable).select(
         "vec_id", "label", "embedding", F.concat_ws(":", *halves).alias("digest")
@@ -65,7 +66,8 @@ def near_vector_groups(
         F.min("vec_id").alias("first"),
         F.count("*").alias("n_rows"),
     )
-    nodes, figures = materialize_measured(distinct.withColumn("node", F.monotonically_increasing_id()))
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    nodes, figures = materialize_measured(numbered)
     n_nodes = figures["row_count"]
     coder = BinaryCoder.fit(_sample(nodes, n_nodes, sample_rows), threshold, code_bits, min_recall)
     log.info("%d tables of %d bits, recall %.3f", coder.n_tables, coder.key_bits, coder.recall)
@@ -118,8 +120,10 @@ def _retrieve(nodes: DataFrame, n_nodes: int, coder: BinaryCoder) -> DataFrame:
     return dealt.groupBy(*TILE_PAIR).applyInArrow(with_candidates, dealt.schema)
 
 
-def _rerank(entries: DataFrame, nodes: DataFrame, coder: BinaryCoder, threshold: float) -> DataFrame:
-    """For each pair of tiles and linked `node`: a `root` that it reaches, and its `n_links` there."""
+def _rerank(
+    entries: DataFrame, nodes: DataFrame, coder: BinaryCoder, threshold: float
+) -> DataFrame:
+    """Per pair of tiles and linked `node`: a `root` that it reaches, and its `n_links` there."""
 
     def link(pair: pa.Table) -> pa.Table:
         vectors = pair["embedding"].combine_chunks()
@@ -139,7 +143,7 @@ def _rerank(entries: DataFrame, nodes: DataFrame, coder: BinaryCoder, threshold:
 
 
 def _candidates(pair: pa.Table, coder: BinaryCoder) -> tuple[np.ndarray, np.ndarray]:
-    """Rows in one bucket whose codes are close. Two rows count only in the first table they share."""
+    """Rows in one bucket with close codes. Two rows count only in the first table they share."""
     table = pair["cell"][0].as_py() % coder.n_tables
     keys = pair["keys"].combine_chunks().flatten().to_numpy().reshape(-1, coder.n_tables)
     left, right = matching_rows(pair, pair["bucket"].to_numpy(), np.equal)

@@ -80,8 +80,8 @@ def identify_languages(
 ) -> DataFrame:
     """Add the `mixture` of languages in each `text`, its main one `lang_pred`, and a `score`.
 
-    The mixture has up to `max_languages`, largest share first; each must raise the log-likelihood by
-    more than `penalty`. The score, from 0 to 1, is the expected share of the text in the main
+    The mixture has up to `max_languages`, largest share first; each must raise the log-likelihood
+    by more than `penalty`. The score, from 0 to 1, is the expected share of the text in the main
     language, so it is low both for an even mixture and for a text too short to tell.
 
     Nothing but the text counts, so repeated rows fare alike. Ties go to the first language in the
@@ -123,7 +123,7 @@ def _verdicts(
         proportions = select_mixture(likelihoods, segments, max_languages, penalty)
         scores = expected_shares(likelihoods, segments, proportions).clip(0, 1)
         for shares, score in zip(proportions.clip(0, 1).T.tolist(), scores.T.tolist()):
-            chosen = sorted((n for n, share in enumerate(shares) if share), key=lambda n: -shares[n])
+            chosen = sorted(np.flatnonzero(shares), key=lambda number: -shares[number])
             mixture = [(model.languages[number], shares[number]) for number in chosen]
             yield model.languages[chosen[0]], score[chosen[0]], mixture
 

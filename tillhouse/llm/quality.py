@@ -22,8 +22,8 @@ def fit_quality_model(
     most `max_chunks` chunks, spread evenly from its start to its end. By default that is 33 MB at
     most. The same rows give the same model, however they are partitioned.
 
-    Other labels, null ids and labels without a document are ignored. Repeated rows count once, and a
-    document marked both 0 and 1 counts as both. With nothing to learn from, every score is 0.5.
+    Other labels, null ids and labels without a document are ignored. Repeated rows count once, and
+    a document marked both 0 and 1 counts as both. With nothing to learn from, every score is 0.5.
     """
 
     @F.arrow_udf("binary")

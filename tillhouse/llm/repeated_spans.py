@@ -81,8 +81,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         rows = [_without_repeats(text, hashes, rule) for text, hashes in zip(texts, taken)]
         return pd.DataFrame(rows, columns=_RESULTS)
 
-    hashed = materialize(keyed_texts(docs).select(*DOCUMENT_KEY, span_hashes("text").alias("spans")))
-    spans = hashed.select(*DOCUMENT_KEY, F.explode("spans").alias("span"))
+    hashed = keyed_texts(docs).select(*DOCUMENT_KEY, span_hashes("text").alias("spans"))
+    spans = materialize(hashed).select(*DOCUMENT_KEY, F.explode("spans").alias("span"))
     owners = spans.groupBy("span").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n_rows"))
     shared = counted_join(spans, owners.where("n_rows > 1"), "span")
     later = shared.where("owner IS DISTINCT FROM doc_id")

@@ -44,7 +44,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """
     words = text.lower().split()
     shingles = zip(*(words[offset:] for offset in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+    digests = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
+    hashes = np.fromiter(digests, "<u8")
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _SHINGLES_PER_SLAB):
         bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_SLAB].view(np.uint8))
