@@ -11,7 +11,7 @@ from tillhouse.operators.joins import attach_aggregate, key_join
 from tillhouse.operators.ordering import SlicedWindow
 from tillhouse.operators.quantiles import with_quantile_scores
 from tillhouse.operators.rows import drop_null_keys
-from tillhouse.operators.skew import find_hot_keys
+from tillhouse.operators.skew import find_hot_keys, materialize_counted
 from tillhouse.reports.entities import dated
 from tillhouse.storage.scratch import materialize
 
@@ -113,7 +113,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     groups = linked.groupBy("component").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    memberships = key_join(linked, groups, "component").drop("component")
+    groups, crowded = materialize_counted(groups, "component", "group_size")
+    memberships = key_join(linked, groups, "component", hot=crowded).drop("component")
     alone = {"group_id": F.col("customer_id"), "group_size": 1}
     return attach_aggregate(_accounts(customers), memberships, "customer_id", alone)
 
