@@ -5,12 +5,15 @@ tables. All but the last return the columns that they were given, whatever these
 turn an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import boilerplate, bpe, decontamination, languages, simhash
 from tillhouse.llm.queries import default_vocabulary
 from tillhouse.plans.dataset import Dataset
+from tillhouse.session import build_session
 from tillhouse.storage.scratch import materialize
 
 
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
