@@ -42,10 +42,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
 
     def token_ids(stretches: Column, rank_map: Column) -> Column:
         def ids(stretch: Column) -> Column:
-            with_word = F.concat(merge_word(stretch.word, rank_map), stretch.ids)
-            return F.when(stretch.word.isNull(), stretch.ids).otherwise(with_word)
+            merged = F.when(stretch.word.isNotNull(), merge_word(stretch.word, rank_map))
+            return F.array(F.coalesce(merged, F.array()), stretch.ids)
 
-        return F.flatten(F.transform(stretches, ids))
+        return F.flatten(F.flatten(F.transform(stretches, ids)))
 
     looked_up = look_up(vocabulary.words(F.col("text")))
     encoded = F.zip_with(F.array(looked_up), F.array(vocabulary.rank_map()), token_ids)[0]
@@ -53,7 +53,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
 
 
 def _common_word_ids(docs: DataFrame, vocabulary: Vocabulary, table_words: int) -> pa.Table:
-    """Up to `table_words` of the commonest short words, each with its `ids`."""
+    """The words that are pieces themselves, then up to `table_words` common ones, with `ids`."""
     words = docs.select(F.explode(vocabulary.words(F.col("text"))).alias("word"))
     counts = words.where(F.octet_length("word") <= _MAX_TABLE_WORD_BYTES).groupBy("word").count()
     # Classes of counts, four to each doubling, give a cut-off without sorting the words.
@@ -67,7 +67,10 @@ def _common_word_ids(docs: DataFrame, vocabulary: Vocabulary, table_words: int)
 
     ids = bind(vocabulary.rank_map(), lambda rank_map: merge_word(F.col("word"), rank_map))
     chosen = repeated.where(F.col("tier").isin(tiers))
-    return chosen.select("word", ids.alias("ids")).toArrow().combine_chunks()
+    common = chosen.select("word", ids.alias("ids")).toArrow()
+    whole = [piece for piece in vocabulary.ranks if piece.decode(errors="ignore").encode() == piece]
+    pieces = pa.table([whole, [[vocabulary.ranks[piece]] for piece in whole]], schema=common.schema)
+    return pa.concat_tables([pieces, common]).combine_chunks()
 
 
 def _slices(texts: pa.ListArray) -> Iterator[pa.ListArray]:
@@ -96,10 +99,9 @@ def _stretches(texts: pa.ListArray, table: pa.Table, ranks: dict[bytes, int]) ->
     order = np.argsort(starts, kind="stable")
     starts, opens_text = starts[order], order < len(texts)
 
-    stretches = pa.StructArray.from_arrays(
-        [words.take(pa.array(starts, mask=opens_text)), _lists(ids_before[starts], known.flatten())],
-        ["word", "ids"],
-    )
+    heads = words.take(pa.array(starts, mask=opens_text))
+    tails = _lists(ids_before[starts], known.flatten())
+    stretches = pa.StructArray.from_arrays([heads, tails], ["word", "ids"])
     return _lists(np.flatnonzero(opens_text), stretches)
 
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once; inside a lambda Spark would repeat it at each use."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    """`use(value)` with `value` computed once; inside a lambda Spark would repeat it at each use.
 
+    It is a fold over nothing, since `transform` would make a deep copy of the result.
+    """
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: use(bound))
 
-def large_literal(value: list, data_type: str) -> Column:
+
+def large_literal(value: list | dict, data_type: str) -> Column:
     """A nested constant, sent as one JSON text that the optimizer folds into a single literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

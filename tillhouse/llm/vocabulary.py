@@ -2,7 +2,6 @@
 
 import base64
 import heapq
-import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -16,7 +15,9 @@ from tillhouse.llm.expressions import bind, large_literal
 # Contractions, runs of letters, digits or signs with a leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_RANK_BUCKETS = 16_384
+_RANK_BUCKETS = 32_749
+_ID_BITS = 24
+_NO_ID = 2**_ID_BITS - 1
 
 
 @dataclass(frozen=True)
@@ -41,15 +42,24 @@ class Vocabulary:
         return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?U){self.pattern}"), 0)
 
     def rank_map(self) -> Column:
-        """The ranks as a literal for `merge_word`, keyed by the pieces' bytes in hexadecimal.
+        """A literal for `merge_word` that maps two ids to the rank of their bytes together.
 
-        Spark searches a map entry by entry, so this one is cut into small maps by a checksum.
+        Spark searches its own maps entry by entry, so this one is a hash table of short arrays. The
+        first rank in each bucket is that of a pair which the bucket lacks.
         """
-        buckets = [{} for _ in range(_RANK_BUCKETS)]
+        pairs = [[] for _ in range(_RANK_BUCKETS)]
+        ranks = [[_NO_ID << _ID_BITS] for _ in range(_RANK_BUCKETS)]
         for piece, rank in self.ranks.items():
-            key = piece.hex().upper()
-            buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS][key] = rank
-        return large_literal(buckets, "array<map<string,int>>")
+            for cut in range(1, len(piece)):
+                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
+                    pair = self.ranks[piece[:cut]] << _ID_BITS | self.ranks[piece[cut:]]
+                    pairs[pair % _RANK_BUCKETS].append(pair)
+                    ranks[pair % _RANK_BUCKETS].append(rank << _ID_BITS)
+        byte_ids = [self.ranks[bytes([byte])] for byte in range(256)]
+        return large_literal(
+            {"byte_ids": byte_ids, "pairs": pairs, "ranks": ranks},
+            "byte_ids array<long>, pairs array<array<long>>, ranks array<array<long>>",
+        )
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for. Null gives null, and an unknown id gives no bytes."""
@@ -70,54 +80,51 @@ def concat_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
 def merge_word(word: Column, rank_map: Column) -> Column:
     """The ids of a non-empty word, as a fold over the array of its bytes.
 
-    Each step joins the leftmost neighbours whose bytes together have the lowest rank. The state
-    keeps the rank of each part with the next, so a step looks up only the two that it changes.
+    Each step joins the leftmost neighbours whose bytes together have the lowest rank. After a
+    leading null, the state has one number for each part: its id in the low bits, and above them its
+    rank together with the next part. So the least number names the merge, and a step looks up only
+    the two ranks that it changes.
     """
+    n_bytes = F.octet_length(word)
 
-    def rank(piece: Column) -> Column:
-        return rank_map[(F.crc32(piece.cast("binary")) % _RANK_BUCKETS).cast("int")][piece]
+    def part(own: Column, following: Column) -> Column:
+        def rank(pair: Column) -> Column:
+            bucket = pair % _RANK_BUCKETS
+            return rank_map.ranks[bucket][F.array_position(rank_map.pairs[bucket], pair)]
 
-    def pair_rank(parts: Column, index: Column) -> Column:
-        return bind(F.concat(parts[index], F.get(parts, index + 1)), rank)
+        pair = F.shiftleft(own, _ID_BITS).bitwiseOR(F.coalesce(following, F.lit(_NO_ID)))
+        return bind(pair, rank).bitwiseOR(own)
 
-    def state(parts: Column, ranks: Column) -> Column:
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
+    def step(parts: Column, _: Column) -> Column:
+        def merged(second: Column) -> Column:
+            new = F.shiftright(F.element_at(parts, second), _ID_BITS)
+            before, after = (F.get(parts, second + n).bitwiseAND(_NO_ID) for n in (-2, 1))
+            return F.concat(
+                F.slice(parts, 1, second - 2),
+                F.array(part(before, new), part(new, after)),
+                F.slice(parts, second + 2, F.size(parts)),
+            )
 
-    def unmerged(parts: Column) -> Column:
-        return state(parts, F.transform(parts, lambda _, index: pair_rank(parts, index)))
+        best = F.array_min(parts)
+        with_merge = bind(F.array_position(parts, best).cast("int"), merged)
+        return F.when(best < _NO_ID << _ID_BITS, with_merge).otherwise(parts)
 
-    def merged(old: Column, at: Column) -> Column:
-        def closed_up(values: Column) -> Column:
-            return F.filter(values, lambda _, index: index != at + 1)
+    def byte_ids(latin: Column) -> Column:
+        return F.transform(
+            F.array_repeat(F.lit(0), n_bytes + 1),
+            lambda _, at: F.when(at > 0, rank_map.byte_ids[F.ascii(F.substring(latin, at, 1))]),
+        )
 
-        def new_part(part: Column, index: Column) -> Column:
-            return F.when(index == at, F.concat(part, old.parts[at + 1])).otherwise(part)
+    def unmerged(ids: Column) -> Column:
+        return F.transform(ids, lambda own, at: part(own, F.get(ids, at + 1)))
 
-        def reranked(parts: Column) -> Column:
-            def new_rank(known: Column, index: Column) -> Column:
-                return F.when(index.between(at - 1, at), pair_rank(parts, index)).otherwise(known)
-
-            return state(parts, F.transform(closed_up(old.ranks), new_rank))
-
-        return bind(F.transform(closed_up(old.parts), new_part), reranked)
-
-    def step(old: Column, _: Column) -> Column:
-        best = F.array_position(old.ranks, F.array_min(old.ranks)).cast("int") - 1
-        return bind(best, lambda at: F.when(at.isNull(), old).otherwise(merged(old, at)))
-
-    def fold(digits: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.octet_length(digits), F.lit(2))
-        first = bind(F.transform(starts, lambda start: F.substring(digits, start, 2)), unmerged)
-        ids = F.aggregate(starts, first, step, lambda last: F.transform(last.parts, rank))
-        return F.when(rank(digits).isNull(), ids).otherwise(F.array(rank(digits)))
-
-    return bind(F.hex(word), fold)
+    first = bind(bind(F.decode(word.cast("binary"), "ISO-8859-1"), byte_ids), unmerged)
+    last = F.aggregate(F.array_repeat(F.lit(0), n_bytes - 1), first, step)
+    return F.transform(F.slice(last, 2, n_bytes), lambda done: done.bitwiseAND(_NO_ID).cast("int"))
 
 
 def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same ids as `merge_word`, by a heap, for words on which its quadratic time would tell."""
-    if word in ranks:
-        return [ranks[word]]
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     merges: list[tuple[int, int, int, int]] = []
