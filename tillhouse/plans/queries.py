@@ -210,7 +210,10 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = stack(data.customers.select(*columns), data.orders.select(*columns))
     last_seen = sightings.groupBy("customer_id").agg(F.max("loaded_at").alias("loaded_at"))
     dormant = last_seen.where(F.col("loaded_at") < moment(DORMANT_SINCE)).select("customer_id")
-    warehouse = refresh.rebuild(Warehouse.temporary(spark), parquet_sources(data_dir))
+    sources = ("raw_customers", "raw_orders", "raw_items", "raw_products", "raw_tickets")
+    warehouse = _warehouse_holding(spark, {tables.bronze_table(s): data[s] for s in sources})
+    for models in (refresh.SILVER, refresh.GOLD):
+        refresh.build_models(warehouse, models)
     erasure.erase_customers(spark, warehouse.root, dormant, in_catalog=False)
 
     shown = {
