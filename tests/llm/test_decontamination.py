@@ -27,6 +27,7 @@ def test_search_equals_a_scan(spark, frame, tmp_path, monkeypatch, slop, broadca
     texts = [draw.choices("aaabbcd", k=draw.randrange(40)) for _ in range(30)]
     phrases = [draw.choices("aaabbcde", k=draw.randint(1, 6)) for _ in range(30)]
     monkeypatch.setattr(postings, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(postings, "_BLOCK_WORDS", 5)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 30)
 
     PositionalIndex.build(frame(TEXTS, list(enumerate(map(" ".join, texts)))), f"{tmp_path}/index")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts
+from tillhouse.operators.columns import with_costly_column
 from tillhouse.operators.joins import key_join
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.storage.scratch import materialize, materialize_measured, scratch_folder
@@ -21,6 +22,7 @@ BROADCAST_BYTES = 16 * 2**20
 _WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _RAREST_TERMS = 2
+_BLOCK_WORDS = 128
 _PLACE = ("phrase_id", "doc_no", "start")
 
 
@@ -80,20 +82,19 @@ class PositionalIndex:
         candidates = materialize(self._intersect_rarest(phrases, slop))
         candidate_docs = candidates.select("doc_no").distinct()
         postings = lookup(self.postings, candidate_docs, "doc_no", "left_semi")
-
-        expected = lookup(candidates, phrases, "phrase_id").select(
-            *_PLACE, F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-        )
-        position = F.col("start") + F.col("offset") + F.col("delay")
-        probes = expected.withColumn("delay", _delays(slop)).withColumn("position", position)
-        found = probes.join(postings, ["doc_no", "position", "term"], "left_semi")
-        nearest = found.groupBy(*_PLACE, "length", "offset").agg(F.min("delay").alias("delay"))
-        matches = nearest.groupBy(*_PLACE, "length").agg(
-            (F.max(position) + 1).alias("end"),
-            F.max("delay").alias("distance"),
-            ((F.count("*") == F.col("length")) & (F.min("delay") == 0)).alias("is_whole"),
+        placed = _with_context(lookup(candidates, phrases, "phrase_id"), postings, slop)
+
+        def delay(term: Column, offset: Column) -> Column:
+            """How late the term is, or -1 if it is missing."""
+            return F.array_position(F.slice("context", offset + 1, slop + 1), term).cast("int") - 1
+
+        timed = with_costly_column(placed, "delays", F.transform("terms", delay))
+        last = F.array_max(F.transform("delays", lambda late, offset: offset + late))
+        return timed.where(F.array_min("delays") == 0).select(
+            *_PLACE,
+            (F.col("start") + last + 1).alias("end"),
+            F.array_max("delays").alias("distance"),
         )
-        return matches.where("is_whole").drop("length", "is_whole")
 
     def _intersect_rarest(self, phrases: DataFrame, slop: int) -> DataFrame:
         """The places on which the lists of a phrase's rarest terms agree, less their offsets."""
@@ -127,6 +128,30 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return key_join(rows, stored, key, how, find_hot_keys(rows, key))
 
 
+def _with_context(candidates: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """Add the `context`: the terms posted from a candidate's start to where its phrase may end.
+
+    Postings are gathered in short blocks, so a candidate costs a row or two and not one per term.
+    """
+
+    def block(position: Column) -> Column:
+        return F.floor(position / _BLOCK_WORDS)
+
+    def in_order(order: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+    by_block = postings.groupBy("doc_no", block(F.col("position")).alias("block"))
+    blocks = by_block.agg(in_order("position", "term").alias("piece"))
+    first, last = F.greatest("start", F.lit(0)), F.col("start") + F.size("terms") + slop - 1
+    needed = candidates.withColumn("block", F.explode(F.sequence(block(first), block(last))))
+    skipped = F.greatest(first - F.col("block") * _BLOCK_WORDS, F.lit(0))
+    piece = F.slice("piece", skipped + 1, F.size("terms") + slop)
+    pieces = needed.join(blocks, ["doc_no", "block"]).withColumn("piece", piece)
+    before_text = F.array_repeat(F.lit(""), -F.col("start"))
+    context = F.concat(before_text, F.flatten(in_order("block", "piece")))
+    return pieces.groupBy(*_PLACE, "terms").agg(context.alias("context"))
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
