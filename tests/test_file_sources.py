@@ -1,6 +1,7 @@
 import csv
 import gzip
 import io
+import random
 from datetime import datetime
 
 import pytest
@@ -11,6 +12,7 @@ from tests.helpers import assert_rows, job_fails, settings
 from tillhouse.errors import InvalidInputError
 from tillhouse.functions.csv_text import MISSING_MARKERS
 from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.csv_records import Reading, cheapest_reading
 from tillhouse.sources.jsonl_files import read_jsonl
 from tillhouse.sources.locations import Source
 
@@ -42,7 +44,22 @@ def test_csv_round_trip_with_any_line_ends_and_splits(spark, tmp_path_factory, r
         assert_rows(read, [[cell or None for cell in record] for record in records])
 
 
-@pytest.mark.parametrize("note", ["plain", "a\r\nb", "a\n\n\r\n \n,b\r" * 9])
+@pytest.mark.parametrize(
+    ("alphabet", "reading"), [('a," \\#é\t', Reading.BY_LINE), ('a," \\#é\t\n', Reading.BY_FILE)]
+)
+def test_csv_round_trip_where_sparks_parser_is_exact(spark, folder_of, alphabet, reading):
+    draw, text = random.Random(0), io.StringIO()
+    cells = ["".join(draw.choices(alphabet, k=draw.randrange(6))) for _ in range(6000)]
+    records = [*zip(cells[::2], cells[1::2]), ("the", "end, quoted")]
+    csv.writer(text, lineterminator="\n").writerows([("a", "b"), *records])
+    location = folder_of(text.getvalue())
+    assert cheapest_reading(spark, location) == reading
+    assert_rows(read_csv(spark, location), [(a or None, b or None) for a, b in records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert cheapest_reading(spark, location) != Reading.BY_FILE
+
+
+@pytest.mark.parametrize("note", ["plain", "a\r\nb", "a\n\n\r\n \n,b\r" * 9], ids=len)
 def test_mixed_line_ends_change_and_merge_nothing(spark, folder_of, note):
     location = folder_of(
         f'\ufeffid,note,x\r\n1,a\n2,12" b\n\r\n3,"{note}"\r\n',

@@ -9,7 +9,7 @@ from tillhouse.functions.csv_text import marker_to_null, narrowest_type, split_c
 from tillhouse.functions.numbers import cast_error
 from tillhouse.functions.times import coerce_timestamp
 from tillhouse.operators.columns import column, unused_name, with_costly_column
-from tillhouse.sources.csv_records import has_plain_lines, read_records
+from tillhouse.sources.csv_records import Reading, cheapest_reading, read_records
 
 
 def read_csv(
@@ -26,18 +26,20 @@ def read_csv(
 
     Records end at LF or CRLF, even within one file, and quoted text stays as written. Large files
     are split among tasks. Turning `multi_line` off promises that no cell holds a line break, which
-    saves the pass that looks for one.
+    saves the pass that looks for one; so does a `schema` by which no column is text.
     """
-    cells = _read_cells(spark, location, multi_line)
     declared = StructType.fromDDL(schema) if schema else []
     types = {field.name: field.dataType.simpleString() for field in declared}
+    cells = _read_cells(spark, location, types, multi_line)
     if undeclared := [name for name in cells.columns if name not in types]:
         inferred = cells.agg(*(narrowest_type(column(name)) for name in undeclared)).first()
         types.update(zip(undeclared, inferred))
     return cells.select(*(_typed(name, types[name]).alias(name) for name in cells.columns))
 
 
-def _read_cells(spark: SparkSession, location: str, multi_line: bool) -> DataFrame:
+def _read_cells(
+    spark: SparkSession, location: str, types: dict[str, str], multi_line: bool
+) -> DataFrame:
     unnamed = spark.read.csv(location, escape='"', multiLine=True)
     as_written = list(unnamed.first() or ())
     if not as_written:
@@ -50,10 +52,12 @@ def _read_cells(spark: SparkSession, location: str, multi_line: bool) -> DataFra
     if is_renamed and len(unnamed.inputFiles()) > 1:
         raise InvalidInputError(f"The files of {location} have blank or repeated column names")
 
-    if multi_line and not has_plain_lines(spark, location):
+    has_text = any(types.get(name, "string") == "string" for name in header)
+    reading = cheapest_reading(spark, location) if multi_line and has_text else Reading.BY_LINE
+    if reading == Reading.BY_RECORD:
         cells = _cells_of_records(read_records(spark, location), as_written).toDF(*header)
     else:
-        cells = _cells_of_lines(spark, location, header, is_renamed)
+        cells = _cells_by_spark(spark, location, header, is_renamed, reading == Reading.BY_FILE)
     return cells.select(*(marker_to_null(column(name)).alias(name) for name in header))
 
 
@@ -73,8 +77,8 @@ def _cells_of_records(records: DataFrame, header: list[str | None]) -> DataFrame
     return data.select(*(F.get(cells, number) for number in range(len(header))))
 
 
-def _cells_of_lines(
-    spark: SparkSession, location: str, header: list[str], is_renamed: bool
+def _cells_by_spark(
+    spark: SparkSession, location: str, header: list[str], is_renamed: bool, whole_files: bool
 ) -> DataFrame:
     # Spark keeps the text of short and over-long records alike; only those are split again.
     irregular = unused_name("irregular_record", header)
@@ -85,6 +89,7 @@ def _cells_of_lines(
         enforceSchema=is_renamed,
         columnNameOfCorruptRecord=irregular,
         escape='"',
+        multiLine=whole_files,
     )
     text = F.col(irregular)
     over_long = text.isNotNull() & (F.size(split_cells(text)) > len(header))

@@ -5,6 +5,8 @@ each split of a file, is summed up by where it ends if it starts outside quotes
 if it starts inside (`from_inside`). One row per split then settles where every split starts.
 """
 
+from enum import IntEnum
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,16 +15,38 @@ from tillhouse.functions.csv_text import ends_inside_quotes
 _SPLIT = ["file", "split"]
 
 
-def has_plain_lines(spark: SparkSession, location: str) -> bool:
-    """Whether Spark's own parser can be trusted with the files, line by line.
+class Reading(IntEnum):
+    """The ways to read CSV files, cheapest first. Where several are exact they give equal rows."""
+
+    BY_LINE = 0  # Spark's parser on each line
+    BY_FILE = 1  # Spark's parser on each whole file
+    BY_RECORD = 2  # `read_records`
+
 
-    It cannot with a quoted line break, a carriage return within a line, or a line of white space.
+def cheapest_reading(spark: SparkSession, location: str) -> Reading:
+    """Look through the files for what Spark's own parser would get wrong, or leave to one task.
+
+    By line it stumbles over a quoted line break, a carriage return within a line, or a line of
+    white space. By file it changes carriage returns, overlooks a quote that is never closed, and
+    does not split a large file.
     """
     line = F.col("value")
-    has_inner_return = F.instr(line, "\r").between(1, F.length(line) - 1)
+    has_return = line.contains("\r")
     is_white = (line < "!") & (line != "\r") & line.rlike(r"\A[\x00-\x20]++\z")
-    is_awkward = ends_inside_quotes(line, False) | is_white | line.contains("\r") & has_inner_return
-    return spark.read.text(location, lineSep="\n").where(is_awkward).isEmpty()
+    has_inner_return = has_return & (F.instr(line, "\r") < F.length(line))
+    opens_or_closes = F.col("from_outside") | ~F.col("from_inside")
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    fails_by_line = F.bool_or(F.col("from_outside") | is_white | has_inner_return)
+    # No quote stays open if, in each split, the last line that could open or close one opens none.
+    is_doubtful = F.max_by("from_outside", F.when(opens_or_closes, F.col("line_no")))
+    fails_by_file = F.bool_or(has_return | (F.col("file_size") > split_bytes)) | is_doubtful
+    by_split = _lines(spark, location).groupBy(*_SPLIT)
+    splits = by_split.agg(fails_by_line.alias("line"), fails_by_file.alias("whole"))
+    line_fails, file_fails = splits.agg(F.bool_or("line"), F.bool_or("whole")).first()
+    if not line_fails:
+        return Reading.BY_LINE
+    return Reading.BY_RECORD if file_fails else Reading.BY_FILE
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
@@ -32,16 +56,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     quotes fails the job. Only the lines of one record are ever gathered.
     """
     text = F.col("value")
-    lines = spark.read.text(location, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        text,
-        text.isin("", "\r").alias("is_empty"),
-        ends_inside_quotes(text, False).alias("from_outside"),
-        ends_inside_quotes(text, True).alias("from_inside"),
-    )
-    lines = _chained(lines, _SPLIT, "line_no")
+    lines = _chained(_lines(spark, location), _SPLIT, "line_no")
 
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
     is_open = _by_start("from_outside", "from_inside")
@@ -59,6 +74,21 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     return whole.union(joined).select("file", "record_no", record.alias("record"))
 
 
+def _lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line, with a `line_no` that rises within its split."""
+    text = F.col("value")
+    return spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "_metadata.file_size",
+        F.monotonically_increasing_id().alias("line_no"),
+        text,
+        text.isin("", "\r").alias("is_empty"),
+        ends_inside_quotes(text, False).alias("from_outside"),
+        ends_inside_quotes(text, True).alias("from_inside"),
+    )
+
+
 def _chained(steps: DataFrame, within: list[str], order: str) -> DataFrame:
     """Make `from_outside` and `from_inside` tell of all steps up to each, not of it alone.
 

@@ -27,10 +27,10 @@ from tillhouse.operators.rows import drop_blank_lines
 def read_jsonl(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
     """Read one row per non-blank line, keeping nested values nested and absent keys null.
 
-    The columns are exactly the keys that occur, found by a first pass. That pass also refuses a
-    feed without any key, and a line that is not exactly one strict JSON object, naming its file and
-    text. So a load takes all records or none. Of keys that differ only by case, all but one get a
-    suffix.
+    The columns are exactly the keys that occur, found by a first pass, and a feed without any is
+    refused. Of keys that differ only by case, all but one get a suffix. A line that is not exactly
+    one strict JSON object fails the job with its file and text, so a load takes all records or
+    none.
 
     `schema` declares types by key, and a value that does not fit fails the job. The other keys get
     the type that fits all their values, or else are text.
@@ -38,11 +38,16 @@ def read_jsonl(spark: SparkSession, location: str, schema: str | None = None) ->
     declared = {key.name: key.dataType for key in StructType.fromDDL(schema)} if schema else {}
     complaint = F.format_string("Malformed JSON line in %s: %s", "_metadata.file_path", "value")
     strict = F.coalesce(json_fields(F.col("value")), F.raise_error(complaint))
-    records = with_costly_column(drop_blank_lines(spark.read.text(location)), "fields", strict)
+    lines = drop_blank_lines(spark.read.text(location))
+    records = with_costly_column(lines, "fields", strict)
 
-    undeclared_value = F.when(~F.col("key").isin([*declared]), F.col("value"))
-    by_key = records.select(F.explode("fields")).groupBy("key")
-    found = dict(sorted(by_key.agg(F.schema_of_variant_agg(undeclared_value)).collect()))
+    # Listing the keys is much cheaper than typing their values, and often all that is needed.
+    keys = lines.select(F.explode(F.json_object_keys("value"))).distinct()
+    found = dict.fromkeys(key for (key,) in keys.collect()) if declared else {}
+    if not found or found.keys() - declared:
+        by_key = records.select(F.explode("fields")).groupBy("key")
+        undeclared_value = F.when(~F.col("key").isin([*declared]), F.col("value"))
+        found = dict(sorted(by_key.agg(F.schema_of_variant_agg(undeclared_value)).collect()))
     if not found:
         raise InvalidInputError(f"{location} is empty")
     types = {key: data_type for key, data_type in declared.items() if key in found}
