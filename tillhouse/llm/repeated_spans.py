@@ -24,7 +24,7 @@ class SpanRule:
     """A span starts and ends at every sentence, and has `sentences` consecutive ones.
 
     It takes more until it has `min_words`, since short sentences recur by chance. It takes fewer if
-    those have `enough_words`, so that no repeated passage of that length goes unnoticed.
+    those have `enough_words`, so that a passage of one or two long sentences is noticed too.
     """
 
     sentences: int = 3
