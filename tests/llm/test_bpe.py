@@ -51,7 +51,8 @@ def test_the_sample_digests_without_a_shuffle(spark, corpus_dir, tiktoken_ids):
     result = queries.bpe_round_trip(spark, corpus_dir)
     docs = source_rows(corpus_dir, "documents")
     assert_rows(result, [(row["doc_id"], *digests(row["text"])) for row in docs])
-    assert "+- Exchange" not in physical_plan(result)
+    assert "Exchange" not in physical_plan(result)
+    assert len(physical_plan(result)) < 20_000
 
 
 def test_decoding_keeps_bytes_that_are_no_whole_characters(frame, vocabulary):

@@ -33,12 +33,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
     merges with the same rank the left one comes first. Time is about linear in the length of a
     text, even if it is a single word. An empty table stays empty.
     """
-    table = _common_word_ids(docs, vocabulary, table_words)
+    ranks = vocabulary.rank_map()
+    table = _common_word_ids(docs, vocabulary, ranks, table_words)
     shared = docs.sparkSession.sparkContext.broadcast((table, vocabulary.ranks))
 
     @F.arrow_udf("array<struct<word: string, ids: array<int>>>")
     def look_up(words: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_stretches(part, *shared.value) for part in _slices(words)])
+        found = pa.concat_arrays([_stretches(part, *shared.value) for part in _slices(words)])
+        # Workers outlive the task, and Arrow would keep their working memory for itself.
+        pa.default_memory_pool().release_unused()
+        return found
 
     def token_ids(stretches: Column, rank_map: Column) -> Column:
         def ids(stretch: Column) -> Column:
@@ -48,11 +52,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
         return F.flatten(F.flatten(F.transform(stretches, ids)))
 
     looked_up = look_up(vocabulary.words(F.col("text")))
-    encoded = F.zip_with(F.array(looked_up), F.array(vocabulary.rank_map()), token_ids)[0]
+    encoded = F.zip_with(F.array(looked_up), F.array(ranks), token_ids)[0]
     return docs.withColumn("token_ids", encoded)
 
 
-def _common_word_ids(docs: DataFrame, vocabulary: Vocabulary, table_words: int) -> pa.Table:
+def _common_word_ids(
+    docs: DataFrame, vocabulary: Vocabulary, ranks: Column, table_words: int
+) -> pa.Table:
     """The words that are pieces themselves, then up to `table_words` common ones, with `ids`."""
     words = docs.select(F.explode(vocabulary.words(F.col("text"))).alias("word"))
     counts = words.where(F.octet_length("word") <= _MAX_TABLE_WORD_BYTES).groupBy("word").count()
@@ -65,7 +71,7 @@ def _common_word_ids(docs: DataFrame, vocabulary: Vocabulary, table_words: int)
         if room >= 0:
             tiers.append(number)
 
-    ids = bind(vocabulary.rank_map(), lambda rank_map: merge_word(F.col("word"), rank_map))
+    ids = bind(ranks, lambda rank_map: merge_word(F.col("word"), rank_map))
     chosen = repeated.where(F.col("tier").isin(tiers))
     common = chosen.select("word", ids.alias("ids")).toArrow()
     whole = [piece for piece in vocabulary.ranks if piece.decode(errors="ignore").encode() == piece]

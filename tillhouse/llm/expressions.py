@@ -1,9 +1,9 @@
 """Building blocks for long column expressions."""
 
-import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: use(bound))
 
 
-def large_literal(value: list | dict, data_type: str) -> Column:
-    """A nested constant, sent as one JSON text that the optimizer folds into a single literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+def large_literal(elements: list, data_type: str) -> Column:
+    """An array literal in Spark's packed form, which is one run of bytes.
+
+    `lit` would box every element, and print them all in each of the many copies of a plan's text.
+    """
+    spark = SparkSession.active()
+    row = spark.createDataFrame(pa.table({"value": [elements]}))
+    plan = row.select(F.col("value").cast(data_type))._jdf.queryExecution().executedPlan()
+    packed = plan.executeCollect()[0].getArray(0)
+    literal = spark._jvm.org.apache.spark.sql.catalyst.expressions.Literal
+    return F.lit(literal(packed, plan.schema().fields()[0].dataType()))

@@ -44,7 +44,8 @@ class Vocabulary:
     def rank_map(self) -> Column:
         """A literal for `merge_word` that maps two ids to the rank of their bytes together.
 
-        Spark searches its own maps entry by entry, so this one is a hash table of short arrays. The
+        Spark searches its own maps entry by entry, so this one is a hash table of short arrays:
+        after the ids of the single bytes come the pairs of each bucket, and then their ranks. The
         first rank in each bucket is that of a pair which the bucket lacks.
         """
         pairs = [[] for _ in range(_RANK_BUCKETS)]
@@ -56,10 +57,7 @@ class Vocabulary:
                     pairs[pair % _RANK_BUCKETS].append(pair)
                     ranks[pair % _RANK_BUCKETS].append(rank << _ID_BITS)
         byte_ids = [self.ranks[bytes([byte])] for byte in range(256)]
-        return large_literal(
-            {"byte_ids": byte_ids, "pairs": pairs, "ranks": ranks},
-            "byte_ids array<long>, pairs array<array<long>>, ranks array<array<long>>",
-        )
+        return large_literal([[byte_ids], pairs, ranks], "array<array<array<long>>>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for. Null gives null, and an unknown id gives no bytes."""
@@ -71,9 +69,8 @@ class Vocabulary:
 
 def concat_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
     """The pieces at the given indexes, end to end."""
-    encoded = [base64.b64encode(piece).decode() for piece in pieces]
     # Only strings can be joined in linear time, and the casts leave the bytes as they are.
-    table = large_literal(encoded, "array<binary>").cast("array<string>")
+    table = large_literal([*pieces], "array<string>")
     return F.array_join(F.transform(ids, lambda index: F.get(table, index)), "").cast("binary")
 
 
@@ -85,12 +82,12 @@ def merge_word(word: Column, rank_map: Column) -> Column:
     rank together with the next part. So the least number names the merge, and a step looks up only
     the two ranks that it changes.
     """
-    n_bytes = F.octet_length(word)
+    n_bytes, singles, pairs, ranks = F.octet_length(word), rank_map[0][0], rank_map[1], rank_map[2]
 
     def part(own: Column, following: Column) -> Column:
         def rank(pair: Column) -> Column:
             bucket = pair % _RANK_BUCKETS
-            return rank_map.ranks[bucket][F.array_position(rank_map.pairs[bucket], pair)]
+            return ranks[bucket][F.array_position(pairs[bucket], pair)]
 
         pair = F.shiftleft(own, _ID_BITS).bitwiseOR(F.coalesce(following, F.lit(_NO_ID)))
         return bind(pair, rank).bitwiseOR(own)
@@ -112,7 +109,7 @@ def merge_word(word: Column, rank_map: Column) -> Column:
     def byte_ids(latin: Column) -> Column:
         return F.transform(
             F.array_repeat(F.lit(0), n_bytes + 1),
-            lambda _, at: F.when(at > 0, rank_map.byte_ids[F.ascii(F.substring(latin, at, 1))]),
+            lambda _, at: F.when(at > 0, singles[F.ascii(F.substring(latin, at, 1))]),
         )
 
     def unmerged(ids: Column) -> Column:
