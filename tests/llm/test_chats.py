@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import assert_rows, assert_scalable_plan, physical_plan, source_rows
 from tillhouse.llm import queries
 from tillhouse.llm.chats import format_chats
+from tillhouse.operators import skew
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -38,8 +39,11 @@ def joined_parts(result) -> dict[int, tuple[int, str]]:
     return chats
 
 
-@pytest.mark.parametrize("turns_per_part", [2, 100])
-def test_snapshots_collapse_however_they_are_numbered_and_cut(frame, turns_per_part):
+@pytest.mark.parametrize(("turns_per_part", "hot_rows"), [(2, 2), (100, 1000)])
+def test_snapshots_collapse_however_they_are_numbered_and_cut(
+    frame, monkeypatch, turns_per_part, hot_rows
+):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
     draw, rows = random.Random(0), []
     for conv_id in range(80):
         for at, turn in enumerate(sorted(draw.sample(range(-3, 9), draw.randint(1, 6)))):

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import materialize_counted
 from tillhouse.storage.scratch import materialize
 
 TURNS_PER_PART = 4_096
@@ -71,12 +72,14 @@ def format_chats(
         role.alias("role"),
         text.alias("text"),
     )
-    return _render(turns.join(_maximal_parts(turns), _PART).distinct(), template)
+    digests, hot = materialize_counted(turns.groupBy(*_PART, "order").count(), "conv_id", "count")
+    # One shuffle of the texts serves all steps, unless a row repeats too often for a single task.
+    by_part = (turns.distinct() if hot else turns).repartition(*_PART)
+    return _render(by_part.join(_maximal_parts(digests), _PART).distinct(), template)
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
+def _maximal_parts(digests: DataFrame) -> DataFrame:
     """The parts of the conversations to keep, with `n_copies`."""
-    digests = materialize(turns.select(*_PART, "order").distinct())
     numbered = _with_sum_before(digests, F.lit(1), "position")
     # A prefix hashes to the sum of 96-bit terms, each of which depends on its turn's position.
     high, low = (F.xxhash64(F.lit(seed), "position", "order.digest") for seed in range(2))
@@ -88,7 +91,8 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     kinds = wholes.groupBy("hash").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
-    maximal = kinds.join(prefixes, "hash", "left_anti").drop("hash")
+    # Stored, or the optimizer would run the anti-join first and send all copies to one task.
+    maximal = materialize(kinds).join(prefixes, "hash", "left_anti").drop("hash")
     return materialize(terms.select(*_PART).distinct().join(maximal, "conv_id"))
 
 
