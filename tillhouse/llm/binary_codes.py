@@ -15,6 +15,7 @@ _BITS_PER_ROTATION = 64
 _ROTATION_STEPS = 30
 _MAX_KEY_BITS = 30
 _PROBES = 4_000
+_SIGNATURE_BITS = 128
 
 
 def unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -40,7 +41,7 @@ class BinaryCoder:
     centre: np.ndarray
     planes: np.ndarray  # one column for each bit
     key_bits: int
-    radius: int  # codes that differ in more bits are no candidates
+    radius: int  # signatures that differ in more bits are no candidates
     recall: float  # the measured share of pairs right at the threshold that become candidates
 
     @property
@@ -55,6 +56,12 @@ class BinaryCoder:
         pieces = self.bits(units).reshape(len(units), self.n_tables, self.key_bits)
         return pieces @ (1 << np.arange(self.key_bits, dtype=np.int32))
 
+    def signatures(self, units: np.ndarray) -> np.ndarray:
+        """The start of each row's code in 64-bit words, which is enough to tell near from far."""
+        start = self.bits(units)[:, :_SIGNATURE_BITS]
+        padded = np.pad(start, [(0, 0), (0, _SIGNATURE_BITS - start.shape[1])])
+        return np.packbits(padded, axis=1).view(np.int64)
+
     @classmethod
     def fit(
         cls, units: np.ndarray, threshold: float, code_bits: int, min_recall: float
@@ -77,11 +84,10 @@ class BinaryCoder:
         flips = ((probes - centre) @ planes > 0) != ((neighbours - centre) @ planes > 0)
         for key_bits in range(min(_MAX_KEY_BITS, code_bits), 0, -1):
             used = code_bits - code_bits % key_bits
-            distances = flips[:, :used].reshape(_PROBES, -1, key_bits).sum(axis=2)
-            found = (distances == 0).any(axis=1)
+            found = (~flips[:, :used]).reshape(_PROBES, -1, key_bits).all(axis=2).any(axis=1)
             if found.mean() >= min_recall:
                 break
-        radius = distances[found].sum(axis=1).max(initial=0)
+        radius = flips[found, : min(used, _SIGNATURE_BITS)].sum(axis=1).max(initial=0)
         return cls(centre, planes[:, :used], key_bits, int(radius), float(found.mean()))
 
 

@@ -1,8 +1,8 @@
 """Grouping embeddings that point almost the same way, through an index of binary codes.
 
 Equal vectors count as one. Every other vector enters each Hamming table under a piece of its code.
-Candidates share a piece and are close in the whole code, and only vectors that have candidates are
-fetched, to decide by their true cosine.
+Candidates share a piece and are close in Hamming distance, and only vectors that have candidates
+are fetched, to decide by their true cosine.
 """
 
 import logging
@@ -33,7 +33,7 @@ TILE_ROWS = 512
 def near_vector_groups(
     embeddings: DataFrame,
     threshold: float = THRESHOLD,
-    code_bits: int = 256,
+    code_bits: int | None = None,
     min_recall: float = 0.98,
     sample_rows: int = 8_000,
 ) -> DataFrame:
@@ -42,8 +42,8 @@ def near_vector_groups(
     Rows link if they have the same `label` and their `embedding`s have a cosine of `threshold` or
     more. No link is false, and the index is tuned to find `min_recall` of those right at the
     threshold and more of the closer ones. It is fitted on at most `sample_rows` vectors but holds
-    all. More `code_bits` allow longer keys, which keep buckets small when a label has many
-    millions of rows.
+    all. By default the codes grow with the table, from 256 `code_bits`, so that longer keys keep
+    the buckets small at the same recall.
 
     `n_links` counts the other rows linked directly, `component_id` is the lowest id that links lead
     to, and `kept` marks the rows with that id. A row links with nothing if its label is null, or
@@ -69,9 +69,16 @@ def near_vector_groups(
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     nodes, figures = materialize_measured(numbered)
     n_nodes = figures["row_count"]
+    code_bits = code_bits or round(256 * max(n_nodes / 1e6, 1) ** 0.25)
     coder = BinaryCoder.fit(_sample(nodes, n_nodes, sample_rows), threshold, code_bits, min_recall)
     log.info("%d tables of %d bits, recall %.3f", coder.n_tables, coder.key_bits, coder.recall)
-    links = materialize(_rerank(_retrieve(nodes, n_nodes, coder), nodes, coder, threshold))
+    codes = materialize(_encode(nodes, coder))
+    fetched = (
+        _retrieve(codes, n_nodes, coder)
+        .join(codes.select("node", "keys"), "node")
+        .join(nodes.select("node", "embedding", "n_rows"), "node")
+    )
+    links = materialize(_rerank(fetched, coder, threshold))
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = with_leaders(nodes.drop("embedding"), links.select("node", "root"))
@@ -94,24 +101,28 @@ def _sample(nodes: DataFrame, n_nodes: int, sample_rows: int) -> np.ndarray:
     return unit_rows(vectors, np.bincount(vectors.value_lengths().to_numpy()).argmax())
 
 
-def _retrieve(nodes: DataFrame, n_nodes: int, coder: BinaryCoder) -> DataFrame:
-    """The entries of the Hamming tables that have a candidate in their pair of tiles."""
+def _encode(nodes: DataFrame, coder: BinaryCoder) -> DataFrame:
+    @F.arrow_udf("keys array<int>, signature array<long>")
+    def code(vectors: pa.Array) -> pa.Array:
+        units = unit_rows(vectors, len(coder.centre))
+        columns = [_as_lists(coder.keys(units)), _as_lists(coder.signatures(units))]
+        return pa.StructArray.from_arrays(columns, ["keys", "signature"])
+
+    return nodes.withColumn("code", code("embedding")).select("node", "scope", "code.*")
 
-    @F.arrow_udf("array<int>")
-    def table_keys(vectors: pa.Array) -> pa.Array:
-        keys = coder.keys(unit_rows(vectors, len(coder.centre)))
-        return pa.ListArray.from_arrays(range(0, keys.size + 1, coder.n_tables), keys.ravel())
+
+def _retrieve(codes: DataFrame, n_nodes: int, coder: BinaryCoder) -> DataFrame:
+    """The entries of the Hamming tables that have a candidate in their pair of tiles."""
 
     def with_candidates(pair: pa.Table) -> pa.Table:
-        return pair.take(np.unique(_candidates(pair, coder)))
+        return pair.take(np.flatnonzero(np.bincount(np.concatenate(_candidates(pair, coder)))))
 
     # Most buckets are tiny, so many share a cell that is about half a tile.
     n_cells = 2 * n_nodes // TILE_ROWS + 1
     bucket = F.xxhash64("scope", "key")
-    coded = nodes.select("node", "scope", table_keys("embedding").alias("keys"))
-    entries = coded.select("*", F.posexplode("keys").alias("table", "key")).select(
+    entries = codes.select("*", F.posexplode("keys").alias("table", "key")).select(
         "node",
-        "keys",
+        "signature",
         bucket.alias("bucket"),
         (F.pmod(bucket, n_cells) * coder.n_tables + F.col("table")).alias("cell"),
         F.lit(0).alias("level"),
@@ -120,15 +131,17 @@ def _retrieve(nodes: DataFrame, n_nodes: int, coder: BinaryCoder) -> DataFrame:
     return dealt.groupBy(*TILE_PAIR).applyInArrow(with_candidates, dealt.schema)
 
 
-def _rerank(
-    entries: DataFrame, nodes: DataFrame, coder: BinaryCoder, threshold: float
-) -> DataFrame:
+def _rerank(fetched: DataFrame, coder: BinaryCoder, threshold: float) -> DataFrame:
     """Per pair of tiles and linked `node`: a `root` that it reaches, and its `n_links` there."""
 
     def link(pair: pa.Table) -> pa.Table:
         vectors = pair["embedding"].combine_chunks()
         units = unit_rows(vectors, vectors.value_lengths().to_numpy().max())
         left, right = _candidates(pair, coder)
+        # Two vectors count only in the first table in which they meet.
+        for earlier in _as_matrix(pair["keys"]).T[: pair["cell"][0].as_py() % coder.n_tables]:
+            new = earlier[left] != earlier[right]
+            left, right = left[new], right[new]
         close = (units @ units.T)[left, right] >= threshold
         left, right = left[close], right[close]
 
@@ -138,17 +151,20 @@ def _rerank(
         roots = ids[lowest_reachable(left, right, len(ids))]
         return pa.table({"node": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
-    fetched = entries.join(nodes.select("node", "embedding", "n_rows"), "node")
     return fetched.groupBy(*TILE_PAIR).applyInArrow(link, "node long, root long, n_links long")
 
 
 def _candidates(pair: pa.Table, coder: BinaryCoder) -> tuple[np.ndarray, np.ndarray]:
-    """Rows in one bucket with close codes. Two rows count only in the first table they share."""
-    table = pair["cell"][0].as_py() % coder.n_tables
-    keys = pair["keys"].combine_chunks().flatten().to_numpy().reshape(-1, coder.n_tables)
+    """The rows that share a bucket and have close signatures."""
+    signatures = _as_matrix(pair["signature"]).view(np.uint64)
     left, right = matching_rows(pair, pair["bucket"].to_numpy(), np.equal)
-    for earlier in keys.T[:table]:
-        new = earlier[left] != earlier[right]
-        left, right = left[new], right[new]
-    close = np.bitwise_count(keys[left] ^ keys[right]).sum(axis=1) <= coder.radius
+    close = np.bitwise_count(signatures[left] ^ signatures[right]).sum(axis=1) <= coder.radius
     return left[close], right[close]
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(range(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
+def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
