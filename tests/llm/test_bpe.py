@@ -4,6 +4,7 @@ import string
 import struct
 
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ TRICKY = [
     "It's <|endoftext|> they'LL   say\n\n\n 1234567 ½ ٣",
     "a\xa0\xa0b\x85\x85c\u2028 d\x1c\x1ce\u200b\u3000\ufeff ",
     "naïve 日本語のテキスト \U0001f469\u200d\U0001f467 e\u0301\x00\x7f",
+    "\u0870's \U00031350'll \U00010d4a've \U00016ac1'd \U000e0080's",
     *(letter * length for letter in "a= é" for length in (2, 3, 7, 128, 256, 257)),
 ]
 
@@ -42,6 +44,16 @@ def test_the_heap_merges_as_tiktoken_does(vocabulary, tiktoken_ids, words):
         assert merge_long_word(word.encode(), vocabulary.ranks) == tiktoken_ids(word)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+", r"[^\s\p{L}\p{N}]+"])
+def test_every_character_is_classed_as_tiktoken_classes_it(frame, pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    encoding = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    matches = Vocabulary(ranks, pattern).words(F.col("text"))
+    (words,) = frame("text string", [everything]).select(matches).first()
+    assert not set("".join(words)) ^ set(encoding.decode(encoding.encode_ordinary(everything)))
+
+
 def test_the_sample_digests_without_a_shuffle(spark, corpus_dir, tiktoken_ids):
     def digests(text: str) -> tuple:
         ids = tiktoken_ids(text)

@@ -2,6 +2,7 @@
 
 import base64
 import heapq
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -15,6 +16,26 @@ from tillhouse.llm.expressions import bind, large_literal
 # Contractions, runs of letters, digits or signs with a leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode 14 to 16 added. Java 17 takes them for unassigned.
+_RECENT_CODE_POINTS = {
+    r"\p{L}": """
+        0870-0887 0889-088E 08B5 08C8-08C9 0C5D 0CDD 170D 171F 1B4C 1C89-1C8A 2C2F 2C5F 9FFD-9FFF
+        A7C0-A7C1 A7CB-A7CD A7D0-A7D1 A7D3 A7D5-A7DC A7F2-A7F4 10570-1057A 1057C-1058A 1058C-10592
+        10594-10595 10597-105A1 105A3-105B1 105B3-105B9 105BB-105BC 105C0-105F3 10780-10785
+        10787-107B0 107B2-107BA 10D4A-10D65 10D6F-10D85 10EC2-10EC4 10F70-10F81 11071-11072 11075
+        1123F-11240 11380-11389 1138B 1138E 11390-113B5 113B7 113D1 113D3 11740-11746 11AB0-11ABF
+        11BC0-11BE0 11F02 11F04-11F10 11F12-11F33 12F90-12FF0 1342F 13441-13446 13460-143FA
+        16100-1611D 16A70-16ABE 16D40-16D6C 18CFF 1AFF0-1AFF3 1AFF5-1AFFB 1AFFD-1AFFE 1B11F-1B122
+        1B132 1B155 1DF00-1DF1E 1DF25-1DF2A 1E030-1E06D 1E290-1E2AD 1E4D0-1E4EB 1E5D0-1E5ED 1E5F0
+        1E7E0-1E7E6 1E7E8-1E7EB 1E7ED-1E7EE 1E7F0-1E7FE 2A6DE-2A6DF 2B735-2B739 2EBF0-2EE5D
+        31350-323AF
+    """,
+    r"\p{N}": """
+        10D40-10D49 116D0-116E3 11BF0-11BF9 11F50-11F59 16130-16139 16AC0-16AC9 16D70-16D79
+        1CCF0-1CCF9 1D2C0-1D2D3 1E4F0-1E4F9 1E5F1-1E5FA
+    """,
+}
+
 _RANK_BUCKETS = 32_749
 _ID_BITS = 24
 _NO_ID = 2**_ID_BITS - 1
@@ -38,8 +59,13 @@ class Vocabulary:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
 
     def words(self, text: Column) -> Column:
-        """The matches of the split pattern, by the JVM's Unicode classes. Null has none."""
-        return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?U){self.pattern}"), 0)
+        """The matches of the split pattern, by Unicode 16's letters and numbers. Null has none."""
+        pattern = self.pattern
+        for known, code_points in _RECENT_CODE_POINTS.items():
+            recent = "".join(re.sub(r"\w+", r"\\x{\g<0>}", code_points).split())
+            # Java tries ranges one by one, so only unassigned characters get that far.
+            pattern = pattern.replace(known, rf"[{known}[\p{{Cn}}&&[{recent}]]]")
+        return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?U){pattern}"), 0)
 
     def rank_map(self) -> Column:
         """A literal for `merge_word` that maps two ids to the rank of their bytes together.
