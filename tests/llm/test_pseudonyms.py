@@ -17,6 +17,10 @@ SECRET = "made up"
 
 CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"]
 PHONES = ["+1 (415) 555-0132", "415-555-0132", "(415) 555.0132", "+14155550132", "+49 30 123456"]
+IBANS = [
+    *["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    *["NO9386011117947", "FR14 2004 1010 0505 0001 3M02 606", "PL61109010140000071219812874"],
+]
 DATES = {
     "2024-02-29": "%Y-%m-%d",
     "2024/02/29": "%Y/%m/%d",
@@ -25,6 +29,7 @@ DATES = {
 }
 VALID = {
     "card": CARDS,
+    "iban": IBANS,
     "phone": PHONES,
     "date": [*DATES, "1900-01-01"],
     "ip": ["192.0.2.17", "0.0.0.0", "255.255.255.255"],
@@ -33,6 +38,7 @@ VALID = {
 }
 INVALID = [
     *["4111111111111112", "0000000000000000", "x4111111111111111", "0.4111111111111111"],
+    *["DE88370400440532013000", "DE8937040044053201300", "XDE89370400440532013000"],
     *["2023-02-29", "13/13/2024", "1899-12-31", "256.1.1.1", "01.2.3.4", "1.2.3.4.5"],
     *["666-12-3456", "123-00-4567", "900-12-3456", "+123", "a@b", "version 2.0", "42"],
 ]
@@ -43,6 +49,11 @@ def passes_luhn(number: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def passes_mod_97(iban: str) -> bool:
+    symbols = (iban[4:] + iban[:4]).replace(" ", "")
+    return int("".join(str(int(symbol, 36)) for symbol in symbols)) % 97 == 1
+
+
 def shape(text: str) -> str:
     return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", text)))
 
@@ -83,6 +94,8 @@ def test_valid_values_change_within_their_format_and_others_stay(outcomes, new):
 
 def test_pseudonyms_are_valid_and_link_all_spellings(new):
     assert all(passes_luhn(new[card]) and new[card][0] == card[0] for card in CARDS)
+    assert all(passes_mod_97(new[iban]) and new[iban][:2] == iban[:2] for iban in IBANS)
+    assert new[IBANS[0]].replace(" ", "") == new[IBANS[1]]
     assert all(ipaddress.ip_address(new[address]) for address in VALID["ip"])
     assert len({re.sub(r"\D", "", new[card]) for card in CARDS[:3]}) == 1
     assert len({re.sub(r"\D", "", new[phone])[-10:] for phone in PHONES[:4]}) == 1

@@ -23,6 +23,25 @@ _FIRST_DAY, _DAYS_ROOT = date(1900, 1, 1), 270
 
 _BASE_26_DIGITS = (string.digits + string.ascii_uppercase)[:26]
 
+# Country codes by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE ME RS",
+    23: "AE GI IL",
+    24: "AD CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -36,10 +55,10 @@ class Kind:
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Replace the personal data in each `text`, and add `n_replaced` and the `replaced_kinds`.
 
-    These are card numbers that pass the Luhn check, social security numbers, phone numbers, IPv4
-    addresses, real dates from 1900 to August 2099, and the ASCII letters and digits before the @ of
-    an e-mail address. Everything else, and the length of the text, is unchanged. Where candidates
-    overlap, the one that starts first is taken.
+    These are card numbers that pass the Luhn check, IBANs with the right check digits, social
+    security numbers, phone numbers, IPv4 addresses, real dates from 1900 to August 2099, and the
+    ASCII letters and digits before the @ of an e-mail address. Everything else, and the length of
+    the text, is unchanged. Where candidates overlap, the one that starts first is taken.
 
     Every row is treated on its own, so ids and repeats play no part. Null and empty texts stay so.
     """
@@ -72,6 +91,33 @@ def _card(match: Column, cipher: Feistel) -> Column:
     return bind(_digits(match), replace)
 
 
+def _iban(match: Column, cipher: Feistel) -> Column:
+    """The country and all other letters stay, and the two check digits are worked out anew."""
+    country, account = F.left(match, F.lit(2)), F.substr(match, F.lit(5))
+
+    def checked(body: Column) -> Column:
+        def with_symbol(rest: Column, symbol: Column) -> Column:
+            return F.concat(rest, F.conv(symbol, 36, 10)).cast("int") % 97
+
+        symbols = F.regexp_extract_all(F.concat(body, country, F.lit("00")), F.lit(r"\S"), 0)
+        check = 98 - F.aggregate(symbols, F.lit(0), with_symbol)
+        return F.format_string("%s%02d%s", country, check, body)
+
+    def replace(run: Column, number: Column) -> Column:
+        return cipher.permute_digits(run, F.concat_ws(":", F.lit("iban"), country, number))
+
+    runs = F.transform(F.regexp_extract_all(_digits(account), F.lit(r"\d{1,18}"), 0), replace)
+    new = _refill(account, F.array_join(runs, ""))
+    return F.when(checked(account) == match, bind(new, checked))
+
+
+def _iban_pattern(length: int, countries: str) -> str:
+    """In one piece, or in groups of four."""
+    n_groups, n_left = divmod(length - 4, 4)
+    groups = rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]{{4}}){{{n_groups}}}"
+    return rf"{groups} ?[A-Z\d]{{{n_left}}}" if n_left else groups
+
+
 def _social_security_number(match: Column, cipher: Feistel) -> Column:
     """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
     area, group, serial = (F.split(match, "-")[part].cast("long") for part in range(3))
@@ -157,6 +203,7 @@ def _email(match: Column, cipher: Feistel) -> Column:
 _NUMBERS = [
     *map(_date_kind, ["yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd.MM.yyyy"]),
     Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Kind("iban", "|".join(_iban_pattern(*entry) for entry in _IBAN_COUNTRIES.items()), _iban),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Kind(
@@ -171,7 +218,8 @@ KINDS = [_EMAIL, *_NUMBERS]
 # A number stands on its own: not within a word or a decimal, though a time may follow a date.
 _CANDIDATE = (
     rf"(?<![\p{{L}}\d._%+-]){_EMAIL.pattern}"
-    rf"|(?=[\d(+])(?<![A-Za-z\d])(?<!\d\.)(?:{'|'.join(kind.pattern for kind in _NUMBERS)})"
+    r"|(?=[\d(+]|[A-Z]{2}\d)(?<![A-Za-z\d])(?<!\d\.)"
+    rf"(?:{'|'.join(kind.pattern for kind in _NUMBERS)})"
     r"(?:(?![A-Za-z\d]|\.\d)|(?=T\d\d:))"
 )
 
