@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -30,7 +31,8 @@ def test_the_sample_equals_brute_force(spark, corpus_dir, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("cell_rows", "tile_rows", "radius"), [(10_000, 1000, 3), (300, 16, 3), (300, 1000, 5)]
+    ("cell_rows", "tile_rows", "radius"),
+    [(10_000, 1000, 3), (300, 16, 3), (300, 1000, 5), (0.001, 1000, 3)],
 )
 def test_no_link_is_lost_between_cells_or_tiles(frame, monkeypatch, cell_rows, tile_rows, radius):
     monkeypatch.setattr(simhash, "CELL_ROWS", cell_rows)
@@ -48,6 +50,15 @@ def test_no_link_is_lost_between_cells_or_tiles(frame, monkeypatch, cell_rows, t
     assert_rows(groups.select("first", "leader"), enumerate(leaders))
 
 
+@pytest.mark.parametrize(("n_cells", "n_masks"), [(1, 1), (2**16, 4), (2**20, 10), (2**30, 20)])
+def test_masks_can_fill_the_cells_and_one_misses_any_three_bits(n_cells, n_masks):
+    masks = [mask % 2**64 for mask in simhash.cell_masks(n_cells, radius=3)]
+    assert len(masks) == n_masks
+    assert all(2 ** mask.bit_count() >= n_cells for mask in masks)
+    for flips in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert not all(mask & flips for mask in masks)
+
+
 def test_a_crowded_cell_is_cut_up_and_distant_levels_never_meet(spark):
     rows = spark.range(3000).select(
         F.col("id").alias("node"), F.lit(0).alias("cell"), (F.col("id") % 3 * 2).alias("level")

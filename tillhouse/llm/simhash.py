@@ -3,12 +3,12 @@
 Equal fingerprints count as one, so any number of copies costs one row. The others are tiled by
 population count and compared by exclusive-or and bit counts. Two rules spare comparisons, and
 neither loses a link. Tiles whose population counts differ by more than the radius are not paired.
-And of radius + 1 bands of bits, linked fingerprints agree in at least one, so each band deals the
-fingerprints into cells of a constant size and only tiles of one cell meet.
+And linked fingerprints agree under at least one of a few masks of bits, so each mask deals the
+fingerprints into cells of about a constant size and only tiles of one cell meet.
 """
 
 import math
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ CELL_ROWS = 32_768
 TILE_ROWS = 4_096
 
 _SEED = 42
+_MAX_BANDS_PER_MASK = 4
 _SHINGLES_PER_SLAB = 65_536
 
 
@@ -87,15 +88,33 @@ def drop_near_copies(
     return single.join(leaders, key, "left_semi").drop(key, rank)
 
 
+def cell_masks(n_cells: int, radius: int) -> list[int]:
+    """Masks of bits, under at least one of which any two linked fingerprints are equal.
+
+    Of `radius` + k bands of bits, k have no difference, so every choice of k bands is a mask
+    (Manku, Jain and Das Sarma, 2007). Wider masks can fill more of the `n_cells`, but it takes more
+    of them. The k with the fewest comparisons is chosen: at radius 3 that means four masks of 16
+    bits up to some five billion fingerprints, and then ten of 25 or more.
+    """
+    if n_cells <= 1:
+        return [0]
+
+    def comparisons(k: int) -> float:
+        return math.comb(radius + k, k) / min(n_cells, 2 ** (64 * k // (radius + k)))
+
+    k = min(range(1, _MAX_BANDS_PER_MASK + 1), key=comparisons)
+    bands = [sum(1 << bit for bit in range(band, 64, radius + k)) for band in range(radius + k)]
+    return np.array([*map(sum, combinations(bands, k))], np.uint64).view(np.int64).tolist()
+
+
 def fingerprint_links(nodes: DataFrame, n_nodes: int, radius: int) -> DataFrame:
     """Edges that connect the distinct fingerprints in `node` just as all their links would."""
-    n_cells = math.ceil(n_nodes / CELL_ROWS)
-    n_bands = radius + 1 if n_cells > 1 else 1
+    n_cells = max(math.ceil(n_nodes / CELL_ROWS), 1)
+    masks = cell_masks(n_cells, radius)
 
-    def cell(band: int) -> Column:
-        mask = np.uint64(sum(1 << bit for bit in range(band, 64, n_bands))).view(np.int64)
-        bits = F.col("node").bitwiseAND(F.lit(int(mask)))
-        return F.pmod(F.xxhash64(bits), max(n_cells, 1)) * n_bands + band
+    def cell(number: int) -> Column:
+        bits = F.col("node").bitwiseAND(F.lit(masks[number]))
+        return F.pmod(F.xxhash64(bits), n_cells) * len(masks) + number
 
     def compare(pair: pa.Table) -> pa.Table:
         prints = pair["node"].to_numpy()
@@ -107,7 +126,7 @@ def fingerprint_links(nodes: DataFrame, n_nodes: int, radius: int) -> DataFrame:
 
     placed = nodes.select(
         "node",
-        F.explode(F.array(*map(cell, range(n_bands)))).alias("cell"),
+        F.explode(F.array(*map(cell, range(len(masks))))).alias("cell"),
         F.bit_count("node").alias("level"),
     )
     dealt = deal_to_tile_pairs(placed, TILE_ROWS, reach=radius)
