@@ -84,3 +84,8 @@ def test_odd_rows(odd_docs, vocabulary, tiktoken_ids):
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(InvalidInputError, match="each of the 256 bytes"):
         Vocabulary({b"a": 0})
+
+
+def test_ranks_must_fit_the_rank_map():
+    with pytest.raises(InvalidInputError, match="Ranks must be below"):
+        Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"ab": 2**20})

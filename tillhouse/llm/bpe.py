@@ -44,16 +44,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
         pa.default_memory_pool().release_unused()
         return found
 
-    def token_ids(stretches: Column, rank_map: Column) -> Column:
+    def nested_ids(stretches: Column, rank_map: Column) -> Column:
         def ids(stretch: Column) -> Column:
             merged = F.when(stretch.word.isNotNull(), merge_word(stretch.word, rank_map))
             return F.array(F.coalesce(merged, F.array()), stretch.ids)
 
-        return F.flatten(F.flatten(F.transform(stretches, ids)))
+        return F.transform(stretches, ids)
 
     looked_up = look_up(vocabulary.words(F.col("text")))
-    encoded = F.zip_with(F.array(looked_up), F.array(ranks), token_ids)[0]
-    return docs.withColumn("token_ids", encoded)
+    nested = F.zip_with(F.array(looked_up), F.array(ranks), nested_ids)[0]
+    # Outside a lambda, flattening is compiled and boxes no id.
+    return docs.withColumn("token_ids", F.flatten(F.flatten(nested)))
 
 
 def _common_word_ids(

@@ -3,8 +3,10 @@
 import base64
 import heapq
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, product
 from pathlib import Path
 
 from pyspark.sql import Column
@@ -14,7 +16,7 @@ from tillhouse.errors import InvalidInputError
 from tillhouse.llm.expressions import bind, large_literal
 
 # Contractions, runs of letters, digits or signs with a leading space, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The letters and numbers that Unicode 14 to 16 added. Java 17 takes them for unassigned.
 _RECENT_CODE_POINTS = {
@@ -36,8 +38,8 @@ _RECENT_CODE_POINTS = {
     """,
 }
 
-_RANK_BUCKETS = 32_749
-_ID_BITS = 24
+_RANK_BUCKETS = 65_521
+_ID_BITS = 20
 _NO_ID = 2**_ID_BITS - 1
 
 
@@ -51,6 +53,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise InvalidInputError("A byte-level vocabulary must rank each of the 256 bytes")
+        if max(self.ranks.values()) >= _NO_ID:
+            raise InvalidInputError(f"Ranks must be below {_NO_ID}")
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -70,20 +74,29 @@ class Vocabulary:
     def rank_map(self) -> Column:
         """A literal for `merge_word` that maps two ids to the rank of their bytes together.
 
-        Spark searches its own maps entry by entry, so this one is a hash table of short arrays:
-        after the ids of the single bytes come the pairs of each bucket, and then their ranks. The
-        first rank in each bucket is that of a pair which the bucket lacks.
+        Spark searches its own maps entry by entry, so this one is a hash table in one flat array.
+        It starts with a header for each bucket, which says where its slots start and how many there
+        are: so many that each pair has its own. A slot holds a pair above its rank. Between headers
+        and slots lie the parts that a fold starts from: each byte alone, and before each other.
         """
-        pairs = [[] for _ in range(_RANK_BUCKETS)]
-        ranks = [[_NO_ID << _ID_BITS] for _ in range(_RANK_BUCKETS)]
+        buckets = defaultdict(dict)
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
                 if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
                     pair = self.ranks[piece[:cut]] << _ID_BITS | self.ranks[piece[cut:]]
-                    pairs[pair % _RANK_BUCKETS].append(pair)
-                    ranks[pair % _RANK_BUCKETS].append(rank << _ID_BITS)
-        byte_ids = [self.ranks[bytes([byte])] for byte in range(256)]
-        return large_literal([[byte_ids], pairs, ranks], "array<array<array<long>>>")
+                    buckets[pair % _RANK_BUCKETS][pair] = rank
+        singles = [bytes([byte]) for byte in range(256)]
+        parts = [_NO_ID << _ID_BITS | self.ranks[own] for own in singles]
+        for own, following in product(singles, singles):
+            parts.append(self.ranks.get(own + following, _NO_ID) << _ID_BITS | self.ranks[own])
+        empty_bucket = (_RANK_BUCKETS + len(parts)) << _ID_BITS | 1
+        table = [empty_bucket] * _RANK_BUCKETS + parts + [_NO_ID]
+        for bucket, ranks in buckets.items():
+            size = next(n for n in count(len(ranks)) if len({p % n for p in ranks}) == len(ranks))
+            slots = {pair % size: pair << _ID_BITS | rank for pair, rank in ranks.items()}
+            table[bucket] = len(table) << _ID_BITS | size
+            table += [slots.get(slot, _NO_ID) for slot in range(size)]
+        return large_literal(table, "array<long>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for. Null gives null, and an unknown id gives no bytes."""
@@ -108,12 +121,16 @@ def merge_word(word: Column, rank_map: Column) -> Column:
     rank together with the next part. So the least number names the merge, and a step looks up only
     the two ranks that it changes.
     """
-    n_bytes, singles, pairs, ranks = F.octet_length(word), rank_map[0][0], rank_map[1], rank_map[2]
+    n_bytes = F.octet_length(word)
+    seams = F.array_repeat(F.lit(0), n_bytes - 1)
 
     def part(own: Column, following: Column) -> Column:
         def rank(pair: Column) -> Column:
-            bucket = pair % _RANK_BUCKETS
-            return ranks[bucket][F.array_position(pairs[bucket], pair)]
+            header = F.get(rank_map, (pair % _RANK_BUCKETS).cast("int"))
+            slot = F.shiftright(header, _ID_BITS) + pair % header.bitwiseAND(_NO_ID)
+            # In the slot of another pair, high bits remain.
+            found = F.get(rank_map, slot.cast("int")).bitwiseXOR(F.shiftleft(pair, _ID_BITS))
+            return F.shiftleft(F.least(found, F.lit(_NO_ID)), _ID_BITS)
 
         pair = F.shiftleft(own, _ID_BITS).bitwiseOR(F.coalesce(following, F.lit(_NO_ID)))
         return bind(pair, rank).bitwiseOR(own)
@@ -132,17 +149,19 @@ def merge_word(word: Column, rank_map: Column) -> Column:
         with_merge = bind(F.array_position(parts, best).cast("int"), merged)
         return F.when(best < _NO_ID << _ID_BITS, with_merge).otherwise(parts)
 
-    def byte_ids(latin: Column) -> Column:
-        return F.transform(
-            F.array_repeat(F.lit(0), n_bytes + 1),
-            lambda _, at: F.when(at > 0, singles[F.ascii(F.substring(latin, at, 1))]),
-        )
+    def unmerged(latin: Column) -> Column:
+        def byte(at: Column | int) -> Column:
+            return F.ascii(F.substring(latin, at, 1))
 
-    def unmerged(ids: Column) -> Column:
-        return F.transform(ids, lambda own, at: part(own, F.get(ids, at + 1)))
+        def inner(_: Column, at: Column) -> Column:
+            both = F.shiftleft(byte(at + 1), 8).bitwiseOR(byte(at + 2))
+            return F.get(rank_map, both + (_RANK_BUCKETS + 256))
 
-    first = bind(bind(F.decode(word.cast("binary"), "ISO-8859-1"), byte_ids), unmerged)
-    last = F.aggregate(F.array_repeat(F.lit(0), n_bytes - 1), first, step)
+        final = F.get(rank_map, byte(-1) + _RANK_BUCKETS)
+        return F.concat(F.array(F.lit(None)), F.transform(seams, inner), F.array(final))
+
+    first = bind(F.decode(word.cast("binary"), "ISO-8859-1"), unmerged)
+    last = F.aggregate(seams, first, step)
     return F.transform(F.slice(last, 2, n_bytes), lambda done: done.bitwiseAND(_NO_ID).cast("int"))
 
 
