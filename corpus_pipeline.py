@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources have, and set `n_chars` to what is left.
 
-    Every row stays. A null source is no source, and a null text stays null.
+    Copies of a page count for one source, so they reach the next stage with their body. Every row
+    stays. A null source is no source, and a null text stays null.
     """
     stripped = boilerplate.remove_boilerplate(docs, count_as=None)
     return stripped.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_rows, assert_scalable_plan, settings
-from tests.llm.samples import CLASHING, ODD_DOCUMENTS
+from tests.llm.samples import CLASHING, ODD_DOCUMENTS, prose
 from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.llm import queries
 from tillhouse.llm.boilerplate import remove_boilerplate, widespread_lines
@@ -32,6 +32,25 @@ def test_sites_count_and_repeats_do_not(frame):
     )
 
 
+def test_copies_of_a_page_keep_their_body_and_lose_the_menu(frame):
+    title, paragraphs = "A title", [prose(n, 60) for n in range(3)]
+    # Made-up edits in every paragraph, so that the near copies share no line but the title.
+    near = ["\n".join([title, *(f"{text} {n}" for text in paragraphs)]) for n in range(15)]
+    exact = ["\n".join([title, *paragraphs])] * 15
+    bodies = [*exact, *near, *(prose(n, 60) for n in range(10, 19))]
+    rows = [(n, f"menu\n{body}", f"site {n}") for n, body in enumerate(bodies)]
+    cleaned = remove_boilerplate(frame("doc_id int, text string, source string", rows))
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate(bodies)))
+
+
+def test_a_page_that_many_others_quote_keeps_its_text(frame):
+    quoted = prose("quoted", 30)
+    own = {n: prose(n, 600) for n in (2, 3, None)}
+    rows = [(1, quoted, "a"), *((n, f"{text}\n{quoted}", f"site {n}") for n, text in own.items())]
+    cleaned = remove_boilerplate(frame("doc_id int, text string, source string", rows), min_sites=3)
+    assert_rows(cleaned.select("doc_id", "text"), [(1, quoted), *own.items()])
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [*range(490, 510), 100, 5000]
     lines = spark.range(1).select(F.explode(F.lit(spreads).cast("array<long>")).alias("line_hash"))

@@ -40,6 +40,19 @@ def test_each_stage_takes_effect(spark, frame, tables_dir, tiktoken_ids):
     )
 
 
+def test_one_copy_of_each_mirrored_page_stays_whole(spark, frame, tables_dir, tiktoken_ids):
+    pages = {first: "\n".join(prose((first, n), 500) for n in range(6)) for first in (0, 100)}
+    docs = [
+        document(first + n, text if n < 15 else f"{text}\n{prose(n, 1)}", source=f"site {n % 15}")
+        for first, text in pages.items()
+        for n in range(30)
+    ]
+    tokens = through_stages(spark, frame(DOCUMENTS, docs), tables_dir)
+    assert_rows(
+        tokens.select("doc_id", "token_ids"), [(n, tiktoken_ids(text)) for n, text in pages.items()]
+    )
+
+
 def test_odd_rows(spark, odd_docs, tables_dir):
     tokens = through_stages(spark, odd_docs, tables_dir).select("doc_id", "round_trips")
     assert_rows(tokens, [(n, True) for n in (1, 1, None, None, 6, 7)])

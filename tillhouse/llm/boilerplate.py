@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import DOCUMENT_KEY, attach_finding, keyed_texts
 from tillhouse.llm.expressions import bind
+from tillhouse.llm.minhash import page_versions
 from tillhouse.operators.columns import column
 from tillhouse.operators.joins import key_join
-from tillhouse.operators.skew import materialize_counted
+from tillhouse.operators.skew import find_hot_keys, materialize_counted
 from tillhouse.storage.scratch import materialize
 
 MIN_SITES = 10
@@ -30,25 +31,40 @@ def remove_boilerplate(
     lost. Lines end at a line feed and are compared, by a 64-bit hash, without outer spaces, tabs
     and carriage returns. Blank lines are never removed, and kept lines are unchanged.
 
-    A line counts once for a site, however many rows or repeats have it there. A null site is no
-    site, but its documents lose boilerplate too. A null text stays null. Ids play no part.
+    A line counts once for a site, however many rows or repeats have it there. Exact and near copies
+    of a page count for one site together, so mirroring does not make a body boilerplate. A page
+    that would still lose most of its words keeps the lines that no page with a lower id has.
+
+    A null site is no site, but its documents lose boilerplate too. A null text stays null. Null ids
+    come after all others, and rows with the same id tie.
     """
     lines = materialize(line_occurrences(docs, site))
-    boilerplate, hot = widespread_lines(lines, min_sites, sketch_bits)
-    unwanted = key_join(lines, boilerplate, "line_hash", "left_semi", hot)
-    findings = unwanted.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("line_nos"))
-
-    marked, line_nos = attach_finding(docs, materialize(findings))
-
-    def without_them(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), line_nos)
-        return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
+    votes = materialize(site_votes(lines, page_versions(docs)))
+    boilerplate, _ = widespread_lines(votes, min_sites, sketch_bits)
+    # A line of a much copied page has few votes but many rows.
+    hot = find_hot_keys(lines, "line_hash")
+    unwanted = materialize(key_join(lines, boilerplate, "line_hash", "left_semi", hot))
+    owners = materialize(unwanted.groupBy("line_hash").agg(F.min("doc_id").alias("owner")))
+    is_first = F.col("owner").eqNullSafe(F.col("doc_id"))
+    numbers = F.struct(
+        F.collect_set("line_no").alias("widespread"),
+        F.collect_set(F.when(~is_first, F.col("line_no"))).alias("seen_before"),
+    )
+    owned = key_join(unwanted, owners, "line_hash", "inner", hot)
+    marked, finding = attach_finding(docs, materialize(owned.groupBy(*DOCUMENT_KEY).agg(numbers)))
+
+    widespread, seen_before = F.col(finding)["widespread"], F.col(finding)["seen_before"]
+    owns_lines = F.isnotnull(finding) & (F.array_size(seen_before) < F.array_size(widespread))
+    loses_most = 2 * _n_words(_without_lines(widespread)) < _n_words(F.col("text"))
+    marked = marked.withColumn(
+        finding, F.when(owns_lines & loses_most, seen_before).otherwise(widespread)
+    )
 
-    cleaned = bind(F.split("text", "\n"), without_them)
-    results = {"text": F.when(F.isnull(line_nos), F.col("text")).otherwise(cleaned)}
+    cleaned = _without_lines(F.col(finding))
+    results = {"text": F.when(F.isnull(finding), F.col("text")).otherwise(cleaned)}
     if count_as:
-        results[count_as] = F.coalesce(F.array_size(line_nos), F.lit(0)).cast("long")
-    return marked.withColumns(results).drop(line_nos)
+        results[count_as] = F.coalesce(F.array_size(finding), F.lit(0)).cast("long")
+    return marked.withColumns(results).drop(finding)
 
 
 def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
@@ -60,6 +76,15 @@ def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
     return lines.where(content != "").withColumn("line_hash", F.xxhash64(content)).drop("line")
 
 
+def site_votes(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """One `site` for each `line_hash` and page: that of its first copy with the line and a site."""
+    sited = lines.where(F.isnotnull("site"))
+    paged = key_join(sited, materialize(versions), "text_key", hot=find_hot_keys(sited, "text_key"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "site"))
+    pages = paged.groupBy("line_hash", F.coalesce("page", "text_key"))
+    return pages.agg(first["site"].alias("site")).select("line_hash", "site")
+
+
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> tuple[DataFrame, list]:
     """The `line_hash` of each line on `min_sites` sites or more, and the hot hashes of `lines`.
 
@@ -82,3 +107,15 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> tupl
     counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).select("line_hash")
     return materialize(spread.where(excess > margin).select("line_hash").union(confirmed)), hot
+
+
+def _without_lines(line_nos: Column) -> Column:
+    def joined(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), line_nos)
+        return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
+
+    return bind(F.split("text", "\n"), joined)
+
+
+def _n_words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\S+"))

@@ -37,7 +37,7 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources have."""
+    """Every document without the lines that ten or more sources have on different pages."""
     docs = Dataset(spark, sf_dir)["documents"]
     return boilerplate.remove_boilerplate(docs).select("doc_id", "text", "n_removed_lines")
 
