@@ -20,6 +20,13 @@ def test_sentences_make_up_the_text(texts):
         assert "".join(split_sentences(text)) == (text if text.strip() else "")
 
 
+@pytest.mark.parametrize("text", [" same" * 99, prose(1, 99, "cc", 99).replace(" ", " \t\xa0")])
+def test_a_long_sentence_is_cut_into_short_parts(text):
+    parts = split_sentences(text)
+    assert "".join(parts) == text
+    assert all(1 <= len(part.split()) <= 15 for part in parts)
+
+
 @pytest.mark.parametrize("sentence_words", [1, 10, 30, 60])
 def test_a_long_passage_stays_only_where_it_came_first(frame, sentence_words):
     passage = prose("passage", 60, sentence_words=sentence_words)
@@ -31,6 +38,18 @@ def test_a_long_passage_stays_only_where_it_came_first(frame, sentence_words):
     )
 
 
+@pytest.mark.parametrize("sentence_words", [18, 26, 200])
+def test_a_passage_that_starts_and_ends_within_sentences_goes(frame, sentence_words):
+    originals = {n: prose(n, 200, sentence_words=sentence_words) for n in range(100)}
+    passages = {n: text.split()[n : n + 50] for n, text in originals.items()}
+    quoting = [(100 + n, f"Own start {' '.join(words)} own end") for n, words in passages.items()]
+    result = remove_repeated_spans(frame(TEXTS, [*originals.items(), *quoting]))
+    cleaned = dict(result.select("doc_id", "text").collect())
+    for n, words in passages.items():
+        assert cleaned[n] == originals[n]
+        assert not any(" ".join(words[at : at + 3]) in cleaned[100 + n] for at in range(15, 33))
+
+
 def test_short_repeats_stay_and_repeats_within_a_text_go(frame):
     own, passage = prose(1, 30), prose(2, 30)
     rows = [(1, "Yes. No. Maybe."), (2, "Yes. No. Maybe."), (3, f"{passage} {own}  {passage}\nEnd")]

@@ -1,7 +1,9 @@
 """Removing passages that the corpus has already had, by hashes of sliding spans of sentences."""
 
 import re
+import zlib
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,11 @@ from tillhouse.storage.scratch import materialize
 # and brackets, and the white space that follows, belong to it.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]*\s)\s*""")
 
+# Longer sentences are cut into parts. So a repeated passage has at most this many words before its
+# first whole part and after its last, and one of 50 words holds a span of 20 wherever it starts.
+_PART_WORDS = 15
+_NEXT_WORDS = [re.compile(rf"\s*(?:\S+\s+){{{n}}}") for n in range(_PART_WORDS + 1)]
+
 _RESULTS = ("text", "n_sentences", "n_removed_sentences", "n_removed_chars")
 
 
@@ -24,10 +31,10 @@ class SpanRule:
     """A span starts and ends at every sentence, and has `sentences` consecutive ones.
 
     It takes more until it has `min_words`, since short sentences recur by chance. It takes fewer if
-    those have `enough_words`, so that a passage of one or two long sentences is noticed too.
+    those have `enough_words`. With the defaults, every passage of 50 words or more holds a span.
     """
 
-    sentences: int = 3
+    sentences: int = 2
     min_words: int = 20
     enough_words: int = 50
 
@@ -51,12 +58,13 @@ class SpanRule:
 
 
 def split_sentences(text: str) -> list[str]:
-    """The sentences, which together are the text again. A blank text has none."""
+    """The sentences, long ones in parts, which together are the text. A blank text has none."""
     first = len(text) - len(text.lstrip())
     if first == len(text):
         return []
     ends = [match.end() for match in _SENTENCE_END.finditer(text, first)]
-    return [text[start:end] for start, end in zip([0, *ends], [*ends, len(text)]) if start < end]
+    whole = (text[start:end] for start, end in zip([0, *ends], [*ends, len(text)]) if start < end)
+    return [part for sentence in whole for part in _parts(sentence)]
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -64,6 +72,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     First means in the document with the lowest id, and there the earliest. Every row stays, and
     gains `n_sentences`, `n_removed_sentences` and `n_removed_chars`. Kept sentences are unchanged.
+    A sentence of over 15 words is cut into parts, each of which counts and goes as a sentence.
 
     A null text stays null, and a text too short for a span stays whole. Null ids come after all
     others. Rows with the same id, such as repeated rows, tie and so take nothing from each other.
@@ -93,6 +102,31 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return cleaned.withColumns({name: F.col(finding)[name] for name in _RESULTS}).drop(finding)
 
 
+def _parts(sentence: str) -> list[str]:
+    """Cut before the word with the lowest hash in each run of `_PART_WORDS` after the first word.
+
+    This is winnowing (Schleimer, Wilkerson and Aiken, 2003): equal runs of words are cut alike,
+    whatever surrounds them.
+    """
+    words = sentence.split()
+    if len(words) <= _PART_WORDS:
+        return [sentence]
+    ranks = list(map(zlib.crc32, map(str.encode, words)))
+    cuts = [0]
+    for start in range(1, len(words) - _PART_WORDS + 1):
+        end = start + _PART_WORDS
+        if cuts[-1] < start:
+            cuts.append(ranks.index(min(ranks[start:end]), start))
+        elif ranks[end - 1] < ranks[cuts[-1]]:
+            cuts.append(end - 1)
+
+    parts, at = [], 0
+    for start, end in pairwise(cuts):
+        parts.append(_NEXT_WORDS[end - start].match(sentence, at)[0])
+        at += len(parts[-1])
+    return [*parts, sentence[at:]]
+
+
 def _without_repeats(text: str | None, taken: np.ndarray | None, rule: SpanRule) -> tuple:
     """The `_RESULTS` of a text, given the hashes of its spans that earlier documents have."""
     sentences = split_sentences(text or "")
