@@ -37,6 +37,20 @@ def test_mixtures_have_the_right_languages_and_proportions(frame, model):
         assert row.score == pytest.approx(max(shares.values()), abs=0.03)
 
 
+def test_a_text_may_mix_all_learned_languages(frame):
+    def written_in(first_letter: str, seed: int) -> str:
+        # Made-up languages: the same syllables, moved into different alphabets.
+        letters = {ord("a") + n: ord(first_letter) + n for n in range(26)}
+        return prose(seed, 300).lower().translate(letters)
+
+    alphabets = "αаաאب"
+    learned = fit_language_model(frame(LABELLED, [(written_in(a, 1), a) for a in alphabets]))
+    docs = frame(TEXTS, [(n, " ".join(written_in(a, 2) for a in alphabets[:n])) for n in (1, 4, 5)])
+    for row in identify_languages(docs, learned).collect():
+        shares = dict.fromkeys(alphabets[: row.doc_id], 1 / row.doc_id)
+        assert dict(row.mixture) == pytest.approx(shares, abs=0.03)
+
+
 def test_a_few_foreign_words_add_no_language_unless_that_is_free(frame, model):
     docs = frame("text string", [f"{prose(1, 200)} {prose(2, 8, 'cc')} {prose(3, 200)}"])
     assert dict(identify_languages(docs, model).first().mixture) == pytest.approx({"aa": 1})

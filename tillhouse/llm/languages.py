@@ -75,12 +75,10 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages.to_pylist(), np.pad(logs, [(0, 1), (0, 0)]).astype(np.float32))
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel, max_languages: int = 3, penalty: float = 20.0
-) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> DataFrame:
     """Add the `mixture` of languages in each `text`, its main one `lang_pred`, and a `score`.
 
-    The mixture has up to `max_languages`, largest share first; each must raise the log-likelihood
+    The mixture has any number of languages, largest share first; each must raise the log-likelihood
     by more than `penalty`. The score, from 0 to 1, is the expected share of the text in the main
     language, so it is low both for an even mixture and for a text too short to tell.
 
@@ -94,7 +92,7 @@ def identify_languages(
     def identify(texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         judged = pc.and_(has_letter, bool(model.languages))
-        verdicts = _verdicts(texts.filter(judged), model, max_languages, penalty)
+        verdicts = _verdicts(texts.filter(judged), model, penalty)
         found = [next(verdicts) if flag else (UNDETERMINED, 0.0, []) for flag in judged.to_pylist()]
         return pa.array(found, verdict_type)
 
@@ -115,12 +113,10 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return judged.where(is_known).select("row.*")
 
 
-def _verdicts(
-    texts: pa.Array, model: LanguageModel, max_languages: int, penalty: float
-) -> Iterator[tuple]:
+def _verdicts(texts: pa.Array, model: LanguageModel, penalty: float) -> Iterator[tuple]:
     for segments in _segments(texts):
         likelihoods = model.likelihoods(segments)
-        proportions = select_mixture(likelihoods, segments, max_languages, penalty)
+        proportions = select_mixture(likelihoods, segments, penalty)
         scores = expected_shares(likelihoods, segments, proportions).clip(0, 1)
         for shares, score in zip(proportions.clip(0, 1).T.tolist(), scores.T.tolist()):
             chosen = sorted(np.flatnonzero(shares), key=lambda number: -shares[number])

@@ -23,9 +23,7 @@ def fit_proportions(
     return proportions, segments.sum_by_text(np.log(evidence))
 
 
-def select_mixture(
-    likelihoods: np.ndarray, segments: Chunks, max_languages: int, penalty: float
-) -> np.ndarray:
+def select_mixture(likelihoods: np.ndarray, segments: Chunks, penalty: float) -> np.ndarray:
     """The proportions of the set of languages with the best penalised likelihood.
 
     Languages join the set in the order of their proportions in a fit with all of them. Each costs
@@ -37,7 +35,11 @@ def select_mixture(
     cost = penalty + np.log(segments.counts) / 2
 
     best, best_merit = unrestricted, np.full(len(segments.counts), -np.inf)
-    for size in range(1, min(max_languages, len(likelihoods)) + 1):
+    # No set fits better than each segment in its likeliest language.
+    ceiling = segments.sum_by_text(np.log(likelihoods.max(axis=0)))
+    for size in range(1, len(likelihoods) + 1):
+        if (ceiling - size * cost <= best_merit).all():
+            break
         proportions, fit = fit_proportions(likelihoods, segments, everything * (ranks < size))
         merit = fit - size * cost
         best = np.where(merit > best_merit, proportions, best)
