@@ -1,13 +1,18 @@
 """One row per key. Each task reduces its own rows first, so a hot key costs one row per task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.columns import column, without_nan
-from tillhouse.operators.rows import drop_null_keys
+from tillhouse.operators.rows import drop_null_keys, stack
+from tillhouse.operators.skew import find_hot_keys, is_among
+
+# A task holds about this many distinct values in memory.
+VALUES_PER_TASK = 1_000_000
 
 
 def sum_by(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -31,3 +36,21 @@ def greatest_row_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     greatest = F.max(F.struct(*map(column, ranking))).alias("greatest")
     grouped = rows.groupBy(*map(column, keys)).agg(greatest)
     return grouped.select(*map(column, keys), "greatest.*").select(*map(column, rows.columns))
+
+
+def distinct_values(rows: DataFrame, value: Column, estimate: int) -> DataFrame:
+    """Each non-null `value` once. The `estimate` of their number only spreads the work.
+
+    A plain `distinct` sizes its tasks by compressed bytes, and holds many times as much in memory.
+    So where values are many, they are first dealt over as many tasks as their number needs. Hot
+    ones are few, and are reduced where they are read.
+    """
+    values = rows.select(value.alias("value")).where(F.isnotnull("value"))
+    if estimate <= VALUES_PER_TASK:
+        return values.distinct()
+    # Unlike a time or a struct, a hash is still the same after it has been collected.
+    hashed = values.withColumn("hash", F.xxhash64("value"))
+    hot = find_hot_keys(hashed, "hash")
+    is_hot, tasks = is_among("hash", hot), math.ceil(estimate / VALUES_PER_TASK)
+    rare = hashed.where(~is_hot).select("value").repartition(tasks, "value").distinct()
+    return stack(rare, hashed.where(is_hot).select("value").distinct()) if hot else rare

@@ -1,6 +1,6 @@
 """Faults in the sources that the marts would absorb without a word."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from tillhouse.functions.csv_text import marker_to_null
 from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.times import seconds_between
+from tillhouse.operators.aggregates import distinct_values
 from tillhouse.operators.columns import column, without_nan
 from tillhouse.operators.rows import drop_null_keys, stack
 
@@ -77,26 +78,36 @@ def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: its nulls, its values that only stand for null, and its other distinct values.
 
-    Each table is scanned once.
+    One scan of each table counts what is missing and estimates the distinct values. They are then
+    counted exactly, column by column, in as many tasks as the estimate calls for.
     """
 
-    def describe(rows: DataFrame, name: str) -> Column:
-        value = column(name)
+    def real_value(rows: DataFrame, name: str) -> Column:
         is_text = isinstance(rows.schema[name].dataType, StringType)
-        real = marker_to_null(value) if is_text else without_nan(rows, name)
+        return marker_to_null(column(name)) if is_text else without_nan(rows, name)
+
+    def describe(rows: DataFrame, name: str) -> Column:
+        value, real = column(name), real_value(rows, name)
         return F.struct(
-            F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(value)).alias("null_count"),
             (F.count(value) - F.count(real)).alias("marker_count"),
-            F.count_distinct(real).alias("distinct_count"),
+            F.approx_count_distinct(real).alias("estimate"),
         )
 
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        summary = rows.agg(F.array(*(describe(rows, name) for name in rows.columns)).alias("all"))
-        return summary.select(F.lit(table).alias("table_name"), F.inline("all"))
+    def profile(table: str, rows: DataFrame) -> Iterator[DataFrame]:
+        summaries = rows.agg(*(describe(rows, name) for name in rows.columns)).first()
+        for name, summary in zip(rows.columns, summaries):
+            yield distinct_values(rows, real_value(rows, name), summary.estimate).select(
+                F.lit(table).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(summary.row_count).cast("bigint").alias("row_count"),
+                F.lit(summary.null_count).cast("bigint").alias("null_count"),
+                F.lit(summary.marker_count).cast("bigint").alias("marker_count"),
+                F.count("*").alias("distinct_count"),
+            )
 
-    return stack(*(profile(table, rows) for table, rows in tables.items()))
+    return stack(*(line for table, rows in tables.items() for line in profile(table, rows)))
 
 
 def revenue_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
