@@ -1,7 +1,9 @@
 """The models are judged on outcomes that they were not trained on."""
 
 import random
+from contextlib import suppress
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -163,6 +165,31 @@ def test_a_large_catalogue_has_one_model_of_all_co_purchases(frame):
     assert_rows(suggested.select("customer_id", "product_id"), lacking.items())
 
 
+def test_recommendations_shuffle_less_than_a_vector_of_tastes_per_purchase(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    purchases, number = 200_000, F.col("id")
+    placed = F.lit("2024-01-01").cast("timestamp_ntz")
+    orders = spark.range(10_000).select(number, number, placed)
+    items = spark.range(purchases).select(number % 10_000, F.pmod(F.xxhash64(number), F.lit(50)))
+    earlier = shuffle_files()
+    suggested = recommendations.recommend(
+        orders.toDF("order_id", "customer_id", "order_date"),
+        items.toDF("order_id", "product_id"),
+        spark.range(50).toDF("product_id"),
+        CUTOFF,
+    )
+    shuffled = 0
+    for file in shuffle_files() - earlier:
+        # Spark may clean up a finished shuffle at any moment.
+        with suppress(FileNotFoundError):
+            shuffled += file.stat().st_size
+    assert 0 < shuffled < 64 * purchases
+    assert suggested.count() == 50_000
+
+
 def test_the_forecast_learns_from_old_weeks_and_from_a_short_trend():
     old_fridays = {age: 500 if age > 400 and age % 7 == 0 else 100 for age in range(700)}
     assert np.argmax(demand._chain_shape(old_fridays, 7)) == 6

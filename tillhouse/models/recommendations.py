@@ -11,11 +11,11 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
+from tillhouse.models.tastes import TASTES, fit_tastes
 from tillhouse.operators.joins import key_join
 from tillhouse.operators.ordering import number_values
 from tillhouse.operators.rows import drop_null_keys, stack
@@ -25,10 +25,6 @@ from tillhouse.storage.scratch import materialize
 # A tile has about this many customers and as many products, so its scores take 32 MB.
 TILE_SIZE = 2048
 
-_TASTES = 16
-_SHRINKAGE = 0.3
-_PASSES = 8
-
 
 def recommend(
     orders: DataFrame,
@@ -47,7 +43,7 @@ def recommend(
     customers, n_customers = number_values(bought, "customer_id", "customer")
     hot = find_hot_keys(bought, "customer_id")
     purchases = key_join(bought, customers, "customer_id", "inner", hot).drop("customer_id")
-    customer_tastes, product_tastes = _fit_tastes(purchases, n_customers, n_products)
+    customer_tastes, product_tastes = fit_tastes(purchases, n_customers, n_products)
 
     def tiles(number: str, count: int) -> Column:
         """A row's own block of customers or of products, or all blocks if it names none."""
@@ -57,7 +53,7 @@ def recommend(
 
     # A product that nobody has bought scores 0.
     offered = products.join(product_tastes, "product", "left").select(
-        "product", F.coalesce("tastes", F.array_repeat(F.lit(0.0), _TASTES)).alias("tastes")
+        "product", F.coalesce("tastes", F.array_repeat(F.lit(0.0), TASTES)).alias("tastes")
     )
     shortlists = (
         stack(customer_tastes, offered, purchases)
@@ -83,28 +79,6 @@ def _purchases(orders: DataFrame, items: DataFrame, products: DataFrame, cutoff:
     return bought.select("customer_id", "product").distinct()
 
 
-def _fit_tastes(purchases: DataFrame, n_customers: int, n_products: int) -> list[DataFrame]:
-    """The `tastes` of each `customer` and of each `product` that has been bought."""
-    spark = purchases.sparkSession
-    factors = [spark.createDataFrame([], "id int, features array<float>")] * 2
-    if n_customers:
-        # Every block of customers meets every block of products, so their number grows slowly.
-        blocks = math.isqrt(n_customers + n_products) // 16 + 1
-        model = ALS(
-            rank=_TASTES,
-            regParam=_SHRINKAGE,
-            maxIter=_PASSES,
-            implicitPrefs=True,
-            numUserBlocks=blocks,
-            numItemBlocks=min(blocks, n_products),
-            userCol="customer",
-            itemCol="product",
-            seed=1,
-        ).fit(purchases.withColumn("rating", F.lit(1)))
-        factors = [model.userFactors, model.itemFactors]
-    return [side.toDF(name, "tastes") for side, name in zip(factors, ("customer", "product"))]
-
-
 def _shortlister(top: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The task that finds each customer's `top` unbought products of one tile."""
 
